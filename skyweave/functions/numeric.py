@@ -1,4 +1,4 @@
-"""Arithmetic that is safe on measurements holding nulls, NaN and infinities."""
+"""General arithmetic, safe on measurements that hold nulls, NaN and infinities."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,15 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, for a long formula that a filter will test.
+
+    Spark pushes a filter on an ordinary column down to the scan, and writes out the column's formula in it
+    once for every mention of every intermediate value. A filter on a generated column stays where it is.
+    """
+    return F.explode(F.array(value))
+
+
 def finite_sql(value: str) -> str:
     """True for a real number. Spark orders NaN above infinity, so one comparison rejects both."""
     return f"abs({value}) < double('inf')"

@@ -1,8 +1,9 @@
 """Searches in groups of points that are too large to compare one by one.
 
-A hot group is split, level by level, into ever smaller bounding boxes; each level is a table. Probes
-are joined to one level after another and give up on every box that cannot change their answer, so
-they meet only the points of a few small boxes. Nothing is approximated.
+The points of a hot group are sorted along a space-filling curve and cut into short runs. Each run is
+summed up by its bounding box, and neighbouring boxes by larger ones; each level is a table. Probes are
+joined to one level after another and give up on every box that cannot change their answer, so they meet
+only the points of a few runs. No join key holds more than one run, and nothing is approximated.
 """
 
 from collections.abc import Sequence
@@ -10,133 +11,107 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.functions.numeric import double_sql
-from skyweave.operators.joins import union_all
-from skyweave.operators.vectors import AXES, GAP, ring_sql, squared_length_sql
+from skyweave.functions.healpix import MAX_NSIDE, with_cell
+from skyweave.operators.joins import quoted, union_all
+from skyweave.operators.ranking import with_rank
+from skyweave.operators.vectors import AXES, GAP, in_rings, ring_sql, squared_length_sql
 from skyweave.sources.scratch import materialize
 
-LEAF_ROWS = 256
-SPLITS_PER_SIDE = 8
+POINTS_PER_BOX = 128
+BOXES_PER_PARENT = 32
 
 # From a probe to the closest spot of a box, to its farthest corner, and to one of its points.
 _NEAR = squared_length_sql("greatest(low{0} - a{0}, a{0} - high{0}, 0)")
 _FAR = squared_length_sql("greatest(a{0} - low{0}, high{0} - a{0})")
 _KNOWN = squared_length_sql("a{0} - some{0}")
+_BOUNDS = {"low": "min", "high": "max", "some": "first"}
 
 
 class BoxLevels:
-    """The points of each ``node``, split until a box holds few rows or a single position.
+    """The points of each ``node`` in nested boxes. Probes need a ``node`` to search in and a ``reach``."""
 
-    Probes name the ``node`` they search in and need ``a_row_id`` and ``reach``. With ``copies`` only
-    that many points of one position are kept, those of lowest ``row_id``; a search for that many
-    nearest points can return no others.
-    """
-
-    def __init__(self, points: DataFrame, copies: int | None = None) -> None:
-        if copies:
-            place = "row_number() OVER (PARTITION BY node, bx, by, bz ORDER BY b_row_id) AS copy"
-            points = points.selectExpr("*", place).where(f"copy <= {copies}").drop("copy")
-        columns = [f"`{column}`" for column in points.columns if column != "node"]
-        points = materialize(points).selectExpr("*", "node AS parent")
+    def __init__(self, points: DataFrame) -> None:
+        on_curve = with_cell(points, MAX_NSIDE, "curve", "b_ra", "b_decl")
+        ranked = with_rank(on_curve, ["node"], ["curve", "bx", "by", "bz", "b_row_id"])
+        self._points = ranked.selectExpr(*quoted(points), f"rank div {POINTS_PER_BOX} AS box")
         self._levels: list[DataFrame] = []
-        while True:
-            self._levels.append(materialize(_boxes_of(points)))
-            large = self._levels[-1].where(f"n > {LEAF_ROWS} AND side > 0").drop("parent")
-            if large.isEmpty():
-                break
-            parts = (f"floor((b{a} - low{a}) / side * {SPLITS_PER_SIDE - 1e-9}D)" for a in AXES)
-            child = f"if(side IS NULL, node, xxhash64(node, {', '.join(parts)}))"
-            points = materialize(
-                points.join(large, "node", "left").selectExpr(
-                    *columns, "node AS parent", f"{child} AS node"
-                )
-            )
-        self._points = points.drop("parent")
+        boxes = materialize(_smallest_boxes(self._points))
+        last_box = boxes.selectExpr("nvl(max(box), 0)").first()[0]
+        while last_box >= 2 * BOXES_PER_PARENT:
+            self._levels.insert(0, boxes.selectExpr("*", f"box div {BOXES_PER_PARENT} AS parent"))
+            boxes = materialize(_parent_boxes(self._levels[0]))
+            last_box //= BOXES_PER_PARENT
+        self._levels.insert(0, boxes)
 
     def pairs(self, probes: DataFrame) -> DataFrame:
-        """Every probe with every point in its reach.
-
-        A box of copies cannot be split by position, so it is salted instead.
-        """
-        salts = f"ceil(n / {LEAF_ROWS})"
+        """Every probe with every point in its reach."""
+        columns = [*quoted(probes), "box"]
         for boxes in self._levels:
-            visits = _visit(probes, boxes)
-            probes = visits.select(*_quoted(probes))
-        probes = visits.selectExpr(*_quoted(probes), f"explode(sequence(0, {salts} - 1)) AS salt")
-        points = self._points.join(self._levels[-1], "node").selectExpr(
-            *_quoted(self._points), f"pmod(xxhash64(b_row_id), {salts}) AS salt"
-        )
-        return (
-            probes.hint("rebalance", "node", "salt")
-            .join(points, ["node", "salt"])
-            .where(f"{GAP} <= reach")
-            .drop("salt")
-        )
+            probes = _visit(probes, boxes).select(*columns)
+        return self._with_points(probes).where(f"{GAP} <= reach")
 
     def nearest_candidates(self, probes: DataFrame, k: int) -> DataFrame:
-        """Pairs that include each probe's ``k`` nearest points in reach, and all ties with them.
+        """Pairs that include the ``k`` nearest points in reach of each ``a_row_id``.
 
         Every box shows one of its points. The k-th closest of those bounds the search from then on.
         """
+        columns = [*quoted(probes), "box"]
         shown = (
             f"nth_value(known, {k}) OVER (PARTITION BY a_row_id ORDER BY known"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         )
         for boxes in self._levels:
             probes = (
-                _visit(probes, boxes)
-                .selectExpr(*_quoted(probes), f"{_NEAR} AS near", f"{_KNOWN} AS known")
-                .withColumn("reach", F.expr(f"least(reach, {shown} * 1.000000000001D)"))
+                _visit(probes, boxes.where(f"copy_no <= {k}"))
+                .selectExpr(*columns, f"{_NEAR} AS near", f"{_KNOWN} AS known")
+                .withColumn("reach", F.expr(f"least(reach, {shown} * (1 + 1e-12))"))
                 .where("near <= reach")
                 .drop("near", "known")
             )
-        return probes.join(self._points, "node").where(f"{GAP} <= reach")
+        return self._with_points(probes).where(f"{GAP} <= reach")
 
     def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:
         """Probes with a ``ring`` and a number ``n`` of points in it, to be summed by the caller.
 
         A box that lies wholly in one ring is counted without a look at its points.
         """
+        columns = quoted(probes)
+        whole = f"ring = {ring_sql('far', edges)}"
         counted = []
         for boxes in self._levels:
             visits = (
                 _visit(probes, boxes)
-                .selectExpr(*_quoted(probes), "n", f"{_NEAR} AS near", f"{_FAR} AS far")
+                .selectExpr(*columns, "box", "n", f"{_NEAR} AS near", f"{_FAR} AS far")
                 .withColumn("ring", F.expr(ring_sql("near", edges)))
             )
-            whole = f"ring = {ring_sql('far', edges)}"
-            counted.append(visits.where(f"{whole} AND ring < {len(edges)}").drop("near", "far"))
-            probes = visits.where(f"NOT {whole}").select(*_quoted(probes))
-        return union_all([*counted, rings_of(probes, self._points, edges)])
-
-
-def rings_of(probes: DataFrame, points: DataFrame, edges: Sequence[float]) -> DataFrame:
-    """Like :meth:`BoxLevels.ring_counts`, by a look at each point of the probe's node."""
-    return (
-        probes.join(points, "node")
-        .where(f"{GAP} < {double_sql(edges[-1])}")
-        .selectExpr(*_quoted(probes), f"{GAP} AS gap")
-        .selectExpr(*_quoted(probes), f"{ring_sql('gap', edges)} AS ring", "1L AS n")
-    )
-
-
-def _boxes_of(points: DataFrame) -> DataFrame:
-    bounds = (
-        F.expr(f"{aggregate}(b{axis}) AS {name}{axis}")
-        for name, aggregate in (("low", "min"), ("high", "max"), ("some", "first"))
-        for axis in AXES
-    )
-    return (
-        points.groupBy("parent", "node")
-        .agg(F.expr("count(*) AS n"), *bounds)
-        .selectExpr("*", f"greatest({', '.join(f'high{a} - low{a}' for a in AXES)}) AS side")
-    )
+            counted.append(visits.where(f"{whole} AND ring < {len(edges)}").select(*columns, "ring", "n"))
+            probes = visits.where(f"NOT {whole}").select(*columns, "box")
+        one_by_one = in_rings(self._with_points(probes), edges)
+        return union_all([*counted, one_by_one.select(*columns, "ring", "n")])
 
+    def _with_points(self, probes: DataFrame) -> DataFrame:
+        return probes.join(self._points, ["node", "box"]).drop("box")
 
-def _visit(probes: DataFrame, boxes: DataFrame) -> DataFrame:
-    children = probes.withColumnRenamed("node", "parent").join(boxes, "parent")
-    return children.where(f"{_NEAR} <= reach")
+
+def _smallest_boxes(points: DataFrame) -> DataFrame:
+    """Boxes that hold nothing but copies of one position are numbered in ``copy_no``.
+
+    Copies are in order of ``row_id``, so a search for the k nearest can skip all but the first k boxes.
+    """
+    bounds = (F.expr(f"{merge}(b{axis}) AS {name}{axis}") for name, merge in _BOUNDS.items() for axis in AXES)
+    is_spot = " AND ".join(f"low{axis} = high{axis}" for axis in AXES)
+    place = f"row_number() OVER (PARTITION BY node, lowx, lowy, lowz, {is_spot} ORDER BY box)"
+    boxes = points.groupBy("node", "box").agg(F.expr("count(*) AS n"), *bounds)
+    return boxes.selectExpr("*", f"if({is_spot}, {place}, 1) AS copy_no")
 
 
-def _quoted(rows: DataFrame) -> list[str]:
-    return [f"`{column}`" for column in rows.columns]
+def _parent_boxes(boxes: DataFrame) -> DataFrame:
+    bounds = (F.expr(f"{merge}({name}{axis}) AS {name}{axis}") for name, merge in _BOUNDS.items() for axis in AXES)
+    parents = boxes.groupBy("node", F.expr("parent AS box"))
+    return parents.agg(F.expr("sum(n) AS n"), *bounds, F.expr("min(copy_no) AS copy_no"))
+
+
+def _visit(probes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each probe with the boxes in its reach that lie directly inside its current box or node."""
+    keys = ["node", "parent"] if "parent" in boxes.columns else ["node"]
+    return probes.withColumnRenamed("box", "parent").join(boxes, keys).where(f"{_NEAR} <= reach")

@@ -15,9 +15,9 @@ from skyweave.functions.healpix import (
     with_cell,
     with_neighbours,
 )
-from skyweave.functions.numeric import double_sql
+from skyweave.functions.numeric import computed_once, double_sql
 from skyweave.functions.sky import chord, usable
-from skyweave.operators.grid import CubeGrid
+from skyweave.operators.grid import TileGrid
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
 from skyweave.sources.scratch import materialize
@@ -38,15 +38,14 @@ def margin_rows(rows: DataFrame, nside: int = PARTITION_NSIDE, fine_nside: int =
     A cell with its margin holds all partners of its own rows up to ``safe_reach_arcsec(fine_nside)``.
     """
     located = with_cell(rows.where(usable()), fine_nside, "fine_cell")
-    # Rows inside a cell are dropped by a generator, since a filter would be pushed below the cell
-    # formula and repeat it.
-    home = F.when(
-        on_parent_border("fine_cell", fine_nside, nside), F.array(parent_cell("fine_cell", fine_nside, nside))
+    at_border = (
+        located.withColumn("fine_cell", computed_once(F.col("fine_cell")))
+        .where(on_parent_border("fine_cell", fine_nside, nside))
+        .withColumn("home_cell", parent_cell("fine_cell", fine_nside, nside))
     )
-    at_border = located.withColumn("home_cell", F.explode(home))
     return (
         with_neighbours(at_border, "fine_cell", fine_nside, "touched")
-        .withColumn("margin_cell", F.explode(F.array(parent_cell("touched", fine_nside, nside))))
+        .withColumn("margin_cell", computed_once(parent_cell("touched", fine_nside, nside)))
         .where("margin_cell <> home_cell")
         .drop("touched")
         .dropDuplicates(["row_id", "margin_cell"])
@@ -68,7 +67,7 @@ def pairs_by_cells(
         raise ValueError(f"cells at nside {nside} serve radii up to {safe_reach_arcsec(nside):.3g} arcsec")
     reach = f"{double_sql(1.001 * chord(radius_arcsec) ** 2)} AS reach"
     probes = with_neighbours(as_probes(left).selectExpr("*", reach), "a_healpix", nside, "node")
-    grid = CubeGrid(as_points(right).selectExpr("*", "bigint(b_healpix) AS node"))
+    grid = TileGrid(as_points(right).selectExpr("*", "bigint(b_healpix) AS node"))
     pairs = grid.pairs(probes).selectExpr("*", SEP_ARCSEC)
     return named_sides(pairs.where(f"sep_arcsec < {double_sql(radius_arcsec)}"), names, "sep_arcsec")
 

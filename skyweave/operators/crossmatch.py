@@ -5,9 +5,11 @@ and, only then, if both rows state the same ``healpix``. The order matters: matc
 hand a row near a border its second nearest. One right row may serve several left rows.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyweave.functions.sky import plain_midpoint, usable_sql
@@ -15,7 +17,6 @@ from skyweave.operators.joins import prefixed, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES, nearest
 from skyweave.sources.scratch import materialize
 
-POSITION_COLUMNS = ("row_id", "ra", "decl", "healpix")
 COORDINATE_COLUMNS = ("row_id", "object_id", "ra", "decl", "healpix")
 
 
@@ -45,6 +46,7 @@ class CrossMatch:
         if names[0] == names[1]:
             raise ValueError(f"the two surveys need different names, got {names[0]!r} twice")
         self.left, self.right, self.names = left, right, tuple(names)
+        self._sides = dict(zip(names, (left, right)))
         self.initial_pairs = nearest(
             left.select(*COORDINATE_COLUMNS), right.select(*COORDINATE_COLUMNS), radius_arcsec, names
         )
@@ -70,15 +72,22 @@ class CrossMatch:
         of its own: the left row's ``object_id`` and ``healpix``, and the ``midpoint`` of the positions.
         """
         left, right = self.names
-        sides = self._narrowed(columns)
-        shared = set.intersection(*({name.lower() for name in side.columns} for side in sides))
-        stacked = [
-            f"`{survey}_{name}`" if name.lower() in shared else f"`{survey}_{name}` AS `{name}`"
-            for survey, side in zip(self.names, sides)
-            for name in side.columns
+        if unknown := set(columns or ()).difference(self.left.columns, self.right.columns):
+            raise ValueError(f"neither survey has {', '.join(sorted(unknown))}")
+        wanted = [
+            (survey, name)
+            for survey, side in self._sides.items()
+            for name in (side.columns if columns is None else columns)
+            if name in side.columns
         ]
+        uses = Counter(name.lower() for _, name in wanted)
+        stacked = [f"`{survey}_{name}`" + ("" if uses[name.lower()] > 1 else f" AS `{name}`") for survey, name in wanted]
+        narrowed = {
+            survey: side.drop(*(name for name in side.columns if name != "row_id" and (survey, name) not in wanted))
+            for survey, side in self._sides.items()
+        }
         return (
-            with_sides(self.pairs, dict(zip(self.names, sides)))
+            with_sides(self.pairs, narrowed)
             .withColumns(midpoint(f"{left}_ra", f"{left}_decl", f"{right}_ra", f"{right}_decl"))
             .selectExpr(
                 *stacked,
@@ -92,8 +101,7 @@ class CrossMatch:
 
     def merged(self, *pair_columns: str) -> DataFrame:
         """One row per pair under :func:`merged_schema`, then any ``pair_columns`` of :attr:`pairs`."""
-        sides = dict(zip(self.names, (self.left, self.right)))
-        return merge_sides(with_sides(self.pairs, sides), sides, *pair_columns)
+        return merge_sides(with_sides(self.pairs, self._sides), self._sides, *pair_columns)
 
     def totals(self) -> DataFrame:
         """One row of counts: rows and unusable rows per survey, and pairs around the border rule."""
@@ -115,13 +123,23 @@ class CrossMatch:
             *(f"sum({figure}) AS {figure}" for figure in [*figures, *pairs.columns])
         )
 
-    def _narrowed(self, columns: Sequence[str] | None) -> list[DataFrame]:
-        sides = [self.left, self.right]
-        if columns is None:
-            return sides
-        if unknown := set(columns).difference(self.left.columns, self.right.columns):
-            raise ValueError(f"neither survey has {', '.join(sorted(unknown))}")
-        return [side.select(*(name for name in columns if name in side.columns)) for side in sides]
+    def per_cell(self) -> DataFrame:
+        """Per ``healpix`` of the usable left rows: those rows, their lost and kept pairs, and the partners."""
+        left, right = self.names
+        pairs = self.initial_pairs.selectExpr(
+            f"{left}_healpix AS healpix", f"{same_cell_sql(self.names)} AS kept", f"{right}_row_id", "sep_arcsec"
+        )
+        return (
+            union_all([self.left.where(usable_sql()).select("healpix"), pairs])
+            .groupBy("healpix")
+            .agg(
+                F.expr(f"count_if(sep_arcsec IS NULL) AS n_{left}"),
+                F.expr("count_if(NOT kept) AS n_lost"),
+                F.expr("count_if(kept) AS n_kept"),
+                F.expr(f"count(DISTINCT if(kept, {right}_row_id, NULL)) AS n_partners"),
+                F.expr("avg(if(kept, sep_arcsec, NULL)) AS mean_sep_arcsec"),
+            )
+        )
 
 
 def same_cell_sql(names: Sequence[str]) -> str:

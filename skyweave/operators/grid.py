@@ -1,47 +1,70 @@
-"""The sky join: an equi-join on a grid of cubes around the unit sphere.
+"""The sky join: an equi-join on small, nearly square tiles (after Gray et al. 2006, arXiv:cs/0701171).
 
-A point lies in one cube. A probe is copied to the few cubes that its search radius touches, so each
-pair meets exactly once and no cell border can separate it. A cube's hashed number is its ``node``.
+The sky is cut into zones of declination, and each zone into as many tiles as fit around it. A point lies
+in one tile. A probe is copied to the few tiles that its search radius touches, so each pair meets exactly
+once and no border can separate it. A tile's hashed number is its ``node``. Angles here are SQL expressions
+in arcseconds, so they may differ from row to row.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyweave.operators.boxes import BoxLevels, rings_of
-from skyweave.operators.vectors import AXES, GAP
+from skyweave.functions.sky import HALF_TURN_ARCSEC, chord_sql, wrapped_ra_sql
+from skyweave.operators.boxes import BoxLevels
+from skyweave.operators.joins import quoted
+from skyweave.operators.vectors import GAP, in_rings
 from skyweave.sources.scratch import materialize
 
-CROWDED_ROWS = 1024
-_SAMPLED_ROWS_PER_CROWD = 24
-_ROUNDING_MARGIN = "1e-14"
+CROWDED_ROWS = 3000
+_SAMPLED_ROWS_PER_CROWD = 30
 
 
-def in_cubes(points: DataFrame, step: str, *keys: str) -> DataFrame:
-    """Add each point's ``node`` for cubes of side ``step``. Different ``keys`` never share one."""
-    cube = (f"floor(b{axis} / {step})" for axis in AXES)
-    return points.selectExpr("*", f"xxhash64({', '.join([step, *cube, *keys])}) AS node")
+def in_tiles(points: DataFrame, side: str, *keys: str) -> DataFrame:
+    """Add each point's ``node`` for tiles of this ``side``. Different ``keys`` never share one.
+
+    No tile, not even at a pole, is as much as 1.75 sides across.
+    """
+    zone = _zone_sql("b_decl", side)
+    tile = f"floor({wrapped_ra_sql('b_ra')} / 360 * {_tiles_around_sql(zone, side)})"
+    return points.selectExpr("*", f"xxhash64({', '.join([side, zone, tile, *keys])}) AS node")
 
 
-def over_cubes(probes: DataFrame, chord: str, step: str, *keys: str) -> DataFrame:
-    """Add ``reach`` and repeat each probe for every ``node`` within ``chord`` of it."""
-    margin = f"({chord} + {_ROUNDING_MARGIN})"
-    for axis in AXES:
-        first, last = (f"floor((a{axis} {sign} {margin}) / {step})" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cube{axis}")
-    cube = [f"cube{axis}" for axis in AXES]
-    return probes.selectExpr(
-        f"* EXCEPT ({', '.join(cube)})",
-        f"pow({margin}, 2) AS reach",
-        f"xxhash64({', '.join([step, *cube, *keys])}) AS node",
+def over_tiles(probes: DataFrame, radius: str, side: str, *keys: str) -> DataFrame:
+    """Add ``reach`` and repeat each probe for every ``node`` that may hold a point within ``radius``.
+
+    Both err on the wide side by more than any rounding error.
+    """
+    height = f"(least({radius}, {HALF_TURN_ARCSEC}) / 3600 + 1e-11)"
+    width = f"least({height} / cos(radians(least(abs(a_decl) + {height}, 90))), 180)"
+    south, north = _zone_sql(f"greatest(a_decl - {height}, -90)", side), _zone_sql(f"least(a_decl + {height}, 90)", side)
+    west, east = (f"floor((centre {sign} width) / 360 * around)" for sign in "-+")
+    return (
+        probes.selectExpr("*", f"{wrapped_ra_sql('a_ra')} AS centre", f"{width} AS width")
+        .selectExpr("*", f"explode(sequence({south}, {north})) AS zone")
+        .selectExpr("*", f"{_tiles_around_sql('zone', side)} AS around")
+        .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + around - 1))) AS tile")
+        .selectExpr(
+            *quoted(probes),
+            f"pow({chord_sql(radius)} + 1e-14, 2) AS reach",
+            f"xxhash64({', '.join([side, 'zone', 'pmod(tile, around)', *keys])}) AS node",
+        )
     )
 
 
+def _zone_sql(decl: str, side: str) -> str:
+    return f"floor(({decl} + 90D) * (3600 / {side}))"
+
+
+def _tiles_around_sql(zone: str, side: str) -> str:
+    return f"greatest(ceil({2 * HALF_TURN_ARCSEC} / {side} * sin(({zone} + 0.5D) * radians({side} / 3600))), 1)"
+
+
 def crowded_nodes(points: DataFrame) -> DataFrame | None:
     """The nodes that hold about ``CROWDED_ROWS`` points or more; None if there are none.
 
-    A sample decides, which spares a shuffle of the whole table. It only chooses between two exact
-    ways of searching a node, so a miscount costs time but never a row.
+    A sample decides, which spares a shuffle of the whole table. It only chooses between two exact ways of
+    searching a node, so a miscount costs time but never a row.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS)
     sampled = points.select("node").sample(fraction=fraction, seed=0).groupBy("node").count()
@@ -49,30 +72,29 @@ def crowded_nodes(points: DataFrame) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
-class CubeGrid:
-    """Points in cubes, ready to be searched any number of times.
+class TileGrid:
+    """Points with their ``node``, ready to be searched any number of times.
 
-    Ordinary cubes are joined directly. Crowded ones, where that would compare all with all in one
-    task, are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it.
+    Ordinary tiles are joined directly. Crowded ones, where that would compare all with all in one task,
+    are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it.
     """
 
     def __init__(self, points: DataFrame) -> None:
         self._points = self._ordinary = points
         self._crowded = crowded_nodes(points)
-        self._boxes: dict[int | None, BoxLevels] = {}
+        self._boxes: BoxLevels | None = None
         if self.is_crowded:
             self._ordinary = points.join(self._crowded, "node", "left_anti")
 
     @property
     def is_crowded(self) -> bool:
-        """Whether some cube is too full for a direct join."""
+        """Whether some tile is too full for a direct join."""
         return self._crowded is not None
 
-    def boxes(self, copies: int | None = None) -> BoxLevels:
-        """The crowded cubes as boxes, with all points or only so many ``copies`` of a position."""
-        if copies not in self._boxes:
-            self._boxes[copies] = BoxLevels(self._in_crowds(self._points), copies)
-        return self._boxes[copies]
+    def boxes(self) -> BoxLevels:
+        """The crowded tiles as boxes."""
+        self._boxes = self._boxes or BoxLevels(self._in_crowds(self._points))
+        return self._boxes
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Every probe with every point in its reach."""
@@ -85,12 +107,12 @@ class CubeGrid:
         """Pairs that include each probe's ``k`` nearest points in reach."""
         pairs = self._ordinary_pairs(probes)
         if self.is_crowded:
-            pairs = pairs.unionByName(self.boxes(k).nearest_candidates(self._in_crowds(probes), k))
+            pairs = pairs.unionByName(self.boxes().nearest_candidates(self._in_crowds(probes), k))
         return pairs
 
     def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:
         """Probes with a ``ring`` and a number ``n`` of points in it, to be summed by the caller."""
-        counts = rings_of(probes, self._ordinary, edges)
+        counts = in_rings(probes.join(self._ordinary, "node"), edges).select(*quoted(probes), "ring", "n")
         if self.is_crowded:
             counts = counts.unionByName(self.boxes().ring_counts(self._in_crowds(probes), edges))
         return counts

@@ -39,3 +39,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """Rename every column ``c`` to ``<prefix>_c``."""
     return rows.toDF(*(f"{prefix}_{name}" for name in rows.columns))
+
+
+def quoted(rows: DataFrame) -> list[str]:
+    """The column names, ready for use in SQL expressions."""
+    return [f"`{name}`" for name in rows.columns]

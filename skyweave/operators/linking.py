@@ -9,7 +9,7 @@ from skyweave.functions.numeric import double_sql
 from skyweave.functions.sky import chord, usable
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.components import connected_components
-from skyweave.operators.grid import in_cubes
+from skyweave.operators.grid import in_tiles
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.neighbours import SIDES, RadiusSearch, pairs_within
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes
@@ -73,7 +73,7 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
     probes = probes.selectExpr(
         "*", "a_row_id.huddle AS node", f"{double_sql(1.001 * chord(link_arcsec) ** 2)} AS reach"
     )
-    boxes = BoxLevels(as_points(followers).withColumnRenamed("b_huddle", "node"), copies=1)
+    boxes = BoxLevels(as_points(followers).withColumnRenamed("b_huddle", "node"))
     missed = boxes.nearest_candidates(probes, 1).selectExpr("*", SEP_ARCSEC)
     missed = first_per_key(missed.where(f"sep_arcsec < {double_sql(link_arcsec)}"), ["a_row_id"], "b_row_id")
     return links.unionByName(
@@ -82,8 +82,8 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
 
 
 def _in_huddles(rows: DataFrame, radius_arcsec: float, *keys: str) -> DataFrame:
-    """Add ``huddle``: a cube so small that any two rows in it are within the radius."""
-    points = in_cubes(as_points(rows), double_sql(chord(radius_arcsec) / 2), *keys)
+    """Add ``huddle``: a tile so small that any two rows in it are within the radius."""
+    points = in_tiles(as_points(rows), double_sql(radius_arcsec / 1.75), *keys)
     return points.select(*(f"`b_{name}`" for name in rows.columns), "node").toDF(*rows.columns, "huddle")
 
 

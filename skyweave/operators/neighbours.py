@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyweave.functions.numeric import double_sql, finite_sql
-from skyweave.functions.sky import HALF_TURN_ARCSEC, chord, chord_sql
+from skyweave.functions.sky import HALF_TURN_ARCSEC, chord
 from skyweave.operators.boxes import BoxLevels
-from skyweave.operators.grid import CubeGrid, in_cubes, over_cubes
+from skyweave.operators.grid import TileGrid, in_tiles, over_tiles
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.vectors import AXES, SEP_ARCSEC, as_points, as_probes, named_sides
 from skyweave.session import together
@@ -23,20 +23,15 @@ from skyweave.sources.scratch import materialize
 MATCH_RADIUS_ARCSEC = 1.0
 SIDES = ("left", "right")
 
-_FINEST_CUBE_ARCSEC = 8.0
-_FINEST_CONE_CUBE_ARCSEC = 32.0
-_CONE_CUBE_GROWTH = 16
+# Smaller tiles copy each left row more often; larger ones compare it with more right rows.
+_RADII_PER_TILE = 3
+_FINEST_TILE_ARCSEC = 8.0
+_FINEST_CONE_TILE_ARCSEC = 32.0
+_CONE_TILE_GROWTH = 16
 _FIRST_LOOK_ARCSEC = 4.0
 _BEYOND_ANY_GAP = 5.0
 
 
-def cube_side(radius_arcsec: float) -> str:
-    """The grid step for a radius: smaller cubes copy more probes, larger ones compare more pairs."""
-    if not 0 < radius_arcsec < math.inf:
-        raise ValueError(f"the radius must be positive and finite, got {radius_arcsec}")
-    return double_sql(max(4 * chord(radius_arcsec), chord(_FINEST_CUBE_ARCSEC)))
-
-
 class RadiusSearch:
     """A catalog laid on the grid for one radius, to be searched any number of times.
 
@@ -46,11 +41,13 @@ class RadiusSearch:
     def __init__(
         self, right: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC, same: str | None = None
     ) -> None:
+        if not 0 < radius_arcsec < math.inf:
+            raise ValueError(f"the radius must be positive and finite, got {radius_arcsec}")
         self.radius_arcsec = radius_arcsec
-        self._step = cube_side(radius_arcsec)
+        self._side = double_sql(max(_RADII_PER_TILE * min(radius_arcsec, HALF_TURN_ARCSEC), _FINEST_TILE_ARCSEC))
         self._same = [same] if same else []
         keys = (f"string(b_{name})" for name in self._same)
-        self._grid = CubeGrid(in_cubes(as_points(right), self._step, *keys))
+        self._grid = TileGrid(in_tiles(as_points(right), self._side, *keys))
 
     @property
     def is_crowded(self) -> bool:
@@ -58,9 +55,9 @@ class RadiusSearch:
         return self._grid.is_crowded
 
     def prepared(self) -> "RadiusSearch":
-        """Do now the one-off work that the first :meth:`nearest` would otherwise do."""
+        """Do now the one-off work that the first search would otherwise do."""
         if self.is_crowded:
-            self._grid.boxes(1)
+            self._grid.boxes()
         return self
 
     def pairs(self, left: DataFrame, names: Sequence[str] = SIDES) -> DataFrame:
@@ -92,7 +89,7 @@ class RadiusSearch:
 
     def _probes(self, left: DataFrame) -> DataFrame:
         keys = (f"string(a_{name})" for name in self._same)
-        return over_cubes(as_probes(left), double_sql(chord(self.radius_arcsec)), self._step, *keys)
+        return over_tiles(as_probes(left), double_sql(self.radius_arcsec), self._side, *keys)
 
     def _under_radius(self, pairs: DataFrame) -> DataFrame:
         measured = pairs.selectExpr("*", SEP_ARCSEC)
@@ -148,17 +145,17 @@ def nearest_anywhere(left: DataFrame, right: DataFrame, names: Sequence[str] = S
     """Each left row with its nearest right row, however far away that is.
 
     A join at a small radius settles the rows that have a true counterpart. The others search boxes
-    that cover the whole right catalog, starting from the 4 x 4 x 4 blocks around the sphere.
+    that cover the whole right catalog, starting from the eight octants of the sphere.
     """
-    block = " + ".join(f"{4**i} * least(floor(2 * b{axis} + 2), 3)" for i, axis in enumerate(AXES))
+    octant = " + ".join(f"if(b{axis} < 0, {2**i}, 0)" for i, axis in enumerate(AXES))
     close, boxes = together(
         left.sparkSession,
         lambda: materialize(nearest(left, right, _FIRST_LOOK_ARCSEC, names)),
-        lambda: BoxLevels(as_points(right).selectExpr("*", f"{block} AS node"), copies=1),
+        lambda: BoxLevels(as_points(right).selectExpr("*", f"{octant} AS node")),
     )
     settled = close.selectExpr(f"{names[0]}_row_id AS row_id")
     probes = as_probes(left.join(settled, "row_id", "left_anti")).selectExpr(
-        "*", f"{double_sql(_BEYOND_ANY_GAP)} AS reach", "explode(sequence(0L, 63L)) AS node"
+        "*", f"{double_sql(_BEYOND_ANY_GAP)} AS reach", "explode(sequence(0, 7)) AS node"
     )
     distant = boxes.nearest_candidates(probes, 1).selectExpr("*", SEP_ARCSEC)
     return close.unionByName(_closest(distant, 1, names))
@@ -180,18 +177,18 @@ def pairs_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] =
 
     A null radius means the usual match radius; one that is not finite and positive finds nothing.
     Each cone uses a grid that suits its radius, and the catalog is laid on each grid in use. There are
-    at most five, since their cubes grow sixteen-fold.
+    at most five, since their tiles grow sixteen-fold.
     """
     radius = f"coalesce(a_radius_arcsec, {double_sql(MATCH_RADIUS_ARCSEC)})"
-    finest = double_sql(chord(_FINEST_CONE_CUBE_ARCSEC))
-    level = f"greatest(int(ceil(log({_CONE_CUBE_GROWTH}, {chord_sql(radius)} / {finest} / 2))), 0)"
-    step = f"({finest} * pow({_CONE_CUBE_GROWTH}, level))"
+    finest = double_sql(_FINEST_CONE_TILE_ARCSEC)
+    level = f"greatest(int(ceil(log({_CONE_TILE_GROWTH}, least({radius}, {HALF_TURN_ARCSEC}) / 2 / {finest}))), 0)"
+    side = f"({finest} * pow({_CONE_TILE_GROWTH}, level))"
     probes = as_probes(cones).where(f"{radius} > 0 AND {finite_sql(radius)}")
     probes = probes.selectExpr("*", f"{level} AS level")
     levels = probes.selectExpr("collect_set(level)").first()[0] or [0]
     points = as_points(catalog).selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
-    grid = CubeGrid(in_cubes(points, step).drop("level"))
-    pairs = grid.pairs(over_cubes(probes, chord_sql(radius), step)).selectExpr("*", SEP_ARCSEC)
+    grid = TileGrid(in_tiles(points, side).drop("level"))
+    pairs = grid.pairs(over_tiles(probes, radius, side)).selectExpr("*", SEP_ARCSEC)
     return named_sides(pairs.where(f"sep_arcsec < {radius}"), names, "sep_arcsec")
 
 
@@ -214,17 +211,16 @@ def in_region_of(
     rows: DataFrame,
     others: DataFrame,
     radius_arcsec: float = MATCH_RADIUS_ARCSEC,
-    cube_arcsec: float = 1800.0,
+    tile_arcsec: float = 1800.0,
 ) -> DataFrame:
-    """Thin ``rows`` to those in a cube that reaches within the radius of one of the ``others``.
+    """Thin ``rows`` to those in a tile that comes within the radius of one of the ``others``.
 
-    No row under the radius from one of the others is lost, and none is kept that is farther than
-    ``sqrt(3) * (cube_arcsec + radius_arcsec)`` from all of them. No pair is formed. The whole sky has
-    about 250,000 cubes of the default size.
+    No pair is formed. No row under the radius from one of the others is lost, and none is kept that is
+    ``2 * (tile_arcsec + radius_arcsec)`` from all of them. The sky has 165,000 tiles of the default size.
     """
-    step = double_sql(chord(max(cube_arcsec, radius_arcsec)))
-    region = over_cubes(as_probes(others), double_sql(chord(radius_arcsec)), step).select("node")
-    inside = lookup_join(in_cubes(as_points(rows), step), region.distinct(), ["node"], "left_semi")
+    side = double_sql(max(tile_arcsec, _RADII_PER_TILE * radius_arcsec))
+    region = over_tiles(as_probes(others), double_sql(radius_arcsec), side).select("node")
+    inside = lookup_join(in_tiles(as_points(rows), side), region.distinct(), ["node"], "left_semi")
     return inside.selectExpr(*(f"`b_{name}` AS `{name}`" for name in rows.columns))
 
 

@@ -18,7 +18,8 @@ AXES = "xyz"
 
 def squared_length_sql(component: str) -> str:
     """Sum of squares over the axes; ``{0}`` in ``component`` stands for the axis."""
-    return f"({' + '.join(f'pow({component.format(axis)}, 2)' for axis in AXES)})"
+    square = f"({component}) * ({component})"
+    return f"({' + '.join(square.format(axis) for axis in AXES)})"
 
 
 GAP = squared_length_sql("a{0} - b{0}")
@@ -40,6 +41,12 @@ def ring_sql(gap: str, edges: Sequence[float]) -> str:
     return f"({' + '.join(f'int({gap} >= {double_sql(edge)})' for edge in edges)})"
 
 
+def in_rings(pairs: DataFrame, edges: Sequence[float]) -> DataFrame:
+    """The pairs inside the last edge, each with its ``ring`` and a count ``n`` of 1."""
+    inside = pairs.selectExpr("*", f"{GAP} AS gap").where(f"gap < {double_sql(edges[-1])}")
+    return inside.selectExpr("*", f"{ring_sql('gap', edges)} AS ring", "1L AS n")
+
+
 def named_sides(pairs: DataFrame, names: Sequence[str], *extra: str) -> DataFrame:
     """Give the two sides' columns the caller's prefixes and drop the working columns."""
     prefixes = dict(zip(("a_", "b_"), names))

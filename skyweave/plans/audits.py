@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.healpix import NO_CELL, PARTITION_NSIDE, cell_count, with_cell
-from skyweave.functions.numeric import double_sql, finite_sql
+from skyweave.functions.numeric import computed_once, double_sql, finite_sql
 from skyweave.functions.sky import chord, unit_vector_sql, usable, usable_sql
+from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.neighbours import count_in_rings
 from skyweave.operators.vectors import AXES, squared_length_sql
@@ -29,6 +30,7 @@ from skyweave.sources.tables import (
 INDEX_ENTRY_BYTES = 14
 
 
+@job
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The infrared index's size per partition, per cell and in total, to plan a match."""
     index = read_table(spark, data_dir, "ir_index")
@@ -82,11 +84,13 @@ def validate_index(index: DataFrame) -> DataFrame:
     )
 
 
+@job
 def index_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivered infrared index, read with the schema it came with."""
     return validate_index(spark.read.parquet(table_path(data_dir, "ir_index")))
 
 
+@job
 def index_reconcile(spark: SparkSession, data_dir: str, *, tolerance_arcsec: float = 0.2) -> DataFrame:
     """The objects on which the infrared index and its data disagree, and how.
 
@@ -152,7 +156,7 @@ def _wholly_within(index: DataFrame, data: DataFrame, objects: DataFrame, tolera
 
     def positions(side: DataFrame) -> DataFrame:
         own = side.join(objects, "object_id", "left_semi").where(usable())
-        return materialize(own.select("object_id", "ra", "decl").distinct())
+        return materialize(own.selectExpr("0 AS row_id", "object_id", "ra", "decl").distinct())
 
     entries, rows = for_each(index.sparkSession, positions, (index, data)).values()
     inclusive = math.nextafter(tolerance_arcsec, math.inf)
@@ -166,6 +170,7 @@ def _wholly_within(index: DataFrame, data: DataFrame, objects: DataFrame, tolera
     )
 
 
+@job
 def lookup_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cannot get coordinates, because their catalog has no row or several for them."""
 
@@ -211,6 +216,7 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that occur more than once in a table. One version means plain copies; more, a conflict."""
 
@@ -223,6 +229,7 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(for_each(spark, duplicates, tables).values())
 
 
+@job
 def position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that cannot be matched, or that the border rule would lose for a wrongly stated cell."""
     rows = union_all(
@@ -235,9 +242,7 @@ def position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN abs(decl) > 90 THEN 'bad_decl'
         WHEN healpix <> true_healpix THEN 'wrong_cell'
         WHEN ra < 0 OR ra >= 360 THEN 'ra_out_of_range' END"""
-    # A filter on a generated column stays put. On a plain one it would take a copy of the whole cell
-    # formula down to each scan.
-    judged = with_cell(rows, PARTITION_NSIDE, "true_healpix").selectExpr("*", f"explode(array({problem})) AS problem")
+    judged = with_cell(rows, PARTITION_NSIDE, "true_healpix").withColumn("problem", computed_once(F.expr(problem)))
     return judged.where("problem IS NOT NULL").selectExpr(
         "survey", "row_id", "problem", "ra", "decl", "healpix", f"nullif(true_healpix, {NO_CELL}) AS true_healpix"
     )

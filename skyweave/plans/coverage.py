@@ -10,13 +10,15 @@ from skyweave.functions.healpix import (
     PARTITION_NSIDE,
     cell_area_sq_deg,
     parent_cell,
+    safe_reach_arcsec,
     with_cell,
     with_neighbours,
 )
 from skyweave.functions.sky import usable
+from skyweave.jobs import job
 from skyweave.operators.cells import balanced_cells, margin_rows, pairs_by_cells, with_enclosing_cells
 from skyweave.operators.joins import union_all
-from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
 from skyweave.plans.inputs import SPEC_IMAGE, SURVEYS, spec_and_image
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
@@ -32,6 +34,7 @@ def rows_in_cells(spark: SparkSession, data_dir: str, nside: int, surveys: Seque
     return with_cell(rows.where(usable()), nside, "cell").select("survey", "object_id", "cell")
 
 
+@job
 def density_map(
     spark: SparkSession, data_dir: str, *, nsides: Sequence[int] = (PARTITION_NSIDE, 128, INDEX_NSIDE)
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def density_map(
     )
 
 
+@job
 def survey_overlap(spark: SparkSession, data_dir: str, *, nside: int = 128) -> DataFrame:
     """How much sky, and how many rows, each combination of surveys has in common."""
     cells = (
@@ -59,6 +63,7 @@ def survey_overlap(spark: SparkSession, data_dir: str, *, nside: int = 128) -> D
     )
 
 
+@job
 def cell_neighbours(
     spark: SparkSession, data_dir: str, *, nsides: Sequence[int] = (PARTITION_NSIDE, INDEX_NSIDE)
 ) -> DataFrame:
@@ -81,6 +86,7 @@ def cell_neighbours(
     return union_all(map(at, nsides))
 
 
+@job
 def cell_margins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fine_nside: int = INDEX_NSIDE
 ) -> DataFrame:
@@ -91,6 +97,24 @@ def cell_margins(
     return margins.select("row_id", "margin_cell", "object_id", "home_cell", "fine_cell")
 
 
+@job
+def margin_match(spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+    """Match each sky cell's spectra with that cell's images and margin alone, losing no pair at a border.
+
+    ``from_margin`` marks the pairs that a cell without its margin would have missed or got wrong.
+    """
+    if radius_arcsec > safe_reach_arcsec(INDEX_NSIDE):
+        raise ValueError(f"margins serve radii up to {safe_reach_arcsec(INDEX_NSIDE):.3g} arcsec")
+    spec, image = spec_and_image(spark, data_dir)
+    margins = margin_rows(image).selectExpr(*image.columns, "margin_cell AS cell", "true AS from_margin")
+    with_margins = materialize(union_all([with_cell(image, PARTITION_NSIDE, "cell"), margins]))
+    pairs = nearest(with_cell(spec, PARTITION_NSIDE, "cell"), with_margins, radius_arcsec, SPEC_IMAGE, same="cell")
+    return pairs.selectExpr(
+        "spec_cell AS cell", "spec_row_id", "image_row_id", "sep_arcsec", "image_from_margin IS TRUE AS from_margin"
+    )
+
+
+@job
 def healpix_match(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC, nside: int = 32768
 ) -> DataFrame:
@@ -100,6 +124,7 @@ def healpix_match(
     return pairs.select("spec_row_id", "image_row_id", "spec_healpix", "image_healpix", "sep_arcsec")
 
 
+@job
 def adaptive_partitions(spark: SparkSession, data_dir: str, *, parts: int = 200) -> DataFrame:
     """Balanced sky partitions for the image survey: crowded cells are split until small enough."""
     return balanced_cells(read_positions(spark, data_dir, "image"), parts)

@@ -1,6 +1,6 @@
 """The results of :mod:`skyweave.plans.coverage` in DuckDB SQL."""
 
-from skyweave.plans.common_sql import ALL_CATALOGS, neighbours, pairs, usable, with_cell
+from skyweave.plans.common_sql import ALL_CATALOGS, nearest, neighbours, pairs, usable, with_cell
 
 
 def _counts(table: str, nside: int) -> str:
@@ -39,6 +39,11 @@ SELECT DISTINCT row_id, neighbour // 16384 AS margin_cell, object_id, cell // 16
 FROM located JOIN {neighbours("(SELECT DISTINCT cell FROM located)", 2048)} USING (cell)
 WHERE margin_cell <> home_cell"""
 
+MARGIN_MATCH = f"""
+WITH spec AS {with_cell(usable("spec_catalog"), 16, "cell")}, image AS {with_cell(usable("image_catalog"), 16, "cell")}
+SELECT a.cell, a.row_id AS spec_row_id, b.row_id AS image_row_id, sep AS sep_arcsec, a.cell <> b.cell AS from_margin
+FROM {nearest("spec", "image")}"""
+
 HEALPIX_MATCH = f"""
 WITH spec AS {with_cell(usable("spec_catalog"), 32768, "cell")},
     image AS {with_cell(usable("image_catalog"), 32768, "cell")}

@@ -6,7 +6,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.sky import ra_difference_sql, usable
+from skyweave.functions.numeric import computed_once
+from skyweave.functions.sky import plain_midpoint, ra_difference_sql, separation, spherical_midpoint, usable
+from skyweave.jobs import job
 from skyweave.operators.clipping import clipped_means
 from skyweave.operators.crossmatch import same_cell_sql
 from skyweave.operators.joins import lookup_join, union_all
@@ -24,6 +26,7 @@ from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_positions
 
 
+@job
 def border_losses(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -42,6 +45,7 @@ def border_losses(
     return pairs.join(instead, "spec_row_id", "left")
 
 
+@job
 def index_precision_loss(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -61,6 +65,24 @@ def index_precision_loss(
     return both.where("full_row_id IS DISTINCT FROM narrow_row_id").selectExpr("*", f"{effect} AS effect")
 
 
+@job
+def midpoint_errors(
+    spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC, tolerance_arcsec: float = 0.001
+) -> DataFrame:
+    """The pairs that the pair catalog misplaces, because a plain mean fails across ra 0 and at a pole."""
+    pairs = nearest(*spec_and_image(spark, data_dir, "healpix"), radius_arcsec, SPEC_IMAGE)
+    ends = ("spec_ra", "spec_decl", "image_ra", "image_decl")
+    true_midpoint = {f"true_{name}": value for name, value in spherical_midpoint(*ends).items()}
+    return (
+        pairs.where(same_cell_sql(SPEC_IMAGE))
+        .withColumns(plain_midpoint(*ends) | true_midpoint)
+        .withColumn("error_arcsec", computed_once(separation("ra", "decl", "true_ra", "true_decl")))
+        .where(F.col("error_arcsec") > tolerance_arcsec)
+        .select("spec_row_id", "image_row_id", "ra", "decl", "true_ra", "true_decl", "error_arcsec")
+    )
+
+
+@job
 def pair_counts(
     spark: SparkSession, data_dir: str, *, edges_arcsec: Sequence[int] = (1, 2, 4, 8, 16, 32)
 ) -> DataFrame:
@@ -69,7 +91,7 @@ def pair_counts(
     That is all ordered pairs, less those within one object, halved. Both terms are counts, so even a
     heap of copies is never unfolded into pairs.
     """
-    image = read_positions(spark, data_dir, "image", "object_id").where(usable()).drop("row_id")
+    image = read_positions(spark, data_dir, "image", "object_id").where(usable())
 
     def within_objects() -> DataFrame:
         ids = materialize(image.groupBy("object_id").count().where("count > 1"))
@@ -93,6 +115,7 @@ def _rings(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count, numPartitions=1).selectExpr("int(id) AS ring")
 
 
+@job
 def ambiguous_matches(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -127,6 +150,7 @@ def ambiguous_matches(
     )
 
 
+@job
 def radius_sweep(spark: SparkSession, data_dir: str, *, step_mas: int = 250, n_steps: int = 20) -> DataFrame:
     """How the match grows with its radius, from searches at the largest radius only."""
     radii = [step_mas * step / 1000 for step in range(1, n_steps + 1)]
@@ -146,6 +170,7 @@ def radius_sweep(spark: SparkSession, data_dir: str, *, step_mas: int = 250, n_s
     return per_ring.selectExpr(enclosing, *figures).groupBy("radius_mas").agg(*totals)
 
 
+@job
 def chance_match_rate(
     spark: SparkSession,
     data_dir: str,
@@ -182,6 +207,7 @@ def chance_match_rate(
     )
 
 
+@job
 def completeness_by_magnitude(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -200,6 +226,7 @@ def completeness_by_magnitude(
     )
 
 
+@job
 def survey_match_matrix(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -237,6 +264,7 @@ def survey_match_matrix(
     )
 
 
+@job
 def clipped_offsets(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`skyweave.plans.diagnostics` in DuckDB SQL."""
 
-from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, nearest, pairs, ranked, usable
+from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, SEPARATION, nearest, pairs, ranked, usable
 
 BORDER_LOSSES = f"""
 SELECT lost.a.row_id AS spec_row_id, lost.b.row_id AS image_row_id, lost.a.healpix AS spec_healpix,
@@ -23,6 +23,21 @@ FULL JOIN (
 ) USING (spec_row_id)
 WHERE full_row_id IS DISTINCT FROM narrow_row_id"""
 
+MIDPOINT_ERRORS = f"""
+SELECT spec_row_id, image_row_id, a.ra, a.decl, b.ra AS true_ra, b.decl AS true_decl, {SEPARATION} AS error_arcsec
+FROM (
+    SELECT spec_row_id, image_row_id, plain AS a,
+        struct_pack(ra := (degrees(atan2(y, x)) + 360) % 360, decl := degrees(atan2(z, sqrt(x * x + y * y)))) AS b
+    FROM (
+        SELECT a.row_id AS spec_row_id, b.row_id AS image_row_id,
+            struct_pack(ra := (a.ra + b.ra) / 2, decl := (a.decl + b.decl) / 2) AS plain,
+            sin(radians(90 - abs(a.decl))) AS a_width, sin(radians(90 - abs(b.decl))) AS b_width,
+            a_width * cos(radians(a.ra)) + b_width * cos(radians(b.ra)) AS x,
+            a_width * sin(radians(a.ra)) + b_width * sin(radians(b.ra)) AS y,
+            sin(radians(a.decl)) + sin(radians(b.decl)) AS z
+        FROM {CATALOG_MATCH} WHERE a.healpix = b.healpix))
+WHERE error_arcsec > 0.001"""
+
 PAIR_COUNTS = f"""
 SELECT from_arcsec, to_arcsec, count(sep) AS n_pairs,
     n_pairs / (pi() * (to_arcsec ^ 2 - from_arcsec ^ 2)) AS pairs_per_sq_arcsec

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.healpix import INDEX_NSIDE
 from skyweave.functions.numeric import double_sql
 from skyweave.functions.sky import usable
+from skyweave.jobs import job
 from skyweave.operators.joins import union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, RadiusSearch, in_region_of, nearest
 from skyweave.plans.coverage import rows_in_cells
@@ -18,6 +19,7 @@ from skyweave.sources.tables import read_positions
 _SKETCH_BITS = 14
 
 
+@job
 def approx_match_count(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC, sample_rows: int = 20_000
 ) -> DataFrame:
@@ -45,18 +47,20 @@ def approx_match_count(
     )
 
 
+@job
 def approx_match_prefilter(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
     """Thin the image catalog to rows that might match a spectrum.
 
-    Every true candidate stays, and no row that is nine radii or more from all spectra.
+    Every true candidate stays, and no row that is ten radii or more from all spectra.
     """
     image = read_positions(spark, data_dir, "image", "object_id").select("row_id", "object_id", "ra", "decl")
     spec = read_positions(spark, data_dir, "spec")
-    return in_region_of(image, spec, radius_arcsec, cube_arcsec=4 * radius_arcsec)
+    return in_region_of(image, spec, radius_arcsec, tile_arcsec=4 * radius_arcsec)
 
 
+@job
 def approx_separation_quantiles(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -73,6 +77,7 @@ def approx_separation_quantiles(
     )
 
 
+@job
 def approx_coverage(spark: SparkSession, data_dir: str, *, nside: int = INDEX_NSIDE) -> DataFrame:
     """Estimate the objects and occupied cells of each survey, and of ``all`` by merging the sketches."""
     sketches = (

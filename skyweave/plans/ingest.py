@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
+from skyweave.jobs import job
 from skyweave.operators.lookup import catalog_entries, look_up, placed, unplaced
 from skyweave.operators.shaping import SHAPES
 from skyweave.session import together
@@ -44,6 +45,7 @@ def ingest_survey(
     return dataset.where(f"split = '{DEFAULT_SPLIT}'").drop("split")
 
 
+@job
 def spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw spectra into the survey's dataset, in folders by programme and sky cell.
 
@@ -63,6 +65,7 @@ def spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@job
 def images_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw five-band cutouts into the survey's dataset, in folders by sky cell.
 
@@ -105,6 +108,7 @@ def add_coordinates(
     return dataset
 
 
+@job
 def spectra_add_coordinates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -121,6 +125,7 @@ def spectra_add_coordinates(
     )
 
 
+@job
 def images_add_coordinates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

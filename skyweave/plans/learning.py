@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite, finite_or_null_sql
+from skyweave.jobs import job
 from skyweave.operators.joins import union_all
 from skyweave.operators.models import LinearModel, PrincipalComponents
 from skyweave.operators.neighbours import nearest
@@ -28,6 +29,7 @@ HELD_OUT = "object_id % 5 = 0 AS held_out"
 _MAGNITUDE_OF = {"image": "i_cmodel_mag", "ir": "k_mag"}
 
 
+@job
 def match_probability(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = CANDIDATE_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def match_probability(
     )
 
 
+@job
 def likelihood_ratio_match(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = CANDIDATE_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -112,6 +115,7 @@ def _features_and_labels(
     return described, materialize(described.join(redshifts, "row_id"))
 
 
+@job
 def photo_redshift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the redshift of every extended image object from its colours and brightness.
 
@@ -134,6 +138,7 @@ def photo_redshift(spark: SparkSession, data_dir: str, output_dir: str | None =
     return described.selectExpr("row_id", "object_id", "held_out", f"{z_pred} AS z_pred")
 
 
+@job
 def star_galaxy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every image object its probability of being a star, from its shape and colours.
 
@@ -155,6 +160,7 @@ def star_galaxy(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return described.selectExpr("row_id", "object_id", "held_out", p_star)
 
 
+@job
 def spectra_components(
     spark: SparkSession,
     data_dir: str,

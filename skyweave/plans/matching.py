@@ -1,6 +1,5 @@
 """The cross-match of two surveys in its different forms."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
 from skyweave.functions.sky import usable_sql
+from skyweave.jobs import job
 from skyweave.operators.crossmatch import (
     COORDINATE_COLUMNS,
     CrossMatch,
@@ -18,13 +18,11 @@ from skyweave.operators.crossmatch import (
 )
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest_both_ways
+from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, record_pairs, spec_and_image
 from skyweave.session import together
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import CATALOG_TABLES, read_catalog, read_records, table_paths
-from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, record_pairs, spec_and_image
-
-log = logging.getLogger(__name__)
 
 
 def match_catalogs(
@@ -35,6 +33,7 @@ def match_catalogs(
     return CrossMatch(*sides, (left, right), radius_arcsec)
 
 
+@job
 def crossmatch_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +65,7 @@ def match_info(left: str, right: str) -> dict[str, str]:
     return {"description": f"Rows of {left} with their nearest counterpart in {right}."}
 
 
+@job
 def crossmatch_merged(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +117,7 @@ def merged_in_brief(merged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def crossmatch_report(
     spark: SparkSession,
     data_dir: str,
@@ -129,6 +130,20 @@ def crossmatch_report(
     return match_catalogs(spark, data_dir, left, right, radius_arcsec).totals()
 
 
+@job
+def matches_per_cell(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    left: str = "spec",
+    right: str = "ir",
+    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+) -> DataFrame:
+    """A match's counts per sky cell of the left survey, to see where it is rich and where it loses pairs."""
+    return match_catalogs(spark, data_dir, left, right, radius_arcsec).per_cell()
+
+
+@job
 def crossmatch_all_columns(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +157,7 @@ def crossmatch_all_columns(
     return match_catalogs(spark, data_dir, left, right, radius_arcsec).catalog(columns).drop("sep_arcsec")
 
 
+@job
 def merge_clashing_schemas(
     spark: SparkSession,
     data_dir: str,
@@ -154,6 +170,7 @@ def merge_clashing_schemas(
     return match_catalogs(spark, data_dir, left, right, radius_arcsec).merged()
 
 
+@job
 def crossmatch_outer(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -190,6 +207,7 @@ def crossmatch_outer(
     )
 
 
+@job
 def crossmatch_parity(
     spark: SparkSession,
     data_dir: str,

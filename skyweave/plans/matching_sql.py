@@ -10,6 +10,7 @@ from skyweave.plans.common_sql import (
     USABLE,
     nearest,
     pairs,
+    usable,
 )
 
 CROSSMATCH_CATALOG = f"""
@@ -36,6 +37,15 @@ SELECT (SELECT count(*) FROM spec_catalog) AS n_spec,
     count(DISTINCT a.healpix) FILTER (a.healpix = b.healpix) AS n_cells
 FROM {CATALOG_MATCH}"""
 
+MATCHES_PER_CELL = f"""
+SELECT s.healpix, count(*) AS n_spec,
+    count(*) FILTER (m.b.healpix <> s.healpix) AS n_lost,
+    count(*) FILTER (m.b.healpix = s.healpix) AS n_kept,
+    count(DISTINCT m.b.row_id) FILTER (m.b.healpix = s.healpix) AS n_partners,
+    avg(sep) FILTER (m.b.healpix = s.healpix) AS mean_sep_arcsec
+FROM {usable("spec_catalog")} s LEFT JOIN {nearest("spec_catalog", "ir_sources")} m ON m.a.row_id = s.row_id
+GROUP BY 1"""
+
 CROSSMATCH_ALL_COLUMNS = f"""
 SELECT a.row_id AS spec_row_id, a.object_id AS spec_object_id, a.ra AS spec_ra, a.decl AS spec_decl,
     a.healpix AS spec_healpix, a.programme, a.z AS spec_z,

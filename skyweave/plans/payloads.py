@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import band_name_sql, good_sample_sql, sorted_median_sql
+from skyweave.jobs import job
 from skyweave.sources.tables import read_table
 
 GOOD_SAMPLE = good_sample_sql("flux", "ivar", "masked", "wavelength")
@@ -22,11 +23,13 @@ def with_samples(spectra: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+@job
 def spectrum_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold every spectrum into its samples, good and bad alike."""
     return with_samples(read_table(spark, data_dir, "spec_records"), "row_id")
 
 
+@job
 def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each spectrum by its good samples: their number, median signal-to-noise and range."""
     flux, ivar, masked, wavelength = (f"get(spectrum_{name}, i)" for name in ("flux", "ivar", "mask", "lambda"))
@@ -51,6 +54,7 @@ def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold every cutout into its bands, and measure each band's light from its good pixels."""
     bands = (

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.paths import folder_number, has_folder, matches_any, top_folder
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
+from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
 from skyweave.operators.lookup import fetch_requested
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import together
-from skyweave.sources.configs import SurveyConfigs
+from skyweave.sources.configs import DOCUMENTATION, SurveyConfigs
 from skyweave.sources.layout import INDEX_FOLDER
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
@@ -29,6 +30,7 @@ def current_files(listing: DataFrame) -> DataFrame:
     )
 
 
+@job
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository's current files, each with its survey, partition and kind."""
     name_ends = F.col("file_path").endswith
@@ -50,6 +52,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve every config and split to its ``files``, and report the configs that have none."""
     output = Output(spark, output_dir, "config_files", table_paths(data_dir, "survey_configs", "repo_files"))
@@ -62,6 +65,24 @@ def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return resolved
 
 
+@job
+def config_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every config and split with its documentation and its size in files, sky cells and bytes."""
+    split = ["survey", "config", "split_name"]
+    listed = current_files(read_table(spark, data_dir, "repo_files"))
+    files = SurveyConfigs.read(spark, data_dir).label(listed)
+    sizes = files.groupBy(*split).agg(
+        F.expr("count(*) AS n_files"),
+        F.count_distinct(folder_number("file_path", "healpix")).alias("n_cells"),
+        F.expr("sum(size_bytes) AS n_bytes"),
+    )
+    stated = (F.expr(f"min_by({name}, if({name} IS NULL, NULL, entry_id)) AS {name}") for name in DOCUMENTATION)
+    cards = read_table(spark, data_dir, "survey_configs").groupBy(*split)
+    cards = cards.agg(F.expr("any(is_default) AS is_default"), *stated)
+    return cards.join(sizes, split, "left").fillna(0)
+
+
+@job
 def config_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each config and split holds per sky cell; ``load_config`` reads a single one.
 
@@ -89,6 +110,7 @@ def config_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def partition_file_selection(
     spark: SparkSession,
     data_dir: str,
@@ -140,6 +162,7 @@ def _partition_files(listing: DataFrame) -> DataFrame:
     )
 
 
+@job
 def id_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

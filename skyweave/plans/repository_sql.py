@@ -27,6 +27,18 @@ CONFIG_FILES = f"""
 SELECT DISTINCT survey, config, split_name, file_path, size_bytes
 FROM {_CURRENT_FILES} JOIN survey_configs ON {_MATCHES_PATTERN}"""
 
+CONFIG_CARDS = f"""
+SELECT cards.*, count(file_path) AS n_files, count(DISTINCT healpix) AS n_cells,
+    coalesce(sum(files.size_bytes), 0)::BIGINT AS n_bytes
+FROM (
+    SELECT survey, config, split_name, bool_or(is_default) AS is_default,
+        any_value(COLUMNS(['description', 'homepage', 'license', 'citation']) ORDER BY entry_id)
+    FROM survey_configs GROUP BY 1, 2, 3
+) cards
+LEFT JOIN ({CONFIG_FILES}) files USING (survey, config, split_name)
+LEFT JOIN (SELECT file_path, healpix FROM ({FILE_INVENTORY})) USING (file_path)
+GROUP BY ALL"""
+
 CONFIG_SCAN = f"""
 SELECT survey, config, split_name, file_cell, count(*) AS n_records, count(DISTINCT file_path) AS n_files,
     count(DISTINCT object_id) AS n_objects, sum(flux) AS flux_sum

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.sky import usable, usable_sql
+from skyweave.jobs import job
 from skyweave.operators.crossmatch import (
     COORDINATE_COLUMNS,
     CrossMatch,
@@ -35,6 +36,7 @@ from skyweave.sources.tables import (
 TRIAL_CELL = 1175
 
 
+@job
 def single_cell_match(
     spark: SparkSession,
     data_dir: str,
@@ -116,23 +118,11 @@ class CellRun:
         spec = self.spec.where(f"healpix IN ({', '.join(map(str, cells)) or 'NULL'})")
         image = in_region_of(self.image, spec, self.radius_arcsec)
         match = CrossMatch(spec, image, SPEC_IMAGE, self.radius_arcsec).materialize()
-        pairs = match.initial_pairs.selectExpr(
-            "spec_healpix AS healpix", f"{same_cell_sql(SPEC_IMAGE)} AS kept", "image_row_id", "sep_arcsec"
-        )
-        counts = (
-            union_all([spec.select("healpix", "row_id"), pairs])
-            .groupBy("healpix")
-            .agg(
-                F.expr("count(row_id) AS n_spec"),
-                F.expr("count_if(NOT kept) AS n_lost"),
-                F.expr("count_if(kept) AS n_kept"),
-                F.expr("count(DISTINCT if(kept, image_row_id, NULL)) AS n_images"),
-                F.expr("avg(if(kept, sep_arcsec, NULL)) AS mean_sep_arcsec"),
-            )
-        )
+        counts = match.per_cell().withColumnRenamed("n_partners", "n_images")
         self.table.commit(match.catalog(), attachments={"cells": counts})
 
 
+@job
 def crossmatch_resume(
     spark: SparkSession,
     data_dir: str,
@@ -158,6 +148,7 @@ def crossmatch_resume(
     return run.manifest()
 
 
+@job
 def raw_to_matched_run(
     spark: SparkSession,
     data_dir: str,

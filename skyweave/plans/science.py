@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite
+from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join
 from skyweave.operators.ranking import exact_medians
-from skyweave.plans.inputs import matched_records, record_pairs
+from skyweave.plans.inputs import matched_records
 from skyweave.plans.payloads import GOOD_SAMPLE, with_samples
 from skyweave.sources.schemas import IMAGE_BANDS, SPECTRUM_FILTERS
 from skyweave.sources.scratch import materialize
@@ -16,6 +17,7 @@ from skyweave.sources.tables import read_table
 FLUX_ZERO_POINT = 22.5
 
 
+@job
 def colour_redshift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scatter of the dust-corrected g - r colour, in redshift bins of 0.1."""
     colour = "(double(image_g_cmodel_mag) - image_a_g) - (double(image_r_cmodel_mag) - image_a_r)"
@@ -32,6 +34,7 @@ def colour_redshift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def flux_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per programme and band, how far spectroscopic magnitudes lie from those of the images.
 
@@ -55,6 +58,7 @@ def flux_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.join(spreads, keys)
 
 
+@job
 def stacked_spectra(spark: SparkSession, data_dir: str, *, bin_angstrom: int = 50) -> DataFrame:
     """The mean rest-frame spectrum of point-like and of extended sources, weighted by inverse variance."""
     shapes = (
@@ -75,6 +79,7 @@ def stacked_spectra(spark: SparkSession, data_dir: str, *, bin_angstrom: int = 5
     )
 
 
+@job
 def stacked_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean cutout of each programme's targets, pixel by pixel, with cutouts aligned on their centres."""
     targets = matched_records(spark, data_dir, ["spec"]).selectExpr("image_row_id AS row_id", "spec_programme AS programme")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import double_sql, finite_sql
+from skyweave.jobs import job
 from skyweave.operators.assignment import one_to_one
 from skyweave.operators.joins import union_all
 from skyweave.operators.linking import pairs_of_different_objects, with_groups
@@ -21,6 +22,7 @@ from skyweave.sources.tables import read_positions, read_table
 LIGHT_SPEED_KMS = 299792.458
 
 
+@job
 def radius_pairs(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def radius_pairs(
     return pairs.select("spec_row_id", "image_row_id", "spec_object_id", "image_object_id", "sep_arcsec")
 
 
+@job
 def nearest_any_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spectrum's nearest image object anywhere on the sky."""
     spec = read_positions(spark, data_dir, "spec")
@@ -37,6 +40,7 @@ def nearest_any_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("spec_row_id", "image_row_id", "image_object_id", "sep_arcsec")
 
 
+@job
 def k_nearest(spark: SparkSession, data_dir: str, *, k: int = 5, radius_arcsec: float = 30.0) -> DataFrame:
     """Each spectrum's ``k`` nearest image objects under the radius, to inspect crowded fields."""
     spec = read_positions(spark, data_dir, "spec")
@@ -50,6 +54,7 @@ def k_nearest(spark: SparkSession, data_dir: str, *, k: int = 5, radius_arcsec:
     )
 
 
+@job
 def mutual_nearest(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -59,6 +64,7 @@ def mutual_nearest(
     return forward.join(backward, ids, "left_semi").select(*ids, "sep_arcsec")
 
 
+@job
 def one_to_one_match(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -66,6 +72,7 @@ def one_to_one_match(
     return one_to_one(*spec_and_image(spark, data_dir), radius_arcsec, SPEC_IMAGE)
 
 
+@job
 def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All image objects around each target, within the target's own radius."""
     targets = read_table(spark, data_dir, "sky_targets").withColumnRenamed("target_id", "row_id")
@@ -79,6 +86,7 @@ def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def repeat_spectra(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:
@@ -96,6 +104,7 @@ def repeat_spectra(
     )
 
 
+@job
 def friends_of_friends(spark: SparkSession, data_dir: str, *, link_arcsec: float = 2.0) -> DataFrame:
     """Group image objects that are chained by close separations: blends, copies and trails."""
     image = read_positions(spark, data_dir, "image", "object_id")
@@ -103,6 +112,7 @@ def friends_of_friends(spark: SparkSession, data_dir: str, *, link_arcsec: float
     return grouped.select("row_id", "object_id", "group_id", "group_size")
 
 
+@job
 def master_catalog(
     spark: SparkSession, data_dir: str, *, link_arcsec: float = MATCH_RADIUS_ARCSEC
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.functions.healpix import PARTITION_NSIDE, with_cell
+from skyweave.jobs import job
 from skyweave.operators.changes import (
     StoredIndex,
     deciding_changes,
@@ -18,6 +19,7 @@ from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_positions, read_table, table_paths
 
 
+@job
 def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrections, new objects and withdrawals into the image survey's stored ``index``.
 
@@ -96,6 +98,7 @@ class StoredPairs:
         )
 
 
+@job
 def crossmatch_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -39,5 +39,6 @@ def crowding(request, monkeypatch):
     """Run a test twice: as it is, and with limits so low that a few dozen rows make a crowd."""
     if request.param == "crowded":
         monkeypatch.setattr(grid, "CROWDED_ROWS", 20)
-        monkeypatch.setattr(boxes, "LEAF_ROWS", 8)
+        monkeypatch.setattr(boxes, "POINTS_PER_BOX", 4)
+        monkeypatch.setattr(boxes, "BOXES_PER_PARENT", 4)
     return request.param

@@ -95,6 +95,16 @@ def lowest_connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:
     return {member: min(group) for member, group in groups.items()}
 
 
+def clipped(offsets: np.ndarray) -> tuple[int, float, float]:
+    """Number kept and mean east and north, by plain repetition."""
+    while True:
+        distance = np.linalg.norm(offsets - offsets.mean(axis=0), axis=1)
+        outlying = (distance > 3 * np.sqrt(np.mean(distance**2))) & (distance > 0.001)
+        if not outlying.any():
+            return len(offsets), *offsets.mean(axis=0)
+        offsets = offsets[~outlying]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as a sorted list with nulls first."""
     found = map(tuple, rows.select(*columns or ["*"]).collect())

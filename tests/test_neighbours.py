@@ -88,7 +88,8 @@ def test_same_restricts_who_competes(spark):
 
 
 def test_nearest_anywhere_reaches_across_the_sky(spark, monkeypatch):
-    monkeypatch.setattr(boxes, "LEAF_ROWS", 16)
+    monkeypatch.setattr(boxes, "POINTS_PER_BOX", 4)
+    monkeypatch.setattr(boxes, "BOXES_PER_PARENT", 4)
     rng = np.random.default_rng(3)
     left = LEFT + scatter(rng, (50.0, 10.0), 400_000, 60) + [(320.0, -15.0)]
     right = RIGHT + scatter(rng, FIELDS[0], 5000, 200)
@@ -128,10 +129,10 @@ def test_thinning_keeps_all_candidates_and_nothing_far(spark):
     rows = RIGHT + scatter(np.random.default_rng(4), FIELDS[1], 15, 300)
     kept = {row_id for row_id, *_ in tuples(in_region_of(catalog(spark, rows), catalog(spark, LEFT), 1.0, 4.0))}
     distance = separations(rows, LEFT).min(axis=1)
-    assert set(np.flatnonzero(distance < 1)) <= kept <= set(np.flatnonzero(distance < 5 * 3**0.5))
+    assert set(np.flatnonzero(distance < 1)) <= kept <= set(np.flatnonzero(distance < 10))
 
 
-def test_a_match_by_cells_equals_the_match_by_cubes(spark):
+def test_a_match_by_cells_equals_the_match_by_tiles(spark):
     left, right = (with_cell(catalog(spark, side), 65536, "healpix") for side in (LEFT, RIGHT))
     found = pairs_by_cells(left, right, 1.6, nside=65536)
     assert tuples(found, *IDS) == sorted((i, j) for _, i, j in close_pairs(LEFT, RIGHT, 1.6))
