@@ -1,6 +1,6 @@
 """Formulas on the heavy columns of raw records: spectrum samples and image pixels."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite_sql, finite_sum
@@ -29,6 +29,14 @@ def image_flux_sum(planes: str = "image_array") -> Column:
     return finite_sum(planes, depth=3)
 
 
+def with_flux_sum(records: DataFrame) -> DataFrame:
+    """Add ``flux_sum`` to raw spectra or cutouts. Rows without a payload stay as they are."""
+    for payload, flux_sum in (("spectrum_flux", spectrum_flux_sum), ("image_array", image_flux_sum)):
+        if payload in records.columns:
+            return records.withColumn("flux_sum", flux_sum())
+    return records
+
+
 def as_column_vector(values: str) -> Column:
     """A list of N values as an N x 1 matrix, for models that expect a channel axis."""
     return F.expr(f"transform({values}, value -> array(value))")

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.functions.sky import usable
 from skyweave.operators.components import connected_components
 from skyweave.operators.joins import lookup_join, prefixed, union_all
 from skyweave.operators.neighbours import (
@@ -20,6 +21,7 @@ from skyweave.session import together
 from skyweave.sources.scratch import materialize
 
 PAIRS_PER_CONTEST = 1_000_000
+_SHORT_QUEUE = 8
 _RESULT = ("left_row_id", "right_row_id", "sep_arcsec")
 
 
@@ -111,28 +113,24 @@ def _accept_mutual(
     pair off place by place, all at once, unless a tie with a third queue lets only their heads go.
     """
     spark = left.sparkSession
-    left, right = together(
-        spark, lambda: _queues(left, right, radius_arcsec), lambda: _queues(right, left, radius_arcsec)
-    )
-    forward, backward = together(
+    queues = together(spark, lambda: _queues(left, right, radius_arcsec), lambda: _queues(right, left, radius_arcsec))
+    choices = together(
         spark,
-        lambda: _first_choices(left, right, radius_arcsec, SIDES),
-        lambda: _first_choices(right, left, radius_arcsec, SIDES[::-1]),
-    )
-    mutual = forward.join(backward.select("left_row_id", "right_row_id", "right_tied"), list(_RESULT[:2]))
-    accepted = materialize(
-        mutual.drop("left_row_id", "right_row_id")
-        .join(prefixed(left, "left").withColumnRenamed("left_rank", "rank"), ["left_ra", "left_decl"])
-        .where("rank = 0 OR NOT (left_tied OR right_tied)")
-        .join(
-            prefixed(right, "right").withColumnRenamed("right_rank", "rank"),
-            ["right_ra", "right_decl", "rank"],
-        )
-        .select(*_RESULT)
+        lambda: _first_choices(*queues, radius_arcsec, SIDES),
+        lambda: _first_choices(*queues[::-1], radius_arcsec, SIDES[::-1]),
     )
+    forward, backward = choices
+    ids = ["left_row_id", "right_row_id"]
+    accepted = forward.join(backward.select(*ids, "right_tied"), ids).drop(*ids)
+    for side, rows in zip(SIDES, queues):
+        members = prefixed(rows, side).withColumnRenamed(f"{side}_rank", "rank")
+        accepted = accepted.join(members, [name for name in members.columns if name in accepted.columns])
+    accepted = materialize(accepted.where("rank = 0 OR NOT (left_tied OR right_tied)").select(*_RESULT))
     left, right = (
-        rows.drop("rank").join(accepted.selectExpr(f"{side}_row_id AS row_id"), "row_id", "left_anti")
-        for side, rows in zip(SIDES, (left, right))
+        rows.join(chosen.selectExpr(f"{side}_ra AS ra", f"{side}_decl AS decl"), ["ra", "decl"], "left_semi")
+        .join(accepted.selectExpr(f"{side}_row_id AS row_id"), "row_id", "left_anti")
+        .drop("rank")
+        for side, rows, chosen in zip(SIDES, queues, choices)
     )
     return accepted, left, right
 
@@ -140,21 +138,22 @@ def _accept_mutual(
 def _queues(rows: DataFrame, others: DataFrame, radius_arcsec: float) -> DataFrame:
     """Rows with their ``rank`` among the rows of the same position.
 
-    A row behind as many rows as its position has candidates can never get one, and is left out.
+    A long queue is cut to as many rows as it has candidates; those behind them could never get one.
     """
-    queued = with_rank(rows, ["ra", "decl"], ["row_id"]).drop("n_ranked")
-    demand = count_in_rings(queued.where("rank = 0"), others, [radius_arcsec], by=["ra", "decl"])
-    hopeful = lookup_join(queued, demand, ["ra", "decl"]).where("rank < n_pairs")
-    return materialize(hopeful.select("row_id", "ra", "decl", "rank"))
+    queued = materialize(with_rank(rows.where(usable()), ["ra", "decl"], ["row_id"]))
+    long_queues = queued.where(f"rank = 0 AND n_ranked > {_SHORT_QUEUE}")
+    if not long_queues.isEmpty():
+        demand = count_in_rings(long_queues, others, [radius_arcsec], by=["ra", "decl"])
+        queued = lookup_join(queued, demand, ["ra", "decl"], "left")
+        queued = materialize(queued.where(f"n_ranked <= {_SHORT_QUEUE} OR rank < n_pairs"))
+    return queued.select("row_id", "ra", "decl", "rank")
 
 
-def _first_choices(
-    rows: DataFrame, others: DataFrame, radius_arcsec: float, names: Sequence[str]
-) -> DataFrame:
+def _first_choices(rows: DataFrame, others: DataFrame, radius_arcsec: float, names: Sequence[str]) -> DataFrame:
     """Each queue's head with the nearest head of the other side, and whether the next is as near."""
     heads, other_heads = (side.where("rank = 0").drop("rank") for side in (rows, others))
     following = f"lead(sep_arcsec) OVER (PARTITION BY {names[0]}_row_id ORDER BY neighbour_no)"
-    return (
+    return materialize(
         nearest(heads, other_heads, radius_arcsec, names, k=2)
         .selectExpr("*", f"{following} <=> sep_arcsec AS {names[0]}_tied")
         .where("neighbour_no = 1")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.healpix import MAX_NSIDE, with_cell
-from skyweave.operators.joins import quoted, union_all
+from skyweave.functions.numeric import computed_once
+from skyweave.functions.sky import arcsec_sql
+from skyweave.operators.joins import lookup_join, quoted, union_all
 from skyweave.operators.ranking import with_rank
 from skyweave.operators.vectors import AXES, GAP, in_rings, ring_sql, squared_length_sql
 from skyweave.sources.scratch import materialize
@@ -24,6 +26,7 @@ BOXES_PER_PARENT = 32
 _NEAR = squared_length_sql("greatest(low{0} - a{0}, a{0} - high{0}, 0)")
 _FAR = squared_length_sql("greatest(a{0} - low{0}, high{0} - a{0})")
 _KNOWN = squared_length_sql("a{0} - some{0}")
+_SPOT = ["node", "ax", "ay", "az"]
 _BOUNDS = {"low": "min", "high": "max", "some": "first"}
 
 
@@ -50,44 +53,50 @@ class BoxLevels:
             probes = _visit(probes, boxes).select(*columns)
         return self._with_points(probes).where(f"{GAP} <= reach")
 
-    def nearest_candidates(self, probes: DataFrame, k: int) -> DataFrame:
-        """Pairs that include the ``k`` nearest points in reach of each ``a_row_id``.
+    def nearest(self, probes: DataFrame, k: int) -> DataFrame:
+        """Every probe with the ``k`` nearest points of its node that are in reach.
 
         Every box shows one of its points. The k-th closest of those bounds the search from then on.
         """
-        columns = [*quoted(probes), "box"]
-        shown = (
-            f"nth_value(known, {k}) OVER (PARTITION BY a_row_id ORDER BY known"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        )
+        per_spot = f"PARTITION BY {', '.join(_SPOT)}"
+        all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        bound = f"nth_value(known, {k}) OVER ({per_spot} ORDER BY known {all_rows}) * (1 + 1e-12)"
+        spots = _spots(probes)
         for boxes in self._levels:
-            probes = (
-                _visit(probes, boxes.where(f"copy_no <= {k}"))
-                .selectExpr(*columns, f"{_NEAR} AS near", f"{_KNOWN} AS known")
-                .withColumn("reach", F.expr(f"least(reach, {shown} * (1 + 1e-12))"))
+            spots = (
+                _visit(spots, boxes.where(f"copy_no <= {k}"))
+                .selectExpr(*_SPOT, "reach", "box", f"{_NEAR} AS near", f"{_KNOWN} AS known")
+                .selectExpr(*_SPOT, f"least(reach, {bound}) AS reach", "box", "near")
                 .where("near <= reach")
-                .drop("near", "known")
+                .drop("near")
             )
-        return self._with_points(probes).where(f"{GAP} <= reach")
+        closest = (
+            self._with_points(spots)
+            .where(f"{GAP} <= reach")
+            .selectExpr("*", f"row_number() OVER ({per_spot} ORDER BY {arcsec_sql(GAP)}, b_row_id) AS place")
+            .where(f"place <= {k}")
+        )
+        return lookup_join(probes, closest.drop("reach", "place"), _SPOT)
 
     def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:
-        """Probes with a ``ring`` and a number ``n`` of points in it, to be summed by the caller.
+        """Every probe with each ``ring`` around it that holds points of its node, and their number ``n``.
 
         A box that lies wholly in one ring is counted without a look at its points.
         """
-        columns = quoted(probes)
         whole = f"ring = {ring_sql('far', edges)}"
-        counted = []
+        spots, counted = _spots(probes), []
         for boxes in self._levels:
             visits = (
-                _visit(probes, boxes)
-                .selectExpr(*columns, "box", "n", f"{_NEAR} AS near", f"{_FAR} AS far")
+                _visit(spots, boxes)
+                .withColumn("near", computed_once(F.expr(_NEAR)))
+                .withColumn("far", computed_once(F.expr(_FAR)))
                 .withColumn("ring", F.expr(ring_sql("near", edges)))
             )
-            counted.append(visits.where(f"{whole} AND ring < {len(edges)}").select(*columns, "ring", "n"))
-            probes = visits.where(f"NOT {whole}").select(*columns, "box")
-        one_by_one = in_rings(self._with_points(probes), edges)
-        return union_all([*counted, one_by_one.select(*columns, "ring", "n")])
+            counted.append(visits.where(f"{whole} AND ring < {len(edges)}"))
+            spots = visits.where(f"NOT {whole}").select(*_SPOT, "reach", "box")
+        counted.append(in_rings(self._with_points(spots), edges))
+        counts = union_all(part.select(*_SPOT, "ring", "n") for part in counted)
+        return lookup_join(probes, counts.groupBy(*_SPOT, "ring").agg(F.expr("sum(n) AS n")), _SPOT)
 
     def _with_points(self, probes: DataFrame) -> DataFrame:
         return probes.join(self._points, ["node", "box"]).drop("box")
@@ -111,6 +120,15 @@ def _parent_boxes(boxes: DataFrame) -> DataFrame:
     return parents.agg(F.expr("sum(n) AS n"), *bounds, F.expr("min(copy_no) AS copy_no"))
 
 
+def _spots(probes: DataFrame) -> DataFrame:
+    """The different searches among the probes. Copies of a position get the same answer.
+
+    A search is a lot of work for few bytes, so the number of tasks is fixed and not left to their size.
+    """
+    spots = probes.groupBy(*_SPOT).agg(F.expr("max(reach) AS reach"))
+    return spots.repartition(2 * probes.sparkSession.sparkContext.defaultParallelism, "ax", "ay", "az")
+
+
 def _visit(probes: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each probe with the boxes in its reach that lie directly inside its current box or node."""
     keys = ["node", "parent"] if "parent" in boxes.columns else ["node"]

@@ -16,10 +16,10 @@ from skyweave.functions.healpix import (
     with_neighbours,
 )
 from skyweave.functions.numeric import computed_once, double_sql
-from skyweave.functions.sky import chord, usable
+from skyweave.functions.sky import usable
 from skyweave.operators.grid import TileGrid
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES
-from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
+from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides, reach_sql
 from skyweave.sources.scratch import materialize
 
 
@@ -65,7 +65,7 @@ def pairs_by_cells(
     """
     if not 0 < radius_arcsec <= safe_reach_arcsec(nside):
         raise ValueError(f"cells at nside {nside} serve radii up to {safe_reach_arcsec(nside):.3g} arcsec")
-    reach = f"{double_sql(1.001 * chord(radius_arcsec) ** 2)} AS reach"
+    reach = f"{reach_sql(double_sql(radius_arcsec))} AS reach"
     probes = with_neighbours(as_probes(left).selectExpr("*", reach), "a_healpix", nside, "node")
     grid = TileGrid(as_points(right).selectExpr("*", "bigint(b_healpix) AS node"))
     pairs = grid.pairs(probes).selectExpr("*", SEP_ARCSEC)

@@ -5,6 +5,7 @@ and, only then, if both rows state the same ``healpix``. The order matters: matc
 hand a row near a border its second nearest. One right row may serve several left rows.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,7 @@ from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES, nearest
 from skyweave.sources.scratch import materialize
 
 COORDINATE_COLUMNS = ("row_id", "object_id", "ra", "decl", "healpix")
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def merged_schema(left: StructType, right: StructType) -> StructType:
@@ -47,13 +49,15 @@ class CrossMatch:
             raise ValueError(f"the two surveys need different names, got {names[0]!r} twice")
         self.left, self.right, self.names = left, right, tuple(names)
         self._sides = dict(zip(names, (left, right)))
+        self._is_stored = False
         self.initial_pairs = nearest(
             left.select(*COORDINATE_COLUMNS), right.select(*COORDINATE_COLUMNS), radius_arcsec, names
         )
 
     def materialize(self) -> "CrossMatch":
         """Run the search now, so that several results can be taken from it."""
-        self.initial_pairs = materialize(self.initial_pairs)
+        if not self._is_stored:
+            self.initial_pairs, self._is_stored = materialize(self.initial_pairs), True
         return self
 
     @property
@@ -87,7 +91,7 @@ class CrossMatch:
             for survey, side in self._sides.items()
         }
         return (
-            with_sides(self.pairs, narrowed)
+            self._with_columns(narrowed)
             .withColumns(midpoint(f"{left}_ra", f"{left}_decl", f"{right}_ra", f"{right}_decl"))
             .selectExpr(
                 *stacked,
@@ -101,7 +105,7 @@ class CrossMatch:
 
     def merged(self, *pair_columns: str) -> DataFrame:
         """One row per pair under :func:`merged_schema`, then any ``pair_columns`` of :attr:`pairs`."""
-        return merge_sides(with_sides(self.pairs, self._sides), self._sides, *pair_columns)
+        return merge_sides(self._with_columns(self._sides), self._sides, *pair_columns)
 
     def totals(self) -> DataFrame:
         """One row of counts: rows and unusable rows per survey, and pairs around the border rule."""
@@ -141,6 +145,11 @@ class CrossMatch:
             )
         )
 
+    def _with_columns(self, sides: dict[str, DataFrame]) -> DataFrame:
+        if any(map(_list_depth, sides.values())):
+            self.materialize()
+        return with_payloads(self.pairs, sides)
+
 
 def same_cell_sql(names: Sequence[str]) -> str:
     """The border rule: both rows of a pair state the same sky cell."""
@@ -157,6 +166,29 @@ def with_sides(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
     return pairs
 
 
+def with_payloads(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
+    """:func:`with_sides` for stored pairs and sides that may hold spectra or images.
+
+    Such a side is joined last, so that it is shuffled only once, and is never broadcast, since it may be
+    many times larger than its files. If the pairs are few enough, their ids are broadcast to drop the
+    unmatched rows before that shuffle.
+    """
+    are_few = any(map(_list_depth, sides.values())) and pairs.count() <= MAX_BROADCAST_IDS
+
+    def thinned(survey: str, side: DataFrame) -> DataFrame:
+        ids = F.broadcast(pairs.selectExpr(f"{survey}_row_id AS row_id"))
+        return (side.join(ids, "row_id", "left_semi") if are_few else side).hint("merge")
+
+    in_order = sorted(sides.items(), key=lambda named: _list_depth(named[1]))
+    return with_sides(pairs, {name: thinned(name, side) if _list_depth(side) else side for name, side in in_order})
+
+
+def _list_depth(rows: DataFrame) -> int:
+    """How deep lists are nested in the rows: 0 in a catalog, 1 in spectra, more in images."""
+    runs = re.findall(r"(?:array<)+", rows.schema.simpleString())
+    return max((run.count("<") for run in runs), default=0)
+
+
 def merge_sides(pairs: DataFrame, sides: dict[str, DataFrame], *pair_columns: str) -> DataFrame:
     """Fold the result of :func:`with_sides` into plain names, the later survey winning a clash."""
     winners = {

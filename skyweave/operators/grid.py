@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyweave.functions.sky import HALF_TURN_ARCSEC, chord_sql, wrapped_ra_sql
+from skyweave.functions.sky import HALF_TURN_ARCSEC, wrapped_ra_sql
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.joins import quoted
-from skyweave.operators.vectors import GAP, in_rings
+from skyweave.operators.vectors import GAP, in_rings, reach_sql
 from skyweave.sources.scratch import materialize
 
 CROWDED_ROWS = 3000
@@ -46,7 +46,7 @@ def over_tiles(probes: DataFrame, radius: str, side: str, *keys: str) -> DataFra
         .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + around - 1))) AS tile")
         .selectExpr(
             *quoted(probes),
-            f"pow({chord_sql(radius)} + 1e-14, 2) AS reach",
+            f"{reach_sql(radius)} AS reach",
             f"xxhash64({', '.join([side, 'zone', 'pmod(tile, around)', *keys])}) AS node",
         )
     )
@@ -107,7 +107,7 @@ class TileGrid:
         """Pairs that include each probe's ``k`` nearest points in reach."""
         pairs = self._ordinary_pairs(probes)
         if self.is_crowded:
-            pairs = pairs.unionByName(self.boxes().nearest_candidates(self._in_crowds(probes), k))
+            pairs = pairs.unionByName(self.boxes().nearest(self._in_crowds(probes), k))
         return pairs
 
     def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import double_sql
-from skyweave.functions.sky import chord, usable
+from skyweave.functions.sky import usable
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.components import connected_components
 from skyweave.operators.grid import in_tiles
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.neighbours import SIDES, RadiusSearch, pairs_within
-from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes
+from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, reach_sql
 from skyweave.sources.scratch import materialize
 
 
@@ -68,17 +68,11 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
     grouped = materialize(_labelled(members, links))
     followers = members.join(leaders, "row_id", "left_anti")
     led = grouped.join(leaders, "row_id", "left_semi").join(followers, "huddle", "left_semi")
-    visits = _huddle_visits(grouped.drop("huddle"), materialize(led), link_arcsec, "group_id")
-    probes = as_probes(visits.selectExpr("struct(row_id, huddle) AS row_id", "ra", "decl"))
-    probes = probes.selectExpr(
-        "*", "a_row_id.huddle AS node", f"{double_sql(1.001 * chord(link_arcsec) ** 2)} AS reach"
-    )
+    visits = materialize(_huddle_visits(grouped.drop("huddle"), materialize(led), link_arcsec, "group_id"))
+    probes = as_probes(visits).selectExpr("*", "a_huddle AS node", f"{reach_sql(double_sql(link_arcsec))} AS reach")
     boxes = BoxLevels(as_points(followers).withColumnRenamed("b_huddle", "node"))
-    missed = boxes.nearest_candidates(probes, 1).selectExpr("*", SEP_ARCSEC)
-    missed = first_per_key(missed.where(f"sep_arcsec < {double_sql(link_arcsec)}"), ["a_row_id"], "b_row_id")
-    return links.unionByName(
-        missed.selectExpr("a_row_id.row_id AS u", "b_row_id AS v", "a_ra AS ra", "a_decl AS decl")
-    )
+    missed = boxes.nearest(probes, 1).selectExpr("*", SEP_ARCSEC).where(f"sep_arcsec < {double_sql(link_arcsec)}")
+    return links.unionByName(missed.selectExpr("a_row_id AS u", "b_row_id AS v", "a_ra AS ra", "a_decl AS decl"))
 
 
 def _in_huddles(rows: DataFrame, radius_arcsec: float, *keys: str) -> DataFrame:

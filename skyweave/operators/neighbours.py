@@ -10,13 +10,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import double_sql, finite_sql
 from skyweave.functions.sky import HALF_TURN_ARCSEC, chord
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.grid import TileGrid, in_tiles, over_tiles
 from skyweave.operators.joins import first_per_key, lookup_join
-from skyweave.operators.vectors import AXES, SEP_ARCSEC, as_points, as_probes, named_sides
+from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
 from skyweave.session import together
 from skyweave.sources.scratch import materialize
 
@@ -70,7 +71,9 @@ class RadiusSearch:
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
         candidates = self._grid.nearest_candidates(self._probes(left), k)
-        return _closest(self._under_radius(candidates), k, names)
+        place = "row_number() OVER (PARTITION BY a_row_id ORDER BY sep_arcsec, b_row_id) AS neighbour_no"
+        closest = self._under_radius(candidates).selectExpr("*", place).where(f"neighbour_no <= {k}")
+        return named_sides(closest, names, "sep_arcsec", *(["neighbour_no"] if k > 1 else []))
 
     def count(
         self, left: DataFrame, by: Sequence[str] = (), inner_edges_arcsec: Sequence[float] = ()
@@ -144,21 +147,19 @@ def nearest_both_ways(
 def nearest_anywhere(left: DataFrame, right: DataFrame, names: Sequence[str] = SIDES) -> DataFrame:
     """Each left row with its nearest right row, however far away that is.
 
-    A join at a small radius settles the rows that have a true counterpart. The others search boxes
-    that cover the whole right catalog, starting from the eight octants of the sphere.
+    A join at a small radius settles the rows that have a true counterpart. The others search nested boxes
+    around the whole right catalog, starting from the few dozen largest.
     """
-    octant = " + ".join(f"if(b{axis} < 0, {2**i}, 0)" for i, axis in enumerate(AXES))
     close, boxes = together(
         left.sparkSession,
         lambda: materialize(nearest(left, right, _FIRST_LOOK_ARCSEC, names)),
-        lambda: BoxLevels(as_points(right).selectExpr("*", f"{octant} AS node")),
+        lambda: BoxLevels(as_points(right).withColumn("node", F.lit(0))),
     )
     settled = close.selectExpr(f"{names[0]}_row_id AS row_id")
-    probes = as_probes(left.join(settled, "row_id", "left_anti")).selectExpr(
-        "*", f"{double_sql(_BEYOND_ANY_GAP)} AS reach", "explode(sequence(0, 7)) AS node"
-    )
-    distant = boxes.nearest_candidates(probes, 1).selectExpr("*", SEP_ARCSEC)
-    return close.unionByName(_closest(distant, 1, names))
+    unsettled = as_probes(left.join(settled, "row_id", "left_anti"))
+    probes = materialize(unsettled.withColumns({"node": F.lit(0), "reach": F.lit(_BEYOND_ANY_GAP)}))
+    distant = boxes.nearest(probes, 1).selectExpr("*", SEP_ARCSEC)
+    return close.unionByName(named_sides(distant, names, "sep_arcsec"))
 
 
 def pairs_within(
@@ -222,9 +223,3 @@ def in_region_of(
     region = over_tiles(as_probes(others), double_sql(radius_arcsec), side).select("node")
     inside = lookup_join(in_tiles(as_points(rows), side), region.distinct(), ["node"], "left_semi")
     return inside.selectExpr(*(f"`b_{name}` AS `{name}`" for name in rows.columns))
-
-
-def _closest(candidates: DataFrame, k: int, names: Sequence[str]) -> DataFrame:
-    place = "row_number() OVER (PARTITION BY a_row_id ORDER BY sep_arcsec, b_row_id) AS neighbour_no"
-    closest = candidates.selectExpr("*", place).where(f"neighbour_no <= {k}")
-    return named_sides(closest, names, "sep_arcsec", *(["neighbour_no"] if k > 1 else []))

@@ -75,13 +75,20 @@ def likelihood_ratios(sources: DataFrame, catalog: DataFrame, radius_arcsec: flo
     ``magnitude``, over the chance that an unrelated object has them at the ``local_density`` (objects
     per square arcsecond). Its ``reliability`` is its share among the source's candidates and the chance
     of having no counterpart at all. The scatter, the counterparts' magnitudes and that chance are all
-    learnt from the candidates. Catalog rows equal in position and magnitude are one candidate, listed
-    under their lowest ``row_id`` with ``n_copies``.
+    learnt from the candidates. Catalog rows at the very same position are one candidate: the first of
+    them, with ``n_copies``.
     """
     spark = sources.sparkSession
     sources = sources.where(usable())
-    distinct = catalog.where(usable()).groupBy("ra", "decl", "magnitude")
-    distinct = distinct.agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS n_copies"))
+    distinct = (
+        catalog.where(usable())
+        .groupBy("ra", "decl")
+        .agg(
+            F.expr("min(row_id) AS row_id"),
+            F.expr("min_by(magnitude, row_id) AS magnitude"),
+            F.expr("count(*) AS n_copies"),
+        )
+    )
     spots, objects = together(
         spark,
         lambda: materialize(sources.groupBy("ra", "decl").agg(F.expr("min(row_id) AS row_id"))),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyweave.functions.numeric import double_sql
-from skyweave.functions.sky import arcsec_sql, unit_vector_sql, usable_sql
+from skyweave.functions.sky import arcsec_sql, chord_sql, unit_vector_sql, usable_sql
 
 AXES = "xyz"
 
@@ -36,6 +36,11 @@ def as_points(rows: DataFrame) -> DataFrame:
     return _as_side(rows, "b")
 
 
+def reach_sql(radius_arcsec: str) -> str:
+    """The ``reach`` for a radius, wider than it by more than any rounding error."""
+    return f"pow({chord_sql(radius_arcsec)} + 1e-14, 2)"
+
+
 def ring_sql(gap: str, edges: Sequence[float]) -> str:
     """Which ring a squared chord falls in: the number of ascending ``edges`` it has reached."""
     return f"({' + '.join(f'int({gap} >= {double_sql(edge)})' for edge in edges)})"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyweave.functions.payloads import with_flux_sum
 from skyweave.operators.aligned import AlignedSurveys, match_all
 from skyweave.operators.crossmatch import COORDINATE_COLUMNS, CrossMatch, with_sides
 from skyweave.operators.lookup import with_coordinates
@@ -55,10 +56,7 @@ def record_pairs(
 def matched_records(
     spark: SparkSession, data_dir: str, surveys: Sequence[str] = SPEC_IMAGE
 ) -> DataFrame:
-    """The matched dataset, with all record columns as ``spec_<column>`` and ``image_<column>``.
-
-    Records are joined in the order of ``surveys``; name last the one whose heavy columns you use.
-    """
+    """:func:`record_pairs` with the record columns of ``surveys`` as ``<survey>_<column>``."""
     records = {survey: read_records(spark, data_dir, survey) for survey in surveys}
     return with_sides(record_pairs(spark, data_dir), records)
 
@@ -69,7 +67,10 @@ def aligned_surveys(
     surveys: Sequence[str] = SURVEYS,
     tolerance_arcsec: float = MATCH_RADIUS_ARCSEC,
 ) -> AlignedSurveys:
-    """The surveys' full records, aligned on the first, straight from the input tables."""
+    """The surveys' full records, aligned on the first, straight from the input tables.
+
+    Spectra and cutouts also have their ``flux_sum``, so a job that needs no more moves no payload.
+    """
     matches = match_all(coordinates_by_survey(spark, data_dir, surveys), tolerance_arcsec)
-    records = {survey: full_records(spark, data_dir, survey) for survey in surveys}
-    return AlignedSurveys.assemble(matches, records)
+    records = {survey: with_flux_sum(full_records(spark, data_dir, survey)) for survey in surveys}
+    return AlignedSurveys.from_columns(with_sides(matches, records), surveys)

@@ -14,7 +14,7 @@ from skyweave.operators.crossmatch import (
     check_match_count,
     merge_sides,
     same_cell_sql,
-    with_sides,
+    with_payloads,
 )
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest_both_ways
@@ -91,9 +91,9 @@ def crossmatch_merged(
 
 
 def merged_records(pairs: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    """Raw spectra and cutouts merged by their pairs, with the cutout's coordinates."""
+    """Raw spectra and cutouts merged by their stored pairs, with the cutout's coordinates."""
     return merge_sides(
-        with_sides(pairs, records),
+        with_payloads(pairs, records),
         records,
         *(f"image_{name} AS {name}" for name in ("ra", "decl", "healpix")),
         "spec_row_id",
@@ -265,7 +265,8 @@ def _unlike_first_record(records: DataFrame) -> DataFrame:
     ids = records.select("row_id", "object_id")
     firsts = ids.groupBy("object_id").agg(F.expr("min(row_id) AS first_id"))
     later = materialize(lookup_join(ids, firsts, ["object_id"]).where("row_id <> first_id").drop("object_id"))
-    contents = records.selectExpr("row_id", "struct(* EXCEPT (row_id)) AS content")
+    involved = records.join(later.selectExpr("explode(array(row_id, first_id)) AS row_id"), "row_id", "left_semi")
+    contents = materialize(involved).selectExpr("row_id", "struct(* EXCEPT (row_id)) AS content")
     return (
         later.join(contents, "row_id")
         .join(contents.toDF("first_id", "first_content"), "first_id")

@@ -54,33 +54,54 @@ def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfold every cutout into its bands, and measure each band's light from its good pixels."""
-    bands = (
-        read_table(spark, data_dir, "image_records")
-        .selectExpr("*", "posexplode(image_band) AS (place, raw_name)")
+def with_pixels(cutouts: DataFrame, *keep: str) -> DataFrame:
+    """One row per flux pixel, with its ``ivar``, its ``masked`` flag and the ``keep`` columns.
+
+    ``band_no`` counts from 1; ``dy`` and ``dx`` count from the middle of the plane and of the pixel row.
+    """
+    return (
+        cutouts.selectExpr("*", "posexplode(image_array) AS (place, plane)")
+        .selectExpr("*", "get(image_ivar, place) AS plane_ivar", "get(image_mask, place) AS plane_mask")
+        .selectExpr("*", "size(plane) AS height")
+        .selectExpr("*", "posexplode(plane) AS (y, line)")
+        .selectExpr("*", "get(plane_ivar, y) AS line_ivar", "get(plane_mask, y) AS line_mask", "size(line) AS width")
+        .selectExpr("*", "posexplode(line) AS (x, flux)")
         .selectExpr(
-            "row_id",
+            *keep,
             "place + 1 AS band_no",
-            f"{band_name_sql('raw_name')} AS band",
-            "get(image_psf_fwhm, place) AS psf_fwhm",
-            "get(image_scale, place) AS pixel_scale",
-            "coalesce(get(image_array, place), array()) AS fluxes",
-            "get(image_ivar, place) AS ivars",
-            "get(image_mask, place) AS masks",
+            "int(y - height div 2) AS dy",
+            "int(x - width div 2) AS dx",
+            "flux",
+            "get(line_ivar, x) AS ivar",
+            "get(line_mask, x) AS masked",
         )
     )
-    good = good_sample_sql("pixel.flux", "pixel.ivar", "pixel.masked")
-    pixels = "CAST(arrays_zip(line, get(ivars, y), get(masks, y)) AS array<struct<flux float, ivar float, masked boolean>>)"
-    return bands.selectExpr(
-        "* EXCEPT (fluxes, ivars, masks)",
-        "aggregate(fluxes, 0L, (n, line) -> n + nvl(array_size(line), 0)) AS n_pixels",
-        f"filter(flatten(array_compact(transform(fluxes, (line, y) -> {pixels}))), pixel -> {good}) AS good",
-    ).selectExpr(
-        "* EXCEPT (good)",
-        "bigint(array_size(good)) AS n_good",
-        "if(array_size(good) > 0, aggregate(good.flux, 0D, (total, flux) -> total + flux), NULL) AS flux_sum",
-        "array_max(good.flux) AS peak",
-        "if(array_size(good) > 0, sqrt(aggregate(good.ivar, 0D, (total, ivar) -> total + 1 / ivar)), NULL) AS flux_err",
+
+
+@job
+def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfold every cutout into its bands, and measure each band's light from its good pixels.
+
+    Pixels are summed up in the task that reads them, so only one row per band is shuffled.
+    """
+    cutouts = read_table(spark, data_dir, "image_records")
+    bands = cutouts.selectExpr("*", "posexplode(image_band) AS (place, raw_name)").selectExpr(
+        "row_id",
+        "place + 1 AS band_no",
+        f"{band_name_sql('raw_name')} AS band",
+        "get(image_psf_fwhm, place) AS psf_fwhm",
+        "get(image_scale, place) AS pixel_scale",
+    )
+    light = (
+        with_pixels(cutouts, "row_id")
+        .withColumn("flux", F.expr(f"if({good_sample_sql('flux', 'ivar', 'masked')}, flux, NULL)"))
+        .groupBy("row_id", "band_no")
+        .agg(
+            F.expr("count(*) AS n_pixels"),
+            F.expr("count(flux) AS n_good"),
+            F.expr("sum(flux) AS flux_sum"),
+            F.expr("max(flux) AS peak"),
+            F.expr("sqrt(sum(if(flux IS NULL, NULL, 1 / ivar))) AS flux_err"),
+        )
     )
+    return bands.join(light, ["row_id", "band_no"], "left").fillna(0, ["n_pixels", "n_good"])

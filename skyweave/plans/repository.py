@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.paths import folder_number, has_folder, matches_any, top_folder
-from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
+from skyweave.functions.payloads import with_flux_sum
 from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
@@ -17,8 +17,6 @@ from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import RECORD_TABLES, read_positions, read_records, read_table, table_paths
 
-_FLUX_SUMS = {"spec": spectrum_flux_sum, "image": image_flux_sum}
-
 
 def current_files(listing: DataFrame) -> DataFrame:
     """One row per path, from its latest and then largest listing, with the number of uploads."""
@@ -92,9 +90,9 @@ def config_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def contents(survey: str) -> DataFrame:
         objects = (
-            read_table(spark, data_dir, RECORD_TABLES[survey])
+            with_flux_sum(read_table(spark, data_dir, RECORD_TABLES[survey]))
             .groupBy("file_path", "file_cell", F.col("object_id").cast("string").alias("object_id"))
-            .agg(F.expr("count(*) AS n_records"), F.sum(_FLUX_SUMS[survey]()).alias("flux_sum"))
+            .agg(F.expr("count(*) AS n_records"), F.expr("sum(flux_sum) AS flux_sum"))
         )
         return configs.label(objects, survey)
 
@@ -174,10 +172,9 @@ def id_lookup(
     requests = read_table(spark, data_dir, "id_requests")
 
     def lookups(survey: str) -> DataFrame:
-        records = read_records(spark, data_dir, survey).select(
-            "file_path", "object_id", "row_id", _FLUX_SUMS[survey]().alias("flux_sum")
-        )
-        fetched = fetch_requested(requests.where(F.col("survey") == survey), records)
+        records = with_flux_sum(read_records(spark, data_dir, survey))
+        in_brief = records.select("file_path", "object_id", "row_id", "flux_sum")
+        fetched = fetch_requested(requests.where(F.col("survey") == survey), in_brief)
         return fetched.withColumn("object_id", F.col("object_id").cast("string"))
 
     outcomes = output.publish("lookups", union_all(map(lookups, RECORD_TABLES)))

@@ -11,6 +11,7 @@ from skyweave.operators.crossmatch import (
     check_match_count,
     merge_sides,
     same_cell_sql,
+    with_payloads,
     with_sides,
 )
 from skyweave.operators.joins import union_all
@@ -180,7 +181,7 @@ def raw_to_matched_run(
         ),
         lambda: output.stage(
             "merged",
-            lambda: merge_sides(with_sides(kept, surveys), surveys, "spec_row_id", "spec_object_id", "sep_arcsec"),
+            lambda: merge_sides(with_payloads(kept, surveys), surveys, "spec_row_id", "spec_object_id", "sep_arcsec"),
             partition_by=["healpix"],
             info=match_info(*SPEC_IMAGE),
         ),

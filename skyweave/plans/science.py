@@ -8,7 +8,7 @@ from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join
 from skyweave.operators.ranking import exact_medians
 from skyweave.plans.inputs import matched_records
-from skyweave.plans.payloads import GOOD_SAMPLE, with_samples
+from skyweave.plans.payloads import GOOD_SAMPLE, with_pixels, with_samples
 from skyweave.sources.schemas import IMAGE_BANDS, SPECTRUM_FILTERS
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_table
@@ -68,7 +68,7 @@ def stacked_spectra(spark: SparkSession, data_dir: str, *, bin_angstrom: int = 5
     )
     spectra = read_table(spark, data_dir, "spec_records").where("zwarning = 0 AND z BETWEEN -0.01D AND 10")
     return (
-        with_samples(spectra.join(shapes, "row_id"), "row_id", "z", "is_extended")
+        with_samples(spectra.join(materialize(shapes), "row_id"), "row_id", "z", "is_extended")
         .where(GOOD_SAMPLE)
         .groupBy("is_extended", F.expr(f"floor(wavelength / (1 + z) / {bin_angstrom}) AS wave_bin"))
         .agg(
@@ -82,21 +82,11 @@ def stacked_spectra(spark: SparkSession, data_dir: str, *, bin_angstrom: int = 5
 @job
 def stacked_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean cutout of each programme's targets, pixel by pixel, with cutouts aligned on their centres."""
-    targets = matched_records(spark, data_dir, ["spec"]).selectExpr("image_row_id AS row_id", "spec_programme AS programme")
+    pairs = matched_records(spark, data_dir, ["spec"])
+    targets = pairs.selectExpr("image_row_id AS row_id", "spec_programme AS programme").distinct()
     return (
-        read_table(spark, data_dir, "image_records")
-        .join(targets.distinct(), "row_id")
-        .selectExpr("programme", "image_mask", "posexplode(image_array) AS (band, plane)")
-        .selectExpr("*", "get(image_mask, band) AS plane_mask", "size(plane) div 2 AS middle_y")
-        .selectExpr("*", "posexplode(plane) AS (y, line)")
-        .selectExpr("*", "get(plane_mask, y) AS line_mask", "size(line) div 2 AS middle_x")
-        .selectExpr("*", "posexplode(line) AS (x, flux)")
-        .where(finite("flux") & F.expr("NOT get(line_mask, x)"))
-        .groupBy(
-            "programme",
-            F.expr("band + 1 AS band_no"),
-            F.expr("int(y - middle_y) AS dy"),
-            F.expr("int(x - middle_x) AS dx"),
-        )
+        with_pixels(read_table(spark, data_dir, "image_records").join(materialize(targets), "row_id"), "programme")
+        .where(finite("flux") & ~F.col("masked"))
+        .groupBy("programme", "band_no", "dy", "dx")
         .agg(F.expr("count(*) AS n_pixels"), F.expr("avg(flux) AS mean_flux"))
     )

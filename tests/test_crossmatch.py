@@ -66,7 +66,7 @@ def aligned(spark):
         "wide": [(20, "p", 1.0, -0.9 * ARCSEC, 2)],
     }
     surveys = {name: frame(spark, rows, COORDINATES) for name, rows in positions.items()}
-    return AlignedSurveys.assemble(match_all(surveys), surveys)
+    return AlignedSurveys.from_columns(match_all(surveys), list(surveys))
 
 
 def test_an_aligned_row_needs_a_counterpart_in_every_survey(aligned):
