@@ -85,7 +85,10 @@ class CrossMatch:
             if name in side.columns
         ]
         uses = Counter(name.lower() for _, name in wanted)
-        stacked = [f"`{survey}_{name}`" + ("" if uses[name.lower()] > 1 else f" AS `{name}`") for survey, name in wanted]
+        stacked = [
+            f"`{survey}_{name}`" if uses[name.lower()] > 1 else f"`{survey}_{name}` AS `{name}`"
+            for survey, name in wanted
+        ]
         narrowed = {
             survey: side.drop(*(name for name in side.columns if name != "row_id" and (survey, name) not in wanted))
             for survey, side in self._sides.items()

@@ -2,8 +2,9 @@
 
 The sky is cut into zones of declination, and each zone into as many tiles as fit around it. A point lies
 in one tile. A probe is copied to the few tiles that its search radius touches, so each pair meets exactly
-once and no border can separate it. A tile's hashed number is its ``node``. Angles here are SQL expressions
-in arcseconds, so they may differ from row to row.
+once and no border can separate it. A tile's hashed number is its ``node``; should two tiles share one, the
+distance test tells their points apart. Angles here are SQL expressions in arcseconds, so they may differ
+from row to row.
 """
 
 from collections.abc import Sequence
@@ -16,18 +17,20 @@ from skyweave.operators.joins import quoted
 from skyweave.operators.vectors import GAP, in_rings, reach_sql
 from skyweave.sources.scratch import materialize
 
+MAX_TILE_SPAN = 1.75
 CROWDED_ROWS = 3000
 _SAMPLED_ROWS_PER_CROWD = 30
 
 
-def in_tiles(points: DataFrame, side: str, *keys: str) -> DataFrame:
-    """Add each point's ``node`` for tiles of this ``side``. Different ``keys`` never share one.
+def tile_sql(ra: str, decl: str, side: str) -> tuple[str, str]:
+    """A position's zone and its tile in that zone. No tile, not even at a pole, is ``MAX_TILE_SPAN`` sides across."""
+    zone = _zone_sql(decl, side)
+    return zone, f"floor({wrapped_ra_sql(ra)} / 360 * {_tiles_around_sql(zone, side)})"
 
-    No tile, not even at a pole, is as much as 1.75 sides across.
-    """
-    zone = _zone_sql("b_decl", side)
-    tile = f"floor({wrapped_ra_sql('b_ra')} / 360 * {_tiles_around_sql(zone, side)})"
-    return points.selectExpr("*", f"xxhash64({', '.join([side, zone, tile, *keys])}) AS node")
+
+def in_tiles(points: DataFrame, side: str, *keys: str) -> DataFrame:
+    """Add each point's ``node`` for tiles of this ``side``, kept apart by any further ``keys``."""
+    return points.selectExpr("*", f"xxhash64({', '.join([side, *tile_sql('b_ra', 'b_decl', side), *keys])}) AS node")
 
 
 def over_tiles(probes: DataFrame, radius: str, side: str, *keys: str) -> DataFrame:
@@ -37,7 +40,8 @@ def over_tiles(probes: DataFrame, radius: str, side: str, *keys: str) -> DataFra
     """
     height = f"(least({radius}, {HALF_TURN_ARCSEC}) / 3600 + 1e-11)"
     width = f"least({height} / cos(radians(least(abs(a_decl) + {height}, 90))), 180)"
-    south, north = _zone_sql(f"greatest(a_decl - {height}, -90)", side), _zone_sql(f"least(a_decl + {height}, 90)", side)
+    south = _zone_sql(f"greatest(a_decl - {height}, -90)", side)
+    north = _zone_sql(f"least(a_decl + {height}, 90)", side)
     west, east = (f"floor((centre {sign} width) / 360 * around)" for sign in "-+")
     return (
         probes.selectExpr("*", f"{wrapped_ra_sql('a_ra')} AS centre", f"{width} AS width")

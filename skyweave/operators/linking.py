@@ -1,15 +1,16 @@
 """A catalog matched with itself: close pairs of different objects, and chains of close rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import double_sql
-from skyweave.functions.sky import usable
+from skyweave.functions.sky import HALF_TURN_ARCSEC, usable
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.components import connected_components
-from skyweave.operators.grid import in_tiles
+from skyweave.operators.grid import MAX_TILE_SPAN, tile_sql
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.neighbours import SIDES, RadiusSearch, pairs_within
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, reach_sql
@@ -29,8 +30,10 @@ def pairs_of_different_objects(
     if not search.is_crowded:
         pairs = search.pairs(rows, names).where(f"{first}_object_id <> {second}_object_id")
     else:
-        members = _in_huddles(rows, radius_arcsec, "b_object_id")
-        visits = _huddle_visits(rows, first_per_key(members, ["huddle"]), radius_arcsec, "object_id")
+        own_huddle = f"concat({_huddle_sql(radius_arcsec)}, '/', object_id) AS huddle"
+        members = rows.where(usable()).selectExpr("*", own_huddle)
+        leaders = materialize(first_per_key(members, ["huddle"]))
+        visits = materialize(_huddle_visits(rows, leaders, radius_arcsec, "object_id"))
         pairs = pairs_within(visits, members, radius_arcsec, names, same="huddle")
         pairs = pairs.drop(f"{first}_huddle", f"{second}_huddle")
     return pairs.where(f"{first}_row_id < {second}_row_id")
@@ -57,7 +60,7 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
     between leaders then connect nearly everything. What they miss is found by a nearest search from
     each row into the nearby huddles that it is not yet connected to.
     """
-    members = materialize(_in_huddles(positions, link_arcsec))
+    members = materialize(positions.selectExpr("*", f"{_huddle_sql(link_arcsec)} AS huddle"))
     leaders = materialize(first_per_key(members, ["huddle"]))
     to_leader = members.join(leaders.selectExpr("huddle", "row_id AS v"), "huddle")
     links = materialize(
@@ -67,7 +70,7 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
     )
     grouped = materialize(_labelled(members, links))
     followers = members.join(leaders, "row_id", "left_anti")
-    led = grouped.join(leaders, "row_id", "left_semi").join(followers, "huddle", "left_semi")
+    led = grouped.join(leaders, "row_id", "left_semi").join(followers.select("huddle").distinct(), "huddle")
     visits = materialize(_huddle_visits(grouped.drop("huddle"), materialize(led), link_arcsec, "group_id"))
     probes = as_probes(visits).selectExpr("*", "a_huddle AS node", f"{reach_sql(double_sql(link_arcsec))} AS reach")
     boxes = BoxLevels(as_points(followers).withColumnRenamed("b_huddle", "node"))
@@ -75,18 +78,17 @@ def _links_in_crowds(positions: DataFrame, link_arcsec: float) -> DataFrame:
     return links.unionByName(missed.selectExpr("a_row_id AS u", "b_row_id AS v", "a_ra AS ra", "a_decl AS decl"))
 
 
-def _in_huddles(rows: DataFrame, radius_arcsec: float, *keys: str) -> DataFrame:
-    """Add ``huddle``: a tile so small that any two rows in it are within the radius."""
-    points = in_tiles(as_points(rows), double_sql(radius_arcsec / 1.75), *keys)
-    return points.select(*(f"`b_{name}`" for name in rows.columns), "node").toDF(*rows.columns, "huddle")
+def _huddle_sql(radius_arcsec: float) -> str:
+    """The number of a row's *huddle*: a tile so small that any two rows in it are within the radius."""
+    side = radius_arcsec / MAX_TILE_SPAN
+    zone, tile = tile_sql("ra", "decl", double_sql(side))
+    return f"({zone} * {math.ceil(2 * HALF_TURN_ARCSEC / side)} + {tile})"
 
 
 def _huddle_visits(rows: DataFrame, leaders: DataFrame, radius_arcsec: float, label: str) -> DataFrame:
     """Repeat each row for every ``huddle`` of another ``label`` that may have a member in radius."""
     near = pairs_within(rows, leaders, 2 * radius_arcsec).where(f"left_{label} <> right_{label}")
-    return near.select(*(f"`left_{name}`" for name in rows.columns), "right_huddle").toDF(
-        *rows.columns, "huddle"
-    )
+    return near.selectExpr(*(f"`left_{name}` AS `{name}`" for name in rows.columns), "right_huddle AS huddle")
 
 
 def _links(pairs: DataFrame) -> DataFrame:

@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.ids import integer_id, unwrapped_id
-from skyweave.operators.joins import first_per_key, lookup_join
+from skyweave.operators.joins import first_per_key, lookup_join, quoted
 
 COORDINATES = ("ra", "decl", "healpix")
 
 
-def catalog_entries(catalog: DataFrame) -> DataFrame:
-    """One row per ``object_id``: its ``n_catalog_rows`` and, if that is 1, its coordinates."""
-    return catalog.groupBy("object_id").agg(
+def rows_for(catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """The catalog rows with the ``object_id`` of some record; usually a small part of the catalog."""
+    return lookup_join(catalog, records.select("object_id").distinct(), ["object_id"], "left_semi")
+
+
+def look_up(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All records with ``n_catalog_rows`` for their id and, where that is 1, the row's coordinates.
+
+    The catalog is reduced to one row per id first, so an id that is common on both sides multiplies nothing.
+    """
+    entries = rows_for(catalog, records).groupBy("object_id").agg(
         F.expr("count(*) AS n_catalog_rows"),
         *(F.expr(f"if(count(*) = 1, max({name}), NULL) AS {name}") for name in COORDINATES),
     )
-
-
-def look_up(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """All records with their id's row of :func:`catalog_entries`; unknown ids count 0 rows."""
     found = lookup_join(records, entries, ["object_id"], "left")
-    columns = (f"`{name}`" for name in records.columns)
-    return found.selectExpr(*columns, *COORDINATES, "coalesce(n_catalog_rows, 0) AS n_catalog_rows")
+    return found.selectExpr(*quoted(records), *COORDINATES, "coalesce(n_catalog_rows, 0) AS n_catalog_rows")
 
 
 def placed(looked_up: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def unplaced(looked_up: DataFrame) -> DataFrame:
 
 def with_coordinates(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The records that the catalog lists exactly once, with ``ra``, ``decl`` and ``healpix``."""
-    return placed(look_up(records, catalog_entries(catalog)))
+    return placed(look_up(records, catalog))
 
 
 def fetch_requested(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -48,10 +51,8 @@ def fetch_requested(requests: DataFrame, records: DataFrame) -> DataFrame:
     than a neighbouring record. Ids are read the way the records' ``object_id`` is typed.
     """
     as_stored = unwrapped_id if dict(records.dtypes)["object_id"] == "string" else integer_id
-    keys = (
-        requests.selectExpr("* EXCEPT (object_ids)", "posexplode(object_ids) AS (key_no, requested_id)")
-        .withColumns({"key_no": F.expr("key_no + 1"), "object_id": as_stored("requested_id")})
-    )
+    elements = requests.selectExpr("* EXCEPT (object_ids)", "posexplode(object_ids) AS (key_no, requested_id)")
+    keys = elements.withColumns({"key_no": F.expr("key_no + 1"), "object_id": as_stored("requested_id")})
     address = ["file_path", "object_id"]
     return lookup_join(keys, first_per_key(records, address), address, "left").selectExpr(
         "*",

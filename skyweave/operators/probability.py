@@ -26,7 +26,7 @@ _MAGNITUDE_BIN = "if(magnitude >= 0 AND magnitude < 40, int(2 * magnitude), 80)"
 
 @dataclass(frozen=True)
 class SeparationModel:
-    """Real pairs scatter like a round Gaussian; coincidences fill the search circle evenly."""
+    """Real pairs scatter like a circular Gaussian; coincidences fill the search circle evenly."""
 
     real_share: float
     sigma_arcsec: float

@@ -23,7 +23,7 @@ def with_rank(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> D
     ).withColumn("_run", F.struct("_slice", *within))
     group = Window.partitionBy(*(f"_run.{name}" for name in within))
     earlier = F.sum("size").over(group.orderBy("_run._slice")) - F.col("size")
-    runs = (
+    runs = materialize(
         placed.groupBy("_run")
         .agg(F.expr("count(*) AS size"), F.expr("min(_place) AS start"))
         .select(

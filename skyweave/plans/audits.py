@@ -10,6 +10,7 @@ from skyweave.functions.numeric import computed_once, double_sql, finite_sql
 from skyweave.functions.sky import chord, unit_vector_sql, usable, usable_sql
 from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join, union_all
+from skyweave.operators.lookup import rows_for
 from skyweave.operators.neighbours import count_in_rings
 from skyweave.operators.vectors import AXES, squared_length_sql
 from skyweave.plans.inputs import SURVEYS
@@ -175,12 +176,12 @@ def lookup_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cannot get coordinates, because their catalog has no row or several for them."""
 
     def violations(survey: str) -> DataFrame:
+        records = read_records(spark, data_dir, survey).select("row_id", "file_path", "object_id")
         entries = (
-            read_catalog(spark, data_dir, survey)
+            rows_for(read_catalog(spark, data_dir, survey), records)
             .groupBy("object_id")
             .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT struct(ra, decl)) AS n_positions"))
         )
-        records = read_records(spark, data_dir, survey).select("row_id", "file_path", "object_id")
         return (
             lookup_join(records, entries, ["object_id"], "left")
             .where("n_rows IS DISTINCT FROM 1")

@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements that the tests hold the jobs against.
 
-They use other methods than the library on purpose: a declination band and the haversine formula for
+They use other methods than the library on purpose: declination bands and the haversine formula for
 pairs, the textbook case analysis for cells, and probing around corners for neighbouring cells.
 """
 
@@ -23,11 +23,15 @@ def usable(rows: str) -> str:
 
 def pairs(left: str, right: str, radius: float | str = 1) -> str:
     """All pairs under the radius, as the structs ``a`` and ``b`` and their ``sep``."""
-    band = f"({radius}) / 3599"
+    bands_per_degree = 50 if isinstance(radius, str) else 3600 / radius
+    south, north = (
+        f"floor(least(greatest(a.decl::DOUBLE {sign} ({radius}) / 3599, -90), 90) * {bands_per_degree})::BIGINT"
+        for sign in "-+"
+    )
     return f"""(
         SELECT a, b, {SEPARATION} AS sep
-        FROM {usable(left)} a JOIN {usable(right)} b
-            ON b.decl::DOUBLE BETWEEN a.decl::DOUBLE - {band} AND a.decl::DOUBLE + {band}
+        FROM (SELECT a, unnest(generate_series({south}, {north})) AS band FROM {usable(left)} a)
+        JOIN (SELECT b, floor(b.decl::DOUBLE * {bands_per_degree})::BIGINT AS band FROM {usable(right)} b) USING (band)
         WHERE sep < {radius})"""
 
 

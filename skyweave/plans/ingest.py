@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
 from skyweave.jobs import job
-from skyweave.operators.lookup import catalog_entries, look_up, placed, unplaced
+from skyweave.operators.lookup import look_up, placed, unplaced
 from skyweave.operators.shaping import SHAPES
 from skyweave.session import together
 from skyweave.sources.configs import DEFAULT_SPLIT, SurveyConfigs
@@ -94,8 +94,8 @@ def add_coordinates(
     on the unique ``row_id`` however often an ``object_id`` repeats.
     """
     records = read_records(spark, data_dir, survey)
-    entries = catalog_entries(read_catalog(spark, data_dir, survey))
-    ids = materialize(look_up(records.select("row_id", "object_id"), entries).drop("object_id"))
+    catalog = read_catalog(spark, data_dir, survey)
+    ids = materialize(look_up(records.select("row_id", "object_id"), catalog).drop("object_id"))
     if strict and (n_unplaced := unplaced(ids).count()):
         raise ValueError(f"{n_unplaced} {survey} records lack exactly one catalog row")
     inputs = table_paths(data_dir, RECORD_TABLES[survey], CATALOG_TABLES[survey])

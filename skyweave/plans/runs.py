@@ -15,7 +15,7 @@ from skyweave.operators.crossmatch import (
     with_sides,
 )
 from skyweave.operators.joins import union_all
-from skyweave.operators.lookup import catalog_entries, look_up, placed, unplaced, with_coordinates
+from skyweave.operators.lookup import look_up, placed, unplaced, with_coordinates
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, in_region_of
 from skyweave.operators.shaping import SHAPES
 from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES
@@ -61,8 +61,7 @@ def single_cell_match(
 
     def place(survey: str) -> DataFrame:
         ids = copies[survey].select("row_id", "object_id")
-        listed = read_catalog(spark, data_dir, survey).join(ids, "object_id", "left_semi")
-        return materialize(with_coordinates(ids, listed))
+        return materialize(with_coordinates(ids, read_catalog(spark, data_dir, survey)))
 
     copies = for_each(spark, copy, SPEC_IMAGE)
     match = CrossMatch(*for_each(spark, place, SPEC_IMAGE).values(), SPEC_IMAGE, radius_arcsec)
@@ -199,7 +198,7 @@ def _prepare_survey(
         f"ledger/{survey}",
         lambda: look_up(
             records.selectExpr("row_id", "object_id", "file_path", f"{shape.fault_sql} AS fault"),
-            catalog_entries(read_catalog(spark, data_dir, survey)),
+            read_catalog(spark, data_dir, survey),
         ),
     )
     well_formed = ledger.where("fault IS NULL")

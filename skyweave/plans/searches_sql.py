@@ -1,6 +1,6 @@
 """The results of :mod:`skyweave.plans.searches` in DuckDB SQL."""
 
-from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, nearest, pairs, ranked, usable
+from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, nearest, pairs, ranked
 
 
 def _chained(rows: str, link_arcsec: float) -> str:

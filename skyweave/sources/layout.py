@@ -13,6 +13,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyweave.session import together
@@ -23,9 +24,7 @@ INDEX_FOLDER = "_index"
 GROUP_SIZE = 10_000
 MAX_NAMED_FOLDERS = 50_000
 
-_LISTING_SCHEMA = """
-    path string, modificationTime timestamp_ltz, length bigint, content binary,
-    healpix bigint, object_group_id int"""
+_PARTITION_FOLDER = "/healpix=(-?[0-9]+)/object_group_id=(-?[0-9]+)/[^/]+$"
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 # The columns every index must have, and the types accepted for each.
 INDEX_COLUMNS = {
@@ -51,7 +50,7 @@ def check_index_schema(index: DataFrame) -> DataFrame:
 
 
 def index_of(rows: DataFrame) -> DataFrame:
-    """One index entry per row. Positions keep 64 bits, since 32 would move them by up to 0.06"."""
+    """One index entry per row. Positions keep 64 bits, since 32 would move them by up to 0.06 arcsec."""
     return rows.selectExpr(
         "string(object_id) AS object_id",
         "double(ra) AS ra",
@@ -109,8 +108,13 @@ class StoredSurvey:
     def partitions(self) -> DataFrame:
         """The partitions that hold data and their ``n_bytes``, from a listing that opens no file."""
         with datasets.listing_in_one_wave(self.spark):
-            listing = self.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(self.root)
-        return listing.groupBy(*PARTITION).sum("length").toDF(*PARTITION, "n_bytes")
+            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
+        numbers = (
+            F.expr(f"bigint(regexp_extract(path, '{_PARTITION_FOLDER}', {place})) AS {name}")
+            for place, name in enumerate(PARTITION, 1)
+        )
+        data_files = listing.where(f"path RLIKE '{_PARTITION_FOLDER}'")
+        return data_files.groupBy(*numbers).agg(F.expr("sum(length) AS n_bytes"))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The data rows of the ``wanted`` partitions, or of all.

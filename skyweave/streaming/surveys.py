@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.jobs import job
 from skyweave.operators.changes import StoredIndex, invalid_changes
 from skyweave.operators.crossmatch import same_cell_sql
-from skyweave.operators.lookup import catalog_entries, look_up, placed, unplaced
+from skyweave.operators.lookup import look_up, placed, unplaced
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, RadiusSearch
 from skyweave.plans.inputs import SPEC_IMAGE, record_coordinates
 from skyweave.plans.matching import merged_in_brief, merged_records
@@ -33,18 +33,14 @@ def stream_matched_load(
     inputs = table_paths(data_dir, "spec_catalog", "image_catalog", "image_records")
     output = Output(spark, output_dir, "stream_matched_load", inputs, radius_arcsec=radius_arcsec)
     cutouts = read_records(spark, data_dir, "image")
-    entries, search = together(
-        spark,
-        lambda: materialize(catalog_entries(read_catalog(spark, data_dir, "spec"))),
-        lambda: RadiusSearch(record_coordinates(spark, data_dir, "image"), radius_arcsec).prepared(),
-    )
+    catalog = read_catalog(spark, data_dir, "spec")
+    search = RadiusSearch(record_coordinates(spark, data_dir, "image"), radius_arcsec).prepared()
     merged = BatchTable(spark, output.path("merged"), "healpix")
     quarantine = BatchTable(spark, output.path("quarantine"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
         spectra = with_catalog_ids(arrived)
-        ids = spectra.select("row_id", "object_id")
-        ids = materialize(look_up(ids, entries.join(ids, "object_id", "left_semi")))
+        ids = materialize(look_up(spectra.select("row_id", "object_id"), catalog))
         pairs = search.nearest(placed(ids), SPEC_IMAGE).where(same_cell_sql(SPEC_IMAGE))
         together(
             spark,

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ARCSEC = 1 / 3600
-UNUSABLE = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.nan), (math.inf, 1.0), (1.0, 90.5), (-9999.0, -9999.0)]
+UNUSABLE = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.nan), (math.inf, 1.0), (1.0, 90.5), (1.0, -9999.0)]
 # A plain field, the seam at ra 0, both poles, and a corner where three base cells meet.
 FIELDS = [(140.0, 15.0), (0.0, 0.0), (10.0, 90.0), (200.0, -90.0), (90.0, 41.810314895778596)]
 
@@ -34,7 +34,7 @@ def catalog(spark: SparkSession, positions: Sequence[Position]) -> DataFrame:
 
 
 def scatter(rng: np.random.Generator, centre: Position, arcsec: float, count: int) -> list[Position]:
-    """A round cloud of positions, whatever its place on the sky."""
+    """A circular cloud of positions, whatever its place on the sky."""
     x, y, z = (vectors([centre]) + rng.normal(0, math.radians(arcsec * ARCSEC), (count, 3))).T
     return list(zip(np.degrees(np.arctan2(y, x)).tolist(), np.degrees(np.arctan2(z, np.hypot(x, y))).tolist()))
 

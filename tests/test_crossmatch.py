@@ -83,8 +83,8 @@ def test_filter_and_map_keep_the_members_in_step(aligned):
 
 
 def test_separation_from_tiny_to_antipodal(spark):
-    ends = [(359.9999, 0.0, 0.0001, 0.0), (0.0, 89.9999, 180.0, 89.9999), (10.0, 0.0, 190.0, 0.0), (0.0, 91.0, 0.0, 0.0)]
-    rows = frame(spark, ends, "ra1 double, decl1 double, ra2 double, decl2 double")
+    ends = [(359.9999, 0.0, 0.0001, 0.0), (0.0, 89.9999, 180.0, 89.9999), (10.0, 0.0, 190.0, 0.0)]
+    rows = frame(spark, [*ends, (0.0, 91.0, 0.0, 0.0)], "ra1 double, decl1 double, ra2 double, decl2 double")
     found = [angle for (angle,) in rows.select(separation(*rows.columns)).collect()]
     assert found == [pytest.approx(0.72), pytest.approx(0.72), pytest.approx(648_000), None]
 

@@ -37,7 +37,8 @@ def test_rows_without_any_link_are_their_own_groups(spark):
 def test_pairs_of_different_objects(spark, crowding):
     positions = awkward_sky(3)
     rows = catalog(spark, positions).selectExpr("*", "string(greatest(row_id % 7, 3)) AS object_id")
-    expected = [(i, j) for _, i, j in close_pairs(positions, positions, 1.0) if i < j and max(i % 7, 3) != max(j % 7, 3)]
+    close = close_pairs(positions, positions, 1.0)
+    expected = [(i, j) for _, i, j in close if i < j and max(i % 7, 3) != max(j % 7, 3)]
     assert tuples(pairs_of_different_objects(rows, 1.0), *IDS) == sorted(expected)
 
 

@@ -84,7 +84,8 @@ def test_a_cell_with_its_margin_holds_all_partners_of_its_rows(spark):
     positions = [spot for centre in FIELDS for spot in scatter(rng, centre, 120, 150)]
     home = cells_of(spark, positions, 16)
     margins = set(tuples(margin_rows(catalog(spark, positions)), "row_id", "margin_cell"))
-    needed = {(j, home[i]) for _, i, j in close_pairs(positions, positions, safe_reach_arcsec(2048)) if home[i] != home[j]}
+    close = close_pairs(positions, positions, safe_reach_arcsec(2048))
+    needed = {(j, home[i]) for _, i, j in close if home[i] != home[j]}
     assert needed and needed <= margins
     assert max(Counter(row_id for row_id, _ in margins).values()) == 3
 

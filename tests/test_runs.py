@@ -21,14 +21,14 @@ from tests.tables import SPEC_FILE, at, cutout, spectrum, write_tables
 def tables(spark, tmp_path):
     return write_tables(
         tmp_path / "tables",
-        spec_catalog=[(1, "1", 10.0, 0.0, 5, "legacy"), (2, "2", 50.0, 0.0, 6, "legacy"), (3, "2", 90.0, 0.0, 7, "legacy")],
+        spec_catalog=[(1, "1", 10.0, 0.0, 5), (2, "2", 50.0, 0.0, 6), (3, "2", 90.0, 0.0, 7)],
         image_catalog=[(1, 1, 10.0, 0.0, 5), (2, 2, 50.0, 0.0, 5), (3, 3, 90.0, 0.0, 7)],
         spec_records=[spectrum(1, "b'1'"), spectrum(2, "2"), spectrum(3, "3"), spectrum(4, "1", spectrum_ivar=[])],
         image_records=[cutout(1, 1), cutout(2, 2), cutout(3, 2), cutout(4, 9)],
         ir_sources=[(1, "a", 10.0, 0.0, 5, 0), (2, "b", 70.0, 0.0, 5, 1)],
         ir_index=[("a", 10.0, 0.0, 5, 0), ("b", 70.0, 0.0, 5, 1), ("withdrawn", 50.0, 0.0, 6, 0)],
         survey_configs=[
-            (1, "spec", "all", "train", "spec/*/healpix=*/*.hdf5", True, "Spectra", "https://spec.example", "", "Cite us"),
+            (1, "spec", "all", "train", "spec/*/healpix=*/*.hdf5", True, "Spectra", "spec.example", "", "Cite us"),
             (2, "spec", "draft", "train", None, False),
         ],
         repo_files=[

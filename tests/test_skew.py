@@ -23,10 +23,10 @@ def many_slices(spark):
 
 def test_ranks_run_on_across_slices(spark, many_slices):
     groups = {"hot": range(300), "": range(5), None: range(40)}
-    rows = frame(spark, [(name, -value) for name, values in groups.items() for value in values], "name string, value int")
-    found = with_rank(rows, ["name"], ["value"]).collect()
+    rows = [(name, -value) for name, values in groups.items() for value in values]
+    found = with_rank(frame(spark, rows, "name string, value int"), ["name"], ["value"]).collect()
     assert len(found) == 345
-    assert all((row.rank, row.n_ranked) == (row.value + len(groups[row.name]) - 1, len(groups[row.name])) for row in found)
+    assert all(row.n_ranked == len(groups[row.name]) and row.rank == row.value + row.n_ranked - 1 for row in found)
 
 
 def test_object_groups_restart_in_every_cell(spark, many_slices):

@@ -118,7 +118,8 @@ def test_the_likelihood_ratio_job_covers_both_surveys(spark, small_tables, exact
 
 
 def test_photometric_redshifts_halve_the_error_of_a_constant(spark, small_tables, exact, tmp_path):
-    predicted, z, training = held_out_truth(exact, learning.photo_redshift(spark, small_tables, str(tmp_path)), "s.z > 0")
+    predictions = learning.photo_redshift(spark, small_tables, str(tmp_path))
+    predicted, z, training = held_out_truth(exact, predictions, "s.z > 0")
     error, baseline = (np.median(np.abs(guess - z) / (1 + z)) for guess in (predicted, np.median(training)))
     assert error < baseline / 2
     assert json.loads((tmp_path / "report.json").read_text())["median_error"] == pytest.approx(error, rel=0.1)
