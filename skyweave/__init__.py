@@ -1,10 +1,11 @@
 """Skyweave: cross-matching and joining sky surveys on Apache Spark."""
 
+from skyweave.operators.adopting import as_survey
 from skyweave.operators.aligned import AlignedSurveys
 from skyweave.operators.assignment import one_to_one
 from skyweave.operators.crossmatch import CrossMatch
 from skyweave.operators.linking import with_groups
-from skyweave.operators.loader import load
+from skyweave.operators.loader import load, load_partitions
 from skyweave.operators.lookup import with_coordinates
 from skyweave.operators.neighbours import nearest, nearest_anywhere, pairs_in_cones, pairs_within
 from skyweave.session import build_session
@@ -16,9 +17,11 @@ __all__ = [
     "AlignedSurveys",
     "CrossMatch",
     "StoredSurvey",
+    "as_survey",
     "build_session",
     "load",
     "load_config",
+    "load_partitions",
     "nearest",
     "nearest_anywhere",
     "one_to_one",

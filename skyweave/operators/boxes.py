@@ -132,4 +132,4 @@ def _spots(probes: DataFrame) -> DataFrame:
 def _visit(probes: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each probe with the boxes in its reach that lie directly inside its current box or node."""
     keys = ["node", "parent"] if "parent" in boxes.columns else ["node"]
-    return probes.withColumnRenamed("box", "parent").join(boxes, keys).where(f"{_NEAR} <= reach")
+    return lookup_join(probes.withColumnRenamed("box", "parent"), boxes, keys).where(f"{_NEAR} <= reach")

@@ -26,7 +26,7 @@ def clipped_means(offsets: DataFrame, key: str, sigmas: float = 3.0, floor: floa
     results = []
     if not large.isEmpty():
         large = materialize(large)
-        results = _clip_distributed(offsets.join(large, key, "left_semi"), large, key, sigmas, floor)
+        results = _clip_distributed(lookup_join(offsets, large, [key], "left_semi"), large, key, sigmas, floor)
         offsets = offsets.join(large, key, "left_anti")
     schema = f"{key} {dict(offsets.dtypes)[key]}, n_pairs bigint, n_kept bigint, east double, north double"
     in_tasks = offsets.groupBy(key).applyInArrow(_group_clipper(key, sigmas, floor), schema)

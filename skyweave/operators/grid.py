@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from skyweave.functions.sky import HALF_TURN_ARCSEC, wrapped_ra_sql
 from skyweave.operators.boxes import BoxLevels
-from skyweave.operators.joins import quoted
+from skyweave.operators.joins import lookup_join, quoted
 from skyweave.operators.vectors import GAP, in_rings, reach_sql
 from skyweave.sources.scratch import materialize
 
@@ -125,4 +125,4 @@ class TileGrid:
         return probes.join(self._ordinary, "node").where(f"{GAP} <= reach")
 
     def _in_crowds(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._crowded, "node", "left_semi")
+        return lookup_join(rows, self._crowded, ["node"], "left_semi")

@@ -11,12 +11,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a table with few rows per key.
 
-    Such a table usually comes straight out of an aggregation on the same keys. Spark would reuse
-    that partitioning, and adaptive execution cannot split a skewed join unless both sides have a
-    shuffle of their own. Joining on a digest of the keys as well gives the table that shuffle.
+    Adaptive execution splits a hot key over many tasks, but only in a join that shares its partitioning with
+    no step before or after it. Here one of those is usually an aggregation on the same keys. Joining on a
+    digest of the keys as well gives the join shuffles of its own.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"the two sides disagree on the types of {', '.join(keys)}")
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"the two sides disagree on the type of {', '.join(differing)}")
     digest = f"xxhash64({', '.join(keys)}) AS _digest"
     joined = rows.selectExpr("*", digest).join(table.selectExpr("*", digest), ["_digest", *keys], how)
     return joined.drop("_digest")

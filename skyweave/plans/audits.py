@@ -156,7 +156,7 @@ def _wholly_within(index: DataFrame, data: DataFrame, objects: DataFrame, tolera
     """Those of the objects for which every entry has all the data rows within the tolerance."""
 
     def positions(side: DataFrame) -> DataFrame:
-        own = side.join(objects, "object_id", "left_semi").where(usable())
+        own = lookup_join(side, objects, ["object_id"], "left_semi").where(usable())
         return materialize(own.selectExpr("0 AS row_id", "object_id", "ra", "decl").distinct())
 
     entries, rows = for_each(index.sparkSession, positions, (index, data)).values()
@@ -205,7 +205,7 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     """
     repeated = materialize(rows.groupBy("object_id").count().where("count > 1").select("object_id"))
     return (
-        rows.join(repeated, "object_id", "left_semi")
+        lookup_join(rows, repeated, ["object_id"], "left_semi")
         .selectExpr("row_id", "object_id", "struct(* EXCEPT (row_id, object_id)) AS content")
         .groupBy("object_id")
         .agg(

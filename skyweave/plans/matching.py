@@ -265,8 +265,9 @@ def _unlike_first_record(records: DataFrame) -> DataFrame:
     ids = records.select("row_id", "object_id")
     firsts = ids.groupBy("object_id").agg(F.expr("min(row_id) AS first_id"))
     later = materialize(lookup_join(ids, firsts, ["object_id"]).where("row_id <> first_id").drop("object_id"))
-    involved = records.join(later.selectExpr("explode(array(row_id, first_id)) AS row_id"), "row_id", "left_semi")
-    contents = materialize(involved).selectExpr("row_id", "struct(* EXCEPT (row_id)) AS content")
+    involved = later.select("row_id").union(later.select("first_id").distinct())
+    contents = materialize(records.join(involved, "row_id", "left_semi"))
+    contents = contents.selectExpr("row_id", "struct(* EXCEPT (row_id)) AS content")
     return (
         later.join(contents, "row_id")
         .join(contents.toDF("first_id", "first_content"), "first_id")

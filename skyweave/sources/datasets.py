@@ -37,13 +37,14 @@ def write_folders(
 
     Rebalancing gathers a small folder's rows in one file and spreads a large one over many tasks.
     """
+    spark = rows.sparkSession
     if not partition_by:
-        (rows.orderBy(*sort_by) if sort_by else rows).write.parquet(path)
+        (rows.orderBy(*sort_by) if sort_by else rows).write.options(**files.writer_options(spark)).parquet(path)
         return
     rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     # Every file costs time however small it is, so few bytes are no reason to use fewer tasks.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        rows.write.partitionBy(*partition_by).parquet(path)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        rows.write.options(**files.writer_options(spark)).partitionBy(*partition_by).parquet(path)
 
 
 @contextmanager

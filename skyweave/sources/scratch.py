@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     # Ids and coordinates rarely repeat, and plain encoding keeps file sizes close to row sizes.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**files.writer_options(spark)).option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

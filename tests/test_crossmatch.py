@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyweave import AlignedSurveys, CrossMatch
+from skyweave import AlignedSurveys, CrossMatch, as_survey
 from skyweave.functions.payloads import as_column_vector
 from skyweave.functions.sky import separation, spherical_midpoint
 from skyweave.operators.aligned import match_all
@@ -36,6 +36,14 @@ def test_the_midpoint_is_a_plain_mean_unless_asked_otherwise(spark):
     assert match.catalog(midpoint=spherical_midpoint).first().ra == pytest.approx(0.00005)
 
 
+def test_a_foreign_table_can_be_matched_after_adoption(spark):
+    rows = frame(spark, [("a", "10.0", "20.0"), ("b", "n/a", "20.0")], "name string, ra string, dec string")
+    survey = as_survey(rows, object_id="name", decl="dec")
+    assert tuples(CrossMatch(survey, survey).catalog(), "left_object_id", "right_object_id") == [("a", "a")]
+    with pytest.raises(ValueError, match="no column decl, object_id"):
+        as_survey(rows)
+
+
 @pytest.fixture
 def clashing(spark):
     left = frame(spark, [(1, "a", 1.0, 1.0, 5, 0.5, "only left")], f"{COORDINATES}, Z double, `my.note` string")

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from skyweave import StoredSurvey, load, open_dataset, publish
-from skyweave.operators.loader import choose_partitions, with_counterparts
+from skyweave import StoredSurvey, load, load_partitions, open_dataset, publish
+from skyweave.operators.loader import with_counterparts
 from skyweave.session import setting
 from skyweave.sources import layout
 from skyweave.sources.batches import BatchTable, Quarantine
@@ -121,8 +121,7 @@ def test_only_partitions_with_matches_are_opened(spark, tmp_path):
     spoil(tmp_path / "wide/healpix=7/object_group_id=12")
     spoil(tmp_path / "wide/healpix=-1/object_group_id=1")
     assert tuples(load(spark, str(tmp_path), ("deep", "wide")).rows, "deep.object_id", "wide.object_id") == [("x", "a")]
-    chosen = choose_partitions(survey, with_counterparts, {"deep": other.index})
-    assert tuples(survey.read(chosen), "object_id") == [("a",)]
+    assert tuples(load_partitions(spark, survey.root, with_counterparts, {"deep": other.root}), "object_id") == [("a",)]
 
 
 def test_a_long_list_of_partitions_is_applied_as_a_join(spark, tmp_path, monkeypatch):
