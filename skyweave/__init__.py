@@ -9,7 +9,7 @@ from skyweave.operators.loader import load, load_partitions
 from skyweave.operators.lookup import with_coordinates
 from skyweave.operators.neighbours import nearest, nearest_anywhere, pairs_in_cones, pairs_within
 from skyweave.session import build_session
-from skyweave.sources.configs import load_config
+from skyweave.sources.configs import load_config, resolve_config
 from skyweave.sources.datasets import open_dataset, publish
 from skyweave.sources.layout import StoredSurvey
 
@@ -29,6 +29,7 @@ __all__ = [
     "pairs_in_cones",
     "pairs_within",
     "publish",
+    "resolve_config",
     "with_coordinates",
     "with_groups",
 ]

@@ -1,11 +1,13 @@
-"""Corrections to a survey, and a stored index that absorbs them in any order."""
+"""Corrections to a survey, and a stored index and stored pairs that absorb them in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.healpix import INDEX_NSIDE, NO_CELL, PARTITION_NSIDE, parent_cell, with_cell
+from skyweave.functions.healpix import NO_CELL, PARTITION_NSIDE, with_cell
 from skyweave.functions.sky import usable, usable_sql
+from skyweave.operators.cells import with_index_cells
 from skyweave.operators.joins import first_per_key
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
 from skyweave.sources.batches import BatchTable
 from skyweave.sources.scratch import materialize
 
@@ -36,13 +38,7 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(f"{_VALID} IS NOT TRUE").selectExpr("*", reason)
 
 
-def with_index_cells(rows: DataFrame, nside: int = INDEX_NSIDE) -> DataFrame:
-    """Set ``healpix`` to the position's cell at ``nside`` and ``partition_cell`` to its folder's."""
-    coarse = parent_cell("healpix", nside, min(nside, PARTITION_NSIDE))
-    return with_cell(rows, nside, "healpix").withColumn("partition_cell", coarse)
-
-
-def touched_cells(rows: DataFrame, *columns: str) -> list[int]:
+def _touched_cells(rows: DataFrame, *columns: str) -> list[int]:
     """The partition cells named in some columns. The sky has only 3072 of them."""
     cells = rows.select(F.explode(F.array(*columns)).alias("cell"))
     return cells.selectExpr("collect_set(cell)").first()[0]
@@ -88,7 +84,7 @@ class StoredIndex:
                 }
             )
         )
-        cells = touched_cells(news, "old_cell", "partition_cell")
+        cells = _touched_cells(news, "old_cell", "partition_cell")
         if cells:
             others = self.table.read(cells).join(news, "object_id", "left_anti")
             self.table.commit(others.unionByName(news.drop("old_cell", "old_change")), replaces=cells)
@@ -101,6 +97,67 @@ class StoredIndex:
 
     def outcomes(self) -> DataFrame:
         """The objects that had a valid change, and what became of each since the start."""
-        outcome = "if(withdrawn, if(in_catalog, 'deleted', 'absent'), if(in_catalog, 'updated', 'inserted'))"
+        outcome = """CASE WHEN withdrawn THEN if(in_catalog, 'deleted', 'absent')
+                          ELSE if(in_catalog, 'updated', 'inserted') END"""
         changed = self.table.read().where("change_id IS NOT NULL")
         return changed.selectExpr("object_id", "change_id", "ra", "decl", f"{outcome} AS outcome")
+
+
+class StoredPairs:
+    """Each spectrum's nearest object, stored by the spectrum's sky cell."""
+
+    def __init__(self, spec: DataFrame, path: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> None:
+        self.spec = spec
+        self.radius_arcsec = radius_arcsec
+        self.table = BatchTable(spec.sparkSession, path, "partition_cell")
+
+    def start(self, objects: DataFrame) -> None:
+        """Write the pairs with the starting objects, unless that has been done."""
+        if not self.table.batches:
+            self.table.commit(self._pairs(self.spec, objects))
+
+    def refresh(self, objects: DataFrame, changed: DataFrame) -> list[int]:
+        """Bring the pairs in line with ``objects`` and return the rewritten cells.
+
+        ``changed`` has the id and new position, if any, of each object that may differ from last time.
+        Only spectra whose partner is among them, or that lie near a new position, are matched again.
+        """
+        stored = self.table.read()
+        orphaned = stored.join(changed, "object_id", "left_semi")
+        approached = self._pairs(self.spec, changed)
+        ids = orphaned.unionByName(approached).selectExpr("spec_row_id AS row_id")
+        affected = materialize(self.spec.join(ids, "row_id", "left_semi"))
+        before = stored.join(affected.selectExpr("row_id AS spec_row_id"), "spec_row_id", "left_semi")
+        differences = materialize(
+            self._pairs(affected, objects)
+            .join(
+                before.selectExpr("spec_row_id", "partition_cell", "struct(object_id, sep_arcsec) AS old"),
+                ["spec_row_id", "partition_cell"],
+                "full",
+            )
+            .where("old IS DISTINCT FROM struct(object_id, sep_arcsec)")
+            .drop("old")
+        )
+        cells = _touched_cells(differences, "partition_cell")
+        if cells:
+            others = self.table.read(cells).join(differences, "spec_row_id", "left_anti")
+            self.table.commit(others.unionByName(differences.where("object_id IS NOT NULL")), replaces=cells)
+        return cells
+
+    def history(self) -> DataFrame:
+        """For each spectrum matched at the start or now: both partners and what happened."""
+        first = self.table.read(as_of=self.table.batches[0])
+        old = first.selectExpr("spec_row_id", "object_id AS old_object_id")
+        new = self.table.read().selectExpr("spec_row_id", "object_id AS new_object_id", "sep_arcsec AS new_sep_arcsec")
+        return old.join(new, "spec_row_id", "full").selectExpr(
+            "*",
+            """CASE WHEN old_object_id IS NULL THEN 'added' WHEN new_object_id IS NULL THEN 'removed'
+                    WHEN old_object_id = new_object_id THEN 'kept' ELSE 'replaced' END AS status""",
+        )
+
+    def _pairs(self, spec: DataFrame, objects: DataFrame) -> DataFrame:
+        positions = objects.selectExpr("object_id AS row_id", "ra", "decl")
+        pairs = nearest(spec, positions, self.radius_arcsec, ("spec", "object"))
+        return with_cell(pairs, PARTITION_NSIDE, "partition_cell", "spec_ra", "spec_decl").selectExpr(
+            "spec_row_id", "object_row_id AS object_id", "sep_arcsec", "partition_cell"
+        )

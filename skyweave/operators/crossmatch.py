@@ -8,6 +8,7 @@ hand a row near a border its second nearest. One right row may serve several lef
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,13 +194,10 @@ def _list_depth(rows: DataFrame) -> int:
 
 
 def merge_sides(pairs: DataFrame, sides: dict[str, DataFrame], *pair_columns: str) -> DataFrame:
-    """Fold the result of :func:`with_sides` into plain names, the later survey winning a clash."""
-    winners = {
-        name.lower(): f"`{survey}_{name}` AS `{name}`"
-        for survey, side in sides.items()
-        for name in side.columns
-    }
-    return pairs.selectExpr(*winners.values(), *pair_columns)
+    """Fold the result of :func:`with_sides` into the :func:`merged_schema` of the sides."""
+    schema = reduce(merged_schema, (side.schema for side in sides.values()))
+    owners = {name: survey for survey, side in sides.items() for name in side.columns}
+    return pairs.selectExpr(*(f"`{owners[name]}_{name}` AS `{name}`" for name in schema.names), *pair_columns)
 
 
 def check_match_count(found: int, expected: int | None) -> None:

@@ -43,16 +43,20 @@ def with_coordinates(records: DataFrame, catalog: DataFrame) -> DataFrame:
     return placed(look_up(records, catalog))
 
 
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """One row per element of each request's ``object_ids``: its place ``key_no``, from 1, and ``requested_id``."""
+    elements = requests.selectExpr("* EXCEPT (object_ids)", "posexplode(object_ids) AS (key_no, requested_id)")
+    return elements.withColumn("key_no", F.expr("key_no + 1"))
+
+
 def fetch_requested(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Look up each element of the requests' ``object_ids`` among the records of their ``file_path``.
+    """Look up the :func:`requested_ids` among the records of each request's ``file_path``.
 
-    Returns one row per element with its place ``key_no`` from 1, the ``requested_id``, an ``outcome``
-    (found, absent or malformed) and the first record of that id. An absent id finds nothing rather
-    than a neighbouring record. Ids are read the way the records' ``object_id`` is typed.
+    Each gets an ``outcome`` (found, absent or malformed) and the first record of that id. An absent id finds
+    nothing rather than a neighbouring record. Ids are read the way the records' ``object_id`` is typed.
     """
     as_stored = unwrapped_id if dict(records.dtypes)["object_id"] == "string" else integer_id
-    elements = requests.selectExpr("* EXCEPT (object_ids)", "posexplode(object_ids) AS (key_no, requested_id)")
-    keys = elements.withColumns({"key_no": F.expr("key_no + 1"), "object_id": as_stored("requested_id")})
+    keys = requested_ids(requests).withColumn("object_id", as_stored("requested_id"))
     address = ["file_path", "object_id"]
     return lookup_join(keys, first_per_key(records, address), address, "left").selectExpr(
         "*",

@@ -95,7 +95,7 @@ def pair_counts(
 
     def within_objects() -> DataFrame:
         ids = materialize(image.groupBy("object_id").count().where("count > 1"))
-        repeated = image.join(ids, "object_id", "left_semi")
+        repeated = materialize(image.join(ids, "object_id", "left_semi"))
         with_itself = image.join(ids, "object_id", "left_anti").selectExpr("0 AS ring", "count(*) AS n_pairs")
         return count_in_rings(repeated, repeated, edges_arcsec, same="object_id").unionByName(with_itself)
 

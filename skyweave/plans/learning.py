@@ -13,8 +13,8 @@ from skyweave.operators.joins import union_all
 from skyweave.operators.models import LinearModel, PrincipalComponents
 from skyweave.operators.neighbours import nearest
 from skyweave.operators.probability import SeparationModel, likelihood_ratios
+from skyweave.operators.unfolding import GOOD_SAMPLE, with_samples
 from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, matched_records, spec_and_image
-from skyweave.plans.payloads import GOOD_SAMPLE, with_samples
 from skyweave.session import for_each
 from skyweave.sources.output import Output
 from skyweave.sources.schemas import IMAGE_BANDS

@@ -5,23 +5,9 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import band_name_sql, good_sample_sql, sorted_median_sql
 from skyweave.jobs import job
+from skyweave.operators.unfolding import GOOD_PIXEL, with_pixels, with_samples
 from skyweave.sources.tables import read_table
 
-GOOD_SAMPLE = good_sample_sql("flux", "ivar", "masked", "wavelength")
-
-
-def with_samples(spectra: DataFrame, *keep: str) -> DataFrame:
-    """One row per flux value, with the other lists' elements at that place and the ``keep`` columns."""
-    return spectra.selectExpr("*", "posexplode(spectrum_flux) AS (place, flux)").selectExpr(
-        *keep,
-        "place + 1 AS sample_no",
-        "get(spectrum_lambda, place) AS wavelength",
-        "flux",
-        "get(spectrum_ivar, place) AS ivar",
-        "get(spectrum_lsf_sigma, place) AS lsf_sigma",
-        "get(spectrum_mask, place) AS masked",
-    )
-
 
 @job
 def spectrum_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,30 +40,6 @@ def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_pixels(cutouts: DataFrame, *keep: str) -> DataFrame:
-    """One row per flux pixel, with its ``ivar``, its ``masked`` flag and the ``keep`` columns.
-
-    ``band_no`` counts from 1; ``dy`` and ``dx`` count from the middle of the plane and of the pixel row.
-    """
-    return (
-        cutouts.selectExpr("*", "posexplode(image_array) AS (place, plane)")
-        .selectExpr("*", "get(image_ivar, place) AS plane_ivar", "get(image_mask, place) AS plane_mask")
-        .selectExpr("*", "size(plane) AS height")
-        .selectExpr("*", "posexplode(plane) AS (y, line)")
-        .selectExpr("*", "get(plane_ivar, y) AS line_ivar", "get(plane_mask, y) AS line_mask", "size(line) AS width")
-        .selectExpr("*", "posexplode(line) AS (x, flux)")
-        .selectExpr(
-            *keep,
-            "place + 1 AS band_no",
-            "int(y - height div 2) AS dy",
-            "int(x - width div 2) AS dx",
-            "flux",
-            "get(line_ivar, x) AS ivar",
-            "get(line_mask, x) AS masked",
-        )
-    )
-
-
 @job
 def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold every cutout into its bands, and measure each band's light from its good pixels.
@@ -94,7 +56,7 @@ def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     light = (
         with_pixels(cutouts, "row_id")
-        .withColumn("flux", F.expr(f"if({good_sample_sql('flux', 'ivar', 'masked')}, flux, NULL)"))
+        .withColumn("flux", F.expr(f"if({GOOD_PIXEL}, flux, NULL)"))
         .groupBy("row_id", "band_no")
         .agg(
             F.expr("count(*) AS n_pixels"),

@@ -8,7 +8,7 @@ from skyweave.functions.payloads import with_flux_sum
 from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
-from skyweave.operators.lookup import fetch_requested
+from skyweave.operators.lookup import fetch_requested, requested_ids
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import together
 from skyweave.sources.configs import DOCUMENTATION, SurveyConfigs
@@ -52,7 +52,10 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Resolve every config and split to its ``files``, and report the configs that have none."""
+    """Resolve every config and split to its ``files``, and report the configs that have none.
+
+    :func:`skyweave.sources.configs.resolve_config` resolves a single one, and fails if it has no file.
+    """
     output = Output(spark, output_dir, "config_files", table_paths(data_dir, "survey_configs", "repo_files"))
     configs = SurveyConfigs.read(spark, data_dir)
     listed = current_files(read_table(spark, data_dir, "repo_files")).select("file_path", "size_bytes")
@@ -177,7 +180,9 @@ def id_lookup(
         fetched = fetch_requested(requests.where(F.col("survey") == survey), in_brief)
         return fetched.withColumn("object_id", F.col("object_id").cast("string"))
 
-    outcomes = output.publish("lookups", union_all(map(lookups, RECORD_TABLES)))
+    elsewhere = requested_ids(requests.where(~F.col("survey").isin(*RECORD_TABLES)))
+    parts = [*map(lookups, RECORD_TABLES), elsewhere.withColumn("outcome", F.lit("absent"))]
+    outcomes = output.publish("lookups", union_all(parts))
     counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("found", "absent", "malformed"))
     figures = outcomes.selectExpr(*counts).first()
     output.report(figures.asDict())

@@ -159,8 +159,8 @@ def raw_to_matched_run(
 ) -> DataFrame:
     """Shape, place and match both record surveys; return how many records survive each stage.
 
-    Publishes ``quarantine/<survey>``, ``surveys/<survey>``, ``pairs``, ``accounting`` and ``merged``.
-    A restart on the same folder skips those that are finished.
+    Publishes a ``ledger``, a ``quarantine`` and one of ``surveys`` for each, and then ``pairs``, ``accounting``
+    and ``merged``. A restart on the same folder skips those that are finished.
     """
     inputs = table_paths(data_dir, *SPEC_IMAGE_TABLES)
     output = Output(spark, output_dir, "raw_to_matched_run", inputs, radius_arcsec=radius_arcsec)

@@ -7,8 +7,8 @@ from skyweave.functions.numeric import finite
 from skyweave.jobs import job
 from skyweave.operators.joins import lookup_join
 from skyweave.operators.ranking import exact_medians
+from skyweave.operators.unfolding import GOOD_SAMPLE, with_pixels, with_samples
 from skyweave.plans.inputs import matched_records
-from skyweave.plans.payloads import GOOD_SAMPLE, with_pixels, with_samples
 from skyweave.sources.schemas import IMAGE_BANDS, SPECTRUM_FILTERS
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_table

@@ -2,18 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.functions.healpix import PARTITION_NSIDE, with_cell
 from skyweave.jobs import job
-from skyweave.operators.changes import (
-    StoredIndex,
-    deciding_changes,
-    invalid_changes,
-    starting_objects,
-    touched_cells,
-)
-from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
+from skyweave.operators.changes import StoredIndex, StoredPairs, deciding_changes, invalid_changes, starting_objects
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import together
-from skyweave.sources.batches import BatchTable, Quarantine
+from skyweave.sources.batches import Quarantine
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_positions, read_table, table_paths
@@ -38,66 +31,6 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return index.objects()
 
 
-class StoredPairs:
-    """Each spectrum's nearest object, stored by the spectrum's sky cell."""
-
-    def __init__(self, spec: DataFrame, path: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> None:
-        self.spec = spec
-        self.radius_arcsec = radius_arcsec
-        self.table = BatchTable(spec.sparkSession, path, "partition_cell")
-
-    def start(self, objects: DataFrame) -> None:
-        """Write the pairs with the starting objects, unless that has been done."""
-        if not self.table.batches:
-            self.table.commit(self._pairs(self.spec, objects))
-
-    def refresh(self, objects: DataFrame, changed: DataFrame) -> list[int]:
-        """Bring the pairs in line with ``objects`` and return the rewritten cells.
-
-        ``changed`` has the id and new position, if any, of each object that may differ from last time.
-        Only spectra whose partner is among them, or that lie near a new position, are matched again.
-        """
-        stored = self.table.read()
-        orphaned = stored.join(changed, "object_id", "left_semi")
-        approached = self._pairs(self.spec, changed)
-        ids = orphaned.unionByName(approached).selectExpr("spec_row_id AS row_id")
-        affected = materialize(self.spec.join(ids, "row_id", "left_semi"))
-        before = stored.join(affected.selectExpr("row_id AS spec_row_id"), "spec_row_id", "left_semi")
-        differences = materialize(
-            self._pairs(affected, objects)
-            .join(
-                before.selectExpr("spec_row_id", "partition_cell", "struct(object_id, sep_arcsec) AS old"),
-                ["spec_row_id", "partition_cell"],
-                "full",
-            )
-            .where("old IS DISTINCT FROM struct(object_id, sep_arcsec)")
-            .drop("old")
-        )
-        cells = touched_cells(differences, "partition_cell")
-        if cells:
-            others = self.table.read(cells).join(differences, "spec_row_id", "left_anti")
-            self.table.commit(others.unionByName(differences.where("object_id IS NOT NULL")), replaces=cells)
-        return cells
-
-    def history(self) -> DataFrame:
-        """For each spectrum matched at the start or now: both partners and what happened."""
-        first = self.table.read(as_of=self.table.batches[0])
-        old = first.selectExpr("spec_row_id", "object_id AS old_object_id")
-        new = self.table.read().selectExpr("spec_row_id", "object_id AS new_object_id", "sep_arcsec AS new_sep_arcsec")
-        return old.join(new, "spec_row_id", "full").selectExpr(
-            "*",
-            """CASE WHEN old_object_id IS NULL THEN 'added' WHEN new_object_id IS NULL THEN 'removed'
-                    WHEN old_object_id = new_object_id THEN 'kept' ELSE 'replaced' END AS status""",
-        )
-
-    def _pairs(self, spec: DataFrame, objects: DataFrame) -> DataFrame:
-        positions = objects.selectExpr("object_id AS row_id", "ra", "decl")
-        pairs = nearest(spec, positions, self.radius_arcsec, ("spec", "object"))
-        return with_cell(pairs, PARTITION_NSIDE, "partition_cell", "spec_ra", "spec_decl").selectExpr(
-            "spec_row_id", "object_row_id AS object_id", "sep_arcsec", "partition_cell"
-        )
-
-
 @job
 def crossmatch_refresh(
     spark: SparkSession,
@@ -106,7 +39,11 @@ def crossmatch_refresh(
     *,
     radius_arcsec: float = MATCH_RADIUS_ARCSEC,
 ) -> DataFrame:
-    """Update the stored ``pairs`` after corrections to the image survey; show each pair's fate."""
+    """Update the stored ``pairs`` after corrections to the image survey; show each pair's fate.
+
+    The first run on a folder writes the pairs with the uncorrected survey. The feed must hold all
+    corrections since then; those that were applied before alter nothing.
+    """
     inputs = table_paths(data_dir, "spec_catalog", "image_catalog")
     output = Output(spark, output_dir, "crossmatch_refresh", inputs, radius_arcsec=radius_arcsec)
     old_objects, changed = together(

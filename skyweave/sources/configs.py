@@ -96,3 +96,15 @@ def load_config(
     """The raw records of one config and split; by default the survey's default config."""
     records = read_table(spark, data_dir, RECORD_TABLES[survey])
     return SurveyConfigs.read(spark, data_dir).select(records, survey, config, split)
+
+
+def resolve_config(
+    spark: SparkSession,
+    data_dir: str,
+    survey: str,
+    config: str | None = None,
+    split: str = DEFAULT_SPLIT,
+) -> DataFrame:
+    """The repository's distinct ``file_path`` values that belong to one config and split."""
+    listing = read_table(spark, data_dir, "repo_files").select("file_path")
+    return SurveyConfigs.read(spark, data_dir).select(listing, survey, config, split).distinct()

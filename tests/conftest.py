@@ -16,6 +16,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny stages, on which the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseTransparentHugePages"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from skyweave import load_config, open_dataset
+from skyweave import load_config, open_dataset, resolve_config
 from skyweave.cli import main
 from skyweave.operators.changes import StoredIndex
 from skyweave.plans import ingest, layout, loading, repository, runs, runs_sql, updates
@@ -147,8 +147,10 @@ def test_configs_default_to_train_and_an_empty_one_is_reported_and_cannot_be_loa
     assert load_config(spark, tables, "spec").count() == 4
     repository.config_files(spark, tables, str(output))
     assert report_of(output) == {"configs_without_files": ["spec/draft"]}
-    with pytest.raises(FileNotFoundError):
-        load_config(spark, tables, "spec", "draft")
+    assert tuples(resolve_config(spark, tables, "spec")) == [(SPEC_FILE,)]
+    for load in (load_config, resolve_config):
+        with pytest.raises(FileNotFoundError):
+            load(spark, tables, "spec", "draft")
     with pytest.raises(ValueError, match="split 'test'"):
         load_config(spark, tables, "spec", split="test")
 
