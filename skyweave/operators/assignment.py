@@ -20,8 +20,9 @@ from skyweave.operators.ranking import with_rank
 from skyweave.session import together
 from skyweave.sources.scratch import materialize
 
-PAIRS_PER_CONTEST = 1_000_000
-_SHORT_QUEUE = 8
+# Enough for any tile that is not crowded. A task streams the pairs and remembers only their rows.
+PAIRS_PER_CONTEST = 10_000_000
+_SHORT_QUEUE = 100
 _RESULT = ("left_row_id", "right_row_id", "sep_arcsec")
 
 

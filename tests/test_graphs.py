@@ -60,3 +60,9 @@ def test_one_to_one_with_an_oversized_contest_of_tied_queues(spark, monkeypatch)
     above, below = (10.0, 2**-13), (10.0, -(2**-13))
     left, right = [(10.0, 0.0)] * 3 + [(50.0, 0.0)], [above, below, above, above, below, (50.0, 0.0)]
     assert tuples(one_to_one(catalog(spark, left), catalog(spark, right)), *IDS) == [(0, 0), (1, 1), (2, 2), (3, 5)]
+
+
+def test_one_to_one_cuts_a_heap_of_copies_down_to_its_candidates(spark):
+    left, right = [(10.0, 0.0)] * 8000, scatter(np.random.default_rng(6), (10.0, 0.0), 0.5, 40)
+    found = one_to_one(catalog(spark, left), catalog(spark, right))
+    assert tuples(found, *IDS) == greedy(close_pairs(left, right, 1.0))
