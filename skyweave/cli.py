@@ -10,6 +10,7 @@ from typing import Any
 from skyweave.jobs import all_jobs
 from skyweave.session import build_session
 from skyweave.sources.datasets import write_folders
+from skyweave.streaming.feeds import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := settings.keys() - accepted:
         parser.error(f"{options.job} has no parameter {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
+    if "pace" in settings:
+        settings["pace"] = Pace(**settings["pace"])
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skyweave").setLevel(logging.INFO)

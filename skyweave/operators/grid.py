@@ -10,6 +10,7 @@ from row to row.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyweave.functions.sky import HALF_TURN_ARCSEC, wrapped_ra_sql
 from skyweave.operators.boxes import BoxLevels
@@ -20,6 +21,7 @@ from skyweave.sources.scratch import materialize
 MAX_TILE_SPAN = 1.75
 CROWDED_ROWS = 3000
 _SAMPLED_ROWS_PER_CROWD = 30
+_PROBES_PER_POINT = 20
 
 
 def tile_sql(ra: str, decl: str, side: str) -> tuple[str, str]:
@@ -64,15 +66,25 @@ def _tiles_around_sql(zone: str, side: str) -> str:
     return f"greatest(ceil({2 * HALF_TURN_ARCSEC} / {side} * sin(({zone} + 0.5D) * radians({side} / 3600))), 1)"
 
 
-def crowded_nodes(points: DataFrame) -> DataFrame | None:
-    """The nodes that hold about ``CROWDED_ROWS`` points or more; None if there are none.
+def sampled(rows: DataFrame) -> DataFrame:
+    """The share of the rows by which crowding is judged, which spares a shuffle of the whole table.
 
-    A sample decides, which spares a shuffle of the whole table. It only chooses between two exact ways of
-    searching a node, so a miscount costs time but never a row.
+    It only chooses between two exact ways of searching a tile, so a miscount costs time but never a row.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS)
-    sampled = points.select("node").sample(fraction=fraction, seed=0).groupBy("node").count()
-    crowded = sampled.where(f"count >= {fraction * CROWDED_ROWS}").select("node")
+    return rows.sample(fraction=_sampled_share(), seed=0)
+
+
+def _sampled_share() -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS)
+
+
+def _crowded_nodes(points: DataFrame, probe_sample: DataFrame | None) -> DataFrame | None:
+    """The nodes with a load of about ``CROWDED_ROWS`` points or more; None if there are none."""
+    loads = sampled(points.selectExpr("node", "1D AS load"))
+    if probe_sample is not None:
+        loads = loads.union(probe_sample.selectExpr("node", f"1 / {_PROBES_PER_POINT} AS load"))
+    totals = loads.groupBy("node").agg(F.expr("sum(load) AS load"))
+    crowded = totals.where(f"load >= {_sampled_share() * CROWDED_ROWS}").select("node")
     return None if crowded.isEmpty() else materialize(crowded)
 
 
@@ -80,12 +92,13 @@ class TileGrid:
     """Points with their ``node``, ready to be searched any number of times.
 
     Ordinary tiles are joined directly. Crowded ones, where that would compare all with all in one task,
-    are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it.
+    are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it. Given the
+    probes of some :func:`sampled` rows, tiles with very many probes count as crowded too.
     """
 
-    def __init__(self, points: DataFrame) -> None:
+    def __init__(self, points: DataFrame, probe_sample: DataFrame | None = None) -> None:
         self._points = self._ordinary = points
-        self._crowded = crowded_nodes(points)
+        self._crowded = _crowded_nodes(points, probe_sample)
         self._boxes: BoxLevels | None = None
         if self.is_crowded:
             self._ordinary = points.join(self._crowded, "node", "left_anti")

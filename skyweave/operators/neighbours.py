@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.numeric import double_sql, finite_sql
 from skyweave.functions.sky import HALF_TURN_ARCSEC, chord
 from skyweave.operators.boxes import BoxLevels
-from skyweave.operators.grid import TileGrid, in_tiles, over_tiles
+from skyweave.operators.grid import TileGrid, in_tiles, over_tiles, sampled
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
 from skyweave.session import together
@@ -36,11 +36,17 @@ _BEYOND_ANY_GAP = 5.0
 class RadiusSearch:
     """A catalog laid on the grid for one radius, to be searched any number of times.
 
-    With ``same``, a left row sees only the catalog rows that equal it in that column.
+    With ``same``, a left row sees only the catalog rows that equal it in that column. Name the ``expected``
+    left rows if they are known: a heap of them in one wide tile is too much work for its few bytes, so
+    adaptive execution would not split it.
     """
 
     def __init__(
-        self, right: DataFrame, radius_arcsec: float = MATCH_RADIUS_ARCSEC, same: str | None = None
+        self,
+        right: DataFrame,
+        radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+        same: str | None = None,
+        expected: DataFrame | None = None,
     ) -> None:
         if not 0 < radius_arcsec < math.inf:
             raise ValueError(f"the radius must be positive and finite, got {radius_arcsec}")
@@ -48,7 +54,9 @@ class RadiusSearch:
         self._side = double_sql(max(_RADII_PER_TILE * min(radius_arcsec, HALF_TURN_ARCSEC), _FINEST_TILE_ARCSEC))
         self._same = [same] if same else []
         keys = (f"string(b_{name})" for name in self._same)
-        self._grid = TileGrid(in_tiles(as_points(right), self._side, *keys))
+        is_wide = _RADII_PER_TILE * radius_arcsec > _FINEST_TILE_ARCSEC
+        probe_sample = self._probes(sampled(expected)) if is_wide and expected is not None else None
+        self._grid = TileGrid(in_tiles(as_points(right), self._side, *keys), probe_sample)
 
     @property
     def is_crowded(self) -> bool:
@@ -112,7 +120,7 @@ def nearest(
     For ``k`` above 1 they are numbered from 1 in ``neighbour_no``. With ``same``, only right rows that
     equal the left row in that non-null column compete.
     """
-    return RadiusSearch(right, radius_arcsec, same).nearest(left, names, k)
+    return RadiusSearch(right, radius_arcsec, same, expected=left).nearest(left, names, k)
 
 
 def nearest_both_ways(
@@ -170,7 +178,7 @@ def pairs_within(
     same: str | None = None,
 ) -> DataFrame:
     """Every pair of a left and a right row under the radius, once."""
-    return RadiusSearch(right, radius_arcsec, same).pairs(left, names)
+    return RadiusSearch(right, radius_arcsec, same, expected=left).pairs(left, names)
 
 
 def pairs_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] = SIDES) -> DataFrame:

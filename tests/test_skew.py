@@ -73,6 +73,14 @@ def test_heaps_of_copies_are_searched_without_forming_their_ten_billion_pairs(sp
     assert tuples(search.count(heap)) == [(0, 99_999**2 + 1)]
 
 
+def test_a_heap_of_left_rows_alone_makes_a_wide_tile_crowded(spark):
+    heap = spark.range(100_000).selectExpr("id AS row_id", "10D + id div 99999 AS ra", "ra AS decl")
+    field = spark.range(500).selectExpr("id AS row_id", "10D AS ra", "10 + id / 1e5 AS decl")
+    search = RadiusSearch(field, 30.0, expected=heap)
+    assert search.is_crowded and not RadiusSearch(field, 30.0).is_crowded
+    assert tuples(search.nearest(heap, k=2).groupBy("right_row_id").count()) == [(0, 99_999), (1, 99_999)]
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_tables, capsys):
     radius_pairs(spark, tiny_tables).explain("formatted")
     plan = capsys.readouterr().out
