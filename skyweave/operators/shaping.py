@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from skyweave.functions.payloads import band_name_sql
 from skyweave.sources.schemas import (
     FILTER_LISTS,
@@ -22,7 +20,8 @@ from skyweave.sources.schemas import (
 class RecordShape:
     """What a well-formed raw record looks like, and the columns it turns into.
 
-    ``rules`` maps a reason for rejection to the SQL condition that a record must meet.
+    ``rules`` maps a reason for rejection to the SQL condition that a record must meet. ``columns`` are
+    SQL expressions that give nulls, never errors, for the parts that a malformed record lacks.
     """
 
     rules: dict[str, str]
@@ -34,14 +33,6 @@ class RecordShape:
         cases = (f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in self.rules.items())
         return f"(CASE {' '.join(cases)} END)"
 
-    def shaped(self, records: DataFrame, *extra: str) -> DataFrame:
-        """The well-formed records in the declared form, followed by the ``extra`` columns."""
-        return records.where(f"{self.fault_sql} IS NULL").selectExpr(*self.columns, *extra)
-
-    def malformed(self, records: DataFrame) -> DataFrame:
-        """The other records as they came, with their fault as ``reason``."""
-        return records.selectExpr("*", f"{self.fault_sql} AS reason").where("reason IS NOT NULL")
-
 
 def _each(condition: str, names: Sequence[str]) -> str:
     return " AND ".join(condition.format(name) for name in names)
@@ -71,6 +62,13 @@ SPECTRA = RecordShape(
 
 _N_BANDS = len(IMAGE_BANDS)
 _SIDE = "size(get(image_array, 0))"
+_BAND = f"""struct(
+    {band_name_sql("get(image_band, {0})")} AS band,
+    get(image_array, {{0}}) AS flux,
+    get(image_ivar, {{0}}) AS ivar,
+    get(image_mask, {{0}}) AS mask,
+    get(image_psf_fwhm, {{0}}) AS psf_fwhm,
+    get(image_scale, {{0}}) AS scale)"""
 
 CUTOUTS = RecordShape(
     rules={
@@ -89,13 +87,7 @@ CUTOUTS = RecordShape(
         "row_id",
         "string(object_id) AS object_id",
         "file_cell",
-        f"""transform(slice(image_band, 1, {_N_BANDS}), (raw, place) -> struct(
-                string(raw) AS band,
-                get(image_array, place) AS flux,
-                get(image_ivar, place) AS ivar,
-                get(image_mask, place) AS mask,
-                get(image_psf_fwhm, place) AS psf_fwhm,
-                get(image_scale, place) AS scale)) AS image""",
+        f"array({', '.join(_BAND.format(place) for place in range(_N_BANDS))}) AS image",
         *IMAGE_MEASUREMENTS,
     ),
 )

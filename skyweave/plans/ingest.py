@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
 from skyweave.jobs import job
-from skyweave.operators.lookup import look_up, placed, unplaced
+from skyweave.operators.lookup import look_up, unplaced
 from skyweave.operators.shaping import SHAPES
-from skyweave.session import together
 from skyweave.sources.configs import DEFAULT_SPLIT, SurveyConfigs
 from skyweave.sources.output import Output
 from skyweave.sources.schemas import IMAGE_MEASUREMENTS
@@ -27,21 +26,20 @@ from skyweave.sources.tables import (
 def ingest_survey(
     spark: SparkSession, data_dir: str, output_dir: str | None, survey: str, folders: Sequence[str]
 ) -> DataFrame:
-    """Publish a survey's well-formed records as ``dataset`` and the others as ``quarantine``."""
+    """Publish a survey's well-formed records as ``dataset``.
+
+    The others go to ``quarantine`` in the same form as far as they have it, with a ``reason``. Their
+    ``row_id`` and ``file_path`` lead back to the raw record.
+    """
     inputs = table_paths(data_dir, RECORD_TABLES[survey], "survey_configs")
     records = require_files(read_records(spark, data_dir, survey), inputs[0])
     output = Output(spark, output_dir, f"{survey}_ingest", inputs)
     shape = SHAPES[survey]
-    dataset, _ = together(
-        spark,
-        lambda: output.publish(
-            "dataset",
-            shape.shaped(records, f"'{DEFAULT_SPLIT}' AS split"),
-            partition_by=["split", *folders],
-            info=SurveyConfigs.read(spark, data_dir).documentation(survey),
-        ),
-        lambda: output.quarantine(shape.malformed(records)),
+    shaped = records.selectExpr(
+        "file_path", *shape.columns, f"'{DEFAULT_SPLIT}' AS split", f"coalesce({shape.fault_sql}, 'none') AS reason"
     )
+    documentation = SurveyConfigs.read(spark, data_dir).documentation(survey)
+    dataset = output.sift(shaped, "reason", "none", partition_by=["split", *folders], info=documentation)
     return dataset.where(f"split = '{DEFAULT_SPLIT}'").drop("split")
 
 
@@ -89,9 +87,9 @@ def add_coordinates(
 ) -> DataFrame:
     """Publish a survey's full records with the coordinates of their only catalog row, by ``healpix``.
 
-    Records with no or several catalog rows go to ``quarantine``. If ``strict``, any such record fails
-    the job before anything is published. The lookup runs on ids alone, so that the payload is joined
-    on the unique ``row_id`` however often an ``object_id`` repeats.
+    Records with no or several catalog rows go to ``quarantine`` with ``n_catalog_rows``. If ``strict``, any
+    such record fails the job before anything is published. The lookup runs on ids alone, so that the payload
+    is joined on the unique ``row_id`` however often an ``object_id`` repeats.
     """
     records = read_records(spark, data_dir, survey)
     catalog = read_catalog(spark, data_dir, survey)
@@ -100,12 +98,7 @@ def add_coordinates(
         raise ValueError(f"{n_unplaced} {survey} records lack exactly one catalog row")
     inputs = table_paths(data_dir, RECORD_TABLES[survey], CATALOG_TABLES[survey])
     output = Output(spark, output_dir, f"{survey}_add_coordinates", inputs)
-    dataset, _ = together(
-        spark,
-        lambda: output.publish("dataset", records.join(placed(ids), "row_id"), partition_by=["healpix"]),
-        lambda: output.quarantine(records.join(unplaced(ids), "row_id")),
-    )
-    return dataset
+    return output.sift(records.join(ids, "row_id"), "n_catalog_rows", 1, partition_by=["healpix"])
 
 
 @job

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyweave.session import setting
@@ -90,6 +91,16 @@ def open_dataset(spark: SparkSession, path: str) -> DataFrame:
     return read_folders(spark, path, stored_schema(spark, path))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a finished dataset lies at the path. Anything else there is an error."""
+    if not files.exists(spark, path):
+        return False
+    if not files.exists(spark, f"{path}/{INFO_FILE}"):
+        raise FileExistsError(f"{path} exists and is not a published dataset")
+    log.info("%s is finished already", path)
+    return True
+
+
 def publish(
     rows: DataFrame,
     path: str,
@@ -99,12 +110,39 @@ def publish(
 ) -> DataFrame:
     """Write a dataset unless it is there already, and return its rows as read from ``path``."""
     spark = rows.sparkSession
-    if files.exists(spark, f"{path}/{INFO_FILE}"):
-        log.info("%s is finished already", path)
+    if is_published(spark, path):
         return open_dataset(spark, path)
-    if files.exists(spark, path):
-        raise FileExistsError(f"{path} exists and is not a published dataset")
     with staged(spark, path) as staging:
         write_folders(rows, staging, partition_by, sort_by)
         write_info(rows, staging, info)
     return read_folders(spark, path, rows.schema)
+
+
+def publish_sifted(
+    rows: DataFrame,
+    verdict: str,
+    passing: str | int,
+    path: str,
+    rejects_path: str,
+    partition_by: Sequence[str],
+    info: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """:func:`publish` the rows whose column ``verdict`` is ``passing``, and the others at ``rejects_path``.
+
+    The input is read only once: all rows are written in folders by verdict, and the passing folder is then
+    moved out. Only the rejects keep the verdict. They lose the ``partition_by`` columns, which would scatter
+    a few rows over many files.
+    """
+    spark = rows.sparkSession
+    if is_published(spark, path):
+        return open_dataset(spark, path)
+    folders = {name: F.when(F.col(verdict) == passing, F.col(name)) for name in partition_by}
+    with staged(spark, path) as staging:
+        everything = f"{staging}-sifting"
+        write_folders(rows.withColumns(folders), everything, [verdict, *partition_by])
+        write_info(rows.drop(verdict), f"{everything}/{verdict}={passing}", info)
+        files.rename_new(spark, f"{everything}/{verdict}={passing}", staging)
+        if not is_published(spark, rejects_path):
+            write_info(rows.drop(*partition_by), everything)
+            files.rename_new(spark, everything, rejects_path)
+    return read_folders(spark, path, rows.drop(verdict).schema)

@@ -82,7 +82,7 @@ class StoredSurvey:
         Data and index appear together. A survey that is there already is left as it is.
         """
         spark = rows.sparkSession
-        if not files.exists(spark, f"{root}/{datasets.INFO_FILE}"):
+        if not datasets.is_published(spark, root):
             entries = index_of(rows) if index is None else check_index_schema(index)
             with datasets.staged(spark, root) as staging:
                 together(

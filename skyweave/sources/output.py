@@ -49,7 +49,7 @@ class Output:
 
     def stage(self, name: str, build: Callable[[], DataFrame], **layout: Any) -> DataFrame:
         """Like :meth:`publish`, but a finished dataset is not even planned again."""
-        if files.exists(self.spark, self.path(f"{name}/{datasets.INFO_FILE}")):
+        if datasets.is_published(self.spark, self.path(name)):
             return datasets.open_dataset(self.spark, self.path(name))
         return self.publish(name, build(), **layout)
 
@@ -57,6 +57,10 @@ class Output:
         """Set rows aside that cannot be processed, in a few files."""
         return self.publish(name, rows.hint("rebalance"))
 
+    def sift(self, rows: DataFrame, verdict: str, passing: str | int, **layout: Any) -> DataFrame:
+        """Publish the passing rows as ``dataset`` and the others as ``quarantine``, in one pass."""
+        return datasets.publish_sifted(rows, verdict, passing, self.path("dataset"), self.path("quarantine"), **layout)
+
     def report(self, figures: Mapping[str, Any]) -> None:
         """Log the run's figures and keep them as ``report.json``."""
         log.info("%s: %s", self.job, dict(figures))

@@ -57,6 +57,15 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert not (tmp_path / "data").exists()
 
 
+@pytest.mark.parametrize(("passing", "kept", "rejected"), [(0, [(1,), (2,)], [(1,)]), (9, [], [(0,), (0,), (1,)])])
+def test_sifting_publishes_both_parts(spark, tmp_path, passing, kept, rejected):
+    rows = numbers(spark, 1, 2, 11).selectExpr("*", "value AS folder")
+    for _ in range(2):
+        dataset = Output(spark, str(tmp_path), "job").sift(rows, "tens", passing, partition_by=["folder"])
+        assert dataset.columns == ["value", "folder"] and tuples(dataset, "folder") == kept
+    assert tuples(open_dataset(spark, f"{tmp_path}/quarantine"), "tens") == rejected
+
+
 def test_an_output_folder_belongs_to_its_settings_and_inputs(spark, tmp_path):
     source, folder = tmp_path / "input", str(tmp_path / "output")
     source.write_text("first")
