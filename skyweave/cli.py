@@ -9,7 +9,7 @@ from typing import Any
 
 from skyweave.jobs import all_jobs
 from skyweave.session import build_session
-from skyweave.sources.datasets import write_folders
+from skyweave.sources.writing import write_folders
 from skyweave.streaming.feeds import Pace
 
 

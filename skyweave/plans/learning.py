@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.numeric import finite, finite_or_null_sql
+from skyweave.functions.numeric import finite, finite_sql
 from skyweave.jobs import job
 from skyweave.operators.joins import union_all
 from skyweave.operators.models import LinearModel, PrincipalComponents
@@ -68,13 +68,15 @@ def likelihood_ratio_match(
 
 def _bounded(value: str, low: float, typical: float, high: float) -> str:
     """A feature held within its physical range, and typical where it was not measured."""
-    return f"double(least(greatest(nvl({finite_or_null_sql(value)}, {typical}), {low}), {high}))"
+    return f"least(greatest(coalesce(nanvl(double({value}), NULL), {typical}D), {low}D), {high}D)"
 
 
 def _mean_over_bands(value: str) -> str:
-    measured = [finite_or_null_sql(value.format(band)) for band in IMAGE_BANDS]
-    total = " + ".join(f"nvl({one}, 0)" for one in measured)
-    return f"try_divide({total}, {' + '.join(f'int({one} IS NOT NULL)' for one in measured)})"
+    """The mean of the finite values of all bands; ``{0}`` in ``value`` stands for the band."""
+    values = [value.format(band) for band in IMAGE_BANDS]
+    total = " + ".join(f"if({finite_sql(one)}, {one}, 0)" for one in values)
+    count = " + ".join(f"if({finite_sql(one)}, 1, 0)" for one in values)
+    return f"try_divide({total}, {count})"
 
 
 def _dereddened(band: str) -> str:

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full-size cutout takes 1.15 MB, so the default batch of 4096 rows would take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Fusing the copy of a whole cutout record into one generated method makes it ten times slower.
+    "spark.sql.codegen.maxFields": "48",
     # One job can have more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building several-fold.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyweave.sources import datasets, files
+from skyweave.sources.writing import write_folders
 
 _WHOLE_TABLE = "all"
 
@@ -48,9 +49,9 @@ class BatchTable:
         for value in replaces:
             holders.pop(str(value), None)
         with datasets.staged(self.spark, f"{self.root}/batch={batch}") as staging:
-            datasets.write_folders(rows, staging, [self.key] if self.key else [])
+            write_folders(rows, staging, [self.key] if self.key else [])
             for name, attachment in (attachments or {}).items():
-                datasets.write_folders(attachment, f"{staging}/_attached/{name}")
+                write_folders(attachment, f"{staging}/_attached/{name}")
             for value in self._folder_values(staging, self.key) if self.key else [_WHOLE_TABLE]:
                 holders.setdefault(value, []).append(batch)
             datasets.write_info(rows, staging, {"partitions": holders})

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from skyweave.session import setting
 from skyweave.sources import files
+from skyweave.sources.writing import write_folders
 
 INFO_FILE = "_info.json"
 
@@ -31,23 +32,6 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     files.rename_new(spark, staging, path)
 
 
-def write_folders(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-) -> None:
-    """Write Parquet in one folder per value of ``partition_by``.
-
-    Rebalancing gathers a small folder's rows in one file and spreads a large one over many tasks.
-    """
-    spark = rows.sparkSession
-    if not partition_by:
-        (rows.orderBy(*sort_by) if sort_by else rows).write.options(**files.writer_options(spark)).parquet(path)
-        return
-    rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    # Every file costs time however small it is, so few bytes are no reason to use fewer tasks.
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        rows.write.options(**files.writer_options(spark)).partitionBy(*partition_by).parquet(path)
-
-
 @contextmanager
 def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
     """List folders with one task per core instead of Spark's one task per folder."""

@@ -13,17 +13,6 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def writer_options(spark: SparkSession) -> dict[str, str]:
-    """Options that stop Hadoop from putting a checksum file beside each file on a mounted file system.
-
-    Parquet pages have checksums of their own, and half as many files make a partitioned write much faster.
-    Other file systems are not affected, and a configured implementation is respected.
-    """
-    if spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl"):
-        return {}
-    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)

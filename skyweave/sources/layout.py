@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from skyweave.session import together
 from skyweave.sources import datasets, files
+from skyweave.sources.writing import write_folders
 
 PARTITION = ["healpix", "object_group_id"]
 INDEX_FOLDER = "_index"
@@ -87,8 +88,8 @@ class StoredSurvey:
             with datasets.staged(spark, root) as staging:
                 together(
                     spark,
-                    lambda: datasets.write_folders(rows, staging, PARTITION),
-                    lambda: datasets.write_folders(entries, f"{staging}-index"),
+                    lambda: write_folders(rows, staging, PARTITION),
+                    lambda: write_folders(entries, f"{staging}-index"),
                 )
                 files.rename_new(spark, f"{staging}-index", f"{staging}/{INDEX_FOLDER}")
                 datasets.write_info(rows, staging, info)

@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.sources import files
+from skyweave.sources.writing import write_folders
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[str, str] = {}
@@ -43,7 +44,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     # Ids and coordinates rarely repeat, and plain encoding keeps file sizes close to row sizes.
-    rows.write.options(**files.writer_options(spark)).option("parquet.enable.dictionary", "false").parquet(path)
+    write_folders(rows, path, **{"parquet.enable.dictionary": "false"})
     return spark.read.schema(rows.schema).parquet(path)
 
 

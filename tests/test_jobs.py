@@ -12,6 +12,7 @@ from tests.tables import ODD_ROWS, write_tables
 
 JOBS = all_jobs()
 SLOW_PLAN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+NEEDING_ALL_PLANES = ("duplicate_ids", "image_band_stats")
 WITH_ROWS_EVEN_IF_EMPTY = ("crossmatch_report", "index_stats", "index_validate", "pair_counts", "radius_sweep")
 
 
@@ -47,6 +48,7 @@ def test_job_equals_its_statement(name, results, odd_tables, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in SLOW_PLAN_STEPS if step in plan]
+    assert ("image_ivar" in plan) == (name in NEEDING_ALL_PLANES)
 
 
 @pytest.mark.parametrize("name", WITH_ROWS_EVEN_IF_EMPTY)
