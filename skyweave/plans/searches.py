@@ -121,19 +121,23 @@ def master_catalog(
     A source is a chain of close rows. It is named after its first member by survey name and row_id.
     """
     in_order = sorted(SURVEYS)
-    # One sortable number per row: the survey's place, then the 64 bits of its row_id.
-    span, offset = 2**64, 2**63
     rows = union_all(
-        read_positions(spark, data_dir, survey, f"'{survey}' AS survey", "row_id AS own_id").withColumn(
-            "row_id", F.expr(f"CAST(row_id + {place * span + offset} AS decimal(21, 0))")
-        )
-        for place, survey in enumerate(in_order)
-    )
-    counts = {f"n_{survey}": f"bigint(row_id div {span} = {in_order.index(survey)})" for survey in SURVEYS}
-    return with_groups(rows, link_arcsec, **counts).selectExpr(
-        "survey",
+        read_positions(spark, data_dir, survey, f"{place} AS place") for place, survey in enumerate(in_order)
+    ).withColumnRenamed("row_id", "own_id")
+
+    # One sortable number per row, with a stretch for each survey. It is a slow decimal only if it must be.
+    lowest, highest = rows.selectExpr("nvl(min(own_id), 0)", "nvl(max(own_id), 0)").first()
+    stretch = highest - lowest + 1
+    number_type = "bigint" if len(in_order) * stretch < 2**63 else "decimal(21, 0)"
+    number = f"CAST(own_id AS {number_type}) - ({lowest}) + CAST(place AS {number_type}) * {stretch}"
+    numbered = rows.withColumn("row_id", F.expr(number).cast(number_type))
+
+    counts = {f"n_{survey}": f"bigint(row_id div {stretch} = {in_order.index(survey)})" for survey in SURVEYS}
+    names = f"array({', '.join(map(repr, in_order))})"
+    return with_groups(numbered, link_arcsec, **counts).selectExpr(
+        f"{names}[place] AS survey",
         "own_id AS row_id",
-        f"array({', '.join(map(repr, in_order))})[int(group_id div {span})] AS master_survey",
-        f"bigint(group_id % {span} - {offset}) AS master_row_id",
+        f"{names}[int(group_id div {stretch})] AS master_survey",
+        f"bigint(group_id % {stretch} + ({lowest})) AS master_row_id",
         *counts,
     )

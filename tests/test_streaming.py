@@ -1,6 +1,8 @@
 """Feeds in shuffled files, with a stop and a replayed batch, end in the same result as one batch."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -45,3 +47,14 @@ def test_order_stops_and_replays_do_not_matter(job, statement, table, spark, tin
         job(spark, str(arriving), output)
     pq.write_table(rows.take(newest_first[1::2]), feed / "second.parquet")
     assert_same_rows(job(spark, str(arriving), output).toArrow(), run_sql(statement, whole))
+
+
+def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tiny_tables, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pace = feeds.Pace(interval="1 second")
+        running = pool.submit(detections.stream_match, spark, tiny_tables, str(tmp_path), pace=pace)
+        while not running.done() and not (tmp_path / "_progress/commits/0").exists():
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.stop()
+        assert_same_rows(running.result().toArrow(), run_sql(detections_sql.STREAM_MATCH, tiny_tables))
