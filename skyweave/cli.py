@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="skyweave",
         description="Cross-match and join sky surveys on Spark.",
-        epilog="\n".join(["jobs:", *summaries]).replace("%", "%%"),
+        epilog="\n".join(["jobs:", *summaries]).replace("%", "%%").replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")

@@ -35,8 +35,8 @@ def merged_schema(left: StructType, right: StructType) -> StructType:
 class CrossMatch:
     """The match of two surveys that have ``row_id``, ``object_id``, ``ra``, ``decl`` and ``healpix``.
 
-    Only those columns go through the search. Any others are joined to the finished pairs by
-    ``row_id``, so spectra and images of unmatched rows are never copied.
+    Only those columns go through the search. Any others, spectra and images above all, are joined to the
+    finished pairs by ``row_id``.
     """
 
     def __init__(
@@ -46,8 +46,6 @@ class CrossMatch:
         names: Sequence[str] = SIDES,
         radius_arcsec: float = MATCH_RADIUS_ARCSEC,
     ) -> None:
-        if names[0] == names[1]:
-            raise ValueError(f"the two surveys need different names, got {names[0]!r} twice")
         self.left, self.right, self.names = left, right, tuple(names)
         self._sides = dict(zip(names, (left, right)))
         self._is_stored = False

@@ -54,6 +54,8 @@ def in_rings(pairs: DataFrame, edges: Sequence[float]) -> DataFrame:
 
 def named_sides(pairs: DataFrame, names: Sequence[str], *extra: str) -> DataFrame:
     """Give the two sides' columns the caller's prefixes and drop the working columns."""
+    if names[0] == names[1] or not all(name.isidentifier() for name in names):
+        raise ValueError(f"the sides need two different names of letters, digits and _, got {tuple(names)}")
     prefixes = dict(zip(("a_", "b_"), names))
     sides = [
         f"`{column}` AS `{name}_{column[2:]}`"

@@ -56,6 +56,12 @@ def test_a_senseless_radius_is_refused(spark, radius):
         nearest(catalog(spark, LEFT), catalog(spark, RIGHT), radius)
 
 
+@pytest.mark.parametrize("names", [("deep", "deep"), ("deep", "wide-22.5")])
+def test_names_must_differ_and_suit_a_column(spark, names):
+    with pytest.raises(ValueError, match="two different names"):
+        nearest(catalog(spark, LEFT), catalog(spark, RIGHT), names=names)
+
+
 def test_k_nearest_breaks_ties_by_row_id(spark, crowding):
     found = nearest(catalog(spark, LEFT), catalog(spark, RIGHT), 4.0, k=3)
     assert tuples(found, *IDS, "neighbour_no") == closest(LEFT, RIGHT, 4.0, k=3)

@@ -110,6 +110,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(cluster)
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_root(local)).is_dir()
+    assert shared_root(local) == folders[1]
+
+
 def test_a_setting_is_restored_by_the_last_block_that_holds_it(spark):
     key = "spark.sql.shuffle.partitions"
     with setting(spark, key, "3"):
