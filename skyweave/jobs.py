@@ -3,8 +3,12 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skyweave.sources.scratch import scratch_scope
 
 Job = Callable[..., DataFrame]
 
@@ -18,6 +22,17 @@ def job(function: Job) -> Job:
     return function
 
 
+def publishing_job(function: Job) -> Job:
+    """Mark a job whose result is read from what it published, so its scratch tables can go when it returns."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments: Any, **settings: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return function(spark, *arguments, **settings)
+
+    return job(run)
+
+
 def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job, by name."""
     for package in map(importlib.import_module, _PACKAGES):

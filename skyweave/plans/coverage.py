@@ -15,7 +15,7 @@ from skyweave.functions.healpix import (
     with_neighbours,
 )
 from skyweave.functions.sky import usable
-from skyweave.jobs import job
+from skyweave.jobs import job, publishing_job
 from skyweave.operators.cells import balanced_cells, margin_rows, pairs_by_cells, with_enclosing_cells
 from skyweave.operators.joins import union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
@@ -86,7 +86,7 @@ def cell_neighbours(
     return union_all(map(at, nsides))
 
 
-@job
+@publishing_job
 def cell_margins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fine_nside: int = INDEX_NSIDE
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
-from skyweave.jobs import job
+from skyweave.jobs import publishing_job
 from skyweave.operators.lookup import look_up, unplaced
 from skyweave.operators.shaping import SHAPES
 from skyweave.sources.configs import DEFAULT_SPLIT, SurveyConfigs
@@ -43,7 +43,7 @@ def ingest_survey(
     return dataset.where(f"split = '{DEFAULT_SPLIT}'").drop("split")
 
 
-@job
+@publishing_job
 def spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw spectra into the survey's dataset, in folders by programme and sky cell.
 
@@ -63,7 +63,7 @@ def spectra_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-@job
+@publishing_job
 def images_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw five-band cutouts into the survey's dataset, in folders by sky cell.
 
@@ -101,7 +101,7 @@ def add_coordinates(
     return output.sift(records.join(ids, "row_id"), "n_catalog_rows", 1, partition_by=["healpix"])
 
 
-@job
+@publishing_job
 def spectra_add_coordinates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -118,7 +118,7 @@ def spectra_add_coordinates(
     )
 
 
-@job
+@publishing_job
 def images_add_coordinates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
 from skyweave.functions.sky import usable_sql
-from skyweave.jobs import job
+from skyweave.jobs import job, publishing_job
 from skyweave.operators.crossmatch import (
     COORDINATE_COLUMNS,
     CrossMatch,
@@ -33,7 +33,7 @@ def match_catalogs(
     return CrossMatch(*sides, (left, right), radius_arcsec)
 
 
-@job
+@publishing_job
 def crossmatch_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +65,7 @@ def match_info(left: str, right: str) -> dict[str, str]:
     return {"description": f"Rows of {left} with their nearest counterpart in {right}."}
 
 
-@job
+@publishing_job
 def crossmatch_merged(
     spark: SparkSession,
     data_dir: str,
@@ -207,7 +207,7 @@ def crossmatch_outer(
     )
 
 
-@job
+@publishing_job
 def crossmatch_parity(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.paths import folder_number, has_folder, matches_any, top_folder
 from skyweave.functions.payloads import with_flux_sum
-from skyweave.jobs import job
+from skyweave.jobs import job, publishing_job
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
 from skyweave.operators.lookup import fetch_requested, requested_ids
@@ -50,7 +50,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@publishing_job
 def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve every config and split to its ``files``, and report the configs that have none.
 
@@ -111,7 +111,7 @@ def config_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@publishing_job
 def partition_file_selection(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +163,7 @@ def _partition_files(listing: DataFrame) -> DataFrame:
     )
 
 
-@job
+@publishing_job
 def id_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

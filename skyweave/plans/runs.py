@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.sky import usable, usable_sql
-from skyweave.jobs import job
+from skyweave.jobs import job, publishing_job
 from skyweave.operators.crossmatch import (
     COORDINATE_COLUMNS,
     CrossMatch,
@@ -122,7 +122,7 @@ class CellRun:
         self.table.commit(match.catalog(), attachments={"cells": counts})
 
 
-@job
+@publishing_job
 def crossmatch_resume(
     spark: SparkSession,
     data_dir: str,
@@ -148,7 +148,7 @@ def crossmatch_resume(
     return run.manifest()
 
 
-@job
+@publishing_job
 def raw_to_matched_run(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.jobs import job
+from skyweave.jobs import publishing_job
 from skyweave.operators.changes import StoredIndex, StoredPairs, deciding_changes, invalid_changes, starting_objects
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import together
@@ -12,7 +12,7 @@ from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_positions, read_table, table_paths
 
 
-@job
+@publishing_job
 def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrections, new objects and withdrawals into the image survey's stored ``index``.
 
@@ -31,7 +31,7 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return index.objects()
 
 
-@job
+@publishing_job
 def crossmatch_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite_or_null_sql, finite_sql
 from skyweave.functions.sky import unusable, usable, usable_sql
-from skyweave.jobs import job
+from skyweave.jobs import publishing_job
 from skyweave.operators.joins import union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, RadiusSearch, pairs_within
 from skyweave.session import together
@@ -47,7 +47,7 @@ def _output(spark: SparkSession, data_dir: str, output_dir: str | None, job: str
     return Output(spark, output_dir, job, table_paths(data_dir, "image_catalog"), radius_arcsec=radius_arcsec)
 
 
-@job
+@publishing_job
 def stream_match(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +104,7 @@ def _keep_summary(
     return summary.read()
 
 
-@job
+@publishing_job
 def stream_nightly_report(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +132,7 @@ def stream_nightly_report(
     return totals.selectExpr("night", "camera", *counted, "try_divide(sep_total, n_matched) AS mean_sep_arcsec")
 
 
-@job
+@publishing_job
 def stream_object_history(
     spark: SparkSession,
     data_dir: str,
@@ -176,7 +176,7 @@ def stream_object_history(
     )
 
 
-@job
+@publishing_job
 def stream_coincidences(
     spark: SparkSession,
     data_dir: str,

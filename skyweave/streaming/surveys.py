@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.jobs import job
+from skyweave.jobs import publishing_job
 from skyweave.operators.changes import StoredIndex, invalid_changes
 from skyweave.operators.crossmatch import same_cell_sql
 from skyweave.operators.lookup import look_up, placed, unplaced
@@ -17,7 +17,7 @@ from skyweave.sources.tables import read_catalog, read_records, table_paths, wit
 from skyweave.streaming.feeds import Pace, follow
 
 
-@job
+@publishing_job
 def stream_matched_load(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +52,7 @@ def stream_matched_load(
     return merged_in_brief(merged.read())
 
 
-@job
+@publishing_job
 def stream_index_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
