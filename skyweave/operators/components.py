@@ -1,4 +1,4 @@
-"""Connected components of a graph whose links are short on the sky."""
+"""Connected components of a graph whose links can be sorted so that related ones lie together."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -18,24 +18,26 @@ _ORDERING_NSIDE = 2**18
 
 
 def connected_components(links: DataFrame) -> DataFrame:
+    """:func:`components_by_place` for links with ``ra`` and ``decl``, placed along a space-filling curve."""
+    return components_by_place(with_cell(links, _ORDERING_NSIDE, "place"))
+
+
+def components_by_place(links: DataFrame) -> DataFrame:
     """For every ``member`` of a link (``u``, ``v``), the lowest id it is connected to: ``component``.
 
-    Links also have ``ra`` and ``decl``, which sort them along a space-filling curve into slices of
+    Links also have a bigint ``place``, alike for related links, which sorts them into slices of
     ``LINKS_PER_TASK``. Each task merges what is connected within its slice. Members that appear in
     several slices link their slices' results, and that much smaller graph is merged in the same way.
     The number of passes grows with the logarithm of the size, not with the length of a chain, and no
     component has to fit in a task.
     """
     id_type = dict(links.dtypes)["u"]
-    links = materialize(with_cell(links, _ORDERING_NSIDE, "place").select("u", "v", "place"))
+    links = materialize(links.select("u", "v", "place"))
     passes = []
     while True:
         slices = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-        merged = materialize(
-            links.repartitionByRange(slices, "place", "u", "v").mapInArrow(
-                _slice_merger(), f"member {id_type}, root {id_type}, place bigint"
-            )
-        )
+        sliced = links.repartitionByRange(slices, "place", "u", "v") if slices > 1 else links.coalesce(1)
+        merged = materialize(sliced.mapInArrow(_slice_merger(), f"member {id_type}, root {id_type}, place bigint"))
         if slices == 1:
             break
         lowest = materialize(merged.groupBy("member").agg(F.expr("min(root) AS via")))

@@ -5,6 +5,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few; a larger one is joined by a shuffle."""
+    n_rows = table.count() if n_rows is None else n_rows
+    return table.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else table
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

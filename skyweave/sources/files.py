@@ -54,16 +54,21 @@ def rename_new(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document to a new file."""
+    write_bytes(spark, path, json.dumps(content, ensure_ascii=False).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     system, location = locate(spark, path)

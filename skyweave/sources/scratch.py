@@ -39,12 +39,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder that is removed with the scratch tables."""
+    return f"{_scoped_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows now and return them as a scratch table, read through ``spark`` if given."""
     spark = spark or rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     # Ids and coordinates rarely repeat, and plain encoding keeps file sizes close to row sizes.
-    write_folders(rows, path, **{"parquet.enable.dictionary": "false"})
+    write_folders(rows, path, **{"parquet.enable.dictionary": "false"}, **options)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -64,7 +69,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder of this application's own in the shared folder, which is removed when the application exits."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
