@@ -49,6 +49,13 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], numbers
 
 
+def tally_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of 31-bit numbers, sorted: their rows, their columns and their counts."""
+    pairs = np.sort(rows.astype(np.int64) << 32 | columns)
+    first = np.flatnonzero(run_starts(pairs))
+    return pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, np.diff(first, append=len(pairs))
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -4,18 +4,30 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave.llm.jaccard import JaccardJoin
+from skyweave.llm.language_model import score_documents
+from skyweave.llm.mixing import Mixture, plan_mix, repeating_weights
 from skyweave.llm.packing import cut_pieces, pack
+from skyweave.llm.personal_data import KINDS
+from skyweave.llm.prefix_filter import Similarity
+from skyweave.llm.quality import train_quality
 from skyweave.llm.repetition import repetition_rules
+from skyweave.llm.sanitising import sanitise
 from skyweave.llm.token_files import read_token_files, write_token_files
 from skyweave.llm.tokens import Vocabulary
+from skyweave.llm.toxicity import ToxicityModel, train_toxicity
+from skyweave.llm.vector_search import VectorIndex
 from skyweave.sources.scratch import scratch_path
 from skyweave.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+MIXTURE = Mixture(repeating_weights([3, 1, 2]), total_share=1.5, max_copies=2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -23,6 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, written out, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts of words, symbols and repetition, and whether it is good enough to keep.
 
@@ -67,3 +84,83 @@ def stored_tokens(
     vocabulary = Vocabulary.load(spark, VOCABULARY_FILE, end_id=2, folder=tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir), path, vocabulary)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned outside fold 2 of 4. Labels give it the confirmed toxic documents and the share of such."""
+    docs, labels = (read_corpus_table(spark, data_dir, name).where(~in_fold(2, 4)) for name in ("documents", "labels"))
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    return train_toxicity(docs, labels.where("toxic = 1"), prior)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity from 0 to 1, whether that reaches 0.3, and whether it was held out of training."""
+    score = toxicity_model(spark, data_dir).score(spark)
+    return _verdicts(read_corpus_table(spark, data_dir), in_fold(2, 4), score, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good, whether that reaches 0.5, and whether it was held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(1, 3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    return _verdicts(docs, held_out, train_quality(docs, labels).score(spark), GOOD_FROM)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many addresses and numbers of each kind it holds, and every span that sanitising changes.
+
+    Spans are written ``kind:start:end`` and joined by commas. ``base_sha256`` is the digest of those of the four kinds.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return sanitise(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of 3-word shingles and its group under links of a Jaccard similarity of 0.9 or more."""
+    return JaccardJoin(read_corpus_table(spark, data_dir), Similarity(shingle_words=3, threshold=0.9)).components()
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others found with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words ``taken`` by a mix of 1.5 times the corpus whose sources weigh 3, 1, 2, 3, 1, 2, ..."""
+    return plan_mix(read_corpus_table(spark, data_dir), MIXTURE).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a trigram model learned outside fold 2 of 7.
+
+    ``base_score`` is the same under add-one unigrams.
+    """
+    return score_documents(read_corpus_table(spark, data_dir), ~in_fold(2, 7)).selectExpr(
+        "doc_id",
+        "NOT in_training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -12,7 +12,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,20 @@ def map_texts(
     return rows.mapInArrow(run, output.schema)
 
 
+def text_function(
+    spark: SparkSession, function: Callable[..., Columns], columns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """Wrap ``function(texts, *others)``, which returns one row per text, as a column function that gives a struct."""
+    output = Output(spark, columns)
+
+    def run(*arguments: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(arguments), names=[str(number) for number in range(len(arguments))])
+        results = (output.batch(function(*chunk.columns)) for chunk in chunks([batch], "0", chunk_bytes))
+        return pa.concat_arrays([result.to_struct_array() for result in results])
+
+    return F.arrow_udf(run, output.schema)
+
+
 def _as_array(values: Any, data_type: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
