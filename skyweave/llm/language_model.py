@@ -40,7 +40,7 @@ def score_documents(
     n_tokens, train_tokens, vocabulary_size = _totals(texts)
     spaces = [KeySpace(n_tokens), *[KeySpace.with_error(n_tokens, error_bits)] * (order - 1)]
 
-    def score(rows: pa.RecordBatch, block: _Ngrams, counts: list[np.ndarray]) -> Columns:
+    def score(rows: pa.RecordBatch, block: Ngrams, counts: list[np.ndarray]) -> Columns:
         unigrams = (counts[0] + 1) / (train_tokens + vocabulary_size + 1)
         automaton = BackoffAutomaton(unigrams, block.levels, counts, len(unigrams) - 1, smoothing)
         return {
@@ -55,7 +55,7 @@ def score_documents(
 
     columns = f"""doc_id {column_type(texts, "doc_id")}, in_training boolean, n_tokens bigint, n_known bigint,
         train_tokens bigint, unigram_score double, score double"""
-    scored = map_with_corpus_counts(texts, spaces, lambda rows: _Ngrams(rows, order), score, columns)
+    scored = map_with_corpus_counts(texts, spaces, lambda rows: Ngrams(rows, order), score, columns)
     return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
@@ -82,7 +82,7 @@ def _token_stream(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.insert(words.fingerprints, words.offsets, _BOUNDARY), offsets, np.append(False, trained)
 
 
-class _Ngrams:
+class Ngrams:
     """A block's distinct n-grams of every order. A boundary may begin or end one, but never lies inside it."""
 
     def __init__(self, rows: pa.RecordBatch, order: int):
