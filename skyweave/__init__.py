@@ -8,6 +8,7 @@ from skyweave.operators.linking import with_groups
 from skyweave.operators.loader import load, load_partitions
 from skyweave.operators.lookup import with_coordinates
 from skyweave.operators.neighbours import nearest, nearest_anywhere, pairs_in_cones, pairs_within
+from skyweave.plans.products import merge_published
 from skyweave.session import build_session
 from skyweave.sources.configs import load_config, resolve_config
 from skyweave.sources.datasets import open_dataset, publish
@@ -22,6 +23,7 @@ __all__ = [
     "load",
     "load_config",
     "load_partitions",
+    "merge_published",
     "nearest",
     "nearest_anywhere",
     "one_to_one",

@@ -13,6 +13,23 @@ def matches_any(path: str, patterns: Iterable[str]) -> Column:
     return F.col(path).rlike(rf"\A(?:{'|'.join(choices)})\z") if choices else F.lit(False)
 
 
+def compiled_pattern(pattern: str) -> Column:
+    """A column of such patterns, prepared for :func:`matches_compiled`."""
+    literal = F.regexp_replace(pattern, r"[\\.\[\]{}()+?^$|]", r"\\$0")
+    regex = F.concat(F.lit(r"\A"), F.replace(literal, F.lit("*"), F.lit("[^/]*")), F.lit(r"\z"))
+    return F.struct(F.substring_index(pattern, "*", 1).alias("start"), regex.alias("regex"))
+
+
+def matches_compiled(path: str, pattern: Column) -> Column:
+    """True if the pattern matches the whole path. Its fixed start rules most paths out cheaply."""
+    return F.startswith(path, pattern["start"]) & F.regexp_like(path, pattern["regex"])
+
+
+def depth(path: str) -> Column:
+    """The number of a path's parts."""
+    return F.array_size(F.split(path, "/"))
+
+
 def top_folder(path: str) -> Column:
     """The path's first folder, null for a bare file name."""
     return F.expr(f"if(contains({path}, '/'), substring_index({path}, '/', 1), NULL)")

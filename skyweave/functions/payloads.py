@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite_sql, finite_sum
+from skyweave.sources.schemas import SPECTRUM_FIELDS
 
 
 def good_sample_sql(flux: str, ivar: str, masked: str, wavelength: str | None = None) -> str:
@@ -42,6 +43,16 @@ def as_column_vector(values: str) -> Column:
     return F.expr(f"transform({values}, value -> array(value))")
 
 
+def with_column_vectors(rows: DataFrame) -> DataFrame:
+    """Reshape the spectrum lists that the rows have, raw or inside ``spectrum``, to N x 1."""
+    lists = {f"spectrum_{name}" for name in SPECTRUM_FIELDS}.intersection(rows.columns)
+    reshaped = {name: as_column_vector(name) for name in lists}
+    if "spectrum" in rows.columns:
+        fields = (as_column_vector(f"spectrum.`{name}`").alias(name) for name in SPECTRUM_FIELDS)
+        reshaped["spectrum"] = F.struct(*fields)
+    return rows.withColumns(reshaped)
+
+
 def sorted_median_sql(values: str) -> str:
     """Median of a sorted list: the mean of the middle two for an even length, null if empty."""
     lower, upper = (f"get({values}, int((size({values}) - {back}) div 2))" for back in (1, 0))

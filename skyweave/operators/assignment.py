@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.sky import usable
 from skyweave.operators.components import connected_components
-from skyweave.operators.joins import lookup_join, prefixed, union_all
+from skyweave.operators.joins import first_per_key, lookup_join, prefixed, union_all
 from skyweave.operators.neighbours import (
     MATCH_RADIUS_ARCSEC,
     SIDES,
     RadiusSearch,
     count_in_rings,
     nearest,
+    pairs_within,
 )
 from skyweave.operators.ranking import with_rank
 from skyweave.session import together
@@ -62,15 +65,18 @@ def one_to_one(
 
 
 def _settle_contests(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The accepted pairs of all contests that fit a task, and the pairs of any that do not."""
+    """The accepted pairs of all contests that fit a task, and the pairs of any that do not.
+
+    A left row without a rival simply takes its nearest. Only the others' pairs leave the JVM.
+    """
     first_claims = pairs.groupBy("right_row_id").agg(F.expr("min(left_row_id) AS v"))
     rivals = pairs.join(first_claims, "right_row_id").selectExpr(
         "left_row_id AS u", "v", "left_ra AS ra", "left_decl AS decl"
     )
     labels = connected_components(rivals.where("u <> v")).toDF("left_row_id", "contest")
-    pairs = pairs.join(labels, "left_row_id", "left").withColumn(
-        "contest", F.expr("coalesce(contest, left_row_id)")
-    )
+    unrivalled = pairs.join(labels, "left_row_id", "left_anti")
+    unrivalled = first_per_key(unrivalled, ["left_row_id"], "sep_arcsec, right_row_id").select(*_RESULT)
+    pairs = pairs.join(labels, "left_row_id")
     too_large = pairs.groupBy("contest").count().where(f"count > {PAIRS_PER_CONTEST}")
     oversized = None
     if not too_large.isEmpty():
@@ -82,25 +88,30 @@ def _settle_contests(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         .repartition("contest")
         .sortWithinPartitions("contest", "sep_arcsec", "left_row_id", "right_row_id")
     )
-    return in_order.mapInArrow(_greedy_acceptor(), in_order.schema).drop("contest"), oversized
+    return unrivalled.union(in_order.mapInArrow(_greedy_acceptor(), in_order.schema).drop("contest")), oversized
 
 
 def _greedy_acceptor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function, as a closure so that executors need not have this package installed."""
 
+    def is_first(ids: pa.Array) -> np.ndarray:
+        numbers = ids.dictionary_encode().indices.to_numpy()
+        return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+    def still_free(pairs: pa.RecordBatch, taken: pa.RecordBatch) -> pa.RecordBatch:
+        return pairs.filter(pc.invert(pc.or_(*(pc.is_in(pairs[side], taken[side]) for side in (1, 2)))))
+
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, lefts, rights = None, set(), set()
-        for batch in batches:
-            verdicts = []
-            for contest, left, right in zip(*(column.to_pylist() for column in batch.columns[:3])):
-                if contest != current:
-                    current, lefts, rights = contest, set(), set()
-                free = left not in lefts and right not in rights
-                if free:
-                    lefts.add(left)
-                    rights.add(right)
-                verdicts.append(free)
-            yield batch.filter(pa.array(verdicts, pa.bool_()))
+        taken = []
+        for batch in filter(len, batches):
+            pairs = still_free(batch, taken[0]) if taken else batch
+            # A pair that comes first for both of its rows is accepted whatever becomes of the others.
+            while len(pairs):
+                taken.append(pairs.filter(is_first(pairs[1]) & is_first(pairs[2])))
+                pairs = still_free(pairs, taken[-1])
+                yield taken[-1]
+            so_far = pa.concat_batches(taken)
+            taken = [so_far.filter(pc.equal(so_far["contest"], batch["contest"][-1]))]
 
     return accept
 
@@ -111,7 +122,8 @@ def _accept_mutual(
     """One distributed pass: the accepted pairs, and the rows of each side that can still be matched.
 
     Rows at one position form a queue in order of ``row_id``. Two queues that are each other's nearest
-    pair off place by place, all at once, unless a tie with a third queue lets only their heads go.
+    pair off place by place, all at once, unless a tie with a third queue lets only their heads go. A long
+    queue also takes a whole run of candidates; see :func:`_runs_of_long_queues`.
     """
     spark = left.sparkSession
     queues = together(spark, lambda: _queues(left, right, radius_arcsec), lambda: _queues(right, left, radius_arcsec))
@@ -126,7 +138,13 @@ def _accept_mutual(
     for side, rows in zip(SIDES, queues):
         members = prefixed(rows, side).withColumnRenamed(f"{side}_rank", "rank")
         accepted = accepted.join(members, [name for name in members.columns if name in accepted.columns])
-    accepted = materialize(accepted.where("rank = 0 OR NOT (left_tied OR right_tied)").select(*_RESULT))
+    accepted = accepted.where("rank = 0 OR NOT (left_tied OR right_tied)").select(*_RESULT)
+    runs = together(
+        spark,
+        lambda: _runs_of_long_queues(*queues, backward, radius_arcsec, SIDES),
+        lambda: _runs_of_long_queues(*queues[::-1], forward, radius_arcsec, SIDES[::-1]),
+    )
+    accepted = materialize(union_all([accepted, *(run for run in runs if run is not None)]).dropDuplicates(ids))
     left, right = (
         rows.join(chosen.selectExpr(f"{side}_ra AS ra", f"{side}_decl AS decl"), ["ra", "decl"], "left_semi")
         .join(accepted.selectExpr(f"{side}_row_id AS row_id"), "row_id", "left_anti")
@@ -136,6 +154,27 @@ def _accept_mutual(
     return accepted, left, right
 
 
+def _runs_of_long_queues(
+    rows: DataFrame, others: DataFrame, their_choices: DataFrame, radius_arcsec: float, names: Sequence[str]
+) -> DataFrame | None:
+    """A long queue's rows paired in order with its nearest candidates, up to the first that might go elsewhere.
+
+    A candidate whose own undisputed first choice is the queue stays free until the queue reaches it.
+    """
+    own, other = names
+    heads = rows.where(f"rank = {_SHORT_QUEUE}").drop("rank")
+    if heads.isEmpty():
+        return None
+    spot, other_spot = ([f"{side}_ra", f"{side}_decl"] for side in names)
+    candidates = materialize(pairs_within(heads, others.drop("rank"), radius_arcsec, names).drop(f"{own}_row_id"))
+    candidates = with_rank(candidates, spot, ["sep_arcsec", f"{other}_row_id"])
+    willing = their_choices.where(f"NOT {other}_tied").select(*spot, *other_spot)
+    doubtful = lookup_join(candidates, willing, [*spot, *other_spot], "left_anti")
+    ends = doubtful.groupBy(*spot).agg(F.expr("min(rank) AS stop"))
+    run = lookup_join(candidates, ends, spot, "left").where("stop IS NULL OR rank < stop")
+    return run.join(prefixed(rows, own).withColumnRenamed(f"{own}_rank", "rank"), [*spot, "rank"]).select(*_RESULT)
+
+
 def _queues(rows: DataFrame, others: DataFrame, radius_arcsec: float) -> DataFrame:
     """Rows with their ``rank`` among the rows of the same position.
 

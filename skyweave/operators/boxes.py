@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.healpix import MAX_NSIDE, with_cell
 from skyweave.functions.numeric import computed_once
 from skyweave.functions.sky import arcsec_sql
-from skyweave.operators.joins import lookup_join, quoted, union_all
+from skyweave.operators.joins import broadcast_if_small, lookup_join, quoted, union_all
 from skyweave.operators.ranking import with_rank
 from skyweave.operators.vectors import AXES, GAP, in_rings, ring_sql, squared_length_sql
 from skyweave.sources.scratch import materialize
@@ -44,7 +44,8 @@ class BoxLevels:
             self._levels.insert(0, boxes.selectExpr("*", f"box div {BOXES_PER_PARENT} AS parent"))
             boxes = materialize(_parent_boxes(self._levels[0]))
             last_box //= BOXES_PER_PARENT
-        self._levels.insert(0, boxes)
+        # All probes of a node start at its few top boxes, so these must go to the probes.
+        self._levels.insert(0, broadcast_if_small(boxes))
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Every probe with every point in its reach."""

@@ -17,7 +17,7 @@ from skyweave.functions.healpix import (
 )
 from skyweave.functions.numeric import computed_once, double_sql
 from skyweave.functions.sky import usable
-from skyweave.operators.grid import TileGrid
+from skyweave.operators.grid import TileGrid, sampled
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides, reach_sql
 from skyweave.sources.scratch import materialize
@@ -73,7 +73,7 @@ def pairs_by_cells(
         raise ValueError(f"cells at nside {nside} serve radii up to {safe_reach_arcsec(nside):.3g} arcsec")
     reach = f"{reach_sql(double_sql(radius_arcsec))} AS reach"
     probes = with_neighbours(as_probes(left).selectExpr("*", reach), "a_healpix", nside, "node")
-    grid = TileGrid(as_points(right).selectExpr("*", "bigint(b_healpix) AS node"))
+    grid = TileGrid(as_points(right).selectExpr("*", "bigint(b_healpix) AS node"), sampled(probes))
     pairs = grid.pairs(probes).selectExpr("*", SEP_ARCSEC)
     return named_sides(pairs.where(f"sep_arcsec < {double_sql(radius_arcsec)}"), names, "sep_arcsec")
 

@@ -8,10 +8,13 @@ from skyweave.functions.sky import usable, usable_sql
 from skyweave.operators.cells import with_index_cells
 from skyweave.operators.joins import first_per_key
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
+from skyweave.operators.shelves import distinct_values, id_bucket
+from skyweave.session import together
 from skyweave.sources.batches import BatchTable
 from skyweave.sources.scratch import materialize
 
 OBJECT_VALUES = ("ra", "decl", "i_cmodel_mag")
+_WHEREABOUTS = ("object_id", "partition_cell", "changed_at", "change_id", "in_catalog")
 _VALID = f"(change_type = 'delete' OR change_type = 'upsert' AND {usable_sql()})"
 
 
@@ -22,7 +25,7 @@ def starting_objects(catalog: DataFrame) -> DataFrame:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each object's latest valid change. A delete is ``withdrawn`` and has no values."""
-    latest = first_per_key(changes.where(_VALID), ["object_id"], "changed_at DESC, change_id DESC")
+    latest = _latest(changes.where(_VALID))
     return latest.selectExpr(
         "object_id",
         *(f"if(change_type = 'delete', NULL, {name}) AS {name}" for name in OBJECT_VALUES),
@@ -40,34 +43,50 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
 
 def _touched_cells(rows: DataFrame, *columns: str) -> list[int]:
     """The partition cells named in some columns. The sky has only 3072 of them."""
-    cells = rows.select(F.explode(F.array(*columns)).alias("cell"))
-    return cells.selectExpr("collect_set(cell)").first()[0]
+    return distinct_values(rows, F.explode(F.array(*columns)))
+
+
+def _latest(rows: DataFrame, *within: str) -> DataFrame:
+    return first_per_key(rows, ["object_id", *within], "changed_at DESC, change_id DESC")
 
 
 class StoredIndex:
     """One row per object, stored by ``partition_cell``, with the change that last decided it.
 
-    A withdrawn object stays as a marker, so that an older correction arriving later cannot revive it.
+    Changes are appended to their cells, where the latest row of an object counts. A withdrawn object stays as a
+    marker, so that an older correction arriving later cannot revive it, and one that moves leaves a marker in
+    its old cell. A narrow second table, in buckets by id, tells where each object is. A merge reads only the
+    buckets of its own ids and no cell at all.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, "partition_cell")
+        self.table = BatchTable(spark, path, "partition_cell", lambda rows: _latest(rows, "partition_cell"))
+        self._whereabouts = BatchTable(spark, f"{path}/_whereabouts", "bucket", _latest)
+        self._bucket = None
 
     def start(self, catalog: DataFrame) -> None:
-        """Write the starting index, unless that has been done."""
-        if not self.table.batches:
-            entries = with_index_cells(starting_objects(catalog)).selectExpr(
-                "*",
-                "bigint(NULL) AS change_id",
-                "CAST(NULL AS timestamp_ltz) AS changed_at",
-                "false AS withdrawn",
-                "true AS in_catalog",
-            )
-            self.table.commit(entries)
+        """Write the starting index, unless that has been done. Call this before merging."""
+        self._bucket = id_bucket(catalog.count()).alias("bucket")
+        if self.table.batches and self._whereabouts.batches:
+            return
+        entries = with_index_cells(starting_objects(catalog)).selectExpr(
+            "*",
+            "bigint(NULL) AS change_id",
+            "CAST(NULL AS timestamp_ltz) AS changed_at",
+            "false AS withdrawn",
+            "true AS in_catalog",
+            "false AS moved",
+        )
+        entries = materialize(entries)
+        together(
+            catalog.sparkSession,
+            lambda: self.table.commit(entries, batch=0),
+            lambda: self._whereabouts.commit(entries.select(*_WHEREABOUTS, self._bucket), batch=0),
+        )
 
     def merge(self, changes: DataFrame) -> list[int]:
-        """Apply the changes that are newer than what is stored, and return the rewritten cells."""
-        stored = self.table.read().selectExpr(
+        """Apply the changes that are newer than what is stored, and return the cells that they touch."""
+        stored = self._whereabouts.read(distinct_values(changes, self._bucket)).selectExpr(
             "object_id",
             "partition_cell AS old_cell",
             "struct(changed_at, change_id) AS old_change",
@@ -77,29 +96,33 @@ class StoredIndex:
             with_index_cells(deciding_changes(changes))
             .join(stored, "object_id", "left")
             .where("old_change IS NULL OR struct(changed_at, change_id) > old_change")
+            .drop("old_change")
             .withColumns(
                 {
                     "partition_cell": F.expr(f"if(withdrawn, nvl(old_cell, {NO_CELL}), partition_cell)"),
                     "in_catalog": F.expr("in_catalog IS TRUE"),
+                    "moved": F.lit(False),
                 }
             )
         )
-        cells = _touched_cells(news, "old_cell", "partition_cell")
-        if cells:
-            others = self.table.read(cells).join(news, "object_id", "left_anti")
-            self.table.commit(others.unionByName(news.drop("old_cell", "old_change")), replaces=cells)
+        if cells := _touched_cells(news, "old_cell", "partition_cell"):
+            left_behind = {"partition_cell": F.col("old_cell"), "moved": F.lit(True)}
+            markers = news.where("old_cell <> partition_cell").withColumns(left_behind)
+            # After a stop between these two, the same rows are appended once more, which changes nothing.
+            self.table.commit(news.union(markers).drop("old_cell"))
+            self._whereabouts.commit(news.select(*_WHEREABOUTS, self._bucket))
         return cells
 
     def objects(self) -> DataFrame:
         """The objects that exist now."""
         columns = ("object_id", *OBJECT_VALUES, "healpix", "partition_cell", "change_id")
-        return self.table.read().where("NOT withdrawn").select(*columns)
+        return self.table.read().where("NOT withdrawn AND NOT moved").select(*columns)
 
     def outcomes(self) -> DataFrame:
         """The objects that had a valid change, and what became of each since the start."""
         outcome = """CASE WHEN withdrawn THEN if(in_catalog, 'deleted', 'absent')
                           ELSE if(in_catalog, 'updated', 'inserted') END"""
-        changed = self.table.read().where("change_id IS NOT NULL")
+        changed = self.table.read().where("change_id IS NOT NULL AND NOT moved")
         return changed.selectExpr("object_id", "change_id", "ra", "decl", f"{outcome} AS outcome")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyweave.functions.sky import plain_midpoint, usable_sql
+from skyweave.operators.heavy import CellRoute, sieved
 from skyweave.operators.joins import prefixed, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES, nearest
 from skyweave.sources.scratch import materialize
 
 COORDINATE_COLUMNS = ("row_id", "object_id", "ra", "decl", "healpix")
-MAX_BROADCAST_IDS = 4_000_000
 
 
 def merged_schema(left: StructType, right: StructType) -> StructType:
@@ -171,18 +171,36 @@ def with_sides(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
 def with_payloads(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
     """:func:`with_sides` for stored pairs and sides that may hold spectra or images.
 
-    Such a side is joined last, so that it is shuffled only once, and is never broadcast, since it may be
-    many times larger than its files. If the pairs are few enough, their ids are broadcast to drop the
-    unmatched rows before that shuffle.
+    Such a side loses its unmatched rows where it is read, is joined last, and is never broadcast, since it
+    may be many times larger than its files.
     """
-    are_few = any(map(_list_depth, sides.values())) and pairs.count() <= MAX_BROADCAST_IDS
+    return with_sides(pairs, {name: _thinned(pairs, name, sides[name]) for name in _lightest_first(sides)})
 
-    def thinned(survey: str, side: DataFrame) -> DataFrame:
-        ids = F.broadcast(pairs.selectExpr(f"{survey}_row_id AS row_id"))
-        return (side.join(ids, "row_id", "left_semi") if are_few else side).hint("merge")
 
-    in_order = sorted(sides.items(), key=lambda named: _list_depth(named[1]))
-    return with_sides(pairs, {name: thinned(name, side) if _list_depth(side) else side for name, side in in_order})
+def with_payloads_by_cell(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
+    """:func:`with_payloads`, arranged for writing by sky cell. The heaviest side crosses one exchange in all."""
+    *lighter, heaviest = _lightest_first(sides)
+    route = CellRoute(pairs, sides[heaviest], f"{heaviest}_row_id")
+    missing = [name for name in sides[heaviest].columns if f"{heaviest}_{name}" not in pairs.columns]
+    light = with_payloads(route.light, {name: sides[name] for name in lighter})
+    return route.join(light, [f"`{name}` AS `{heaviest}_{name}`" for name in missing])
+
+
+def with_checked_ids(fetched: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fail on a row whose ``<survey>_object_id``, from the record, is not the pair's ``<survey>_paired_id``."""
+    for name in names:
+        found, paired = F.col(f"{name}_object_id"), F.col(f"{name}_paired_id")
+        complaint = F.format_string(f"fetched {name} object %s for a pair with object %s", found, paired)
+        fetched = fetched.where(F.when(found.eqNullSafe(paired), True).otherwise(F.raise_error(complaint)))
+    return fetched
+
+
+def _lightest_first(sides: dict[str, DataFrame]) -> list[str]:
+    return sorted(sides, key=lambda name: _list_depth(sides[name]))
+
+
+def _thinned(pairs: DataFrame, survey: str, side: DataFrame) -> DataFrame:
+    return sieved(side, pairs.selectExpr(f"{survey}_row_id AS row_id")).hint("merge") if _list_depth(side) else side
 
 
 def _list_depth(rows: DataFrame) -> int:

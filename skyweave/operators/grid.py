@@ -21,7 +21,6 @@ from skyweave.sources.scratch import materialize
 MAX_TILE_SPAN = 1.75
 CROWDED_ROWS = 3000
 _SAMPLED_ROWS_PER_CROWD = 30
-_PROBES_PER_POINT = 20
 
 
 def tile_sql(ra: str, decl: str, side: str) -> tuple[str, str]:
@@ -30,9 +29,14 @@ def tile_sql(ra: str, decl: str, side: str) -> tuple[str, str]:
     return zone, f"floor({wrapped_ra_sql(ra)} / 360 * {_tiles_around_sql(zone, side)})"
 
 
+def node_sql(ra: str, decl: str, side: str, *keys: str) -> str:
+    """The number of a position's tile of this ``side``, kept apart by any further ``keys``."""
+    return f"xxhash64({', '.join([side, *tile_sql(ra, decl, side), *keys])})"
+
+
 def in_tiles(points: DataFrame, side: str, *keys: str) -> DataFrame:
-    """Add each point's ``node`` for tiles of this ``side``, kept apart by any further ``keys``."""
-    return points.selectExpr("*", f"xxhash64({', '.join([side, *tile_sql('b_ra', 'b_decl', side), *keys])}) AS node")
+    """Add each point's ``node``; see :func:`node_sql`."""
+    return points.selectExpr("*", f"{node_sql('b_ra', 'b_decl', side, *keys)} AS node")
 
 
 def over_tiles(probes: DataFrame, radius: str, side: str, *keys: str) -> DataFrame:
@@ -79,12 +83,14 @@ def _sampled_share() -> float:
 
 
 def _crowded_nodes(points: DataFrame, probe_sample: DataFrame | None) -> DataFrame | None:
-    """The nodes with a load of about ``CROWDED_ROWS`` points or more; None if there are none."""
-    loads = sampled(points.selectExpr("node", "1D AS load"))
+    """The nodes with about ``CROWDED_ROWS`` points or more, or with as many probes times points as that
+    many points have pairs; None if there are none. A point that the sample may have missed is allowed for."""
+    rows = sampled(points.selectExpr("node", "true AS is_point"))
     if probe_sample is not None:
-        loads = loads.union(probe_sample.selectExpr("node", f"1 / {_PROBES_PER_POINT} AS load"))
-    totals = loads.groupBy("node").agg(F.expr("sum(load) AS load"))
-    crowded = totals.where(f"load >= {_sampled_share() * CROWDED_ROWS}").select("node")
+        rows = rows.union(probe_sample.selectExpr("node", "false"))
+    totals = rows.groupBy("node").agg(F.expr("count_if(is_point) points"), F.expr("count_if(NOT is_point) probes"))
+    limit = _sampled_share() * CROWDED_ROWS
+    crowded = totals.where(f"points >= {limit} OR (points + 1) * probes >= {limit**2 / 2}").select("node")
     return None if crowded.isEmpty() else materialize(crowded)
 
 
@@ -93,7 +99,7 @@ class TileGrid:
 
     Ordinary tiles are joined directly. Crowded ones, where that would compare all with all in one task,
     are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it. Given the
-    probes of some :func:`sampled` rows, tiles with very many probes count as crowded too.
+    probes of some :func:`sampled` rows, tiles with many probes times points count as crowded too.
     """
 
     def __init__(self, points: DataFrame, probe_sample: DataFrame | None = None) -> None:

@@ -7,6 +7,7 @@ from skyweave.functions.ids import integer_id, unwrapped_id
 from skyweave.operators.joins import first_per_key, lookup_join, quoted
 
 COORDINATES = ("ra", "decl", "healpix")
+PLACING_FAULT = "CASE n_catalog_rows WHEN 0 THEN 'no_catalog_row' WHEN 1 THEN NULL ELSE 'several_catalog_rows' END"
 
 
 def rows_for(catalog: DataFrame, records: DataFrame) -> DataFrame:
@@ -34,8 +35,7 @@ def placed(looked_up: DataFrame) -> DataFrame:
 
 def unplaced(looked_up: DataFrame) -> DataFrame:
     """The other looked-up records, with a ``reason``. Two catalog rows fail even if they agree."""
-    reason = "if(n_catalog_rows = 0, 'no_catalog_row', 'several_catalog_rows') AS reason"
-    return looked_up.where("n_catalog_rows <> 1").drop(*COORDINATES).selectExpr("*", reason)
+    return looked_up.where("n_catalog_rows <> 1").drop(*COORDINATES).selectExpr("*", f"{PLACING_FAULT} AS reason")
 
 
 def with_coordinates(records: DataFrame, catalog: DataFrame) -> DataFrame:

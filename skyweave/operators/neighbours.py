@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.functions.numeric import double_sql, finite_sql
-from skyweave.functions.sky import HALF_TURN_ARCSEC, chord
+from skyweave.functions.numeric import computed_once, double_sql, finite_sql
+from skyweave.functions.sky import HALF_TURN_ARCSEC, chord, usable
 from skyweave.operators.boxes import BoxLevels
-from skyweave.operators.grid import TileGrid, in_tiles, over_tiles, sampled
+from skyweave.operators.grid import TileGrid, in_tiles, node_sql, over_tiles, sampled
+from skyweave.operators.heavy import SIEVE_WORDS, sieved
 from skyweave.operators.joins import first_per_key, lookup_join
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
 from skyweave.session import together
@@ -37,7 +38,7 @@ class RadiusSearch:
     """A catalog laid on the grid for one radius, to be searched any number of times.
 
     With ``same``, a left row sees only the catalog rows that equal it in that column. Name the ``expected``
-    left rows if they are known: a heap of them in one wide tile is too much work for its few bytes, so
+    left rows if they are known: a heap of them in one tile is too much work for its few bytes, so
     adaptive execution would not split it.
     """
 
@@ -54,8 +55,7 @@ class RadiusSearch:
         self._side = double_sql(max(_RADII_PER_TILE * min(radius_arcsec, HALF_TURN_ARCSEC), _FINEST_TILE_ARCSEC))
         self._same = [same] if same else []
         keys = (f"string(b_{name})" for name in self._same)
-        is_wide = _RADII_PER_TILE * radius_arcsec > _FINEST_TILE_ARCSEC
-        probe_sample = self._probes(sampled(expected)) if is_wide and expected is not None else None
+        probe_sample = None if expected is None else self._probes(sampled(expected))
         self._grid = TileGrid(in_tiles(as_points(right), self._side, *keys), probe_sample)
 
     @property
@@ -63,12 +63,6 @@ class RadiusSearch:
         """Whether the catalog has a spot so dense that listing its pairs should be avoided."""
         return self._grid.is_crowded
 
-    def prepared(self) -> "RadiusSearch":
-        """Do now the one-off work that the first search would otherwise do."""
-        if self.is_crowded:
-            self._grid.boxes()
-        return self
-
     def pairs(self, left: DataFrame, names: Sequence[str] = SIDES) -> DataFrame:
         """See :func:`pairs_within`."""
         pairs = self._grid.pairs(self._probes(left))
@@ -135,7 +129,9 @@ def nearest_both_ways(
     """
     spark = left.sparkSession
     in_left, in_right = together(
-        spark, lambda: RadiusSearch(left, radius_arcsec), lambda: RadiusSearch(right, radius_arcsec)
+        spark,
+        lambda: RadiusSearch(left, radius_arcsec, expected=right),
+        lambda: RadiusSearch(right, radius_arcsec, expected=left),
     )
     if in_left.is_crowded or in_right.is_crowded:
         forward, backward = together(
@@ -196,7 +192,7 @@ def pairs_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] =
     probes = probes.selectExpr("*", f"{level} AS level")
     levels = probes.selectExpr("collect_set(level)").first()[0] or [0]
     points = as_points(catalog).selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
-    grid = TileGrid(in_tiles(points, side).drop("level"))
+    grid = TileGrid(in_tiles(points, side).drop("level"), over_tiles(sampled(probes), radius, side))
     pairs = grid.pairs(over_tiles(probes, radius, side)).selectExpr("*", SEP_ARCSEC)
     return named_sides(pairs.where(f"sep_arcsec < {radius}"), names, "sep_arcsec")
 
@@ -213,7 +209,7 @@ def count_in_rings(
     Ring 0 is under the first of the ascending edges and ring i under edge i but not under edge i - 1.
     The result has ``ring`` and ``n_pairs`` for the rings that are not empty.
     """
-    return RadiusSearch(right, edges_arcsec[-1], same).count(left, by, edges_arcsec[:-1])
+    return RadiusSearch(right, edges_arcsec[-1], same, expected=left).count(left, by, edges_arcsec[:-1])
 
 
 def in_region_of(
@@ -224,10 +220,15 @@ def in_region_of(
 ) -> DataFrame:
     """Thin ``rows`` to those in a tile that comes within the radius of one of the ``others``.
 
-    No pair is formed. No row under the radius from one of the others is lost, and none is kept that is
-    ``2 * (tile_arcsec + radius_arcsec)`` from all of them. The sky has 165,000 tiles of the default size.
+    No pair is formed, and no row under the radius from one of the others is lost. The tiles are sieved
+    where ``rows`` are read. That keeps under 1% of the rows that are ``2 * (tile_arcsec + radius_arcsec)``
+    from all the others; only if there are too many tiles for the sieve does an exact join follow it. The sky
+    has 165,000 tiles of the default size.
     """
     side = double_sql(max(tile_arcsec, _RADII_PER_TILE * radius_arcsec))
-    region = over_tiles(as_probes(others), double_sql(radius_arcsec), side).select("node")
-    inside = lookup_join(in_tiles(as_points(rows), side), region.distinct(), ["node"], "left_semi")
-    return inside.selectExpr(*(f"`b_{name}` AS `{name}`" for name in rows.columns))
+    region = materialize(over_tiles(as_probes(others), double_sql(radius_arcsec), side).select("node").distinct())
+    located = rows.where(usable()).withColumn("_node", computed_once(F.expr(node_sql("ra", "decl", side))))
+    inside = sieved(located, region.toDF("_node"), hashed=True)
+    if region.count() > 4 * SIEVE_WORDS:
+        inside = lookup_join(inside, region.toDF("_node"), ["_node"], "left_semi")
+    return inside.drop("_node")

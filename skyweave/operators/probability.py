@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.healpix import INDEX_NSIDE, cell_area_sq_deg, with_cell
 from skyweave.functions.numeric import double_sql
 from skyweave.functions.sky import usable
-from skyweave.operators.joins import lookup_join, union_all
+from skyweave.operators.joins import lookup_join, prefixed, union_all
 from skyweave.operators.neighbours import pairs_within
 from skyweave.session import together
 from skyweave.sources.scratch import materialize
@@ -75,26 +75,19 @@ def likelihood_ratios(sources: DataFrame, catalog: DataFrame, radius_arcsec: flo
     ``magnitude``, over the chance that an unrelated object has them at the ``local_density`` (objects
     per square arcsecond). Its ``reliability`` is its share among the source's candidates and the chance
     of having no counterpart at all. The scatter, the counterparts' magnitudes and that chance are all
-    learnt from the candidates. Catalog rows at the very same position are one candidate: the first of
-    them, with ``n_copies``.
+    learnt from the candidates. Each position is searched once, and every catalog row at it is rated;
+    ``n_copies`` tells how many rows share the position.
     """
     spark = sources.sparkSession
     sources = sources.where(usable())
-    distinct = (
-        catalog.where(usable())
-        .groupBy("ra", "decl")
-        .agg(
-            F.expr("min(row_id) AS row_id"),
-            F.expr("min_by(magnitude, row_id) AS magnitude"),
-            F.expr("count(*) AS n_copies"),
-        )
-    )
     spots, objects = together(
         spark,
         lambda: materialize(sources.groupBy("ra", "decl").agg(F.expr("min(row_id) AS row_id"))),
-        lambda: materialize(with_cell(distinct, INDEX_NSIDE, "cell")),
+        lambda: materialize(with_cell(catalog.where(usable()), INDEX_NSIDE, "cell")),
     )
-    pairs = pairs_within(spots, objects, radius_arcsec, ("spot", "candidate")).selectExpr(
+    places = objects.groupBy("ra", "decl").agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS n_copies"))
+    pairs = pairs_within(spots, materialize(places), radius_arcsec, ("spot", "candidate")).drop("candidate_row_id")
+    pairs = lookup_join(pairs, prefixed(objects, "candidate"), ["candidate_ra", "candidate_decl"]).selectExpr(
         "spot_row_id",
         "spot_ra AS ra",
         "spot_decl AS decl",

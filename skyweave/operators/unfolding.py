@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from skyweave.functions.payloads import good_sample_sql
 
 GOOD_SAMPLE = good_sample_sql("flux", "ivar", "masked", "wavelength")
-GOOD_PIXEL = good_sample_sql("flux", "ivar", "masked")
 
 
 def with_samples(spectra: DataFrame, *keep: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave.functions.healpix import PARTITION_NSIDE, with_cell
 from skyweave.functions.numeric import computed_once
 from skyweave.functions.sky import plain_midpoint, ra_difference_sql, separation, spherical_midpoint, usable
 from skyweave.jobs import job
@@ -35,7 +36,7 @@ def border_losses(
     lost, in_own_cell = together(
         spark,
         lambda: materialize(nearest(spec, image, radius_arcsec, SPEC_IMAGE).where(f"NOT {same_cell_sql(SPEC_IMAGE)}")),
-        lambda: RadiusSearch(image, radius_arcsec, same="healpix"),
+        lambda: RadiusSearch(image, radius_arcsec, same="healpix", expected=spec),
     )
     losers = lost.selectExpr(*(f"spec_{name} AS {name}" for name in spec.columns))
     instead = in_own_cell.nearest(losers, ("spec", "same_cell")).selectExpr(
@@ -121,7 +122,7 @@ def ambiguous_matches(
 ) -> DataFrame:
     """Matches with a second candidate in the radius, or whose image is claimed by several spectra."""
     spec, image = spec_and_image(spark, data_dir)
-    search = RadiusSearch(image, radius_arcsec)
+    search = RadiusSearch(image, radius_arcsec, expected=spec)
     choices = materialize(
         search.nearest(spec, SPEC_IMAGE, k=2)
         .groupBy("spec_row_id", "spec_ra", "spec_decl")
@@ -155,7 +156,7 @@ def radius_sweep(spark: SparkSession, data_dir: str, *, step_mas: int = 250, n_s
     """How the match grows with its radius, from searches at the largest radius only."""
     radii = [step_mas * step / 1000 for step in range(1, n_steps + 1)]
     spec, image = spec_and_image(spark, data_dir, "healpix")
-    search = RadiusSearch(image, radii[-1])
+    search = RadiusSearch(image, radii[-1], expected=spec)
     closest = search.nearest(spec, SPEC_IMAGE, k=2).selectExpr(
         f"{ring_sql('sep_arcsec', radii)} AS ring",
         "int(neighbour_no = 1) AS n_initial",
@@ -178,13 +179,16 @@ def chance_match_rate(
     radius_arcsec: float = MATCH_RADIUS_ARCSEC,
     shifts_arcsec: Sequence[int] = (-60, -15, 15, 60),
 ) -> DataFrame:
-    """Estimate the share of coincidences by matching again with the spectra shifted in declination."""
+    """Estimate the share of coincidences by matching again with the spectra shifted in declination.
+
+    A row that a shift pushes over a pole is left out of that shift's counts, but its programme keeps its line.
+    """
     spec = read_positions(spark, data_dir, "spec", "programme").where(usable())
     shifts = f"array({', '.join(map(str, shifts_arcsec))})"
 
     def shifted(rows: DataFrame, by: str) -> DataFrame:
         moved = rows.selectExpr("*", f"explode({by}) AS shift_arcsec")
-        return moved.withColumn("decl", F.expr("decl + shift_arcsec / 3600")).where("abs(decl) <= 90")
+        return moved.withColumn("decl", F.expr("decl + shift_arcsec / 3600"))
 
     probes = shifted(spec, f"array_union({shifts}, array(0))").selectExpr(
         "struct(row_id, shift_arcsec) AS row_id", "ra", "decl", "programme"
@@ -196,10 +200,10 @@ def chance_match_rate(
     counted_under = f"if(found_at = 0, filter({shifts}, s -> abs(decl + s / 3600) <= 90), array(found_at))"
     hits = hits.selectExpr("programme", "found_at", f"explode({counted_under}) AS shift_arcsec")
     return (
-        union_all([hits, shifted(spec, shifts).select("programme", "shift_arcsec")])
+        union_all([hits, shifted(spec, shifts).select("programme", "shift_arcsec", "decl")])
         .groupBy("programme", "shift_arcsec")
         .agg(
-            F.expr("count_if(found_at IS NULL) AS n_spec"),
+            F.expr("count_if(abs(decl) <= 90) AS n_spec"),
             F.expr("count_if(found_at = 0) AS n_real"),
             F.expr("count_if(found_at = shift_arcsec) AS n_chance"),
         )
@@ -207,6 +211,71 @@ def chance_match_rate(
     )
 
 
+@job
+def injection_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+    offsets_mas: Sequence[int] = (200, 500, 800),
+    crowding_arcsec: float = 3.0,
+) -> DataFrame:
+    """Score three match rules against known truth: move every image row a little and match it back.
+
+    Rows move towards the equator by each offset. ``nearest`` pairs such a probe with its nearest row; ``same_cell``
+    keeps the pair if the row's stated cell is the one the probe lies in, and ``mutual`` if the probe is the row's
+    nearest. A pair is right if it has the probe's own object. A probe is ``crowded`` if another object lies
+    within ``crowding_arcsec`` of where it came from.
+    """
+    image = read_positions(spark, data_dir, "image", "object_id", "healpix").where(usable())
+    offset = f"explode(array({', '.join(map(str, offsets_mas))})) AS offset_mas"
+    neighbours, own = together(
+        spark,
+        lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id", "object_id", "ra", "decl"]),
+        lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id"], same="object_id"),
+    )
+    origins = neighbours.join(own.selectExpr("row_id", "n_pairs AS n_own"), "row_id").selectExpr("*", offset)
+    probes = origins.selectExpr(
+        "struct(row_id, offset_mas) AS row_id",
+        "ra",
+        "decl + if(decl > 0, -offset_mas, offset_mas) / 3600000D AS decl",
+        "object_id",
+        "offset_mas",
+        "n_pairs > n_own AS crowded",
+    )
+    probes = materialize(with_cell(probes, PARTITION_NSIDE, "healpix"))
+    pairs = materialize(nearest(probes, image, radius_arcsec, ("probe", "image")))
+    chosen = pairs.selectExpr(
+        "struct(image_row_id, probe_offset_mas) AS row_id",
+        "image_ra AS ra",
+        "image_decl AS decl",
+        "probe_offset_mas AS offset_mas",
+    )
+    returned = nearest(materialize(chosen.distinct()), probes, radius_arcsec, ("chosen", "probe"), same="offset_mas")
+    returned = returned.selectExpr("probe_row_id", "chosen_row_id.image_row_id", "true AS is_mutual")
+
+    rules = {"nearest": "true", "same_cell": "probe_healpix = image_healpix", "mutual": "is_mutual"}
+    every_rule = F.explode(F.lit(list(rules)))
+    kept = pairs.join(returned, ["probe_row_id", "image_row_id"], "left").select(
+        F.explode(F.array_compact(F.array(*(F.when(F.expr(rules[name]), name) for name in rules)))).alias("matcher"),
+        F.expr("probe_offset_mas AS offset_mas"),
+        F.expr("probe_crowded AS crowded"),
+        F.expr("probe_object_id = image_object_id AS is_right"),
+    )
+    lines = spark.range(2, numPartitions=1).selectExpr("id = 1 AS crowded", offset)
+    sizes = union_all([lines, probes.groupBy("offset_mas", "crowded").count()]).withColumn("matcher", every_rule)
+    return (
+        union_all([kept, sizes])
+        .groupBy("matcher", "offset_mas", "crowded")
+        .agg(
+            F.expr("nvl(sum(count), 0) AS n_probes"),
+            F.expr("count_if(is_right) AS n_right"),
+            F.expr("count_if(NOT is_right) AS n_wrong"),
+        )
+        .selectExpr("*", "n_probes - n_right - n_wrong AS n_lost")
+    )
+
+
 @job
 def completeness_by_magnitude(
     spark: SparkSession, data_dir: str, *, radius_arcsec: float = MATCH_RADIUS_ARCSEC

@@ -1,6 +1,6 @@
 """The results of :mod:`skyweave.plans.diagnostics` in DuckDB SQL."""
 
-from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, SEPARATION, nearest, pairs, ranked, usable
+from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, SEPARATION, nearest, pairs, ranked, usable, with_cell
 
 BORDER_LOSSES = f"""
 SELECT lost.a.row_id AS spec_row_id, lost.b.row_id AS image_row_id, lost.a.healpix AS spec_healpix,
@@ -66,14 +66,39 @@ CHANCE_MATCH_RATE = f"""
 WITH shifted AS (
     SELECT row_id, programme, shift_arcsec, ra, decl + shift_arcsec / 3600 AS decl
     FROM (SELECT *, unnest([-60, -15, 15, 60]) AS shift_arcsec FROM {usable("spec_catalog")}))
-SELECT programme, shift_arcsec, count(*) AS n_spec,
+SELECT programme, shift_arcsec, count(row_id) AS n_spec,
     count(sep) AS n_real, count(hit) AS n_chance, n_chance / nullif(n_real, 0) AS chance_share
-FROM {usable("shifted")}
+FROM (SELECT DISTINCT programme, shift_arcsec FROM shifted)
+LEFT JOIN {usable("shifted")} USING (programme, shift_arcsec)
 LEFT JOIN (SELECT a.row_id, sep FROM {CATALOG_MATCH}) USING (row_id)
 LEFT JOIN (SELECT DISTINCT a.row_id, a.shift_arcsec, true AS hit FROM {pairs("shifted", "image_catalog")})
     USING (row_id, shift_arcsec)
 GROUP BY 1, 2"""
 
+_PROBES = f"""(
+    SELECT struct_pack(origin := row_id, offset_mas) AS row_id, object_id, offset_mas, ra,
+        decl + if(decl > 0, -1, 1) * offset_mas / 3600000 AS decl,
+        origin.row_id IN (
+            SELECT a.row_id FROM {pairs("image_catalog", "image_catalog", 3)} WHERE a.object_id <> b.object_id
+        ) AS crowded
+    FROM (SELECT *, unnest([200, 500, 800]) AS offset_mas FROM {usable("image_catalog")}) origin)"""
+
+INJECTION_RECOVERY = f"""
+WITH probes AS MATERIALIZED {with_cell(_PROBES, 16, "healpix")}, paired AS (
+    SELECT a.row_id, a.object_id = b.object_id AS is_right, a.healpix = b.healpix AS same_cell,
+        row_number() OVER (PARTITION BY b.row_id, a.offset_mas ORDER BY sep, a.row_id) = 1 AS is_mutual
+    FROM {ranked("probes", "image_catalog")} QUALIFY place = 1
+), judged AS (
+    SELECT *, unnest(['nearest', 'same_cell', 'mutual']) AS matcher, unnest([true, same_cell, is_mutual]) AS kept
+    FROM probes LEFT JOIN paired USING (row_id))
+SELECT matcher, offset_mas, crowded, count(row_id) AS n_probes, count(*) FILTER (kept AND is_right) AS n_right,
+    count(*) FILTER (kept AND NOT is_right) AS n_wrong, n_probes - n_right - n_wrong AS n_lost
+FROM (
+    FROM unnest(['nearest', 'same_cell', 'mutual']) rules (matcher), unnest([200, 500, 800]) offsets (offset_mas),
+        unnest([false, true]) fields (crowded)
+) LEFT JOIN judged USING (matcher, offset_mas, crowded)
+GROUP BY 1, 2, 3"""
+
 COMPLETENESS_BY_MAGNITUDE = f"""
 SELECT floor(2 * i_cmodel_mag)::INT AS mag_bin, count(*) AS n_image, count(hit) AS n_matched,
     n_matched / n_image AS matched_share

@@ -53,7 +53,8 @@ def approx_match_prefilter(
 ) -> DataFrame:
     """Thin the image catalog to rows that might match a spectrum.
 
-    Every true candidate stays, and no row that is ten radii or more from all spectra.
+    Every true candidate stays, and under 1% of the rows that are ten radii or more from all spectra. The
+    catalog is thinned where it is read.
     """
     image = read_positions(spark, data_dir, "image", "object_id").select("row_id", "object_id", "ra", "decl")
     spec = read_positions(spark, data_dir, "spec")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum
 from skyweave.jobs import publishing_job
+from skyweave.operators.heavy import arranged_with
 from skyweave.operators.lookup import look_up, unplaced
 from skyweave.operators.shaping import SHAPES
 from skyweave.sources.configs import DEFAULT_SPLIT, SurveyConfigs
@@ -89,7 +90,7 @@ def add_coordinates(
 
     Records with no or several catalog rows go to ``quarantine`` with ``n_catalog_rows``. If ``strict``, any
     such record fails the job before anything is published. The lookup runs on ids alone, so that the payload
-    is joined on the unique ``row_id`` however often an ``object_id`` repeats.
+    is joined on the unique ``row_id`` however often an ``object_id`` repeats, and is shuffled once.
     """
     records = read_records(spark, data_dir, survey)
     catalog = read_catalog(spark, data_dir, survey)
@@ -98,7 +99,8 @@ def add_coordinates(
         raise ValueError(f"{n_unplaced} {survey} records lack exactly one catalog row")
     inputs = table_paths(data_dir, RECORD_TABLES[survey], CATALOG_TABLES[survey])
     output = Output(spark, output_dir, f"{survey}_add_coordinates", inputs)
-    return output.sift(records.join(ids, "row_id"), "n_catalog_rows", 1, partition_by=["healpix"])
+    rows = arranged_with(records, ids, ["healpix"])
+    return output.sift(rows, "n_catalog_rows", 1, partition_by=["healpix"], arranged=True)
 
 
 @publishing_job

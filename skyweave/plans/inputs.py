@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.functions.payloads import with_flux_sum
 from skyweave.operators.aligned import AlignedSurveys, match_all
 from skyweave.operators.crossmatch import COORDINATE_COLUMNS, CrossMatch, with_sides
+from skyweave.operators.heavy import sieved
 from skyweave.operators.lookup import with_coordinates
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import for_each
@@ -70,7 +71,11 @@ def aligned_surveys(
     """The surveys' full records, aligned on the first, straight from the input tables.
 
     Spectra and cutouts also have their ``flux_sum``, so a job that needs no more moves no payload.
+    It is worked out for matched records only.
     """
-    matches = match_all(coordinates_by_survey(spark, data_dir, surveys), tolerance_arcsec)
-    records = {survey: with_flux_sum(full_records(spark, data_dir, survey)) for survey in surveys}
+    matches = materialize(match_all(coordinates_by_survey(spark, data_dir, surveys), tolerance_arcsec))
+    records = {
+        name: with_flux_sum(sieved(full_records(spark, data_dir, name), matches.selectExpr(f"{name}_row_id AS row_id")))
+        for name in surveys
+    }
     return AlignedSurveys.from_columns(with_sides(matches, records), surveys)

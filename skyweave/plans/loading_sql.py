@@ -3,12 +3,15 @@
 from skyweave.plans.common_sql import (
     CATALOG_MATCH,
     IMAGE_FLUX,
+    PLACED_CUTOUTS,
     PLACED_SPECTRA,
     RECORD_MATCH,
+    SEPARATION,
     SPECTRUM_FLUX,
     coordinates,
     nearest,
     pairs,
+    usable,
 )
 from skyweave.plans.layout_sql import RANK_IN_CELL
 from skyweave.plans.searches_sql import CONES
@@ -20,6 +23,11 @@ _ALIGNED = f"""
     JOIN spec_records s ON s.row_id = m.a.row_id
     JOIN image_records i ON i.row_id = m.b.row_id"""
 
+_BY_ADDRESS = "b.object_id, b.healpix, b.object_group_id"
+_FIRST_SOURCES = f"(FROM ir_sources b QUALIFY row_id = min(row_id) OVER (PARTITION BY {_BY_ADDRESS}))"
+_AT_ADDRESS = "d.object_id = b.object_id AND d.healpix = b.healpix AND d.object_group_id = b.object_group_id"
+_FIRST_CUTOUTS = f"(FROM {coordinates(PLACED_CUTOUTS)} QUALIFY row_id = min(row_id) OVER (PARTITION BY object_id))"
+
 SINGLE_SURVEY_LOAD = """
 SELECT * REPLACE (healpix::BIGINT AS healpix, object_group_id::INT AS object_group_id)
 FROM ir_sources SEMI JOIN ir_index USING (healpix, object_group_id)"""
@@ -28,10 +36,37 @@ INDEX_FIRST_LOAD = f"""
 SELECT a.row_id AS spec_row_id, a.object_id AS spec_object_id, d.row_id AS ir_row_id,
     d.object_id AS ir_object_id, d.healpix::BIGINT AS healpix, d.object_group_id::INT AS object_group_id,
     sep AS sep_arcsec, j_mag, k_mag, note
-FROM {nearest("spec_catalog", "ir_index", ties="b.object_id, b.healpix, b.object_group_id")}
-JOIN ir_sources d ON d.object_id = b.object_id AND d.healpix = b.healpix AND d.object_group_id = b.object_group_id
+FROM {nearest("spec_catalog", "ir_index", ties=_BY_ADDRESS)}
+JOIN ir_sources d ON {_AT_ADDRESS}
 QUALIFY d.row_id = min(d.row_id) OVER (PARTITION BY a.row_id)"""
 
+FETCHED_RECORD_CHECK = f"""
+WITH fetched AS (
+    SELECT a.row_id AS spec_row_id, b.object_id AS entry_object_id, d.row_id AS fetched_row_id
+    FROM {nearest("spec_catalog", "ir_index", ties=_BY_ADDRESS)} LEFT JOIN {_FIRST_SOURCES} d ON {_AT_ADDRESS}
+), near AS (
+    SELECT spec_row_id FROM fetched
+    JOIN {usable("spec_catalog")} a ON a.row_id = spec_row_id JOIN {usable("ir_sources")} b ON b.row_id = fetched_row_id
+    WHERE {SEPARATION} < 1
+), direct AS (
+    SELECT a.row_id AS spec_row_id, b.row_id AS direct_row_id, b.object_id FROM {nearest("spec_catalog", "ir_sources")})
+SELECT spec_row_id, entry_object_id, fetched_row_id, direct_row_id,
+    CASE WHEN entry_object_id IS NULL THEN 'unindexed'
+         WHEN entry_object_id NOT IN (SELECT object_id FROM ir_sources) THEN 'withdrawn'
+         WHEN fetched_row_id IS NULL THEN 'misfiled'
+         WHEN spec_row_id NOT IN (FROM near) THEN 'too_far'
+         WHEN object_id <> entry_object_id THEN 'other_object' ELSE 'confirmed' END AS status
+FROM fetched FULL JOIN direct USING (spec_row_id)"""
+
+STANDARD_INDEX_LOAD = f"""
+SELECT i.object_id::VARCHAR AS image_object_id, i.row_id AS image_row_id, i.i_cmodel_mag AS image_i_cmodel_mag,
+    {IMAGE_FLUX} AS image_flux_sum, d.object_id AS ir_object_id, d.row_id AS ir_row_id,
+    d.healpix::BIGINT AS ir_healpix, d.object_group_id::INT AS ir_object_group_id, d.k_mag AS ir_k_mag,
+    d.note AS ir_note, sep AS sep_arcsec
+FROM {nearest(_FIRST_CUTOUTS, "ir_index", ties=_BY_ADDRESS)}
+JOIN {_FIRST_SOURCES} d ON {_AT_ADDRESS}
+JOIN image_records i ON i.row_id = a.row_id"""
+
 CUSTOM_MATCHER_LOAD = f"""
 SELECT healpix::BIGINT AS healpix, object_group_id::INT AS object_group_id, n_targets,
     count(row_id) AS n_rows, avg(k_mag) FILTER (isfinite(k_mag)) AS mean_k_mag

@@ -14,7 +14,7 @@ from skyweave.operators.crossmatch import (
     check_match_count,
     merge_sides,
     same_cell_sql,
-    with_payloads,
+    with_payloads_by_cell,
 )
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest_both_ways
@@ -84,16 +84,14 @@ def crossmatch_merged(
     if expected_matches is not None:
         check_match_count(pairs.count(), expected_matches)
     records = {survey: read_records(spark, data_dir, survey) for survey in SPEC_IMAGE}
-    merged = output.publish(
-        "merged", merged_records(pairs, records), partition_by=["healpix"], info=match_info(*SPEC_IMAGE)
-    )
-    return merged_in_brief(merged)
+    merged, info = merged_records(pairs, records), match_info(*SPEC_IMAGE)
+    return merged_in_brief(output.publish("merged", merged, partition_by=["healpix"], info=info, arranged=True))
 
 
 def merged_records(pairs: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    """Raw spectra and cutouts merged by their stored pairs, with the cutout's coordinates."""
+    """Raw spectra and cutouts merged by their stored pairs, with the cutout's coordinates, arranged by cell."""
     return merge_sides(
-        with_payloads(pairs, records),
+        with_payloads_by_cell(pairs, records),
         records,
         *(f"image_{name} AS {name}" for name in ("ra", "decl", "healpix")),
         "spec_row_id",

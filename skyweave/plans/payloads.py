@@ -1,11 +1,10 @@
 """Looking inside single records: samples of spectra and bands of cutouts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyweave.functions.payloads import band_name_sql, good_sample_sql, sorted_median_sql
 from skyweave.jobs import job
-from skyweave.operators.unfolding import GOOD_PIXEL, with_pixels, with_samples
+from skyweave.operators.unfolding import with_samples
 from skyweave.sources.tables import read_table
 
 
@@ -44,26 +43,31 @@ def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold every cutout into its bands, and measure each band's light from its good pixels.
 
-    Pixels are summed up in the task that reads them, so only one row per band is shuffled.
+    One scan folds each plane into its figures, and nothing is shuffled.
     """
-    cutouts = read_table(spark, data_dir, "image_records")
-    bands = cutouts.selectExpr("*", "posexplode(image_band) AS (place, raw_name)").selectExpr(
-        "row_id",
-        "place + 1 AS band_no",
-        f"{band_name_sql('raw_name')} AS band",
-        "get(image_psf_fwhm, place) AS psf_fwhm",
-        "get(image_scale, place) AS pixel_scale",
-    )
-    light = (
-        with_pixels(cutouts, "row_id")
-        .withColumn("flux", F.expr(f"if({GOOD_PIXEL}, flux, NULL)"))
-        .groupBy("row_id", "band_no")
-        .agg(
-            F.expr("count(*) AS n_pixels"),
-            F.expr("count(flux) AS n_good"),
-            F.expr("sum(flux) AS flux_sum"),
-            F.expr("max(flux) AS peak"),
-            F.expr("sqrt(sum(if(flux IS NULL, NULL, 1 / ivar))) AS flux_err"),
+    pixels = """flatten(transform(get(image_array, place), (line, y) -> coalesce(transform(line, (flux, x) ->
+        named_struct('flux', flux, 'ivar', get(get(ivars, y), x), 'masked', get(get(masks, y), x))), array())))"""
+    light = f"""aggregate(
+        filter(pixels, pixel -> {good_sample_sql("pixel.flux", "pixel.ivar", "pixel.masked")}),
+        named_struct('n', 0L, 'flux', 0D, 'peak', float(NULL), 'variance', 0D),
+        (sums, pixel) -> named_struct('n', sums.n + 1, 'flux', sums.flux + pixel.flux,
+            'peak', greatest(sums.peak, pixel.flux), 'variance', sums.variance + 1 / double(pixel.ivar)))"""
+    return (
+        read_table(spark, data_dir, "image_records")
+        .selectExpr("*", "posexplode(image_band) AS (place, raw_name)")
+        .selectExpr("*", "get(image_ivar, place) AS ivars", "get(image_mask, place) AS masks")
+        .selectExpr("*", f"coalesce({pixels}, array()) AS pixels")
+        .selectExpr("*", f"{light} AS light")
+        .selectExpr(
+            "row_id",
+            "place + 1 AS band_no",
+            f"{band_name_sql('raw_name')} AS band",
+            "get(image_psf_fwhm, place) AS psf_fwhm",
+            "get(image_scale, place) AS pixel_scale",
+            "bigint(size(pixels)) AS n_pixels",
+            "light.n AS n_good",
+            "if(light.n > 0, light.flux, NULL) AS flux_sum",
+            "light.peak AS peak",
+            "if(light.n > 0, sqrt(light.variance), NULL) AS flux_err",
         )
     )
-    return bands.join(light, ["row_id", "band_no"], "left").fillna(0, ["n_pixels", "n_good"])

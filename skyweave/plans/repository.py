@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from skyweave.functions.paths import folder_number, has_folder, matches_any, top_folder
 from skyweave.functions.payloads import with_flux_sum
 from skyweave.jobs import job, publishing_job
+from skyweave.operators.heavy import sieved
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
 from skyweave.operators.lookup import fetch_requested, requested_ids
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
-from skyweave.session import together
-from skyweave.sources.configs import DOCUMENTATION, SurveyConfigs
+from skyweave.session import for_each, together
+from skyweave.sources.configs import DOCUMENTATION, SPLIT, SurveyConfigs, first_stated_sql
 from skyweave.sources.layout import INDEX_FOLDER
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import RECORD_TABLES, read_positions, read_records, read_table, table_paths
 
+_NAMES_IN_REPORT = 100
+
 
 def current_files(listing: DataFrame) -> DataFrame:
     """One row per path, from its latest and then largest listing, with the number of uploads."""
@@ -54,22 +57,23 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve every config and split to its ``files``, and report the configs that have none.
 
+    The report names the first hundred of those, and ``configs_without_files`` lists all.
     :func:`skyweave.sources.configs.resolve_config` resolves a single one, and fails if it has no file.
     """
     output = Output(spark, output_dir, "config_files", table_paths(data_dir, "survey_configs", "repo_files"))
     configs = SurveyConfigs.read(spark, data_dir)
     listed = current_files(read_table(spark, data_dir, "repo_files")).select("file_path", "size_bytes")
     resolved = output.publish("files", configs.label(listed))
-    in_use = {tuple(row) for row in resolved.select("survey", "config").distinct().collect()}
-    empty = {(split.survey, split.config) for split in configs.splits} - in_use
-    output.report({"configs_without_files": ["/".join(names) for names in sorted(empty)]})
+    empty = configs.entries.select("survey", "config").subtract(resolved.select("survey", "config"))
+    empty = output.publish("configs_without_files", empty).orderBy("survey", "config")
+    output.report({"configs_without_files": ["/".join(names) for names in empty.take(_NAMES_IN_REPORT)]})
     return resolved
 
 
 @job
 def config_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every config and split with its documentation and its size in files, sky cells and bytes."""
-    split = ["survey", "config", "split_name"]
+    split = list(SPLIT)
     listed = current_files(read_table(spark, data_dir, "repo_files"))
     files = SurveyConfigs.read(spark, data_dir).label(listed)
     sizes = files.groupBy(*split).agg(
@@ -77,7 +81,7 @@ def config_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(folder_number("file_path", "healpix")).alias("n_cells"),
         F.expr("sum(size_bytes) AS n_bytes"),
     )
-    stated = (F.expr(f"min_by({name}, if({name} IS NULL, NULL, entry_id)) AS {name}") for name in DOCUMENTATION)
+    stated = (F.expr(first_stated_sql(name)) for name in DOCUMENTATION)
     cards = read_table(spark, data_dir, "survey_configs").groupBy(*split)
     cards = cards.agg(F.expr("any(is_default) AS is_default"), *stated)
     return cards.join(sizes, split, "left").fillna(0)
@@ -170,18 +174,21 @@ def id_lookup(
     """Fetch the requested objects from the files named for them; ``key_no`` keeps the order asked for.
 
     The published ``lookups`` also list the absent and malformed ids. If ``strict``, any fails the job.
+    The lookup runs on ids alone, and only the records it finds are summed up.
     """
     output = Output(spark, output_dir, "id_lookup", table_paths(data_dir, "id_requests", *RECORD_TABLES.values()))
     requests = read_table(spark, data_dir, "id_requests")
 
     def lookups(survey: str) -> DataFrame:
-        records = with_flux_sum(read_records(spark, data_dir, survey))
-        in_brief = records.select("file_path", "object_id", "row_id", "flux_sum")
-        fetched = fetch_requested(requests.where(F.col("survey") == survey), in_brief)
+        records = read_records(spark, data_dir, survey)
+        ids = records.select("file_path", "object_id", "row_id")
+        found = materialize(fetch_requested(requests.where(F.col("survey") == survey), ids))
+        sums = with_flux_sum(sieved(records, found.select("row_id"))).select("row_id", "flux_sum")
+        fetched = union_all([found.join(sums, "row_id"), found.where("row_id IS NULL")])
         return fetched.withColumn("object_id", F.col("object_id").cast("string"))
 
     elsewhere = requested_ids(requests.where(~F.col("survey").isin(*RECORD_TABLES)))
-    parts = [*map(lookups, RECORD_TABLES), elsewhere.withColumn("outcome", F.lit("absent"))]
+    parts = [*for_each(spark, lookups, RECORD_TABLES).values(), elsewhere.withColumn("outcome", F.lit("absent"))]
     outcomes = output.publish("lookups", union_all(parts))
     counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("found", "absent", "malformed"))
     figures = outcomes.selectExpr(*counts).first()

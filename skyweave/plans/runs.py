@@ -11,17 +11,19 @@ from skyweave.operators.crossmatch import (
     check_match_count,
     merge_sides,
     same_cell_sql,
-    with_payloads,
+    with_payloads_by_cell,
     with_sides,
 )
+from skyweave.operators.heavy import arranged_with
 from skyweave.operators.joins import union_all
-from skyweave.operators.lookup import look_up, placed, unplaced, with_coordinates
+from skyweave.operators.lookup import COORDINATES, PLACING_FAULT, look_up, with_coordinates
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, in_region_of
 from skyweave.operators.shaping import SHAPES
 from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES
 from skyweave.plans.matching import match_info
 from skyweave.session import for_each, together
 from skyweave.sources.batches import BatchTable
+from skyweave.sources.datasets import is_published, open_dataset, publish_sifted
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize, scratch_scope
 from skyweave.sources.tables import (
@@ -159,7 +161,7 @@ def raw_to_matched_run(
 ) -> DataFrame:
     """Shape, place and match both record surveys; return how many records survive each stage.
 
-    Publishes a ``ledger``, a ``quarantine`` and one of ``surveys`` for each, and then ``pairs``, ``accounting``
+    Publishes one of ``surveys``, of ``rejects`` and of ``quarantine`` for each, and then ``pairs``, ``accounting``
     and ``merged``. A restart on the same folder skips those that are finished.
     """
     inputs = table_paths(data_dir, *SPEC_IMAGE_TABLES)
@@ -176,13 +178,16 @@ def raw_to_matched_run(
         spark,
         lambda: output.stage(
             "accounting",
-            lambda: union_all(_survivors(name, ledger, pairs) for name, (ledger, _) in prepared.items()),
+            lambda: union_all(_survivors(name, *parts, pairs) for name, parts in prepared.items()),
         ),
         lambda: output.stage(
             "merged",
-            lambda: merge_sides(with_payloads(kept, surveys), surveys, "spec_row_id", "spec_object_id", "sep_arcsec"),
+            lambda: merge_sides(
+                with_payloads_by_cell(kept, surveys), surveys, "spec_row_id", "spec_object_id", "sep_arcsec"
+            ),
             partition_by=["healpix"],
             info=match_info(*SPEC_IMAGE),
+            arranged=True,
         ),
     )
     return accounting
@@ -191,44 +196,36 @@ def raw_to_matched_run(
 def _prepare_survey(
     spark: SparkSession, data_dir: str, output: Output, survey: str
 ) -> tuple[DataFrame, DataFrame]:
-    """A light ledger with the fate of each raw record, and the survey published by that ledger."""
-    records = require_files(read_records(spark, data_dir, survey), RECORD_TABLES[survey])
-    shape = SHAPES[survey]
-    ledger = output.stage(
-        f"ledger/{survey}",
-        lambda: look_up(
-            records.selectExpr("row_id", "object_id", "file_path", f"{shape.fault_sql} AS fault"),
-            read_catalog(spark, data_dir, survey),
-        ),
-    )
-    well_formed = ledger.where("fault IS NULL")
-    source = ("row_id", "object_id", "file_path")
-    rejected = union_all(
-        [
-            ledger.where("fault IS NOT NULL").selectExpr(*source, "'shape' AS stage", "fault AS reason"),
-            unplaced(well_formed).selectExpr(*source, "'place' AS stage", "reason", "n_catalog_rows"),
-        ]
-    )
-    coordinates = placed(well_formed).select("row_id", "ra", "decl", "healpix")
-    shaped = records.join(coordinates, "row_id").selectExpr(*shape.columns, "ra", "decl", "healpix")
-    published, _ = together(
-        spark,
-        lambda: output.publish(f"surveys/{survey}", shaped, partition_by=["healpix"]),
-        lambda: output.quarantine(rejected, f"quarantine/{survey}"),
-    )
-    return ledger, published
-
+    """The ``quarantine``, which names each reject's stage and reason, and the published survey.
 
-def _survivors(survey: str, ledger: DataFrame, pairs: DataFrame) -> DataFrame:
-    paired = pairs.groupBy(F.expr(f"{survey}_row_id AS row_id")).agg(
-        F.expr(f"any({same_cell_sql(SPEC_IMAGE)}) AS merged")
-    )
-    return ledger.join(paired, "row_id", "left").selectExpr(
+    The raw payloads are read once and shuffled once; the rejects' own go to ``rejects``.
+    """
+    records = require_files(read_records(spark, data_dir, survey), RECORD_TABLES[survey])
+    shape, path, rejects_path = SHAPES[survey], output.path(f"surveys/{survey}"), output.path(f"rejects/{survey}")
+    if not is_published(spark, path):
+        ids = look_up(records.select("row_id", "object_id"), read_catalog(spark, data_dir, survey)).drop("object_id")
+        shaped = arranged_with(records, materialize(ids), ["healpix"]).selectExpr(
+            *shape.columns, *COORDINATES, f"coalesce({shape.fault_sql}, {PLACING_FAULT}, 'none') AS reason"
+        )
+        publish_sifted(shaped, "reason", "none", path, rejects_path, ["healpix"], arranged=True)
+
+    def quarantine() -> DataFrame:
+        stage = F.when(F.col("reason").isin(*shape.rules), "shape").otherwise("place").alias("stage")
+        reasons = open_dataset(spark, rejects_path).select("row_id", stage, "reason")
+        return records.select("row_id", "object_id", "file_path").join(reasons, "row_id").hint("rebalance")
+
+    return output.stage(f"quarantine/{survey}", quarantine), open_dataset(spark, path)
+
+
+def _survivors(survey: str, quarantine: DataFrame, published: DataFrame, pairs: DataFrame) -> DataFrame:
+    paired = pairs.groupBy(f"{survey}_row_id").agg(F.expr(f"any({same_cell_sql(SPEC_IMAGE)}) AS merged"))
+    placed = published.selectExpr("'placed' AS stage", "ra", "decl")
+    return union_all([quarantine.select("stage"), placed, paired.select("merged")]).selectExpr(
         f"'{survey}' AS survey",
-        "count(*) AS n_raw",
-        "count_if(fault IS NULL) AS n_shaped",
-        "count_if(fault IS NULL AND n_catalog_rows = 1) AS n_placed",
-        f"count_if(fault IS NULL AND n_catalog_rows = 1 AND {usable_sql()}) AS n_usable",
+        "count(stage) AS n_raw",
+        "count_if(stage <> 'shape') AS n_shaped",
+        "count_if(stage = 'placed') AS n_placed",
+        f"count_if({usable_sql()}) AS n_usable",
         "count(merged) AS n_paired",
         "count_if(merged) AS n_merged",
     )

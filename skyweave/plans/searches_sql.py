@@ -3,7 +3,7 @@
 from skyweave.plans.common_sql import ALL_CATALOGS, CATALOG_MATCH, nearest, pairs, ranked
 
 
-def _chained(rows: str, link_arcsec: float) -> str:
+def chained(rows: str, link_arcsec: float) -> str:
     """Each usable ``row_id`` with the lowest ``root`` that a chain of links leads to."""
     return f"""(
         WITH RECURSIVE links AS MATERIALIZED (
@@ -56,7 +56,7 @@ FROM {pairs("spec_catalog", "spec_catalog")} WHERE a.row_id < b.row_id AND a.obj
 
 FRIENDS_OF_FRIENDS = f"""
 SELECT row_id, object_id, root AS group_id, count(*) OVER (PARTITION BY root) AS group_size
-FROM {_chained("image_catalog", 2)} JOIN image_catalog USING (row_id)"""
+FROM {chained("image_catalog", 2)} JOIN image_catalog USING (row_id)"""
 
 MASTER_CATALOG = f"""
 WITH numbered AS MATERIALIZED (
@@ -66,7 +66,7 @@ SELECT own.survey, own.own_id AS row_id, master.survey AS master_survey, master.
     count(*) FILTER (own.survey = 'spec') OVER source AS n_spec,
     count(*) FILTER (own.survey = 'image') OVER source AS n_image,
     count(*) FILTER (own.survey = 'ir') OVER source AS n_ir
-FROM {_chained("numbered", 1)} chained
+FROM {chained("numbered", 1)} chained
 JOIN numbered own ON own.row_id = chained.row_id
 JOIN numbered master ON master.row_id = root
 WINDOW source AS (PARTITION BY root)"""

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every written file costs time however small it is, so few bytes are no reason to use few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A full-size cutout takes 1.15 MB, so the default batch of 4096 rows would take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Fusing the copy of a whole cutout record into one generated method makes it ten times slower.

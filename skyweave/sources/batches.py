@@ -4,9 +4,13 @@ A batch is the folder ``batch=<n>/<key>=<value>/``, published by a single rename
 may replace whole partitions. Its manifest names the batches that hold the current rows of each
 partition, so a stop at any moment leaves the previous state intact, untouched partitions are never
 rewritten, and a reader lists only the folders it needs. There must be one writer at a time.
+
+Every eighth batch also takes over the pieces that the last eight left in each partition, every 64th
+those of the last 64, and so on. The pieces in use, and with them the manifest, thus grow only with
+the logarithm of the number of batches, and so does the number of times a row is rewritten.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +19,29 @@ from pyspark.sql.types import StructType
 from skyweave.sources import datasets, files
 from skyweave.sources.writing import write_folders
 
+BATCHES_PER_MERGE = 8
+
 _WHOLE_TABLE = "all"
 
 
 class BatchTable:
-    """A table under ``root``, partitioned by the integer or date column ``key`` if there is one."""
+    """A table under ``root``, partitioned by the integer or date column ``key`` if there is one.
 
-    def __init__(self, spark: SparkSession, root: str, key: str | None = None) -> None:
+    ``combine`` turns a partition's rows from several batches into the rows that they mean together, for
+    instance the latest per id. It is applied when reading and when pieces are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.key = key
+        self.combine = combine
         self.batches = sorted(map(int, self._folder_values(root, "batch")))
 
     def commit(
@@ -33,6 +50,7 @@ class BatchTable:
         batch: int | None = None,
         replaces: Iterable[Any] = (),
         attachments: Mapping[str, DataFrame] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Add ``rows`` and drop the earlier rows of the partitions in ``replaces``.
 
@@ -48,8 +66,11 @@ class BatchTable:
         holders = self._manifest()["partitions"] if self.batches else {}
         for value in replaces:
             holders.pop(str(value), None)
+        if due := _due_for_merging(holders, batch):
+            rows = self.combine(rows.unionByName(self._read_pieces(due, rows.schema))).select(*rows.columns)
+            holders = {value: [held for held in holders[value] if held not in due.get(value, ())] for value in holders}
         with datasets.staged(self.spark, f"{self.root}/batch={batch}") as staging:
-            write_folders(rows, staging, [self.key] if self.key else [])
+            write_folders(rows, staging, [self.key] if self.key else [], arranged=arranged and not due)
             for name, attachment in (attachments or {}).items():
                 write_folders(attachment, f"{staging}/_attached/{name}")
             for value in self._folder_values(staging, self.key) if self.key else [_WHOLE_TABLE]:
@@ -62,13 +83,8 @@ class BatchTable:
         manifest = self._manifest(as_of)
         holders = manifest["partitions"]
         wanted = holders if partitions is None else {str(value) for value in partitions}
-        folders = [
-            f"batch={batch}/{self.key}={value}" if self.key else f"batch={batch}"
-            for value in sorted(wanted)
-            for batch in holders.get(value, [])
-        ]
-        schema = StructType.fromJson(manifest["schema"])
-        return datasets.read_folders(self.spark, self.root, schema, folders)
+        pieces = {value: holders.get(value, []) for value in wanted}
+        return self.combine(self._read_pieces(pieces, StructType.fromJson(manifest["schema"])))
 
     def read_attachments(self, name: str) -> DataFrame:
         """The side table ``name`` of all batches."""
@@ -80,6 +96,14 @@ class BatchTable:
         holders = self._manifest()["partitions"] if self.batches else {}
         return {value: len(batches) for value, batches in holders.items()}
 
+    def _read_pieces(self, pieces: Mapping[str, list[int]], schema: StructType) -> DataFrame:
+        folders = [
+            f"batch={batch}/{self.key}={value}" if self.key else f"batch={batch}"
+            for value, batches in sorted(pieces.items())
+            for batch in batches
+        ]
+        return datasets.read_folders(self.spark, self.root, schema, folders)
+
     def _manifest(self, batch: int | None = None) -> dict[str, Any]:
         if not self.batches:
             raise FileNotFoundError(f"nothing has been written to {self.root} yet")
@@ -92,18 +116,22 @@ class BatchTable:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def _due_for_merging(holders: Mapping[str, list[int]], batch: int) -> dict[str, list[int]]:
+    """Per partition, the pieces that this batch takes over. A lone piece is left where it is."""
+    span = 1
+    while batch > 0 and (batch + 1) % (span * BATCHES_PER_MERGE) == 0:
+        span *= BATCHES_PER_MERGE
+    recent = {value: [held for held in batches if held > batch - span] for value, batches in holders.items()}
+    return {value: batches for value, batches in recent.items() if len(batches) > 1}
+
+
 class Quarantine:
-    """Rejected rows of a feed, each kept once however often it is delivered."""
+    """Rejected rows of a feed. ``table`` reads as each row once, however often it was delivered."""
 
     def __init__(self, spark: SparkSession, root: str, id_column: str) -> None:
-        self.table = BatchTable(spark, root)
-        self.id_column = id_column
+        self.table = BatchTable(spark, root, combine=lambda rows: rows.dropDuplicates([id_column]))
 
     def add(self, rows: DataFrame) -> None:
-        """Keep those of the rows that are not kept yet."""
-        rows = rows.dropDuplicates([self.id_column])
-        if self.table.batches:
-            rows = rows.join(self.table.read(), self.id_column, "left_anti")
-            if rows.isEmpty():
-                return
-        self.table.commit(rows)
+        """Keep the rows, without a look at earlier ones."""
+        if not self.table.batches or not rows.isEmpty():
+            self.table.commit(self.table.combine(rows))

@@ -1,45 +1,26 @@
 """Named configs: selections of a survey's files, by split, with their documentation."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.paths import matches_any
+from skyweave.functions.paths import compiled_pattern, depth, matches_compiled
 from skyweave.sources.tables import RECORD_TABLES, read_table
 
 DEFAULT_SPLIT = "train"
+SPLIT = ("survey", "config", "split_name")
 DOCUMENTATION = ("description", "homepage", "license", "citation")
-MAX_ENTRIES = 10_000
-
 
-@dataclass(frozen=True)
-class Split:
-    """The file patterns of one split of one config."""
 
-    survey: str
-    config: str
-    name: str
-    patterns: tuple[str, ...]
+def first_stated_sql(field: str) -> str:
+    """Aggregate: a field's value in the first entry that has one."""
+    return f"min_by({field}, if({field} IS NULL, NULL, entry_id)) AS {field}"
 
 
 class SurveyConfigs:
-    """The hand-kept list of configs.
-
-    It is a settings table that does not grow with the data. Its patterns become literal filters on
-    the tables they select from, so a selection needs neither a join nor a shuffle.
-    """
+    """The table of configs, one row per file pattern. It is joined like any other, so it may have any size."""
 
     def __init__(self, entries: DataFrame) -> None:
-        self._entries = sorted(entries.limit(MAX_ENTRIES + 1).collect(), key=lambda e: e.entry_id)
-        if len(self._entries) > MAX_ENTRIES:
-            raise ValueError(f"more than {MAX_ENTRIES} config entries; use wildcards to merge some")
-        patterns: dict[tuple[str, str, str], list[str]] = {}
-        for entry in self._entries:
-            listed = patterns.setdefault((entry.survey, entry.config, entry.split_name), [])
-            if entry.file_pattern is not None:
-                listed.append(entry.file_pattern)
-        self.splits = [Split(*names, tuple(listed)) for names, listed in patterns.items()]
+        self.entries = entries
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "SurveyConfigs":
@@ -48,42 +29,50 @@ class SurveyConfigs:
 
     def default(self, survey: str) -> str | None:
         """The name of the survey's default config, if it has one."""
-        return next((e.config for e in self._entries if e.survey == survey and e.is_default), None)
+        return self._of(survey).where("is_default").agg(F.min_by("config", "entry_id")).first()[0]
 
     def documentation(self, survey: str, config: str | None = None) -> dict[str, str | None]:
         """Description, homepage, license and citation of a config, or of the default one."""
         config = config or self.default(survey)
-        entries = [e for e in self._entries if (e.survey, e.config) == (survey, config)]
-        return {"survey": survey, "config": config} | {
-            field: next((e[field] for e in entries if e[field] is not None), None)
-            for field in DOCUMENTATION
-        }
+        stated = self._of(survey, config).selectExpr(*map(first_stated_sql, DOCUMENTATION))
+        return {"survey": survey, "config": config} | stated.first().asDict()
 
     def select(
         self, rows: DataFrame, survey: str, config: str | None = None, split: str = DEFAULT_SPLIT
     ) -> DataFrame:
         """The rows whose ``file_path`` belongs to one split. Fails if there are none."""
         wanted = (survey, config or self.default(survey), split)
-        found = next((s for s in self.splits if (s.survey, s.config, s.name) == wanted), None)
-        if found is None:
+        if self._of(*wanted).isEmpty():
             raise ValueError("survey {!r} has no config {!r} with a split {!r}".format(*wanted))
-        selected = rows.where(matches_any("file_path", found.patterns))
+        selected = self.label(rows, *wanted).drop(*SPLIT)
         if selected.isEmpty():
             raise FileNotFoundError("{}/{}/{} resolves to no file".format(*wanted))
         return selected
 
-    def label(self, rows: DataFrame, survey: str | None = None) -> DataFrame:
-        """Repeat each row for every split its ``file_path`` belongs to, in one survey or in all."""
-        labels = [
-            F.when(
-                matches_any("file_path", split.patterns),
-                F.struct(F.lit(split.survey), F.lit(split.config), F.lit(split.name)),
-            )
-            for split in self.splits
-            if survey in (None, split.survey)
-        ]
-        named = F.array(*labels).cast("array<struct<survey string, config string, split_name string>>")
-        return rows.select(F.inline(named), "*").where("survey IS NOT NULL")
+    def label(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Repeat each row for every split its ``file_path`` belongs to, ``within`` a survey or config if given.
+
+        A wildcard never stands for a slash, so a path meets only the patterns of its own depth and top folder.
+        """
+        top = "substring_index(file_pattern, '/', 1)"
+        patterns = self._of(*within).groupBy(*SPLIT, depth("file_pattern").alias("_depth")).agg(
+            F.expr(f"if(min({top}) = max({top}) AND NOT contains(min({top}), '*'), min({top}), '*') AS _top"),
+            F.collect_set(compiled_pattern("file_pattern")).alias("_patterns"),
+        )
+        tops = F.expr("explode(array_distinct(array(substring_index(file_path, '/', 1), '*')))")
+        return (
+            rows.withColumn("_depth", depth("file_path"))
+            .withColumn("_top", tops)
+            .join(patterns, ["_depth", "_top"])
+            .where(F.exists("_patterns", lambda pattern: matches_compiled("file_path", pattern)))
+            .select(*SPLIT, *rows.columns)
+        )
+
+    def _of(self, *names: str | None) -> DataFrame:
+        entries = self.entries
+        for column, name in zip(SPLIT, names):
+            entries = entries.where(F.col(column) == name)
+        return entries
 
 
 def load_config(

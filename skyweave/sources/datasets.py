@@ -91,13 +91,14 @@ def publish(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     info: Mapping[str, Any] | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """Write a dataset unless it is there already, and return its rows as read from ``path``."""
     spark = rows.sparkSession
     if is_published(spark, path):
         return open_dataset(spark, path)
     with staged(spark, path) as staging:
-        write_folders(rows, staging, partition_by, sort_by)
+        write_folders(rows, staging, partition_by, sort_by, arranged)
         write_info(rows, staging, info)
     return read_folders(spark, path, rows.schema)
 
@@ -110,6 +111,7 @@ def publish_sifted(
     rejects_path: str,
     partition_by: Sequence[str],
     info: Mapping[str, Any] | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """:func:`publish` the rows whose column ``verdict`` is ``passing``, and the others at ``rejects_path``.
 
@@ -123,7 +125,7 @@ def publish_sifted(
     folders = {name: F.when(F.col(verdict) == passing, F.col(name)) for name in partition_by}
     with staged(spark, path) as staging:
         everything = f"{staging}-sifting"
-        write_folders(rows.withColumns(folders), everything, [verdict, *partition_by])
+        write_folders(rows.withColumns(folders), everything, [verdict, *partition_by], arranged=arranged)
         write_info(rows.drop(verdict), f"{everything}/{verdict}={passing}", info)
         files.rename_new(spark, f"{everything}/{verdict}={passing}", staging)
         if not is_published(spark, rejects_path):

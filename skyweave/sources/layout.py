@@ -3,13 +3,14 @@
 ::
 
     survey/_index/*.parquet                         object_id, ra, decl, healpix, object_group_id
+    survey/_partitions/*.parquet                    healpix, object_group_id, n_rows
     survey/healpix=1175/object_group_id=0/*.parquet the full rows
 
 Spark skips folders that begin with an underscore, so a plain read of the survey sees only data.
 """
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,10 @@ from skyweave.sources.writing import write_folders
 PARTITION = ["healpix", "object_group_id"]
 INDEX_FOLDER = "_index"
 GROUP_SIZE = 10_000
-MAX_NAMED_FOLDERS = 50_000
+# Together these lead from an index entry to its data row.
+ADDRESS = ["object_id", *PARTITION]
 
-_PARTITION_FOLDER = "/healpix=(-?[0-9]+)/object_group_id=(-?[0-9]+)/[^/]+$"
+_PARTITIONS_FOLDER = "_partitions"
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 # The columns every index must have, and the types accepted for each.
 INDEX_COLUMNS = {
@@ -77,6 +79,8 @@ class StoredSurvey:
         root: str,
         index: DataFrame | None = None,
         info: Mapping[str, Any] | None = None,
+        index_folder: str = INDEX_FOLDER,
+        arranged: bool = False,
     ) -> "StoredSurvey":
         """Store rows that carry their partition, with the given index or one made from them.
 
@@ -85,15 +89,17 @@ class StoredSurvey:
         spark = rows.sparkSession
         if not datasets.is_published(spark, root):
             entries = index_of(rows) if index is None else check_index_schema(index)
+            beside = {index_folder: entries, _PARTITIONS_FOLDER: _partition_sizes(rows)}
             with datasets.staged(spark, root) as staging:
                 together(
                     spark,
-                    lambda: write_folders(rows, staging, PARTITION),
-                    lambda: write_folders(entries, f"{staging}-index"),
+                    lambda: write_folders(rows, staging, PARTITION, arranged=arranged),
+                    *(partial(write_folders, table, f"{staging}-{name}") for name, table in beside.items()),
                 )
-                files.rename_new(spark, f"{staging}-index", f"{staging}/{INDEX_FOLDER}")
+                for name in beside:
+                    files.rename_new(spark, f"{staging}-{name}", f"{staging}/{name}")
                 datasets.write_info(rows, staging, info)
-        return cls(spark, root)
+        return cls(spark, root, index_folder)
 
     @cached_property
     def index(self) -> DataFrame:
@@ -107,28 +113,28 @@ class StoredSurvey:
 
     @cached_property
     def partitions(self) -> DataFrame:
-        """The partitions that hold data and their ``n_bytes``, from a listing that opens no file."""
-        with datasets.listing_in_one_wave(self.spark):
-            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
-        numbers = (
-            F.expr(f"bigint(regexp_extract(path, '{_PARTITION_FOLDER}', {place})) AS {name}")
-            for place, name in enumerate(PARTITION, 1)
-        )
-        data_files = listing.where(f"path RLIKE '{_PARTITION_FOLDER}'")
-        return data_files.groupBy(*numbers).agg(F.expr("sum(length) AS n_bytes"))
+        """The partitions that hold data and their ``n_rows``, as noted when the survey was stored.
+
+        Only a survey that another tool wrote has to be listed and counted for this.
+        """
+        path = f"{self.root}/{_PARTITIONS_FOLDER}"
+        return self.spark.read.parquet(path) if files.exists(self.spark, path) else _partition_sizes(self.read())
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The data rows of the ``wanted`` partitions, or of all.
 
-        Up to ``MAX_NAMED_FOLDERS`` partitions are handed to the reader by name, so no other file is
-        opened. A longer list is applied as a join instead.
+        Only the folders of wanted cells are listed, and a partition filter keeps the other groups in them from being
+        opened. The application holds one number per wanted partition, beside the entry that Spark holds per file.
         """
+        cells = {name for name in files.children(self.spark, self.root) if name.startswith("healpix=")}
         if wanted is None:
-            return datasets.read_folders(self.spark, self.root, self.schema)
-        wanted = wanted.select(*PARTITION).distinct()
-        present = self.partitions.join(wanted, PARTITION, "left_semi").select(*PARTITION)
-        named = present.limit(MAX_NAMED_FOLDERS + 1).collect()
-        if len(named) > MAX_NAMED_FOLDERS:
-            return self.read().join(wanted, PARTITION, "left_semi").select(*self.schema.names)
-        folders = [f"healpix={cell}/object_group_id={group}" for cell, group in named]
-        return datasets.read_folders(self.spark, self.root, self.schema, folders)
+            return datasets.read_folders(self.spark, self.root, self.schema, sorted(cells))
+        groups = dict(wanted.groupBy("healpix").agg(F.collect_set("object_group_id")).collect())
+        folders = sorted(cells.intersection(f"healpix={cell}" for cell in groups))
+        names = ",".join(f"'{cell}/{group}'" for cell, numbers in groups.items() for group in numbers)
+        rows = datasets.read_folders(self.spark, self.root, self.schema, folders)
+        return rows.where(f"concat(healpix, '/', object_group_id) IN ({names or 'NULL'})")
+
+
+def _partition_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PARTITION).agg(F.expr("count(*) AS n_rows"))

@@ -1,35 +1,32 @@
 """The one place where Parquet is written, with the tuning that every write needs."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from skyweave.session import SETTINGS, setting
-
 # Parquet pages have checksums of their own. Without Hadoop's checksum file beside each file, a partitioned
 # write to a mounted file system makes half as many files. Other file systems are not affected.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-_MAX_FUSED_FIELDS = "spark.sql.codegen.maxFields"
 
 
 def write_folders(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), **options: str
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    arranged: bool = False,
+    **options: str,
 ) -> None:
     """Write Parquet to a new path, in one folder per value of ``partition_by``.
 
-    Rebalancing gathers a small folder's rows in one file and spreads a large one over many tasks.
+    Rebalancing gathers a small folder's rows in one file and spreads a large one over many tasks. Rows that are
+    ``arranged`` so already are written from where they are.
     """
-    spark = rows.sparkSession
-    if not spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl"):
+    if not rows.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl"):
         options |= _NO_CHECKSUM_FILES
-    with ExitStack() as tuning:
-        if "array<" in rows.schema.simpleString():
-            tuning.enter_context(setting(spark, _MAX_FUSED_FIELDS, SETTINGS[_MAX_FUSED_FIELDS]))
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-            # Every file costs time however small it is, so few bytes are no reason to use fewer tasks.
-            tuning.enter_context(setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"))
-        elif sort_by:
-            rows = rows.orderBy(*sort_by)
-        rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by:
+        rows = rows if arranged else rows.hint("rebalance", *partition_by)
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    elif sort_by:
+        rows = rows.orderBy(*sort_by)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)

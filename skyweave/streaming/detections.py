@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skyweave.functions.numeric import finite_or_null_sql, finite_sql
 from skyweave.functions.sky import unusable, usable, usable_sql
 from skyweave.jobs import publishing_job
-from skyweave.operators.joins import union_all
-from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, RadiusSearch, pairs_within
+from skyweave.operators.growing import GrowingSources
+from skyweave.operators.joins import lookup_join, union_all
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest, pairs_within
+from skyweave.operators.shelves import ByRegion
 from skyweave.session import together
 from skyweave.sources.batches import BatchTable, Quarantine
 from skyweave.sources.output import Output
@@ -21,6 +23,7 @@ from skyweave.streaming.feeds import (
     DetectionLog,
     Pace,
     RunningSummary,
+    as_feed,
     follow,
 )
 
@@ -28,16 +31,18 @@ _DELAY_MICROS = "(unix_micros(received_at) - unix_micros(observed_at))"
 
 
 class KnownObjects:
-    """The image catalog, prepared once for matching batch after batch."""
+    """The image catalog, stored once by region of the sky. A batch reads only the regions that it touches."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, radius_arcsec: float) -> None:
-        catalog = read_positions(spark, data_dir, "image", "object_id")
-        self._search = RadiusSearch(catalog, radius_arcsec).prepared()
+    def __init__(self, output: Output, data_dir: str, radius_arcsec: float) -> None:
+        spark, self._radius_arcsec = output.spark, radius_arcsec
+        path = output.path("known")
+        self._catalog = ByRegion(spark, path, lambda: read_positions(spark, data_dir, "image", "object_id"))
 
     def identify(self, detections: DataFrame) -> DataFrame:
         """Add ``image_row_id``, ``object_id`` and ``sep_arcsec`` of the nearest known object, if any."""
         positions = detections.selectExpr("detection_id AS row_id", "ra", "decl")
-        found = self._search.nearest(positions, ("detection", "image")).selectExpr(
+        nearby = self._catalog.near(positions, self._radius_arcsec)
+        found = nearest(positions, nearby, self._radius_arcsec, ("detection", "image")).selectExpr(
             "detection_row_id AS detection_id", "image_row_id", "image_object_id AS object_id", "sep_arcsec"
         )
         return detections.join(found, "detection_id", "left")
@@ -58,12 +63,12 @@ def stream_match(
 ) -> DataFrame:
     """Append each arriving detection to ``matches`` with its nearest known object, or as ``is_new``."""
     output = _output(spark, data_dir, output_dir, "stream_match", radius_arcsec)
-    known = KnownObjects(spark, data_dir, radius_arcsec)
+    known = KnownObjects(output, data_dir, radius_arcsec)
     matches = DetectionLog(spark, output.path("matches"))
     quarantine = Quarantine(spark, output.path("quarantine"), "detection_id")
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        results = known.identify(matches.unseen(arrived.where(usable()), batch)).selectExpr(
+        results = known.identify(materialize(matches.unseen(arrived.where(usable()), batch))).selectExpr(
             "detection_id",
             "observed_at",
             "image_row_id",
@@ -79,6 +84,39 @@ def stream_match(
     return matches.table.read().drop("night")
 
 
+@publishing_job
+def stream_new_sources(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    radius_arcsec: float = MATCH_RADIUS_ARCSEC,
+    pace: Pace = Pace(),
+    archive_batches: int = 3,
+) -> DataFrame:
+    """Grow a catalog of ``sources`` from the detections that match no known object.
+
+    Detections under the radius apart belong to one source, through chains of any length, so a late sighting can
+    unite sources. A source has the id and position of its lowest ``detection_id``. A feed that is one file is
+    replayed in ``archive_batches``.
+    """
+    output = _output(spark, data_dir, output_dir, "stream_new_sources", radius_arcsec)
+    known, (feed_dir, pace) = together(
+        spark,
+        lambda: KnownObjects(output, data_dir, radius_arcsec),
+        lambda: as_feed(output, data_dir, "detections", archive_batches, pace),
+    )
+    sources = GrowingSources(spark, output.path("sources"), radius_arcsec)
+
+    def handle(arrived: DataFrame, batch: int) -> None:
+        unknown = known.identify(arrived.where(usable())).where("image_row_id IS NULL")
+        sightings = unknown.selectExpr("detection_id AS row_id", "ra", "decl", "observed_at")
+        sources.add(materialize(sightings.distinct()), batch)
+
+    follow(output, feed_dir, "detections", handle, pace)
+    return sources.read()
+
+
 def _keep_summary(
     output: Output,
     data_dir: str,
@@ -89,7 +127,7 @@ def _keep_summary(
 ) -> DataFrame:
     """Feed each new detection, identified, into a summary, and return the summary."""
     spark = output.spark
-    known = KnownObjects(spark, data_dir, radius_arcsec)
+    known = KnownObjects(output, data_dir, radius_arcsec)
     seen = DetectionLog(spark, output.path("seen"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
@@ -199,7 +237,7 @@ def stream_coincidences(
     def handle(arrived: DataFrame, batch: int) -> None:
         timely = arrived.where(usable()).where(f"{_DELAY_MICROS} <= {max_delay_hours * MICROS_PER_HOUR}")
         fresh = materialize(seen.unseen(timely.select("detection_id", "observed_at", "camera", "ra", "decl"), batch))
-        earlier = seen.earlier(fresh, batch, max_gap_seconds) if batch else fresh.limit(0)
+        earlier = seen.earlier(fresh, batch, max_gap_seconds) if batch > 0 else fresh.limit(0)
         together(
             spark,
             lambda: pairs.commit(coincidences(fresh, earlier, radius_arcsec, max_gap_seconds), batch),
@@ -213,8 +251,8 @@ def stream_coincidences(
 def coincidences(fresh: DataFrame, earlier: DataFrame, radius_arcsec: float, max_gap_seconds: int) -> DataFrame:
     """The coincident pairs that have a ``fresh`` member, each once.
 
-    The sky join runs within time slots, so an object seen a thousand times is not compared with its own
-    whole past.
+    The sky join runs within time slots, and into other cameras only. So an object seen a thousand times is
+    compared neither with its whole past nor with what the same camera saw.
     """
     gap = max_gap_seconds * MICROS_PER_SECOND
     width = max(4 * gap, 1)
@@ -224,9 +262,13 @@ def coincidences(fresh: DataFrame, earlier: DataFrame, radius_arcsec: float, max
     )
     pool = union_all([fresh.selectExpr(*columns, "true AS fresh"), earlier.selectExpr(*columns, "false AS fresh")])
     pool = pool.selectExpr("*", f"micros div {width} AS slot")
+    active = pool.selectExpr("slot", "camera AS searched").distinct()
+    probes = lookup_join(probes, active, ["slot"]).where("camera <> searched")
+    probes = materialize(probes.selectExpr("*", "concat(slot, '/', searched) AS view"))
+    pool = pool.selectExpr("*", "concat(slot, '/', camera) AS view")
     return (
-        pairs_within(probes, pool, radius_arcsec, ("one", "other"), same="slot")
-        .where(f"one_camera <> other_camera AND abs(one_micros - other_micros) <= {gap}")
+        pairs_within(probes, pool, radius_arcsec, ("one", "other"), same="view")
+        .where(f"abs(one_micros - other_micros) <= {gap}")
         .where("one_row_id < other_row_id OR NOT other_fresh")
         .selectExpr(
             "least(one_row_id, other_row_id) AS a_detection_id",

@@ -1,6 +1,7 @@
 """The final results of :mod:`skyweave.streaming.detections` in DuckDB SQL."""
 
 from skyweave.plans.common_sql import USABLE, nearest, pairs
+from skyweave.plans.searches_sql import chained
 
 _DETECTIONS = """(
     SELECT DISTINCT *, detection_id AS row_id, epoch_us(received_at) - epoch_us(observed_at) AS delay_us
@@ -15,6 +16,12 @@ STREAM_MATCH = f"""
 SELECT detection_id, observed_at, image_row_id, object_id, sep AS sep_arcsec, sep IS NULL AS is_new
 FROM {_IDENTIFIED} WHERE {USABLE}"""
 
+STREAM_NEW_SOURCES = f"""
+WITH unknown AS MATERIALIZED (SELECT row_id, ra, decl, observed_at FROM {_IDENTIFIED} WHERE sep IS NULL)
+SELECT root AS source_id, arg_min(ra, row_id) AS ra, arg_min(decl, row_id) AS decl, count(*) AS n_detections,
+    min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM {chained("unknown", 1)} JOIN unknown USING (row_id) GROUP BY root"""
+
 STREAM_NIGHTLY_REPORT = f"""
 SELECT (make_timestamp(epoch_us(observed_at)) - INTERVAL 12 HOURS)::DATE AS night, camera,
     count(*) AS n_detections, count(*) FILTER (delay_us > 3600e6) AS n_late,

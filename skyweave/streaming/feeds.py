@@ -6,19 +6,19 @@ write is tied to its batch number, which makes a replay after a stop harmless.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave.sources import files
 from skyweave.sources.batches import BatchTable
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize, scratch_scope
-from skyweave.sources.tables import stream_table
+from skyweave.sources.tables import read_table, stream_table, table_path
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
-BATCHES_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ def follow(
     """Hand each batch of a feed and its number to ``handle``, from where the last run stopped.
 
     A batch is first written to scratch space. The handler can then read it many times, by column, and
-    Spark knows whether it is small enough to broadcast.
+    Spark knows whether it is small enough to broadcast. If the feed has no file yet, the handler gets an empty
+    batch with the number -1, so that its results exist and have their columns.
     """
     spark = output.spark
 
@@ -55,6 +56,21 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.children(spark, output.path("_progress/offsets")):
+        on_batch(read_table(spark, data_dir, table).limit(0), -1)
+
+
+def as_feed(output: Output, data_dir: str, table: str, n_files: int, pace: Pace) -> tuple[str, Pace]:
+    """The folder and the pace at which to :func:`follow` a table.
+
+    A folder of files is a live feed. A lone file is an archive of one, and is replayed in ``n_files`` batches.
+    """
+    spark = output.spark
+    if files.is_folder(spark, table_path(data_dir, table)):
+        return data_dir, pace
+    by_arrival = read_table(spark, data_dir, table).repartitionByRange(n_files, "received_at")
+    output.publish(table_path("replay", table), by_arrival)
+    return output.path("replay"), replace(pace, files_per_batch=1)
 
 
 def night_sql(shift_seconds: int = 0) -> str:
@@ -76,7 +92,7 @@ class DetectionLog:
     def unseen(self, detections: DataFrame, batch: int) -> DataFrame:
         """The detections that no earlier batch held, once each, with their ``night``."""
         fresh = detections.distinct().selectExpr("*", f"{night_sql()} AS night")
-        return fresh.join(self.earlier(detections, batch), "detection_id", "left_anti") if batch else fresh
+        return fresh.join(self.earlier(detections, batch), "detection_id", "left_anti") if batch > 0 else fresh
 
     def earlier(self, detections: DataFrame, batch: int, margin_seconds: int = 0) -> DataFrame:
         """What earlier batches logged for the nights within a margin of the detections."""
@@ -88,26 +104,21 @@ class DetectionLog:
 class RunningSummary:
     """Stored aggregates per key. ``merges`` gives the SQL that combines each column's partial values.
 
-    A batch stores only its own partial values, so its cost does not grow with the summary. Now and then
-    all partial values are folded into one row per key.
+    A batch stores only its own partial values, so its cost does not grow with the summary.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merges: Mapping[str, str]) -> None:
-        self.table = BatchTable(spark, path)
+        self.table = BatchTable(spark, path, combine=self._merged)
         self.keys = keys
         self.merges = merges
 
     def add(self, partials: DataFrame, batch: int) -> None:
         """Take in one batch's rows, each a partial value for its key."""
-        pieces = self.table.pieces()
-        if sum(pieces.values()) < BATCHES_PER_FOLD:
-            self.table.commit(self._merged(partials), batch)
-        else:
-            self.table.commit(self._merged(self.table.read().unionByName(partials)), batch, replaces=pieces)
+        self.table.commit(self._merged(partials), batch)
 
     def read(self) -> DataFrame:
         """The current summary."""
-        return self._merged(self.table.read())
+        return self.table.read()
 
     def _merged(self, partials: DataFrame) -> DataFrame:
         columns = (F.expr(f"{merge} AS {name}") for name, merge in self.merges.items())

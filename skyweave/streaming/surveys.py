@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.jobs import publishing_job
 from skyweave.operators.changes import StoredIndex, invalid_changes
 from skyweave.operators.crossmatch import same_cell_sql
-from skyweave.operators.lookup import look_up, placed, unplaced
-from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, RadiusSearch
+from skyweave.operators.lookup import COORDINATES, look_up, placed, unplaced
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
+from skyweave.operators.shelves import ById, ByRegion
 from skyweave.plans.inputs import SPEC_IMAGE, record_coordinates
+from skyweave.plans.layout import store_in_groups
 from skyweave.plans.matching import merged_in_brief, merged_records
 from skyweave.session import together
 from skyweave.sources.batches import BatchTable, Quarantine
+from skyweave.sources.datasets import is_published
+from skyweave.sources.layout import PARTITION, StoredSurvey
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_records, table_paths, with_catalog_ids
@@ -28,23 +32,35 @@ def stream_matched_load(
 ) -> DataFrame:
     """Append each arriving spectrum, merged with its cutout, to ``merged``; return that in brief.
 
-    The image survey is fixed. Spectra without exactly one catalog row go to ``quarantine``.
+    The image survey is fixed. It is stored once with its index, and a batch reads only the regions of the index
+    that it touches and the partitions with its matches.
+    Spectra without exactly one catalog row go to ``quarantine``.
     """
     inputs = table_paths(data_dir, "spec_catalog", "image_catalog", "image_records")
     output = Output(spark, output_dir, "stream_matched_load", inputs, radius_arcsec=radius_arcsec)
-    cutouts = read_records(spark, data_dir, "image")
-    catalog = read_catalog(spark, data_dir, "spec")
-    search = RadiusSearch(record_coordinates(spark, data_dir, "image"), radius_arcsec).prepared()
+
+    def store_cutouts() -> StoredSurvey:
+        if is_published(spark, path := output.path("image")):
+            return StoredSurvey(spark, path)
+        coordinates = record_coordinates(spark, data_dir, "image")
+        return store_in_groups(read_records(spark, data_dir, "image"), coordinates, path)
+
+    entries = read_catalog(spark, data_dir, "spec").select("object_id", *COORDINATES)
+    images, catalog = together(spark, store_cutouts, lambda: ById(output.path("spec_catalog"), entries))
+    positions = ByRegion(spark, output.path("known"), lambda: images.index.drop("object_id"))
     merged = BatchTable(spark, output.path("merged"), "healpix")
     quarantine = BatchTable(spark, output.path("quarantine"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
         spectra = with_catalog_ids(arrived)
-        ids = materialize(look_up(spectra.select("row_id", "object_id"), catalog))
-        pairs = search.nearest(placed(ids), SPEC_IMAGE).where(same_cell_sql(SPEC_IMAGE))
+        ids = materialize(look_up(spectra.select("row_id", "object_id"), catalog.for_ids(spectra)))
+        pairs = nearest(placed(ids), positions.near(ids, radius_arcsec), radius_arcsec, SPEC_IMAGE)
+        pairs = materialize(pairs.where(same_cell_sql(SPEC_IMAGE)))
+        cutouts = images.read(pairs.selectExpr(*(f"image_{name} AS {name}" for name in PARTITION)))
+        records = {"spec": spectra, "image": cutouts.drop(*COORDINATES, *PARTITION)}
         together(
             spark,
-            lambda: merged.commit(merged_records(materialize(pairs), {"spec": spectra, "image": cutouts}), batch),
+            lambda: merged.commit(merged_records(pairs, records), batch, arranged=True),
             lambda: quarantine.commit(arrived.join(unplaced(ids).drop("object_id"), "row_id"), batch),
         )
 
