@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from skyweave.sources.schemas import TABLE_SCHEMAS
 
@@ -28,6 +29,18 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, one, other)), f"{one} != {other}"
 
 
+def assert_holds(table: pa.Table, columns: str, expected: list[tuple]) -> None:
+    """Fail unless the named columns hold exactly these rows, in any order and to five decimals."""
+
+    def in_order(rows):
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    found = zip(*(table[name].to_pylist() for name in columns.split()))
+    for one, other in zip(in_order(found), in_order(expected), strict=True):
+        roughly = [pytest.approx(value, abs=1e-5) if isinstance(value, float) else value for value in one]
+        assert roughly == list(other), f"{one} != {other}"
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 

@@ -30,6 +30,14 @@ def write_tables(folder: Path, base: str | None = None, **rows: Iterable[Sequenc
     return str(folder)
 
 
+def spoil(folder: Path) -> None:
+    """Make the files under a folder unreadable, so that a test fails if one is opened."""
+    files = list(folder.rglob("*.parquet"))
+    assert files, f"there is nothing to spoil in {folder}"
+    for file in files:
+        file.write_text("made up for the test; not Parquet")
+
+
 def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 

@@ -80,7 +80,7 @@ def aligned(spark):
 def test_an_aligned_row_needs_a_counterpart_in_every_survey(aligned):
     assert len(aligned) == 2
     assert tuples(aligned["deep"], "object_id") == [("x",), ("x",)]
-    assert sorted([member.row_id for member in match.values()] for match in aligned) == [[1, 10, 20], [2, 10, 20]]
+    assert tuples(aligned.rows, *(f"{name}.row_id" for name in aligned)) == [(1, 10, 20), (2, 10, 20)]
     with pytest.raises(KeyError):
         aligned["radio"]
 

@@ -66,3 +66,13 @@ def test_one_to_one_cuts_a_heap_of_copies_down_to_its_candidates(spark):
     left, right = [(10.0, 0.0)] * 8000, scatter(np.random.default_rng(6), (10.0, 0.0), 0.5, 40)
     found = one_to_one(catalog(spark, left), catalog(spark, right))
     assert tuples(found, *IDS) == greedy(close_pairs(left, right, 1.0))
+
+
+def test_one_to_one_settles_a_heap_with_thousands_of_candidates_in_a_few_passes(spark, monkeypatch):
+    passes, accept = [], assignment._accept_mutual
+    monkeypatch.setattr(assignment, "_accept_mutual", lambda *arguments: passes.append(1) or accept(*arguments))
+    right = [(10.0, step * 0.00019 * ARCSEC) for step in range(1, 5001)]
+    # The last left row sits on candidate 2000 and takes it away from the heap.
+    found = one_to_one(catalog(spark, [(10.0, 0.0)] * 6000 + [right[2000]]), catalog(spark, right))
+    assert tuples(found, *IDS) == [*((i, i + (i >= 2000)) for i in range(4999)), (6000, 2000)]
+    assert len(passes) <= 3

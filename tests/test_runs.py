@@ -14,7 +14,7 @@ from skyweave.sources.schemas import TABLE_SCHEMAS
 from skyweave.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.sky import frame, tuples
-from tests.tables import SPEC_FILE, at, cutout, spectrum, write_tables
+from tests.tables import SPEC_FILE, at, cutout, spectrum, spoil, write_tables
 
 
 @pytest.fixture
@@ -160,7 +160,7 @@ def test_a_strict_lookup_fails_on_absent_and_malformed_ids(spark, tables):
         repository.id_lookup(spark, tables, strict=True)
 
 
-def test_an_upsert_rewrites_only_the_cells_an_object_leaves_and_enters(spark, tables, output):
+def test_an_upsert_touches_only_the_cells_an_object_leaves_and_enters(spark, tables, output):
     index = StoredIndex(spark, str(output))
     index.start(read_table(spark, tables, "image_catalog"))
     cell_of = dict(tuples(index.objects(), "object_id", "partition_cell"))
@@ -168,7 +168,9 @@ def test_an_upsert_rewrites_only_the_cells_an_object_leaves_and_enters(spark, ta
     assert set(index.merge(changes)) == {cell_of[1], cell_of[2]}
     assert dict(tuples(index.objects(), "object_id", "partition_cell")) == cell_of | {1: cell_of[2]}
     older = frame(spark, [(9, 1, "delete", None, None, None, at(-1), at(9))], TABLE_SCHEMAS["catalog_changes"])
+    spoil(output / "batch=0")
     assert index.merge(changes.union(older)) == []
+    assert index.merge(older.withColumn("object_id", older.object_id + 2)) == [cell_of[3]]
 
 
 def test_repeating_a_refresh_alters_nothing(spark, tables, output):

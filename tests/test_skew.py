@@ -81,6 +81,13 @@ def test_a_heap_of_left_rows_alone_makes_a_wide_tile_crowded(spark):
     assert tuples(search.nearest(heap, k=2).groupBy("right_row_id").count()) == [(0, 99_999), (1, 99_999)]
 
 
+def test_many_left_rows_on_a_modest_heap_split_the_finest_tile_too(spark):
+    left, right = (spark.range(size).selectExpr("id AS row_id", "10D AS ra", "10D AS decl") for size in (30_000, 1500))
+    search = RadiusSearch(right, expected=left)
+    assert search.is_crowded and not RadiusSearch(right).is_crowded
+    assert tuples(search.nearest(left).groupBy("right_row_id").count()) == [(0, 30_000)]
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, tiny_tables, capsys):
     radius_pairs(spark, tiny_tables).explain("formatted")
     plan = capsys.readouterr().out

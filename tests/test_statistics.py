@@ -111,8 +111,25 @@ def test_likelihood_ratios_beat_the_nearest_neighbour_and_are_calibrated(spark):
     assert sum(row.reliability for row in chosen) == pytest.approx(n_chosen_right, rel=0.08)
 
 
+def test_magnitude_decides_between_two_objects_at_one_position(spark):
+    rng = np.random.default_rng(1)
+    sources = [(i, 10 + i / 100, 0.0) for i in range(100)]
+    bright = [(1000 + i, *scatter(rng, spot, 0.2, 1)[0], 18.2) for i, *spot in sources]
+    faint = [(i, 50 + i / 100, 0.0, 24.2) for i in range(1, 900)] + [(0, *bright[0][1:3], 24.2)]
+    rated = likelihood_ratios(
+        frame(spark, sources, "row_id bigint, ra double, decl double"),
+        frame(spark, bright + faint, "row_id bigint, ra double, decl double, magnitude double"),
+        radius_arcsec=5.0,
+    ).where("row_id = 0")
+    (_, _, _, low), (_, _, _, high) = found = tuples(rated, "candidate_row_id", "n_copies", "is_best", "reliability")
+    assert [row[:3] for row in found] == [(0, 2, False), (1000, 2, True)] and 0 < low < 0.1 < 0.9 < high
+
+
 def test_the_likelihood_ratio_job_covers_both_surveys(spark, small_tables, exact):
-    best = learning.likelihood_ratio_match(spark, small_tables).where("is_best AND reliability BETWEEN 0 AND 1")
+    rated = learning.likelihood_ratio_match(spark, small_tables)
+    candidates = exact(f"SELECT b.survey, a.row_id, b.row_id FROM {pairs('spec_catalog', ALL_CATALOGS, 5)} ORDER BY ALL")
+    assert tuples(rated, "survey", "spec_row_id", "candidate_row_id") == [row for row in candidates if row[0] != "spec"]
+    best = rated.where("is_best AND reliability BETWEEN 0 AND 1")
     expected = exact(f"SELECT DISTINCT b.survey, a.row_id FROM {pairs('spec_catalog', ALL_CATALOGS, 5)} ORDER BY ALL")
     assert tuples(best, "survey", "spec_row_id") == [row for row in expected if row[0] != "spec"]
 
@@ -134,7 +151,7 @@ def test_stars_are_told_from_galaxies(spark, small_tables, exact, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text())["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
-def test_spectra_components_are_the_principal_components(spark, small_tables, exact):
+def test_spectra_components_are_the_principal_components(spark, small_tables, exact, tmp_path):
     binned = exact(
         f"""SELECT row_id, list(mean ORDER BY bin) FROM (
                 SELECT row_id, floor(wavelength::DOUBLE / 250) AS bin, avg(flux) AS mean FROM ({SPECTRUM_SAMPLES})
@@ -143,6 +160,7 @@ def test_spectra_components_are_the_principal_components(spark, small_tables, ex
     )
     vectors = np.array([means / np.linalg.norm(means) for _, means in binned])
     directions, lengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
-    found = np.array(tuples(learning.spectra_components(spark, small_tables)))
+    found = np.array(tuples(learning.spectra_components(spark, small_tables, str(tmp_path))))
+    np.testing.assert_allclose(json.loads((tmp_path / "model.json").read_text())["mean"], vectors.mean(axis=0))
     assert found[:, 0].tolist() == [row_id for row_id, _ in binned]
     np.testing.assert_allclose(np.abs(found[:, 1:]), np.abs(directions * lengths)[:, :3], atol=1e-8)

@@ -10,13 +10,14 @@ from pyspark.errors import PySparkException
 from skyweave import StoredSurvey, load, load_partitions, open_dataset, publish
 from skyweave.operators.loader import with_counterparts
 from skyweave.session import setting
-from skyweave.sources import layout
+from skyweave.sources import batches
 from skyweave.sources.batches import BatchTable, Quarantine
 from skyweave.sources.datasets import read_info
 from skyweave.sources.layout import check_index_schema
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize, scratch_scope, shared_root
 from tests.sky import frame, tuples
+from tests.tables import spoil
 
 SURVEY = "row_id bigint, object_id string, ra double, decl double, healpix bigint, object_group_id int"
 
@@ -30,12 +31,6 @@ def three_partitions(spark, root):
     return StoredSurvey.write(frame(spark, rows, SURVEY), str(root))
 
 
-def spoil(folder):
-    """Make a partition unreadable, so that a test fails if it is opened."""
-    for file in folder.glob("*.parquet"):
-        file.write_text("made up for the test; not Parquet")
-
-
 def test_a_dataset_keeps_its_schema_and_documentation_and_is_written_once(spark, tmp_path):
     rows, path = frame(spark, [("007", 1)], "code string, value int"), str(tmp_path / "data")
     for _ in range(2):
@@ -88,6 +83,17 @@ def test_batches_append_replace_and_ignore_replays(spark, tmp_path):
     assert tuples(reopened.read([1, 5], as_of=0), "value") == [(11,)]
 
 
+def test_pieces_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 3)
+    table, most = BatchTable(spark, str(tmp_path), "tens"), 0
+    for batch in range(27):
+        table.commit(numbers(spark, batch % 10, *[99] * (batch == 0)))
+        most = max(most, table.pieces()["0"])
+    assert most == 6 and table.pieces() == {"0": 1, "9": 1}
+    assert tuples(table.read(), "value") == [*sorted((batch % 10,) for batch in range(27)), (99,)]
+    assert table.read([0], as_of=4).count() == 5 and len(list(tmp_path.glob("*/tens=9"))) == 1
+
+
 def test_the_quarantine_keeps_a_row_once(spark, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path), "value")
     for values in ((1, 1), (1, 2), (2,)):
@@ -141,11 +147,27 @@ def test_only_partitions_with_matches_are_opened(spark, tmp_path):
     assert tuples(load_partitions(spark, survey.root, with_counterparts, {"deep": other.root}), "object_id") == [("a",)]
 
 
-def test_a_long_list_of_partitions_is_applied_as_a_join(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_NAMED_FOLDERS", 1)
-    survey = three_partitions(spark, tmp_path / "survey")
-    wanted = frame(spark, [(7, 1), (7, 1), (-1, 1), (5, 5)], "healpix int, object_group_id smallint")
-    assert tuples(survey.read(wanted)) == [(1, "a", 1.0, 0.0, 7, 1), (3, "c", 3.0, 0.0, -1, 1)]
+def test_a_long_list_of_partitions_still_prunes_and_lists_no_other_cell(spark, tmp_path):
+    rows = [(1, "a", 1.0, 0.0, 7, 1), (2, "b", 2.0, 0.0, 7, 12), (3, "c", 3.0, 0.0, -1, 1), (4, "d", 4.0, 0.0, -8, 1)]
+    survey = StoredSurvey.write(frame(spark, rows, SURVEY), str(tmp_path / "survey"))
+    spoil(tmp_path / "survey/healpix=7/object_group_id=12")
+    spoil(tmp_path / "survey/healpix=-8")
+    wanted = spark.range(60_000).selectExpr("int(id div 20 - 1) AS healpix", "smallint(id % 20 * 2 + 1) object_group_id")
+    found = survey.read(wanted.union(wanted))
+    assert tuples(found) == [rows[0], rows[2]]
+    assert not [path for path in found.inputFiles() if "healpix=-8" in path]
+    assert survey.partitions.count() == 4
+
+
+def test_a_stale_entry_in_a_named_index_folder_is_reported_and_fetches_no_other_object(spark, tmp_path):
+    rows = frame(spark, [(1, "a", 1.0, 0.0, 7, 1), (2, "b", 2.0, 0.0, 7, 1)], SURVEY)
+    renumbered = frame(spark, [(1, "a", 1.0, 0.0, 7, 1), (1, "b", 2.0, 0.0, 7, 1)], SURVEY)
+    StoredSurvey.write(rows, f"{tmp_path}/deep", rows.union(rows).drop("row_id"), index_folder="lookup")
+    StoredSurvey.write(rows, f"{tmp_path}/wide", renumbered, index_folder="lookup")
+    aligned = load(spark, str(tmp_path), ("deep", "wide"), index_folder="lookup")
+    assert tuples(aligned.rows, "deep.object_id", "wide.object_id") == [("a", "a")]
+    assert tuples(aligned.stale) == [("wide", "b", 7, 1)]
+    assert load(spark, f"{tmp_path}/wide", index_folder="lookup").count() == 2
 
 
 def test_an_invalid_index_names_its_faults(spark):

@@ -9,16 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyweave.operators.growing import GrowingSources
+from skyweave.sources import batches
 from skyweave.sources.batches import BatchTable
+from skyweave.sources.schemas import TABLE_SCHEMAS
 from skyweave.streaming import detections, detections_sql, feeds, surveys, surveys_sql
-from tests.comparison import assert_same_rows, run_sql
-from tests.tables import ODD_ROWS, write_tables
+from tests.comparison import assert_holds, assert_same_rows, run_sql
+from tests.sky import ARCSEC, arrow_table, frame, tuples
+from tests.small_sky import RESULTS, TABLES
+from tests.tables import ODD_ROWS, at, spoil, write_tables
 
 FEEDS = [
     (detections.stream_match, detections_sql.STREAM_MATCH, "detections"),
     (detections.stream_nightly_report, detections_sql.STREAM_NIGHTLY_REPORT, "detections"),
     (detections.stream_object_history, detections_sql.STREAM_OBJECT_HISTORY, "detections"),
     (detections.stream_coincidences, detections_sql.STREAM_COINCIDENCES, "detections"),
+    (detections.stream_new_sources, detections_sql.STREAM_NEW_SOURCES, "detections"),
     (surveys.stream_matched_load, surveys_sql.STREAM_MATCHED_LOAD, "spec_records"),
     (surveys.stream_index_upsert, surveys_sql.STREAM_INDEX_UPSERT, "catalog_changes"),
 ]
@@ -26,7 +32,8 @@ FEEDS = [
 
 @pytest.mark.parametrize(("job", "statement", "table"), FEEDS, ids=[job.__name__ for job, _, _ in FEEDS])
 def test_order_stops_and_replays_do_not_matter(job, statement, table, spark, tiny_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(feeds, "BATCHES_PER_FOLD", 1)
+    # Every batch takes over all earlier pieces, so that two batches are enough to exercise merging.
+    monkeypatch.setattr(batches, "_due_for_merging", lambda holders, batch: dict(holders))
     whole = write_tables(tmp_path / "whole", tiny_tables, **ODD_ROWS)
     arriving = shutil.copytree(whole, tmp_path / "arriving", ignore=shutil.ignore_patterns(f"{table}.parquet"))
     feed, output = arriving / f"{table}.parquet", str(tmp_path / "output")
@@ -58,3 +65,52 @@ def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tiny_tables, tm
         (query,) = spark.streams.active
         query.stop()
         assert_same_rows(running.result().toArrow(), run_sql(detections_sql.STREAM_MATCH, tiny_tables))
+
+
+def empty_feed(tmp_path, table):
+    """The small sky's tables with a folder, still empty, in place of one; and a function that delivers rows to it."""
+    whole = write_tables(tmp_path / "whole", **TABLES)
+    arriving = shutil.copytree(whole, tmp_path / "arriving", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    (feed := arriving / f"{table}.parquet").mkdir()
+    return str(arriving), lambda name, rows: pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), feed / name)
+
+
+def test_feeds_without_a_file_give_empty_results_and_go_on_later(spark, tmp_path):
+    def follow(job, statement, table):
+        (folder := tmp_path / job.__name__).mkdir()
+        tables, deliver = empty_feed(folder, table)
+        assert_same_rows(job(spark, tables, f"{folder}/out").toArrow(), run_sql(statement, f"{folder}/whole")[:0])
+        deliver("first.parquet", TABLES[table])
+        assert_holds(job(spark, tables, f"{folder}/out").toArrow(), *RESULTS[job.__name__])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(follow, *zip(*FEEDS)))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(detections.stream_match, "detections"), (surveys.stream_matched_load, "spec_records")]
+)
+def test_a_batch_in_one_cell_opens_no_stored_file_of_another(spark, tmp_path, job, table):
+    (tables, deliver), output = empty_feed(tmp_path, table), tmp_path / "output"
+    deliver("first.parquet", TABLES[table][2:])
+    job(spark, tables, str(output))
+    stored = [*output.glob("known/*/region=*"), *output.glob("image/healpix=*/*")]
+    elsewhere = [folder for folder in stored if 90.0 not in pq.read_table(folder)["ra"].to_pylist()]
+    assert len(elsewhere) >= 2
+    for folder in elsewhere:
+        spoil(folder)
+    deliver("second.parquet", TABLES[table][:2])
+    assert_holds(job(spark, tables, str(output)).toArrow(), *RESULTS[job.__name__])
+
+
+def test_a_source_is_renamed_in_every_region_that_it_spans(spark, tmp_path):
+    def sightings(*rows):
+        rows = [(row_id, ra * ARCSEC, 1.0, at(row_id)) for row_id, ra in rows]
+        return frame(spark, rows, "row_id bigint, ra double, decl double, observed_at timestamp")
+
+    # Regions meet at ra 0. The later batches each touch only one side.
+    sources = GrowingSources(spark, str(tmp_path), link_arcsec=1.0)
+    sources.add(sightings(*((10 + step, 0.9 * step) for step in range(-3, 4)), (30, -4.5)), 0)
+    sources.add(sightings((1, 3.6)), 1)
+    sources.add(sightings((20, -3.6), (7, -2.7)), 2)
+    assert tuples(sources.read(), "source_id", "n_detections") == [(1, 10)]
