@@ -8,7 +8,7 @@ broadcast only if it really is small.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,7 +47,17 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows now and return them as a scratch table, read through ``spark`` if given."""
     spark = spark or rows.sparkSession
+    return _stored(rows, scratch_path(spark), spark, **options)
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _stored(build(), path, spark)
+
+
+def _stored(rows: DataFrame, path: str, spark: SparkSession, **options: str) -> DataFrame:
     # Ids and coordinates rarely repeat, and plain encoding keeps file sizes close to row sizes.
     write_folders(rows, path, **{"parquet.enable.dictionary": "false"}, **options)
     return spark.read.schema(rows.schema).parquet(path)
