@@ -5,6 +5,8 @@ before it kept. All but the last return the columns they were given, extra ones
 stage accepts nulls in any column, repeated rows and an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from skyweave.llm.mixing import mix
 from skyweave.llm.prefix_filter import Similarity
 from skyweave.llm.queries import MIXTURE, TOXIC_FROM, packing_layout, read_corpus_table, toxicity_model
 from skyweave.llm.sanitising import sanitise
-from skyweave.sources.scratch import materialize
+from skyweave.sources.scratch import materialize_outcome
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs

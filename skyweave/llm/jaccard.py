@@ -22,7 +22,7 @@ from skyweave.llm.prefix_filter import SET_COLUMNS, Sets, Shingled, Similarity
 from skyweave.llm.tasks import CHUNK_BYTES, Output, chunks, column_type
 from skyweave.operators.components import components_by_place
 from skyweave.operators.joins import broadcast_if_small, lookup_join, prefixed
-from skyweave.sources.scratch import materialize
+from skyweave.sources.scratch import materialize, materialize_outcome
 
 TILE_SHINGLES = 1 << 19
 TILE_SETS = 1 << 10
@@ -119,30 +119,16 @@ class JaccardJoin:
         centre = F.max(F.struct("typicality", "set_id"))["set_id"].alias("set_id")
         crowded = self._sets.groupBy("family").agg(F.sum("load").alias("load"), centre)
         crowded = materialize(crowded.where(F.col("load") > TILE_SHINGLES))
+        if not (n_crowded := crowded.count()):
+            return crowded.selectExpr("set_id", "set_id AS anchor", "family")
         nearby = neighbours.union(neighbours.select("right_family", "left_family"))
         nearby = nearby.union(crowded.select("family", "family")).toDF("own", "family")
         choices = nearby.join(crowded.selectExpr("family AS own"), "own").join(crowded, "family")
         choices = choices.groupBy("own").agg(F.max(F.struct("load", "set_id"))["set_id"].alias("set_id"))
-        anchors = self._sets.join(broadcast_if_small(choices, n_crowded := crowded.count()), "set_id")
+        anchors = self._sets.join(broadcast_if_small(choices, n_crowded), "set_id")
         anchors = anchors.select(F.col("own").alias("family"), F.struct(*_CONTENT).alias("anchor"))
         members = self._sets.join(broadcast_if_small(crowded, n_crowded), "family", "semi").select("family", *_CONTENT)
-
-        output = Output(members.sparkSession, "set_id binary, anchor binary, family bigint")
-        similarity = self._similarity
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, "shingles", CHUNK_BYTES):
-                for family in chunk["family"].unique():
-                    rows = chunk.filter(pc.equal(chunk["family"], family))
-                    anchor, others = rows["anchor"][:1].flatten(), rows.select(_CONTENT).columns
-                    both = pa.record_batch([pa.concat_arrays(pair) for pair in zip(anchor, others)], names=_CONTENT)
-                    links = Sets(both, similarity).links(np.arange(1), np.arange(1, len(both)), spanning=False)
-                    rows = rows.take(np.array([other - 1 for _, other, _ in links], np.int64))
-                    anchor_ids = rows["anchor"].field("set_id")
-                    yield output.batch({"set_id": rows["set_id"], "anchor": anchor_ids, "family": rows["family"]})
-
-        candidates = lookup_join(members, anchors, ["family"])
-        return materialize(candidates.mapInArrow(verify, output.schema).where(F.lit(n_crowded > 0)))
+        return materialize(_linked_to_anchor(lookup_join(members, anchors, ["family"]), self._similarity))
 
     def _tile_links(self, sets: DataFrame, neighbours: DataFrame, spanning: bool) -> DataFrame:
         """Links ``u``, ``v``, ``place``, ``jaccard`` within families and between neighbouring ones."""
@@ -155,20 +141,7 @@ class JaccardJoin:
         placed = sets.withColumn("part", F.struct("family", "anchor")).join(sizes, "part")
         tile = _tile("family", "anchor", F.pmod(F.xxhash64("set_id"), "n_tiles"))
         placed = placed.select(tile.alias("tile"), "family", *_CONTENT).join(broadcast_if_small(meetings), "tile")
-        output = Output(sets.sparkSession, "u binary, v binary, place bigint, jaccard double")
-        similarity = self._similarity
-
-        def join(tiles: pa.Table) -> pa.Table:
-            (rows,) = tiles.sort_by([("tile", "ascending"), ("set_id", "ascending")]).combine_chunks().to_batches()
-            tile_of = rows["tile"].to_numpy()
-            left, right = np.flatnonzero(tile_of == tile_of[0]), np.flatnonzero(tile_of == tile_of[-1])
-            if not (links := list(Sets(rows, similarity).links(left, right, spanning))):
-                return output.table()
-            ones, others, jaccard = map(np.array, zip(*links))
-            ids, places = rows["set_id"], rows["family"].take(ones)
-            return output.table({"u": ids.take(ones), "v": ids.take(others), "place": places, "jaccard": jaccard})
-
-        return placed.groupBy("left_tile", "right_tile").applyInArrow(join, output.schema)
+        return _joined_in_tiles(placed, self._similarity, spanning)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -178,12 +151,49 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
     rows = docs.select(F.struct("*").alias("row"), identity.alias("doc_id"), "text")
-    grouped = materialize(JaccardJoin(rows, similarity).components().where("component_size > 1"))
+    grouped = materialize_outcome(
+        docs.sparkSession, lambda: JaccardJoin(rows, similarity).components().where("component_size > 1")
+    )
     alone = rows.join(broadcast_if_small(grouped.select("doc_id")), "doc_id", "anti")
     firsts = rows.join(broadcast_if_small(grouped.where("doc_id = component_id").select("doc_id")), "doc_id", "semi")
     return alone.select("row.*").union(firsts.drop("text").dropDuplicates(["doc_id"]).select("row.*"))
 
 
+def _linked_to_anchor(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Filter and verify each set against the set in its column ``anchor``."""
+    output = Output(members.sparkSession, "set_id binary, anchor binary, family bigint")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "shingles", CHUNK_BYTES):
+            for family in chunk["family"].unique():
+                rows = chunk.filter(pc.equal(chunk["family"], family))
+                anchor, others = rows["anchor"][:1].flatten(), rows.select(_CONTENT).columns
+                both = pa.record_batch([pa.concat_arrays(pair) for pair in zip(anchor, others)], names=_CONTENT)
+                links = Sets(both, similarity).links(np.arange(1), np.arange(1, len(both)), spanning=False)
+                rows = rows.take(np.array([other - 1 for _, other, _ in links], np.int64))
+                anchor_ids = rows["anchor"].field("set_id")
+                yield output.batch({"set_id": rows["set_id"], "anchor": anchor_ids, "family": rows["family"]})
+
+    return members.mapInArrow(verify, output.schema)
+
+
+def _joined_in_tiles(placed: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """Filter and verify the pairs of sets within each pair of tiles."""
+    output = Output(placed.sparkSession, "u binary, v binary, place bigint, jaccard double")
+
+    def join(tiles: pa.Table) -> pa.Table:
+        (rows,) = tiles.sort_by([("tile", "ascending"), ("set_id", "ascending")]).combine_chunks().to_batches()
+        tile_of = rows["tile"].to_numpy()
+        left, right = np.flatnonzero(tile_of == tile_of[0]), np.flatnonzero(tile_of == tile_of[-1])
+        if not (links := list(Sets(rows, similarity).links(left, right, spanning))):
+            return output.table()
+        ones, others, jaccard = map(np.array, zip(*links))
+        ids, places = rows["set_id"], rows["family"].take(ones)
+        return output.table({"u": ids.take(ones), "v": ids.take(others), "place": places, "jaccard": jaccard})
+
+    return placed.groupBy("left_tile", "right_tile").applyInArrow(join, output.schema)
+
+
 def _tile(family: str, anchor: str, number: Column | str) -> Column:
     return F.xxhash64(family, anchor, number)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyweave.llm.words import WORD_PATTERN
 from skyweave.operators.joins import broadcast_if_small, lookup_join
 from skyweave.operators.ranking import with_rank
-from skyweave.sources.scratch import materialize
+from skyweave.sources.scratch import materialize, materialize_outcome
 
 MAX_NEWTON_STEPS = 100
 TOP_UP_DOCUMENTS = 256
@@ -77,9 +77,13 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as :func:`plan_mix` says."""
     identity = F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
     rows = docs.select(F.struct("*").alias("row"), identity.alias("doc_id"), "source", "text")
-    totals = plan_mix(rows, mixture).groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
-    totals = materialize(totals.where("copies > 0"))
-    planned = rows.select("doc_id", "row").join(broadcast_if_small(totals), "doc_id")
+
+    def count_copies() -> DataFrame:
+        totals = plan_mix(rows, mixture).groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+        return totals.where("copies > 0")
+
+    taken = materialize_outcome(docs.sparkSession, count_copies)
+    planned = rows.select("doc_id", "row").join(broadcast_if_small(taken), "doc_id")
     # Rows that cannot be told apart are replaced by one of them, taken as often as all of them together.
     planned = planned.where("n = 1").union(planned.where("n > 1").dropDuplicates(["doc_id"]))
     return planned.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
@@ -195,4 +199,5 @@ def _top_ups(unserved: DataFrame) -> DataFrame:
     )
     closer = "filter(waiting, next -> next.size < 2 * fitted.gap AND NOT array_contains(fitted.places, next.place))"
     smallest = f"array_min(transform({closer}, next -> named_struct('size', next.size, 'place', next.place))).place"
-    return fitted.selectExpr(f"explode(array_compact(array_append(fitted.places, {smallest}))) AS place", "true AS topped_up")
+    places = f"array_compact(array_append(fitted.places, {smallest}))"
+    return fitted.selectExpr(f"explode({places}) AS place", "true AS topped_up")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.llm.arrays import distinct, offsets_of, owners, ranges, reduce_lists, tally_pairs
+from skyweave.llm.arrays import distinct, offsets_of, ranges, reduce_lists, tally_pairs
 from skyweave.llm.tasks import CHUNK_BYTES, Columns, Output, chunks, text_function
 from skyweave.llm.words import Words, chain, span_fingerprints
 from skyweave.sources.scratch import materialize, scratch_scope

@@ -30,7 +30,7 @@ class RepetitionLimits:
 
     min_repeat_words: int = 5
     max_covered_fraction: float = 0.2
-    max_repeat_words: int = 200
+    max_repeat_words: int = 50
 
 
 def repetition_rules(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +65,13 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """From 0 to 1, higher where toxicity is likelier. Null, empty and unremarkable texts score by the bias alone."""
+        """From 0 to 1, higher where toxicity is likelier. A null or empty text gets the lowest score there is."""
         return _sigmoid(_features(texts, self.terms).times(self.weights) + self.bias)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """:meth:`scores` as a column, which needs no shuffle."""
-        return text_function(spark, lambda texts: {"score": self.scores(texts)}, "score double")(text)["score"]
+        scored = text_function(spark, lambda texts: {"score": self.scores(texts)}, "score double")
+        return scored(F.make_valid_utf8(text))["score"]
 
 
 def train_toxicity(
@@ -88,7 +90,8 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         positives = sample(confirmed.join(docs.select("doc_id"), "doc_id", "semi"), settings.max_confirmed, "confirmed")
         roles = materialize(positives.join(sample(docs, settings.max_unlabelled, "unlabelled"), "doc_id", "full"))
-        examples = docs.select("doc_id", "text").join(F.broadcast(roles.fillna(False)), "doc_id").drop("doc_id")
+        texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+        examples = texts.join(F.broadcast(roles.fillna(False)), "doc_id").drop("doc_id")
         terms, evidence = _telling_terms(examples, settings)
         if not len(terms):
             share = np.clip(prior, 1e-9, 1 - 1e-9)
@@ -143,7 +146,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every word and its stem, the number of the text that each is from, and the texts' lengths in words."""
-    words = Words(texts, lower=True, separators=WHITESPACE_AND_PUNCTUATION)
+    words = Words(pc.utf8_lower(texts), separators=WHITESPACE_AND_PUNCTUATION)
     terms = np.concatenate([words.fingerprints, words.stems(STEM_CHARACTERS)]).view(np.int64)
     return terms, np.tile(words.text_numbers, 2), np.diff(words.offsets)
 
