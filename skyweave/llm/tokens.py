@@ -20,7 +20,7 @@ CACHED_WORDS = 1 << 22
 CACHED_IDS = 1 << 23
 
 _WORDS_PER_STRING = 256
-_MARKER = " ¦ "
+_MARKER = " \x01 "
 _SPACING_PROBE = " It's  a test,\tof New York:\n\n1 2.5 \r\n(café)\v- ́e\f. . "
 
 

@@ -38,7 +38,7 @@ def id_lists(tokenizer, texts):
     return [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
 
 
-PARTS = st.sampled_from([" ", "\n", " ", "'s", "¦", "e", "́", "Σ", "İ", "12", "<|endoftext|>", "the", "."])
+PARTS = st.sampled_from([" ", "\n", " ", "'s", "\x01", "e", "́", "Σ", "İ", "12", "<|endoftext|>", "the", "."])
 
 
 @given(st.lists(st.lists(PARTS | st.text(max_size=3), max_size=12).map("".join), max_size=4))
