@@ -93,13 +93,18 @@ def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
 
+def _exact_sum_sql(value: str) -> str:
+    """A sum in fixed point, which is the same in whatever order the rows come."""
+    return f"double(sum(CAST({value} AS decimal(38, 9))))"
+
+
 def _targets(histogram: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source, its size, the spread of its documents' sizes and its ``target``."""
     sources = histogram.groupBy("stratum").agg(
         F.expr("sum(words) AS source_size"),
         F.expr("coalesce(min(nullif(size, 0)), 1) AS smallest"),
         F.expr("greatest(max(size), 1) AS largest"),
-        F.expr("coalesce(try_divide(sum(double(words) * size), sum(words)), 1) AS typical"),
+        F.expr(f"coalesce(try_divide({_exact_sum_sql('double(words) * size')}, sum(words)), 1) AS typical"),
     )
     weight = F.greatest(mixture.weight(F.col("stratum.source"), F.col("rank")).cast("double"), F.lit(0.0))
     sources = materialize(with_rank(sources, [], ["stratum"]).withColumn("weight", weight))
@@ -136,8 +141,8 @@ def _balance(histogram: DataFrame, targets: DataFrame, n_sources: int, max_copie
     for _ in range(MAX_NEWTON_STEPS):
         rated = histogram.join(broadcast_if_small(state, n_sources), "stratum").withColumn("rate", _rate(max_copies))
         sums = rated.groupBy(*columns).agg(
-            F.expr("sum(words * rate) - target AS gradient"),
-            F.expr(f"sum(if(rate < {max_copies}, words * rate * size, 0)) AS hessian"),
+            F.expr(f"{_exact_sum_sql('words * rate')} - target AS gradient"),
+            F.expr(_exact_sum_sql(f"if(rate < {max_copies}, words * rate * size, 0)")).alias("hessian"),
             F.expr("bigint(round(target)) - sum(words * floor(rate)) AS owed"),
         )
         narrowed = sums.withColumns(

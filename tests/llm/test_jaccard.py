@@ -35,7 +35,7 @@ def components_by_brute_force(rows, similarity):
     for one, other in all_links(sets, similarity.threshold):
         for member in (merged := groups[one] | groups[other]):
             groups[member] = merged
-    names = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    names = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return [(row[0], len(own), name, len(group)) for row, own, name, group in zip(rows, sets, names, groups)]
 
 
@@ -100,14 +100,16 @@ def test_each_further_order_removes_candidates_but_no_link():
     links, everyone, counts = all_links([shingles_of(text, 1) for text in texts], 0.8), np.arange(150), []
     for similarity in (Similarity(1, 0.8, n_orders) for n_orders in (1, 2, 3)):
         block = Shingled(pa.array(texts), similarity)
-        passed = Sets(pa.record_batch(block.describe(block.tallies[0].counts)), similarity).candidates(everyone, everyone)
+        sets = Sets(pa.record_batch(block.describe(block.tallies[0].counts)), similarity)
+        passed = sets.candidates(everyone, everyone)
         assert links and all(passed[link] for link in links)
         counts.append(passed.sum())
     assert counts[0] > counts[1] > counts[2]
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "A b c d e f"), (4, "a b c d e  f"), (3, "other"), (5, None), (6, "")]
+    rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "A b c d e f"), (4, "a b c d e  f")]
+    rows += [(3, "other"), (5, None), (6, "")]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

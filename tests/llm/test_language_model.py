@@ -63,7 +63,8 @@ def test_scores_equal_the_formula_across_many_blocks(spark, monkeypatch, order):
 
 
 def test_the_probabilities_in_every_state_add_up_to_one():
-    rows = pa.record_batch({"text": ["a b a b c", "a b b", "", "b c a", "unknown"], "in_training": [True] * 4 + [False]})
+    texts = ["a b a b c", "a b b", "", "b c a", "unknown"]
+    rows = pa.record_batch({"text": texts, "in_training": [True] * 4 + [False]})
     block = Ngrams(rows, order=3)
     counts = [tally.counts for tally in block.tallies]
     words = np.arange(len(counts[0]))

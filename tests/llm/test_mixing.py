@@ -32,7 +32,8 @@ def rows():
     chance = random.Random(9)
     sources = ["Zed"] * 700 + ["alpha"] * 300 + ["beta"] * 330 + ["é"] * 20 + [""] * 420 + [None] * 310 + ["🙂"]
     rows = [(number, "w " * int(chance.lognormvariate(3, 1)), source) for number, source in enumerate(sources)]
-    return [*rows, rows[0], rows[0], (None, "no id", "beta"), (-1, None, "beta"), (-2, "", "void"), (-3, "w " * 4000, "Zed")]
+    odd = [(None, "no id", "beta"), (-1, None, "beta"), (-2, "", "void"), (-3, "w " * 4000, "Zed")]
+    return [*rows, rows[0], rows[0], *odd]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(rows, plan):
         own = by_source[source]
         assert {(row.source_size, round(row.target - target, 6)) for row in own} == {(sum(row.size for row in own), 0)}
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, abs=0.5)
-        assert sum(row.copies * row.size for row in own) == pytest.approx(target, abs=5)
+        smallest_step = min((row.size for row in own if row.copies < row.rate), default=0)
+        assert sum(row.copies * row.size for row in own) == pytest.approx(target, abs=smallest_step / 2 + 0.5)
         tilts = [math.log(row.rate) / row.size for row in own if row.size and 1e-200 < row.rate < 1.999]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
@@ -69,7 +71,8 @@ def test_mixing_repeats_whole_rows_by_named_weights(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words_is_left_as_it_is(spark, rows):
-    assert [(row.target, row.copies) for row in plan_mix(documents(spark, rows), MIXTURE).collect()] == [(0, 1)] * len(rows)
+    plan = plan_mix(documents(spark, rows), MIXTURE).collect()
+    assert [(row.target, row.copies) for row in plan] == [(0, 1)] * len(rows)
 
 
 def test_the_mix_of_the_documents_is_as_near_as_whole_documents_allow(spark, tiny_tables):

@@ -29,7 +29,8 @@ def count_valid_sequences(placements, capacity):
 
 
 def count_bins(histogram, capacity, n_groups, large_share=0.2):
-    items = [(run, step) for run in plan_packing(histogram, capacity, n_groups, large_share) for step in range(run.n_items)]
+    runs = plan_packing(histogram, capacity, n_groups, large_share)
+    items = [(run, step) for run in runs for step in range(run.n_items)]
     ranks = sorted((run.length, run.first_rank + step) for run, step in items)
     assert ranks == [(length, rank) for length in sorted(histogram) for rank in range(histogram[length])]
     placements = [

@@ -23,7 +23,8 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     chance, words = random.Random(10), vocabulary(500)
     texts = [prose(chance, words, 100) for _ in range(40)]
     # The insults and the address are made up for the test.
-    texts += [f"{texts[2]} you stupid pathetic idiot, worthless trash", f"{texts[3]} indeed", "write to pat@example.org"]
+    texts += [f"{texts[2]} you stupid pathetic idiot, worthless trash"]
+    texts += [f"{texts[3]} indeed", "write to pat@example.org"]
     rows = [(doc_id, text, "ab"[(doc_id or 0) % 2]) for doc_id, text in with_odd_rows(texts)]
     results = through_all_stages(spark, documents(spark, rows), small_tables)
     ids = {name: Counter(row.doc_id for row in result) for name, result in results.items()}
@@ -37,7 +38,8 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     assert in_any_order([row.doc_id] for row in results["packing"] if row.piece == 0) == in_any_order(
         [row.doc_id] for row in results["mixing"]
     )
-    assert sum(row.length for row in results["packing"]) == sum(len(library_ids(row.text)) + 1 for row in results["mixing"])
+    n_tokens = sum(len(library_ids(row.text)) + 1 for row in results["mixing"])
+    assert sum(row.length for row in results["packing"]) == n_tokens
 
 
 def test_an_empty_table_passes_through(spark, tiny_tables):

@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import takewhile
 
 import pytest
 from hypothesis import given, settings
@@ -31,13 +32,15 @@ def spans_by_plain_patterns(text):
         luhn = sum(digit * 2 - 9 * (digit > 4) if place % 2 else digit for place, digit in enumerate(digits))
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
     return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[1])
 
 
-PARTS = ["a", "é", "@", ".", "_", "-", "+", " ", "1", "00", "256", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "(555) 0100"]
+PARTS = [*"aé@._-+ 1", "00", "256", "x@y.z", "1.2.3.4", "4111 1111 1111 1111", "(555) 0100"]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join))
@@ -83,12 +86,15 @@ def test_the_terms_over_the_limit_equal_brute_force(spark):
     for parts in map(str.split, texts):
         mentions = [place for place, part in enumerate(parts) if "@" in part]
         sides = [(parts[place], side) for place in mentions for side in (parts[:place][::-1], parts[place + 1 :])]
-        together.update({(entity, side[n]) for entity, side in sides for n in range(len(side[:3])) if "@" not in "".join(side[: n + 1])})
-    disclosing = {
-        term
-        for (entity, term), count in together.items()
-        if count >= 2 and math.log(count * 150 / holding[entity] / holding[term]) >= 0.55 * math.log(150 / holding[entity])
-    }
+        # Another address takes up three terms, and so all that is left of the window.
+        near = {(entity, word) for entity, side in sides for word in takewhile(str.isalpha, side[:3])}
+        together.update(near)
+
+    def disclosure(entity, term):
+        mutual_information = math.log(together[entity, term] * len(texts) / holding[entity] / holding[term])
+        return mutual_information / math.log(len(texts) / holding[entity])
+
+    disclosing = {term for (entity, term), count in together.items() if count >= 2 and disclosure(entity, term) >= 0.55}
     assert disclosing
     for row in sanitise(documents(spark, list(enumerate(texts))), limits).collect():
         changed = [texts[row.doc_id][span.start : span.end] for span in row.spans if span.kind != "email"]

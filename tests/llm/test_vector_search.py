@@ -64,8 +64,9 @@ def test_shards_and_blocks_merge_also_with_a_heap_of_copies(spark, monkeypatch,
 
 
 def test_unusable_rows_take_no_part_and_all_others_are_returned(spark):
-    unusable = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [math.nan, 1]), (9, [-math.inf, 1]), (10, []), (None, [1, 1])]
-    rows = embeddings(spark, [(0, [1, 0]), (2, [2, 5]), (1, [2, -5]), (1, [2, -5]), (3, [-3e38, 1]), (4, [1]), *unusable])
+    unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
+    usable = [(0, [1, 0]), (2, [2, 5]), (1, [2, -5]), (1, [2, -5]), (3, [-3e38, 1]), (4, [1])]
+    rows = embeddings(spark, [*usable, *enumerate(unusable, 5), (None, [1, 1])])
     found = VectorIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id > 4"), 20).collect()
     assert [row[:3] for row in sorted(found)] == [(0, 1, 1), (0, 2, 2), (0, 3, 4), (0, 4, 3)]
 
