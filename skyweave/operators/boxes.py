@@ -6,8 +6,10 @@ joined to one level after another and give up on every box that cannot change th
 only the points of a few runs. No join key holds more than one run, and nothing is approximated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from skyweave.functions.numeric import computed_once
 from skyweave.functions.sky import arcsec_sql
 from skyweave.operators.joins import broadcast_if_small, lookup_join, quoted, union_all
 from skyweave.operators.ranking import with_rank
-from skyweave.operators.vectors import AXES, GAP, in_rings, ring_sql, squared_length_sql
+from skyweave.operators.vectors import AXES, GAP, ring_sql, squared_length_sql
 from skyweave.sources.scratch import materialize
 
 POINTS_PER_BOX = 128
@@ -27,6 +29,8 @@ _NEAR = squared_length_sql("greatest(low{0} - a{0}, a{0} - high{0}, 0)")
 _FAR = squared_length_sql("greatest(a{0} - low{0}, high{0} - a{0})")
 _KNOWN = squared_length_sql("a{0} - some{0}")
 _SPOT = ["node", "ax", "ay", "az"]
+_BOXES_PER_BLOCK = 8
+_BOXES_PER_COUNT = 128
 _BOUNDS = {"low": "min", "high": "max", "some": "first"}
 
 
@@ -82,21 +86,39 @@ class BoxLevels:
     def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:
         """Every probe with each ``ring`` around it that holds points of its node, and their number ``n``.
 
-        A box that lies wholly in one ring is counted without a look at its points.
+        Neighbouring probes descend together, as a ball around a block of them. A box that lies in one ring for the
+        whole block is counted without a look at its points. The boxes that an edge may cut are counted by NumPy,
+        block against box, so no row is made per pair or even per probe and box.
         """
+        blocks = materialize(_probe_blocks(probes))
+        ball = [*_SPOT, "reach", "block", "spread"]
         whole = f"ring = {ring_sql('far', edges)}"
-        spots, counted = _spots(probes), []
+        cut, counted = blocks.select(*ball), []
         for boxes in self._levels:
             visits = (
-                _visit(spots, boxes)
-                .withColumn("near", computed_once(F.expr(_NEAR)))
-                .withColumn("far", computed_once(F.expr(_FAR)))
+                _visit(cut, boxes)
+                .withColumn("near", computed_once(F.expr(f"pow(greatest(sqrt({_NEAR}) - spread, 0), 2)")))
+                .withColumn("far", computed_once(F.expr(f"pow(sqrt({_FAR}) + spread, 2)")))
                 .withColumn("ring", F.expr(ring_sql("near", edges)))
             )
-            counted.append(visits.where(f"{whole} AND ring < {len(edges)}"))
-            spots = visits.where(f"NOT {whole}").select(*_SPOT, "reach", "box")
-        counted.append(in_rings(self._with_points(spots), edges))
-        counts = union_all(part.select(*_SPOT, "ring", "n") for part in counted)
+            counted.append(visits.where(f"{whole} AND ring < {len(edges)}").select("node", "block", "ring", "n"))
+            cut = visits.where(f"NOT {whole}").select(*ball, "box")
+
+        members = blocks.select("node", "block", "spots")
+        alike = union_all(counted).groupBy("node", "block", "ring").agg(F.expr("sum(n) AS n"))
+        alike = alike.join(members, ["node", "block"]).selectExpr("node", "inline(spots)", "ring", "n")
+        contents = self._points.groupBy("node", "box", "bx", "by", "bz").count().groupBy("node", "box")
+        contents = contents.agg(F.expr("collect_list(struct(bx, by, bz, double(count))) AS points"))
+        work = (
+            cut.selectExpr("node", "block", "box", f"box div {_BOXES_PER_COUNT} AS part")
+            .join(contents, ["node", "box"])
+            .repartition(4 * probes.sparkSession.sparkContext.defaultParallelism, "node", "block", "part")
+            .groupBy("node", "block", "part")
+            .agg(F.expr("collect_list(points) AS boxes"))
+        )
+        parts = cut.selectExpr("node", "block", f"box div {_BOXES_PER_COUNT} AS part").distinct()
+        work = work.join(parts.join(members, ["node", "block"]).hint("merge"), ["node", "block", "part"])
+        counts = alike.union(work.select("node", "spots", "boxes").mapInArrow(_ring_counter(edges), alike.schema))
         return lookup_join(probes, counts.groupBy(*_SPOT, "ring").agg(F.expr("sum(n) AS n")), _SPOT)
 
     def _with_points(self, probes: DataFrame) -> DataFrame:
@@ -121,6 +143,51 @@ def _parent_boxes(boxes: DataFrame) -> DataFrame:
     return parents.agg(F.expr("sum(n) AS n"), *bounds, F.expr("min(copy_no) AS copy_no"))
 
 
+def _probe_blocks(probes: DataFrame) -> DataFrame:
+    """Runs of distinct probe positions along the curve: their ``spots``, within ``spread`` of a centre."""
+    on_curve = with_cell(probes, MAX_NSIDE, "curve", "a_ra", "a_decl")
+    spots = materialize(on_curve.groupBy(*_SPOT).agg(F.expr("max(reach) AS reach"), F.expr("min(curve) AS curve")))
+    blocks = with_rank(spots, ["node"], ["curve", *_SPOT[1:]]).groupBy(
+        "node", F.expr(f"rank div {POINTS_PER_BOX * _BOXES_PER_BLOCK} AS block")
+    )
+    spread = f"(sqrt({squared_length_sql('max(a{0}) - min(a{0})')}) / 2 + 1e-14)"
+    return blocks.agg(
+        F.expr("collect_list(struct(ax, ay, az)) AS spots"),
+        F.expr(f"{spread} AS spread"),
+        F.expr(f"pow(sqrt(max(reach)) + {spread}, 2) AS reach"),
+        *(F.expr(f"(min(a{axis}) + max(a{axis})) / 2 AS a{axis}") for axis in AXES),
+    )
+
+
+def _ring_counter(edges: Sequence[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function, as a closure so that executors need not have this package installed."""
+    edges, names = np.array(edges), [*_SPOT, "ring", "n"]
+
+    def under_each_edge(spots: np.ndarray, points: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        below, above = points.min(axis=1)[:, None] - spots, spots - points.max(axis=1)[:, None]
+        near, far = (np.maximum(below, above).clip(0) ** 2).sum(axis=0), (np.minimum(below, above) ** 2).sum(axis=0)
+        counts = (far < edges[:, None]) * copies.sum()
+        cuts = (near < edges[:, None]) & (edges[:, None] <= far)
+        unsure = np.flatnonzero(cuts.any(axis=0))
+        gaps = np.zeros((len(unsure), len(copies)))
+        for own, other in zip(spots[:, unsure], points):
+            steps = np.subtract.outer(own, other)
+            gaps += np.square(steps, out=steps)
+        for edge in np.flatnonzero(cuts.any(axis=1)):
+            counts[edge, unsure] = np.einsum("ij,j->i", gaps < edges[edge], copies)
+        return counts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, spots, boxes in (row for batch in batches for row in zip(*batch.columns)):
+            spots, contents = np.array(spots.values.flatten()), (np.array(box.values.flatten()) for box in boxes)
+            in_rings = np.diff(sum(under_each_edge(spots, box[:3], box[3]) for box in contents), axis=0, prepend=0)
+            rings, found = in_rings.nonzero()
+            totals = rings.astype(np.int32), in_rings[rings, found].astype(np.int64)
+            yield pa.record_batch([pa.repeat(node, len(found)), *spots[:, found], *totals], names=names)
+
+    return count
+
+
 def _spots(probes: DataFrame) -> DataFrame:
     """The different searches among the probes. Copies of a position get the same answer.
 

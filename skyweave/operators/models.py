@@ -20,6 +20,11 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether there was too little to learn from: under three labels, or only one class."""
+        return not self.weights
+
     @property
     def score_sql(self) -> str:
         """The model's linear score of a row."""

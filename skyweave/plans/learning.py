@@ -136,7 +136,7 @@ def photo_redshift(spark: SparkSession, data_dir: str, output_dir: str | None =
     errors = labelled.where("held_out AND z > 0").selectExpr(
         "count(*) AS n_held_out", f"percentile_approx(abs({z_pred} - z) / (1 + z), 0.5) AS median_error"
     )
-    output.report(errors.first().asDict())
+    output.report(errors.first().asDict() | {"constant_model": model.is_constant})
     return described.selectExpr("row_id", "object_id", "held_out", f"{z_pred} AS z_pred")
 
 
@@ -158,7 +158,8 @@ def star_galaxy(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     held_out = labelled.where("held_out").selectExpr(p_star, f"double({is_star}) AS label")
     n_stars, n_others = held_out.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="p_star").evaluate(held_out) if n_stars and n_others else None
-    output.report({"n_held_out_stars": n_stars, "n_held_out_others": n_others, "area_under_roc": area})
+    figures = {"n_held_out_stars": n_stars, "n_held_out_others": n_others, "area_under_roc": area}
+    output.report(figures | {"constant_model": model.is_constant})
     return described.selectExpr("row_id", "object_id", "held_out", p_star)
 
 

@@ -5,6 +5,8 @@ loss of any executor, can be read column by column, and tells the optimizer its
 broadcast only if it really is small.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -23,14 +25,19 @@ _lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without a setting."""
+    """The folder that all executors can reach. Only a local session may do without a setting.
+
+    It then gets a temporary folder, which is removed when Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyweave-"))
+    temporary = tempfile.mkdtemp(prefix="skyweave-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

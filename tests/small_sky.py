@@ -48,7 +48,11 @@ TABLES = {
         (2, "b", *north(Q, 0.1), 1728, 1, 18.0, 21.0, 2.0),
         (3, "c", *north(R, 5), 1984, 0, 18.0, 17.0),
     ],
-    "ir_index": [*[("a", *north(P, -0.3), 1472, 0)] * 2, ("b", *north(Q, 0.1), 1728, 0), ("gone", *north(R, 0), 1984, 3)],
+    "ir_index": [
+        *[("a", *north(P, -0.3), 1472, 0)] * 2,
+        ("b", *north(Q, 0.1), 1728, 0),
+        ("gone", *north(R, 0), 1984, 3),
+    ],
     "spec_records": [
         spectrum(1, "b'1'", z=0.12),
         spectrum(2, "2", z=0.15),
@@ -348,7 +352,10 @@ RESULTS = {
         "is_extended wave_bin n_samples n_spectra mean_flux",
         [(True, wave_bin, 1, 1, flux) for wave_bin, flux in ((69, 1), (71, 1), (95, 4), (98, 4))],
     ),
-    "standard_index_load": ("image_object_id image_row_id image_flux_sum ir_row_id sep_arcsec", [("11", 1, 50, 1, 0.4)]),
+    "standard_index_load": (
+        "image_object_id image_row_id image_flux_sum ir_row_id sep_arcsec",
+        [("11", 1, 50, 1, 0.4)],
+    ),
     "stream_coincidences": ("a_detection_id b_detection_id sep_arcsec gap_seconds", [(1, 2, 0.3, 600)]),
     "stream_index_upsert": ("object_id change_id ra outcome", [(11, 1, None, "deleted"), (14, 3, 270, "updated")]),
     "stream_match": (
@@ -362,7 +369,10 @@ RESULTS = {
         [(date(2024, 3, 9), "ridge", 1, 0, 0, 0, None)]
         + [(date(2024, 3, 10), "mesa", 2, 2, 0, 1, 0.2), (date(2024, 3, 10), "ridge", 3, 0, 1, 1, 0.1)],
     ),
-    "stream_object_history": ("object_id band n_detections last_seen mean_mag last_mag", [(11, "g", 2, at(600), 21, 22)]),
+    "stream_object_history": (
+        "object_id band n_detections last_seen mean_mag last_mag",
+        [(11, "g", 2, at(600), 21, 22)],
+    ),
     "survey_match_matrix": (
         "left_survey right_survey n_left n_initial n_final n_right_used",
         [("spec", "image", 4, 3, 2, 1), ("spec", "ir", 4, 3, 3, 2), ("image", "spec", 5, 4, 3, 3)]

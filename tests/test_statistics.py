@@ -127,10 +127,11 @@ def test_magnitude_decides_between_two_objects_at_one_position(spark):
 
 def test_the_likelihood_ratio_job_covers_both_surveys(spark, small_tables, exact):
     rated = learning.likelihood_ratio_match(spark, small_tables)
-    candidates = exact(f"SELECT b.survey, a.row_id, b.row_id FROM {pairs('spec_catalog', ALL_CATALOGS, 5)} ORDER BY ALL")
+    close = pairs("spec_catalog", ALL_CATALOGS, 5)
+    candidates = exact(f"SELECT b.survey, a.row_id, b.row_id AS candidate FROM {close} ORDER BY ALL")
     assert tuples(rated, "survey", "spec_row_id", "candidate_row_id") == [row for row in candidates if row[0] != "spec"]
     best = rated.where("is_best AND reliability BETWEEN 0 AND 1")
-    expected = exact(f"SELECT DISTINCT b.survey, a.row_id FROM {pairs('spec_catalog', ALL_CATALOGS, 5)} ORDER BY ALL")
+    expected = exact(f"SELECT DISTINCT b.survey, a.row_id FROM {close} ORDER BY ALL")
     assert tuples(best, "survey", "spec_row_id") == [row for row in expected if row[0] != "spec"]
 
 

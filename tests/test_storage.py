@@ -152,7 +152,7 @@ def test_a_long_list_of_partitions_still_prunes_and_lists_no_other_cell(spark, t
     survey = StoredSurvey.write(frame(spark, rows, SURVEY), str(tmp_path / "survey"))
     spoil(tmp_path / "survey/healpix=7/object_group_id=12")
     spoil(tmp_path / "survey/healpix=-8")
-    wanted = spark.range(60_000).selectExpr("int(id div 20 - 1) AS healpix", "smallint(id % 20 * 2 + 1) object_group_id")
+    wanted = spark.range(60_000).selectExpr("int(id div 20 - 1) healpix", "smallint(id % 20 * 2 + 1) object_group_id")
     found = survey.read(wanted.union(wanted))
     assert tuples(found) == [rows[0], rows[2]]
     assert not [path for path in found.inputFiles() if "healpix=-8" in path]
