@@ -13,7 +13,7 @@ ALL_CATALOGS = """(
 SEPARATION = """7200 * degrees(asin(least(1, sqrt(
     sin(radians(a.decl::DOUBLE - b.decl::DOUBLE) / 2) ^ 2
     + cos(radians(a.decl::DOUBLE)) * cos(radians(b.decl::DOUBLE))
-        * sin(radians(a.ra::DOUBLE - b.ra::DOUBLE) / 2) ^ 2))))"""
+        * sin(radians(a.ra::DOUBLE % 360 - b.ra::DOUBLE % 360) / 2) ^ 2))))"""
 
 
 def usable(rows: str) -> str:

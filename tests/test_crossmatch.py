@@ -87,7 +87,7 @@ def test_an_aligned_row_needs_a_counterpart_in_every_survey(aligned):
 
 def test_filter_and_map_keep_the_members_in_step(aligned):
     changed = aligned.filter("main.row_id = 2").map(lambda name: {"object_id": F.upper(f"{name}.object_id")})
-    assert [[member.object_id for member in match.values()] for match in changed] == [["B", "X", "P"]]
+    assert tuples(changed.rows, *(f"{name}.object_id" for name in changed)) == [("B", "X", "P")]
 
 
 def test_separation_from_tiny_to_antipodal(spark):
