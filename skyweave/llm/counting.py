@@ -3,8 +3,11 @@
 A table of all n-grams is larger than the corpus, so it can be neither broadcast nor joined row by row at a fair
 price. Here each block sends its distinct fingerprints, sorted and delta-coded, to the shards that own their
 ranges. A shard adds them up and answers with the counts alone, in the order asked. The answers are then cogrouped
-with the block's compressed rows. That costs about five shuffled bytes per n-gram. No key is hot, because a block
-mentions each key once, and no task holds more than one block or one shard.
+with the block's compressed rows. No key is hot, because a block mentions each key once, and no task holds more than
+one block or one shard.
+
+That costs about five shuffled bytes per n-gram as long as a block has dozens of keys for each shard, which holds up
+to a few hundred gigabytes of text. Beyond that the cost rises towards that of an ordinary join, one row per key.
 """
 
 import math

@@ -19,7 +19,7 @@ from skyweave.llm.arrays import distinct, list_column, tally_pairs
 from skyweave.llm.personal_data import HINT_PATTERN, Span, find_personal_data
 from skyweave.llm.tasks import Columns, map_texts, text_function
 from skyweave.llm.words import WHITESPACE_AND_PUNCTUATION, Words
-from skyweave.operators.joins import broadcast_if_small
+from skyweave.operators.joins import broadcast_if_small, lookup_join
 from skyweave.sources.scratch import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -88,7 +88,7 @@ def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimit
     holding = _terms_per_text(texts, together, limits).groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.ln(texts.count() / F.col("n_entity"))
     disclosure = F.try_divide(information + F.ln(F.col("count") / F.col("n_term")), information)
-    rated = together.join(entities, "entity").join(holding, "term").select("term", disclosure.alias("disclosure"))
+    rated = lookup_join(together.join(entities, "entity"), holding, ["term"]).withColumn("disclosure", disclosure)
     over = rated.where(F.col("disclosure") >= limits.max_disclosure)
     return materialize(over.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 

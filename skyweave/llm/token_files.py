@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from skyweave.llm.arrays import binary_column, from_binary_column, list_column, offsets_of
 from skyweave.llm.rans import Block, FrequencyTable, encode_block
-from skyweave.llm.tasks import Columns, Output, chunks, column_type, map_texts
+from skyweave.llm.tasks import Columns, Output, chunks, column_type, map_texts, shuffle_partitions
 from skyweave.llm.tokens import Vocabulary
 from skyweave.sources import files
 from skyweave.sources.scratch import materialize, scratch_scope
 
 BLOCK_TOKENS = 1 << 21
-FILE_TOKENS = 1 << 24
+MIN_FILE_TOKENS = 1 << 24
+MAX_FILE_TOKENS = 1 << 28
 
 # Rows are large here, so row groups are kept small and their size is checked after every row.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
@@ -50,7 +51,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary) -> Non
         tokenized = materialize(tokenized, compression="zstd", **_SMALL_ROW_GROUPS)
         counts = _count_ids(tokenized, narrow, vocabulary.size)
         table = FrequencyTable.from_counts(counts)
-        n_files = max(1, math.ceil(counts.sum() / FILE_TOKENS))
+        file_tokens = min(max(counts.sum() / shuffle_partitions(spark), MIN_FILE_TOKENS), MAX_FILE_TOKENS)
+        n_files = max(1, math.ceil(counts.sum() / file_tokens))
         ordered = tokenized.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "ids")
         blocks = _encode(ordered, narrow, table)
         blocks.write.options(compression="none", **_SMALL_ROW_GROUPS).parquet(f"{path}/blocks")

@@ -94,7 +94,7 @@ def test_damage_and_a_foreign_table_are_noticed():
 
 
 def test_files_hold_all_rows_in_id_order(spark, word_vocabulary, library_ids, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "FILE_TOKENS", 6000)
+    monkeypatch.setattr(token_files, "MAX_FILE_TOKENS", 6000)
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 1500)
     chance, words = random.Random(2), vocabulary(300)
     rows = with_odd_rows([prose(chance, words, chance.randint(1, 120)) for _ in range(120)])
