@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyweave.llm.jaccard import drop_near_copies
 from skyweave.llm.mixing import mix
 from skyweave.llm.prefix_filter import Similarity
-from skyweave.llm.queries import MIXTURE, TOXIC_FROM, packing_layout, read_corpus_table, toxicity_model
+from skyweave.llm.queries import MIXTURE, TOXIC_FROM, packed, read_corpus_table, toxicity_model
 from skyweave.llm.sanitising import sanitise
 from skyweave.sources.scratch import materialize_outcome
 
@@ -55,8 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a sequence. A null text is the end token alone."""
-    return packing_layout(docs)
+    """Give the token ``ids`` of every piece of every row, copies included, a place in a sequence.
+
+    :func:`skyweave.llm.packing.assemble` joins them into one row per sequence. A null text is the end token alone.
+    """
+    return packed(docs)
 
 
 STAGES = [

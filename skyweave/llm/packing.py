@@ -61,7 +61,8 @@ def pack(
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    items = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("lot")))
+    items = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("lot"))
+    items = materialize(items, compression="zstd")
     # The rows of one length are ranked in slices of the hash range, so a very common length spreads over all tasks.
     slice_bits = shuffle_partitions(spark).bit_length()
     items = items.withColumn("slice", F.shiftright("lot", 64 - slice_bits))

@@ -61,16 +61,17 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per piece of a document, its place in a sequence of 4096 tokens and the CRC-32 of its ids. Id 1 ends a text."""
+def packed(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Per piece of a document, its ids, their CRC-32 and its place in a sequence of 4096 tokens. Id 1 ends a text."""
     vocabulary = Vocabulary.load(docs.sparkSession, VOCABULARY_FILE, end_id=1, folder=tokenizer_dir)
-    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, SEQUENCE_TOKENS, identity=("doc_id", "piece", "ids_crc32"))
+    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    placed = pack(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS, ("doc_id", "piece", "ids_crc32"))
+    return placed.selectExpr("* EXCEPT (ids)", "ids") if keep_ids else placed
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
+    """Where every piece of every document is :func:`packed`, with the digest of its ids in their place."""
+    return packed(read_corpus_table(spark, data_dir), tokenizer_dir, keep_ids=False)
 
 
 def stored_tokens(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -40,6 +41,8 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     )
     n_tokens = sum(len(library_ids(row.text)) + 1 for row in results["mixing"])
     assert sum(row.length for row in results["packing"]) == n_tokens
+    stored = {tuple(np.frombuffer(row.ids, "<u4")) for row in results["packing"] if row.doc_id == 42}
+    assert stored == {(*library_ids("write to [EMAIL]"), 1)}
 
 
 def test_an_empty_table_passes_through(spark, tiny_tables):
