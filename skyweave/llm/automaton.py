@@ -54,9 +54,12 @@ class BackoffAutomaton:
     ):
         self._n_words, self._boundary, self._memory = len(unigram_probabilities), boundary, len(levels)
         arcs, failures, n_states = [], [([ROOT], [0.0])], 1
+        # Per n-gram of the order in hand: ``sources`` is the state of its history, ``shorter`` the state of its longest
+        # proper suffix that is one, and ``targets`` the state that its arc leads to.
         words, count, probability = np.arange(self._n_words), counts[0], unigram_probabilities
         seen, sources, shorter = words, np.full(self._n_words, ROOT), np.full(self._n_words, ROOT)
         for level, level_counts in zip(levels, counts[1:]):
+            # Nothing before a boundary is remembered, so it is a state only on its own.
             states = np.flatnonzero((count > 0) & ((words != boundary) | (not arcs)))
             targets = shorter.copy()
             targets[states], n_states = n_states + np.arange(len(states)), n_states + len(states)

@@ -37,6 +37,37 @@ class QualityTraining:
     learning_rate: float = 1.0
 
 
+def _word_pairs(words: Words) -> np.ndarray:
+    """A fingerprint of each word together with the one before it in its text."""
+    before = np.roll(words.fingerprints, 1)
+    before[words.offsets[words.text_numbers] == np.arange(len(words))] = 0
+    # All pairs of a word with itself are one feature, so that stuttering is recognised in unseen words too.
+    return np.where(before == words.fingerprints, 0, chain(before, words.fingerprints))
+
+
+def _within_words(words: Words, chosen: np.ndarray, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """For each chosen word, its own fingerprint and those of its character n-grams; and the offsets of these lists.
+
+    A space on either side marks where the word begins and ends.
+    """
+    padded_lengths = words.ends[chosen] - words.starts[chosen] + 2
+    bounds = offsets_of(padded_lengths)
+    spelled = np.frombuffer(words.data, np.uint8)[ranges(words.starts[chosen] - 1, padded_lengths)]
+    spelled[bounds[:-1]] = spelled[bounds[1:] - 1] = ord(" ")
+    letters = np.append(np.flatnonzero(spelled & 0xC0 != 0x80), len(spelled))
+    first_letters, data = np.searchsorted(letters, bounds), spelled.tobytes() + bytes(8)
+
+    counts = [np.maximum(np.diff(first_letters) - size + 1, 0) for size in sizes]
+    offsets = offsets_of(sum(counts, np.ones(len(chosen), np.int64)))
+    prints, free = np.empty(offsets[-1], np.uint64), offsets[:-1] + 1
+    prints[offsets[:-1]] = words.fingerprints[chosen]
+    for size, count in zip(sizes, counts):
+        starts = ranges(first_letters[:-1], count)
+        prints[ranges(free, count)] = span_fingerprints(data, letters[starts], letters[starts + size])
+        free += count
+    return prints, offsets
+
+
 class _Subwords:
     """The hashed features of a batch of texts. Those within a word are worked out once per distinct word."""
 
@@ -45,27 +76,9 @@ class _Subwords:
         samples, self._word_numbers = distinct(words.fingerprints)
         self._offsets, self._text_numbers = words.offsets, words.text_numbers
         self.has_words = np.diff(words.offsets) > 0
-
-        before = np.roll(words.fingerprints, 1)
-        before[words.offsets[words.text_numbers] == np.arange(len(words))] = 0
-        # All pairs of a word with itself are one feature, so that stuttering is recognised in unseen words too.
-        pairs = np.where(before == words.fingerprints, 0, chain(before, words.fingerprints))
-
-        padded_lengths = words.ends[samples] - words.starts[samples] + 2
-        bounds = offsets_of(padded_lengths)
-        spelled = np.frombuffer(words.data, np.uint8)[ranges(words.starts[samples] - 1, padded_lengths)]
-        spelled[bounds[:-1]] = spelled[bounds[1:] - 1] = ord(" ")
-        letters = np.append(np.flatnonzero(spelled & 0xC0 != 0x80), len(spelled))
-        first_letters, data = np.searchsorted(letters, bounds), spelled.tobytes() + bytes(8)
-        counts = [np.maximum(np.diff(first_letters) - size + 1, 0) for size in settings.character_ngrams]
-        self._inner_offsets = offsets_of(sum(counts, np.ones(len(samples), np.int64)))
-        inner, free = np.empty(self._inner_offsets[-1], np.uint64), self._inner_offsets[:-1] + 1
-        inner[free - 1] = words.fingerprints[samples]
-        for size, count in zip(settings.character_ngrams, counts):
-            starts = ranges(first_letters[:-1], count)
-            inner[ranges(free, count)] = span_fingerprints(data, letters[starts], letters[starts + size])
-            free += count
-        self._inner, self._pairs = ((keys >> 64 - settings.bucket_bits).view(np.int64) for keys in (inner, pairs))
+        inner, self._inner_offsets = _within_words(words, samples, settings.character_ngrams)
+        to_bucket = 64 - settings.bucket_bits
+        self._inner, self._pairs = (inner >> to_bucket).view(np.int64), (_word_pairs(words) >> to_bucket).view(np.int64)
 
     def means(self, table: np.ndarray) -> np.ndarray:
         """Per text, the mean of its features' rows of a table; zeros for a text without words."""
