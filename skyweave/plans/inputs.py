@@ -67,15 +67,16 @@ def aligned_surveys(
     data_dir: str,
     surveys: Sequence[str] = SURVEYS,
     tolerance_arcsec: float = MATCH_RADIUS_ARCSEC,
+    summed: Sequence[str] = (),
 ) -> AlignedSurveys:
     """The surveys' full records, aligned on the first, straight from the input tables.
 
-    Spectra and cutouts also have their ``flux_sum``, so a job that needs no more moves no payload.
-    It is worked out for matched records only.
+    The spectra or cutouts of the ``summed`` surveys also have their ``flux_sum``, so a job that needs no more
+    moves no payload. It is worked out for matched records only.
     """
-    matches = materialize(match_all(coordinates_by_survey(spark, data_dir, surveys), tolerance_arcsec))
-    records = {
-        name: with_flux_sum(sieved(full_records(spark, data_dir, name), matches.selectExpr(f"{name}_row_id AS row_id")))
-        for name in surveys
-    }
+    matches = match_all(coordinates_by_survey(spark, data_dir, surveys), tolerance_arcsec)
+    matches = materialize(matches) if summed else matches
+    records = {name: full_records(spark, data_dir, name) for name in surveys}
+    for name in summed:
+        records[name] = with_flux_sum(sieved(records[name], matches.selectExpr(f"{name}_row_id AS row_id")))
     return AlignedSurveys.from_columns(with_sides(matches, records), surveys)
