@@ -21,7 +21,7 @@ from skyweave.llm.tasks import Columns, map_texts, text_function
 from skyweave.llm.words import WHITESPACE_AND_PUNCTUATION, Words
 from skyweave.sources.scratch import materialize, scratch_scope
 
-STEM_CHARACTERS = 5
+STEM_CHARACTERS = (4, 6)
 _SHORT_TEXT_WORDS = 200
 
 
@@ -40,7 +40,7 @@ class ToxicityTraining:
     min_evidence: float = 5.0
     steps: int = 400
     learning_rate: float = 0.05
-    weight_decay: float = 1e-4
+    weight_decay: float = 1e-5
 
 
 class Features(NamedTuple):
@@ -145,10 +145,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word and its stem, the number of the text that each is from, and the texts' lengths in words."""
+    """Every word and its stems, the number of the text that each is from, and the texts' lengths in words."""
     words = Words(pc.utf8_lower(texts), separators=WHITESPACE_AND_PUNCTUATION)
-    terms = np.concatenate([words.fingerprints, words.stems(STEM_CHARACTERS)]).view(np.int64)
-    return terms, np.tile(words.text_numbers, 2), np.diff(words.offsets)
+    terms = np.concatenate([words.fingerprints, *map(words.stems, STEM_CHARACTERS)]).view(np.int64)
+    return terms, np.tile(words.text_numbers, 1 + len(STEM_CHARACTERS)), np.diff(words.offsets)
 
 
 def _features(texts: pa.Array, known_terms: np.ndarray) -> Features:
