@@ -5,11 +5,13 @@ before it kept. All but the last return the columns they were given, extra ones
 stage accepts nulls in any column, repeated rows and an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave import build_session, publish
 from skyweave.llm.jaccard import drop_near_copies
 from skyweave.llm.mixing import mix
 from skyweave.llm.prefix_filter import Similarity
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    publish(run(build_session(), options.data_dir), options.output)

@@ -85,9 +85,10 @@ class _Encoder:
     def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids and how many each has. Long strings with a marker after each word encode twice as fast."""
         marker, _ = self._whole([_MARKER])
-        ids, _ = self._whole([_MARKER.join(group) + _MARKER for group in batched(words, _WORDS_PER_STRING)])
-        if len(marker) == 1 and len(ends := np.flatnonzero(ids == marker)) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        if len(marker) == 1:
+            ids, _ = self._whole([_MARKER.join(group) + _MARKER for group in batched(words, _WORDS_PER_STRING)])
+            if len(ends := np.flatnonzero(ids == marker)) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         ids, offsets = self._whole(words)
         return ids, np.diff(offsets)
 
