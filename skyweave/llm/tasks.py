@@ -23,6 +23,9 @@ from skyweave.sources.scratch import application_folder
 Columns = dict[str, Any]
 
 CHUNK_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 4_900_000
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 16
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -31,10 +34,16 @@ _lock = threading.Lock()
 
 
 class Output:
-    """The columns that a task function returns. Declaring them also sends this library to the executors."""
+    """The columns that a task function returns. Declaring them also readies the session for such functions.
+
+    This library is sent to the executors. And unless the session has its own limit on Arrow batches, it gets a small
+    one: a batch is held several times over outside the heap, where Spark's 64 MB of text would crowd an executor.
+    """
 
     def __init__(self, spark: SparkSession, columns: str):
         _ship_library(spark)
+        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
         self.schema = StructType.fromDDL(columns)
         self._arrow = to_arrow_schema(self.schema)
 
