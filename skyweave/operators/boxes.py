@@ -58,6 +58,21 @@ class BoxLevels:
             probes = _visit(probes, boxes).select(*columns)
         return self._with_points(probes).where(f"{GAP} <= reach")
 
+    def witnesses(self, probes: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Enough of the :meth:`pairs` to show each probe every value of the points' columns ``by`` in its reach.
+
+        A box that lies well inside the reach shows one point per value. Only the boxes on its edge are opened.
+        """
+        columns, found = [*quoted(probes), "box"], []
+        inside = F.expr(f"sqrt({_FAR}) + 1e-13 < sqrt(reach)")
+        for depth, boxes in enumerate(self._levels, 1):
+            enclosing = F.expr(f"box div {BOXES_PER_PARENT ** (len(self._levels) - depth)}")
+            shown = self._points.withColumn("box", enclosing).dropDuplicates(["node", "box", *by])
+            visits = _visit(probes, boxes)
+            found.append(lookup_join(visits.where(inside).select(*columns), shown, ["node", "box"]).drop("box"))
+            probes = visits.where(~inside).select(*columns)
+        return union_all([*found, self._with_points(probes).where(f"{GAP} <= reach")])
+
     def nearest(self, probes: DataFrame, k: int) -> DataFrame:
         """Every probe with the ``k`` nearest points of its node that are in reach.
 

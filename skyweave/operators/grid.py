@@ -126,6 +126,13 @@ class TileGrid:
             pairs = pairs.unionByName(self.boxes().pairs(self._in_crowds(probes)))
         return pairs
 
+    def witnesses(self, probes: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Pairs that include, for each probe, every value of the points' columns ``by`` in its reach."""
+        pairs = self._ordinary_pairs(probes)
+        if self.is_crowded:
+            pairs = pairs.unionByName(self.boxes().witnesses(self._in_crowds(probes), by))
+        return pairs
+
     def nearest_candidates(self, probes: DataFrame, k: int) -> DataFrame:
         """Pairs that include each probe's ``k`` nearest points in reach."""
         pairs = self._ordinary_pairs(probes)

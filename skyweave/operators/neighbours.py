@@ -30,6 +30,7 @@ _RADII_PER_TILE = 3
 _FINEST_TILE_ARCSEC = 8.0
 _FINEST_CONE_TILE_ARCSEC = 32.0
 _CONE_TILE_GROWTH = 16
+_CONE_RADIUS = f"coalesce(a_radius_arcsec, {double_sql(MATCH_RADIUS_ARCSEC)})"
 _FIRST_LOOK_ARCSEC = 4.0
 _BEYOND_ANY_GAP = 5.0
 
@@ -184,8 +185,26 @@ def pairs_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] =
     Each cone uses a grid that suits its radius, and the catalog is laid on each grid in use. There are
     at most five, since their tiles grow sixteen-fold.
     """
-    radius = f"coalesce(a_radius_arcsec, {double_sql(MATCH_RADIUS_ARCSEC)})"
-    finest = double_sql(_FINEST_CONE_TILE_ARCSEC)
+    grid, probes = _on_cone_grids(cones, catalog)
+    return named_sides(_inside_cones(grid.pairs(probes)), names, "sep_arcsec")
+
+
+def groups_in_cones(
+    cones: DataFrame, catalog: DataFrame, by: Sequence[str], names: Sequence[str] = SIDES
+) -> DataFrame:
+    """Each cone, as in :func:`pairs_in_cones`, once with every value of the catalog's columns ``by`` inside it.
+
+    In a crowd, only the rows near a cone's edge are looked at one by one.
+    """
+    grid, probes = _on_cone_grids(cones, catalog)
+    values = [f"b_{name}" for name in by]
+    found = _inside_cones(grid.witnesses(probes, values))
+    return named_sides(found.select(*(f"`a_{name}`" for name in cones.columns), *values), names).distinct()
+
+
+def _on_cone_grids(cones: DataFrame, catalog: DataFrame) -> tuple[TileGrid, DataFrame]:
+    """The catalog on every grid in use, and the cones as probes on their own."""
+    radius, finest = _CONE_RADIUS, double_sql(_FINEST_CONE_TILE_ARCSEC)
     level = f"greatest(int(ceil(log({_CONE_TILE_GROWTH}, least({radius}, {HALF_TURN_ARCSEC}) / 2 / {finest}))), 0)"
     side = f"({finest} * pow({_CONE_TILE_GROWTH}, level))"
     probes = as_probes(cones).where(f"{radius} > 0 AND {finite_sql(radius)}")
@@ -193,8 +212,11 @@ def pairs_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] =
     levels = probes.selectExpr("collect_set(level)").first()[0] or [0]
     points = as_points(catalog).selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
     grid = TileGrid(in_tiles(points, side).drop("level"), over_tiles(sampled(probes), radius, side))
-    pairs = grid.pairs(over_tiles(probes, radius, side)).selectExpr("*", SEP_ARCSEC)
-    return named_sides(pairs.where(f"sep_arcsec < {radius}"), names, "sep_arcsec")
+    return grid, over_tiles(probes, radius, side)
+
+
+def _inside_cones(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("*", SEP_ARCSEC).where(f"sep_arcsec < {_CONE_RADIUS}")
 
 
 def count_in_rings(

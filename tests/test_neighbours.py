@@ -11,6 +11,7 @@ from skyweave.operators.cells import pairs_by_cells
 from skyweave.operators.neighbours import (
     RadiusSearch,
     count_in_rings,
+    groups_in_cones,
     in_region_of,
     nearest,
     nearest_anywhere,
@@ -18,6 +19,7 @@ from skyweave.operators.neighbours import (
     pairs_in_cones,
     pairs_within,
 )
+from skyweave.operators.vectors import as_points, as_probes, reach_sql
 from tests.sky import ARCSEC, FIELDS, awkward_sky, catalog, close_pairs, frame, scatter, separations, tuples
 
 LEFT, RIGHT = awkward_sky(1), awkward_sky(2)
@@ -124,6 +126,23 @@ def test_cones_have_their_own_radii(spark, crowding):
     assert tuples(found, *IDS) == sorted((i, j) for _, i, j in close_pairs(LEFT[: len(radii)], RIGHT, effective))
 
 
+def test_a_cone_meets_each_group_inside_it_once(spark, crowding):
+    radii = [0.3, 0.7, 1.0, 2.0, 5.0, 64.1, 3e5, 1e300] * 12
+    schema = "row_id bigint, ra double, decl double, radius_arcsec double"
+    cones = frame(spark, [(i, *LEFT[i], radius) for i, radius in enumerate(radii)], schema)
+    rows = catalog(spark, RIGHT).selectExpr("*", "if(row_id % 3 = 0, NULL, row_id % 40) AS shelf")
+    found = tuples(groups_in_cones(cones, rows, ["shelf"]), "left_row_id", "right_shelf")
+    pairs = close_pairs(LEFT[: len(radii)], RIGHT, np.array(radii)[:, None])
+    assert Counter(found) == Counter({(i, j % 40 if j % 3 else None) for _, i, j in pairs})
+
+
+def test_boxes_inside_the_reach_show_one_point_per_value(spark):
+    clump = spark.range(20_000).selectExpr("id AS row_id", "10 + id / 1e8 AS ra", "10D AS decl", "id % 2 AS shelf")
+    levels = boxes.BoxLevels(as_points(clump).selectExpr("*", "0 AS node"))
+    probe = as_probes(catalog(spark, [(10.0, 10.0)])).selectExpr("*", "0 AS node", f"{reach_sql('5D')} AS reach")
+    assert tuples(levels.witnesses(probe, ["b_shelf"]).groupBy("b_shelf").count()) == [(0, 5), (1, 5)]
+
+
 def test_ring_counts_equal_counted_pairs(spark, crowding):
     edges = [0.25, 1.0, 2.0, 8.0]
     found = count_in_rings(catalog(spark, LEFT), catalog(spark, RIGHT), edges, by=["row_id"])
