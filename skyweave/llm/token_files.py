@@ -29,6 +29,7 @@ BLOCK_TOKENS = 1 << 21
 MIN_FILE_TOKENS = 1 << 24
 MAX_FILE_TOKENS = 1 << 28
 
+_ORDERED_BYTES = 64
 # Rows are large here, so row groups are kept small and their size is checked after every row.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -37,7 +38,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary) -> Non
     """Tokenize all documents once, count all their ids, and write them to a new folder in ``doc_id`` order.
 
     A null or empty text is stored as the end id alone. Null ids come first. Rows with one ``doc_id`` are all
-    stored, in the byte order of their tokens. An empty table gives a corpus without blocks.
+    stored, ordered by the bytes of their first tokens and then by a digest of all; many such rows span several files.
+    An empty table gives a corpus without blocks.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     id_type, narrow = column_type(texts, "doc_id"), np.min_scalar_type(vocabulary.size - 1)
@@ -48,12 +50,14 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary) -> Non
 
     with scratch_scope(spark):
         tokenized = map_texts(texts, tokenize, f"doc_id {id_type}, ids binary")
+        tokenized = tokenized.withColumn("place", F.monotonically_increasing_id())
         tokenized = materialize(tokenized, compression="zstd", **_SMALL_ROW_GROUPS)
         counts = _count_ids(tokenized, narrow, vocabulary.size)
         table = FrequencyTable.from_counts(counts)
         file_tokens = min(max(counts.sum() / shuffle_partitions(spark), MIN_FILE_TOKENS), MAX_FILE_TOKENS)
         n_files = max(1, math.ceil(counts.sum() / file_tokens))
-        ordered = tokenized.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "ids")
+        order = ["doc_id", F.substring("ids", 1, _ORDERED_BYTES), F.xxhash64("ids"), "place"]
+        ordered = tokenized.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("place")
         blocks = _encode(ordered, narrow, table)
         blocks.write.options(compression="none", **_SMALL_ROW_GROUPS).parquet(f"{path}/blocks")
 

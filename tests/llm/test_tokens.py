@@ -114,6 +114,17 @@ def test_files_hold_all_rows_in_id_order(spark, word_vocabulary, library_ids, tm
     assert in_any_order(some) == in_any_order(row for row in found if row.doc_id in range(48))
 
 
+def test_a_heap_of_equal_rows_spreads_over_the_files(spark, word_vocabulary, library_ids, tmp_path, monkeypatch):
+    text = "the same row again"
+    length = len(library_ids(text)) + 1
+    monkeypatch.setattr(token_files, "MAX_FILE_TOKENS", 300 * length)
+    write_token_files(documents(spark, [(7, text)] * 1200), str(tmp_path), word_vocabulary)
+    per_file = [sum(pq.read_table(path)["n_tokens"].to_pylist()) for path in tmp_path.glob("blocks/*.parquet")]
+    assert len(per_file) == 4 and max(per_file) <= 400 * length
+    starts = sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect())
+    assert starts == list(range(0, 1200 * length, length))
+
+
 def test_an_empty_corpus_reads_as_empty(spark, word_vocabulary, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), word_vocabulary)
     assert read_token_files(spark, str(tmp_path)).collect() == []
