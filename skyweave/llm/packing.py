@@ -15,8 +15,11 @@ from skyweave.llm.arrays import binary_column, offsets_of, owners
 from skyweave.llm.packing_plan import Run, plan_packing
 from skyweave.llm.tasks import Columns, column_type, map_texts, shuffle_partitions
 from skyweave.llm.tokens import Vocabulary
+from skyweave.operators.joins import broadcast_if_small
 from skyweave.sources.scratch import materialize
 
+HEAP_ROWS = 1 << 14
+
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity`` into pieces of that length and a rest.
@@ -62,10 +65,7 @@ def pack(
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     items = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*identity).alias("lot"))
-    items = materialize(items, compression="zstd")
-    # The rows of one length are ranked in slices of the hash range, so a very common length spreads over all tasks.
-    slice_bits = shuffle_partitions(spark).bit_length()
-    items = items.withColumn("slice", F.shiftright("lot", 64 - slice_bits))
+    items = _in_slices(materialize(items.withColumn("origin", F.spark_partition_id()), compression="zstd"))
     slices = materialize(items.groupBy("length", "slice").count())
 
     runs = plan_packing(dict(slices.groupBy("length").sum("count").collect()), capacity, n_groups, large_share)
@@ -97,3 +97,17 @@ def assemble(packed: DataFrame) -> DataFrame:
         "parts.doc_id AS doc_ids",
         "parts.offset AS offsets",
     )
+
+
+def _in_slices(items: DataFrame) -> DataFrame:
+    """Add the ``slice`` in which a row is ranked among those of its length, so that no task ranks them all.
+
+    A slice is a part of the hash range. A heap of more than ``HEAP_ROWS`` rows with one hash gets adjacent slices of
+    its own, by the tasks that they came from. Its ranks are therefore the same however the input was partitioned.
+    """
+    n_partitions = shuffle_partitions(items.sparkSession)
+    heaps = items.groupBy("lot").count().where(F.col("count") > HEAP_ROWS).selectExpr("lot", "lot AS heap")
+    part = F.shiftright("lot", 64 - n_partitions.bit_length()).alias("part")
+    salt = F.when(F.col("heap").isNotNull(), F.col("origin") % n_partitions).alias("salt")
+    marked = items.join(broadcast_if_small(materialize(heaps)), "lot", "left")
+    return marked.select("row", "length", "lot", F.struct(part, "heap", salt).alias("slice"))

@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyweave.llm import packing
 from skyweave.llm.packing import assemble, cut_pieces, pack
 from skyweave.llm.packing_plan import linear_groups, plan_packing
 from skyweave.llm.queries import VOCABULARY_FILE, packed_pieces
 from skyweave.llm.tokens import Vocabulary
+from skyweave.session import setting
 from tests.llm.corpus import crc_of_ids, documents, in_any_order, prose, table_rows, vocabulary, with_odd_rows
 
 
@@ -86,6 +88,21 @@ def test_sequences_hold_exactly_the_pieces_of_odd_rows(spark, library_ids):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_a_heap_of_equal_rows_is_ranked_in_many_tasks_with_the_same_outcome(spark, monkeypatch):
+    monkeypatch.setattr(packing, "HEAP_ROWS", 100)
+
+    def placed(n_partitions):
+        ids = spark.range(0, 1500, 1, n_partitions).selectExpr("if(id % 3 = 0, id, 7) AS doc_id")
+        pieces = ids.selectExpr("doc_id", "0 AS piece", "doc_id % 10 + 1 AS length")
+        return pack(pieces, 32).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found, again = placed(8), placed(3)
+    count_valid_sequences([(row.sequence_id, row.offset, row.length) for row in found], 32)
+    assert len(found) == 1500 and max(Counter(row.task for row in found if row.doc_id == 7).values()) <= 500
+    assert in_any_order(row[:-1] for row in found) == in_any_order(row[:-1] for row in again)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     pieces = cut_pieces(documents(spark, []), Vocabulary.load(spark, VOCABULARY_FILE, end_id=1), 128)
     assert pack(pieces, 128).collect() == []
