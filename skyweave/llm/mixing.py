@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyweave.llm.tasks import shuffle_partitions
 from skyweave.llm.words import WORD_PATTERN
 from skyweave.operators.joins import broadcast_if_small, lookup_join
 from skyweave.operators.ranking import with_rank
@@ -20,6 +21,7 @@ from skyweave.sources.scratch import materialize, materialize_outcome
 
 MAX_NEWTON_STEPS = 100
 TOP_UP_DOCUMENTS = 256
+COPIES_PER_RUN = 1 << 14
 
 # A source is balanced when its expected words are within half a word, or this share, of its target.
 _TOLERANCE = 1e-6
@@ -85,10 +87,17 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     taken = materialize_outcome(docs.sparkSession, count_copies)
     planned = rows.select("doc_id", "row").join(broadcast_if_small(taken), "doc_id")
     # Rows that cannot be told apart are replaced by one of them, taken as often as all of them together.
-    planned = planned.where("n = 1").union(planned.where("n > 1").dropDuplicates(["doc_id"]))
+    planned = planned.where("n = 1").union(_in_runs(planned.where("n > 1").dropDuplicates(["doc_id"])))
     return planned.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
 
 
+def _in_runs(planned: DataFrame) -> DataFrame:
+    """Divide each row's ``copies`` into runs of bounded length, which are dealt to all tasks."""
+    runs = planned.withColumn("made", F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_RUN}))"))
+    runs = runs.repartition(shuffle_partitions(planned.sparkSession), "doc_id", "made")
+    return runs.withColumn("copies", F.expr(f"least(copies - made, {COPIES_PER_RUN})")).drop("made")
+
+
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 

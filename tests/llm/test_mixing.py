@@ -7,7 +7,8 @@ from fractions import Fraction
 
 import pytest
 
-from skyweave.llm.mixing import Mixture, mix, named_weights, plan_mix
+from skyweave.llm import mixing
+from skyweave.llm.mixing import Mixture, mix, named_weights, plan_mix, repeating_weights
 from skyweave.llm.queries import MIXTURE, source_mix
 from tests.llm.corpus import documents, in_any_order, table_rows, words_of
 
@@ -83,3 +84,10 @@ def test_the_mix_of_the_documents_is_as_near_as_whole_documents_allow(spark, tin
         assert own[0].target == pytest.approx(target) and all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
     assert not found
+
+
+def test_the_copies_of_a_heap_of_equal_rows_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_RUN", 40)
+    mixed = mix(documents(spark, [(7, "the same row", "web")] * 1000), Mixture(repeating_weights([1]), total_share=1.5))
+    per_task = mixed.selectExpr("spark_partition_id() AS task").groupBy("task").count().toArrow()["count"].to_pylist()
+    assert sum(per_task) == 1500 and max(per_task) <= 500
