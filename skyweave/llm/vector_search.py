@@ -83,8 +83,9 @@ class VectorIndex:
     def search_exactly(self, queries: DataFrame, k: int, exclude_own_id: bool = True) -> DataFrame:
         """The same as :meth:`search` by brute force, block against shard."""
 
-        def scan(_: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
-            return np.array([np.argsort(-(vectors @ query))[: 4 * k] for query in block])
+        def scan(shard: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
+            least_ids = shard["ids"][offsets_of(shard["n_ids"])[:-1]]
+            return np.array([np.lexsort((least_ids, -(vectors @ query)))[: 4 * k] for query in block])
 
         return self._merged(queries, k, exclude_own_id, scan)
 

@@ -63,6 +63,12 @@ def test_shards_and_blocks_merge_also_with_a_heap_of_copies(spark, monkeypatch,
     assert recall >= 0.95 and index.recall(queries, 10) == pytest.approx(recall)
 
 
+def test_the_exact_search_breaks_a_tie_of_many_different_vectors_by_id(spark):
+    rows = embeddings(spark, [(number, [1, number]) for number in range(100)])
+    found = VectorIndex.build(rows).search_exactly(rows.where("vec_id = 0"), 3).collect()
+    assert [row.vec_id for row in sorted(found)] == [1, 2, 3]
+
+
 def test_unusable_rows_take_no_part_and_all_others_are_returned(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
     usable = [(0, [1, 0]), (2, [2, 5]), (1, [2, -5]), (1, [2, -5]), (3, [-3e38, 1]), (4, [1])]
