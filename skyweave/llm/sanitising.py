@@ -4,7 +4,8 @@ After Sánchez and Batet (2016). Each address or number found by :mod:`skyweave.
 entity ``c`` with the information content ``-log p(c)``. A term ``t`` discloses the pointwise mutual information
 ``log(p(c, t) / (p(c) p(t)))`` of it, where ``p`` is the share of all documents that mention the entity, hold the
 term, or hold the term near the entity. A term that discloses nearly all of some entity's information, such as a rare
-surname, is generalised to its first letters wherever it occurs. If those disclose as much, it is removed.
+surname, is generalised to its first letters. If those disclose as much, it is removed. Every entity is rated, also one
+that a single document mentions.
 """
 
 from dataclasses import dataclass
@@ -31,8 +32,9 @@ _SIEVE_BITS = 26
 
 @dataclass(frozen=True)
 class DisclosureLimits:
-    """A term is near an entity within ``window_terms`` of it. That is evidence once ``min_documents`` show it. A term
-    may disclose less than ``max_disclosure`` of an entity's information; generalising keeps ``stem_characters``."""
+    """A term is near an entity within ``window_terms`` of it, and may disclose less than ``max_disclosure`` of its
+    information. Otherwise it is changed in the documents that mention the entity, and in all others too once
+    ``min_documents`` show it near the entity. Generalising keeps ``stem_characters``."""
 
     window_terms: int = 8
     min_documents: int = 2
@@ -55,11 +57,11 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     rows = docs.drop("spans").select(F.struct("*").alias("row"), _digest().alias("digest"))
     marked = rows.join(broadcast_if_small(marks, marks.select(F.explode("terms")).count()), "digest", "left")
 
-    def clean(originals: pa.Array, term_lists: pa.Array) -> Columns:
+    def clean(originals: pa.Array, pair_lists: pa.Array) -> Columns:
         cleaned, span_lists = [], []
-        for text, terms in zip(_strings(originals), term_lists.to_pylist()):
+        for text, pairs in zip(_strings(originals), pair_lists.to_pylist()):
             spans = find_personal_data(text)
-            if terms:
+            if pairs and (terms := _terms_to_change(text, spans, pairs)):
                 spans = sorted(spans + _term_spans(text, spans, terms, limits), key=lambda span: span.start)
             cleaned.append(_rewrite(text, spans, limits) if spans else None)
             span_lists.append(spans)
@@ -74,6 +76,7 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
 def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
     """The fingerprint ``term`` of each term or stem at or over the limit, and its highest ``disclosure`` (up to 1).
 
+    A row holds for the documents that mention its ``entity``, or for all documents if that is null.
     An entity that every document mentions carries no information, and so has no disclosing terms.
     """
     texts = docs.select("text")
@@ -82,7 +85,7 @@ def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimit
         lambda chunk: _contexts(chunk["text"], limits),
         "entity bigint, terms array<bigint>",
     ).select("entity", F.explode("terms").alias("term"))
-    together = materialize(near.groupBy("entity", "term").count().where(F.col("count") >= limits.min_documents))
+    together = materialize(near.groupBy("entity", "term").count())
     entities = together.where(F.col("term") == _ANY_TERM).selectExpr("entity", "count AS n_entity")
 
     holding = _terms_per_text(texts, together, limits).groupBy("term").agg(F.count("*").alias("n_term"))
@@ -90,7 +93,8 @@ def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimit
     disclosure = F.try_divide(information + F.ln(F.col("count") / F.col("n_term")), information)
     rated = lookup_join(together.join(entities, "entity"), holding, ["term"]).withColumn("disclosure", disclosure)
     over = rated.where(F.col("disclosure") >= limits.max_disclosure)
-    return materialize(over.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    scope = F.when(F.col("count") < limits.min_documents, F.col("entity")).alias("entity")
+    return materialize(over.groupBy("term", scope).agg(F.max("disclosure").alias("disclosure")))
 
 
 def _digest() -> Column:
@@ -168,9 +172,15 @@ def _terms_per_text(texts: DataFrame, wanted: DataFrame, limits: DisclosureLimit
 
 
 def _disclosing_terms_per_text(texts: DataFrame, disclosing: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The ``digest`` of each text with disclosing terms or stems, and those ``terms``."""
-    found = _terms_per_text(texts, disclosing, limits).join(broadcast_if_small(disclosing), "term", "semi")
-    return materialize(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
+    """The ``digest`` of each text with disclosing terms or stems, and those ``terms``, each with its ``entity``."""
+    found = _terms_per_text(texts, disclosing, limits).join(broadcast_if_small(disclosing), "term")
+    return materialize(found.groupBy("digest").agg(F.collect_set(F.struct("term", "entity")).alias("terms")))
+
+
+def _terms_to_change(text: str, entities: list[Span], pairs: list[dict]) -> list[int]:
+    """The terms that are changed in all documents, and those that disclose an entity of this text."""
+    mentioned = {_entity(span.kind, text[span.start : span.end]) for span in entities}
+    return [pair["term"] for pair in pairs if pair["entity"] is None or pair["entity"] in mentioned]
 
 
 def _term_spans(text: str, entities: list[Span], disclosing: list[int], limits: DisclosureLimits) -> list[Span]:

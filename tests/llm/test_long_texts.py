@@ -49,7 +49,7 @@ def test_the_classifiers_see_the_ending(spark, docs):
 
 
 def test_the_last_address_is_replaced(docs):
-    assert both(sanitise(docs), "text") == [BODY, BODY + ENDING.replace("pat@example.org", "[EMAIL]")]
+    assert both(sanitise(docs), "text") == [BODY, BODY + ENDING.replace("grobnak pat@example.org", "gro* [EMAIL]")]
 
 
 def test_all_shingles_tokens_and_words_count(docs):

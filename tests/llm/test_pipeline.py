@@ -33,7 +33,9 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     assert Counter(row[0] for row in rows) - ids["toxicity"] == {40: 1}
     assert ids["toxicity"] - ids["near_duplicates"] == {0: 1, 41: 1}
     changed = set(results["personal_data"]) - set(results["near_duplicates"])
-    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(42, "write to [EMAIL]", 16)]
+    # No other document holds "write" or "to", so here either word gives the address away.
+    sanitised = "[REMOVED] [REMOVED] [EMAIL]"
+    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(42, sanitised, 27)]
     assert ids["personal_data"] == ids["near_duplicates"]
     assert set(results["mixing"]) <= set(results["personal_data"]) and ids["mixing"][42] == 2
     assert in_any_order([row.doc_id] for row in results["packing"] if row.piece == 0) == in_any_order(
@@ -42,7 +44,7 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     n_tokens = sum(len(library_ids(row.text)) + 1 for row in results["mixing"])
     assert sum(row.length for row in results["packing"]) == n_tokens
     stored = {tuple(np.frombuffer(row.ids, "<u4")) for row in results["packing"] if row.doc_id == 42}
-    assert stored == {(*library_ids("write to [EMAIL]"), 1)}
+    assert stored == {(*library_ids(sanitised), 1)}
 
 
 def test_an_empty_table_passes_through(spark, tiny_tables):

@@ -64,7 +64,7 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_rows_stay(spark,
         "é MP@example.org is marzipanek, today": "é [EMAIL] is mar*, today",
         "ask Zyxwell at +1 (555) 010-0199": "ask [REMOVED] at [PHONE]",
         "zyxwell is +1 555 010 0199": "[REMOVED] is [PHONE]",
-        "Solitaire is at 192.0.2.1 today +378282246310005": "Solitaire is at [IP] today [PHONE]",
+        "Solitaire is at 192.0.2.1 today +378282246310005": "[REMOVED] is at [IP] today [PHONE]",
     }
     rows = with_odd_rows(["é ask at the market, it is open today"] * 40 + list(changes))
     docs = documents(spark, rows)
@@ -75,7 +75,22 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_rows_stay(spark,
     assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(expected)
     spans = {row.doc_id: list(map(tuple, row.spans)) for row in found}
     assert spans[41] == [("email", 2, 16), ("generalised", 20, 30)]
-    assert spans[44] == [("ip", 16, 25), ("phone", 32, 48), ("card", 33, 48)]
+    assert spans[44] == [("removed", 0, 9), ("ip", 16, 25), ("phone", 32, 48), ("card", 33, 48)]
+
+
+def test_an_entity_that_one_document_mentions_is_rated(spark):
+    texts = ["ask Marzipanek at mp@example.org", "ask Zyxwell at +1 555 010 0199", *["ask at the market"] * 10]
+    found = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == ["ask Mar* at [EMAIL]", "ask [REMOVED] at [PHONE]", *texts[2:]]
+
+
+def test_a_term_seen_near_an_entity_once_changes_only_where_that_entity_is_mentioned(spark):
+    texts = ["Zyxwell zw@example.org", "Zyxwell is at zw@example.org", "Zyxwell is at desk@example.org", "Zyxwell is"]
+    texts += ["it is at the market"] * 60
+    limits = DisclosureLimits(window_terms=1, max_disclosure=0.55)
+    found = sanitise(documents(spark, list(enumerate(texts))), limits).orderBy("doc_id").collect()
+    changed = ["[REMOVED] [EMAIL]", "[REMOVED] is at [EMAIL]", "Zyxwell is at [EMAIL]"]
+    assert [row.text for row in found] == changed + texts[3:]
 
 
 def test_the_terms_over_the_limit_equal_brute_force(spark):
@@ -95,10 +110,13 @@ def test_the_terms_over_the_limit_equal_brute_force(spark):
         return mutual_information / math.log(len(texts) / holding[entity])
 
     disclosing = {term for (entity, term), count in together.items() if count >= 2 and disclosure(entity, term) >= 0.55}
-    assert disclosing
+    seen_once = [pair for pair, count in together.items() if count == 1 and disclosure(*pair) >= 0.55]
+    assert disclosing and seen_once
     for row in sanitise(documents(spark, list(enumerate(texts))), limits).collect():
         changed = [texts[row.doc_id][span.start : span.end] for span in row.spans if span.kind != "email"]
-        assert changed == [word for word in texts[row.doc_id].split() if word in disclosing]
+        parts = texts[row.doc_id].split()
+        own = {term for entity, term in seen_once if entity in parts}
+        assert changed == [word for word in parts if word in disclosing | own]
 
 
 @pytest.mark.parametrize("texts", [[], ["all say a@example.org"] * 3])
