@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from skyweave.llm.tasks import shuffle_partitions
 from skyweave.llm.words import WORD_PATTERN
-from skyweave.operators.joins import broadcast_if_small, lookup_join
+from skyweave.operators.joins import broadcast_if_small, lookup_join, union_all
 from skyweave.operators.ranking import with_rank
 from skyweave.sources.scratch import materialize, materialize_outcome
 
 MAX_NEWTON_STEPS = 100
-TOP_UP_DOCUMENTS = 256
 COPIES_PER_RUN = 1 << 14
 
 # A source is balanced when its expected words are within half a word, or this share, of its target.
@@ -185,33 +184,47 @@ def _round(rated: DataFrame, n_sources: int, seed: int) -> DataFrame:
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place")
     )
+    queue = _serve(queue)
+
+    top_ups = broadcast_if_small(_top_ups(queue, n_sources))
+    copies = F.expr("floor(rate) + int(asks > 0 AND left >= 0 OR topped_up IS NOT NULL)")
+    return lookup_join(queue, top_ups, ["place"], "left").withColumn("copies", copies)
+
+
+def _serve(queue: DataFrame) -> DataFrame:
+    """Add the words ``left`` of those ``owed`` once a document and all before it in its queue got what they ask."""
     slices = queue.groupBy("stratum", "slice").agg(F.sum("asks").alias("asks"))
     before = F.sum("asks").over(Window.partitionBy("stratum").orderBy("slice")) - F.col("asks")
     within = F.sum("asks").over(Window.partitionBy("stratum", "slice").orderBy("place"))
     queue = queue.join(slices.select("stratum", "slice", before.alias("before")), ["stratum", "slice"])
-    queue = materialize(queue.withColumn("left", F.col("owed") - F.col("before") - within))
+    return materialize(queue.withColumn("left", F.col("owed") - F.col("before") - within))
 
-    top_ups = broadcast_if_small(_top_ups(queue.where("asks > 0 AND left < 0")), n_sources * TOP_UP_DOCUMENTS)
-    copies = F.expr("floor(rate) + int(asks > 0 AND left >= 0 OR topped_up IS NOT NULL)")
-    return lookup_join(queue, top_ups, ["place"], "left").withColumn("copies", copies)
 
+def _unserved(queue: DataFrame, n_sources: int) -> DataFrame:
+    """Each queue from its first document that did not fit, with the words that are still ``owed`` there."""
+    rest = queue.where("asks > 0 AND left < 0")
+    gaps = broadcast_if_small(rest.groupBy("stratum").agg(F.expr("max(left + asks) AS owed")), n_sources)
+    return lookup_join(rest.select("stratum", "slice", "place", "asks"), gaps, ["stratum"])
 
-def _top_ups(unserved: DataFrame) -> DataFrame:
-    """The ``place`` of those among the next documents in each queue that still fit, and of one more if overshooting
-    with the smallest of the rest comes closer."""
-    turn = F.row_number().over(Window.partitionBy("stratum").orderBy("place"))
-    heads = unserved.withColumn("turn", turn).where(F.col("turn") <= TOP_UP_DOCUMENTS)
-    heads = heads.groupBy("stratum").agg(
-        F.expr("max(left + size) AS gap"), F.expr("array_sort(collect_list(struct(place, size))) AS waiting")
-    )
-    fitted = heads.selectExpr(
-        "waiting",
-        """aggregate(waiting, named_struct('gap', gap, 'places', CAST(array() AS array<bigint>)), (so_far, next) ->
-            if(next.size > so_far.gap, so_far,
-               named_struct('gap', so_far.gap - next.size, 'places', array_append(so_far.places, next.place)))
-        ) AS fitted""",
+
+def _top_ups(queue: DataFrame, n_sources: int) -> DataFrame:
+    """The ``place`` of every unserved document that still fits when its turn comes, and of one more per source if
+    overshooting with the smallest of the rest comes closer.
+
+    The documents no larger than the gap queue again until there are none. Each pass serves at least the first of them.
+    """
+    waiting = candidates = materialize(_unserved(queue, n_sources).where("asks < 2 * owed"))
+    served = [candidates.select("place").limit(0)]
+    while not (waiting := waiting.where("asks <= owed")).isEmpty():
+        passed = _serve(waiting)
+        served.append(passed.where("left >= 0").select("place"))
+        waiting = _unserved(passed, n_sources)
+
+    fitted = union_all(served).withColumn("topped_up", F.lit(True))
+    marked = candidates.join(fitted, "place", "left")
+    sources = marked.groupBy("stratum").agg(
+        F.expr("max(owed) - sum(if(topped_up, asks, 0)) AS gap"),
+        F.expr("min(if(topped_up, NULL, struct(asks, place))) AS smallest"),
     )
-    closer = "filter(waiting, next -> next.size < 2 * fitted.gap AND NOT array_contains(fitted.places, next.place))"
-    smallest = f"array_min(transform({closer}, next -> named_struct('size', next.size, 'place', next.place))).place"
-    places = f"array_compact(array_append(fitted.places, {smallest}))"
-    return fitted.selectExpr(f"explode({places}) AS place", "true AS topped_up")
+    closer = sources.where("smallest.asks < 2 * gap").selectExpr("smallest.place", "true AS topped_up")
+    return materialize(fitted.union(closer))

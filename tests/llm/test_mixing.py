@@ -62,6 +62,21 @@ def test_the_plan_does_not_depend_on_order_or_partitioning(spark, rows, plan):
     assert in_any_order(plan_mix(documents(spark, rows[::-1], partitions=7), MIXTURE).collect()) == in_any_order(plan)
 
 
+def test_the_gap_before_a_very_long_document_is_closed_by_any_number_of_short_ones(spark):
+    # Rates this far apart fix the order of the queue. Each of the two long documents stops one pass.
+    queues = {
+        ("exact", 1000): [(5000, 1 - 1e-15), (300, 1 - 1e-8), (900, 0.5), *[(1, 1e-12)] * 800],
+        ("overshoots", 1001): [(5000, 0.5), *[(3, 1e-12)] * 400],
+        ("stays short", 1000): [(5000, 0.5), *[(3, 1e-12)] * 400],
+    }
+    rows = [(*source, doc_id, *doc) for source, queue in queues.items() for doc_id, doc in enumerate(queue)]
+    rated = spark.createDataFrame(rows, "stratum string, owed bigint, doc_id bigint, size bigint, rate double")
+    taken = Counter()
+    for row in mixing._round(rated, len(queues), seed=0).collect():
+        taken[row.stratum, row.size] += row.copies
+    assert +taken == {("exact", 300): 1, ("exact", 1): 700, ("overshoots", 3): 334, ("stays short", 3): 333}
+
+
 def test_mixing_repeats_whole_rows_by_named_weights(spark):
     rows = [(1, "a b c d", "up")] * 2 + [(2, "e f g h", "down"), (3, "i j k l", "down"), (4, "m n o p", None)]
     docs = documents(spark, rows)
