@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Parquet pages have checksums of their own. Without Hadoop's checksum file beside each file, a partitioned
 # write to a mounted file system makes half as many files. Other file systems are not affected.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+def write_options(spark: SparkSession) -> dict[str, str]:
+    """The options of a Parquet write. A session that names its own local file system keeps it."""
+    return {} if spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_CHECKSUM_FILES
+
+
 def write_folders(
     rows: DataFrame,
     path: str,
@@ -22,8 +27,7 @@ def write_folders(
     Rebalancing gathers a small folder's rows in one file and spreads a large one over many tasks. Rows that are
     ``arranged`` so already are written from where they are.
     """
-    if not rows.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl"):
-        options |= _NO_CHECKSUM_FILES
+    options |= write_options(rows.sparkSession)
     if partition_by:
         rows = rows if arranged else rows.hint("rebalance", *partition_by)
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
