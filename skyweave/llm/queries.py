@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyweave.llm.jaccard import JaccardJoin
 from skyweave.llm.language_model import score_documents
+from skyweave.llm.lines import drop_common_lines
 from skyweave.llm.mixing import Mixture, plan_mix, repeating_weights
 from skyweave.llm.packing import cut_pieces, pack
 from skyweave.llm.personal_data import KINDS
@@ -162,6 +163,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its lines, how many go since ten documents or more hold them, and the digest of what stays."""
+    cleaned = drop_common_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), min_documents=10)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(nvl(text, ''), 256) AS kept_sha256")
+
+
 def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
