@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from skyweave.functions.healpix import NO_CELL, PARTITION_NSIDE, with_cell
 from skyweave.functions.sky import usable, usable_sql
 from skyweave.operators.cells import with_index_cells
-from skyweave.operators.joins import first_per_key
+from skyweave.operators.joins import first_per_key, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest
-from skyweave.operators.shelves import distinct_values, id_bucket
+from skyweave.operators.shelves import distinct_values
+from skyweave.operators.sieve import sieved
 from skyweave.session import together
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.scratch import materialize
 
 OBJECT_VALUES = ("ra", "decl", "i_cmodel_mag")
@@ -23,10 +24,9 @@ def starting_objects(catalog: DataFrame) -> DataFrame:
     return first_per_key(catalog.where(usable()), ["object_id"]).select("object_id", *OBJECT_VALUES)
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each object's latest valid change. A delete is ``withdrawn`` and has no values."""
-    latest = _latest(changes.where(_VALID))
-    return latest.selectExpr(
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can be applied. A delete is ``withdrawn`` and has no values."""
+    return changes.where(_VALID).selectExpr(
         "object_id",
         *(f"if(change_type = 'delete', NULL, {name}) AS {name}" for name in OBJECT_VALUES),
         "change_id",
@@ -35,6 +35,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Each object's latest of the :func:`valid_changes`."""
+    return first_per_key(valid_changes(changes), ["object_id"], "changed_at DESC, change_id DESC")
+
+
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """The changes that cannot be applied, with a ``reason``."""
     reason = "if(change_type = 'upsert', 'unusable_position', 'unknown_change_type') AS reason"
@@ -46,28 +51,29 @@ def _touched_cells(rows: DataFrame, *columns: str) -> list[int]:
     return distinct_values(rows, F.explode(F.array(*columns)))
 
 
-def _latest(rows: DataFrame, *within: str) -> DataFrame:
-    return first_per_key(rows, ["object_id", *within], "changed_at DESC, change_id DESC")
+def _in_cells(changes: DataFrame) -> DataFrame:
+    """Valid changes with their cells. A withdrawal takes its object to a partition that is no cell."""
+    return with_index_cells(changes).withColumn("partition_cell", F.expr(f"if(withdrawn, {NO_CELL}, partition_cell)"))
 
 
 class StoredIndex:
-    """One row per object, stored by ``partition_cell``, with the change that last decided it.
+    """One row per object, stored by ``partition_cell`` in ``cells``, with the change that last decided it.
+
+    Changes are appended to their cells, where the latest row of an object counts, and no other cell is touched. An
+    object that moves or is withdrawn leaves a marker in its old cell. A withdrawal is remembered, so that an older
+    correction arriving later cannot revive the object.
 
-    Changes are appended to their cells, where the latest row of an object counts. A withdrawn object stays as a
-    marker, so that an older correction arriving later cannot revive it, and one that moves leaves a marker in
-    its old cell. A narrow second table, in buckets by id, tells where each object is. A merge reads only the
-    buckets of its own ids and no cell at all.
+    A change needs to know where its object is, and no cell is read for that. :meth:`merge` looks it up in ``ids``, a
+    narrow table in the order of ids, and :meth:`follow` keeps it in the state store. An index takes only one of them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, "partition_cell", lambda rows: _latest(rows, "partition_cell"))
-        self._whereabouts = BatchTable(spark, f"{path}/_whereabouts", "bucket", _latest)
-        self._bucket = None
+        self.table = BatchFolders(spark, f"{path}/cells", "partition_cell", keys=["object_id", "partition_cell"])
+        self._ids = BatchFolders(spark, f"{path}/ids", keys=["object_id"], sort_by=["object_id"])
 
     def start(self, catalog: DataFrame) -> None:
-        """Write the starting index, unless that has been done. Call this before merging."""
-        self._bucket = id_bucket(catalog.count()).alias("bucket")
-        if self.table.batches and self._whereabouts.batches:
+        """Write the starting index, unless that has been done. Call this before any change."""
+        if self.table.has(0) and self._ids.has(0):
             return
         entries = with_index_cells(starting_objects(catalog)).selectExpr(
             "*",
@@ -80,38 +86,62 @@ class StoredIndex:
         entries = materialize(entries)
         together(
             catalog.sparkSession,
-            lambda: self.table.commit(entries, batch=0),
-            lambda: self._whereabouts.commit(entries.select(*_WHEREABOUTS, self._bucket), batch=0),
+            lambda: self.table.add(entries, batch=0),
+            lambda: self._ids.add(entries.select(*_WHEREABOUTS), batch=0),
         )
 
+    def whereabouts(self, rows: DataFrame) -> DataFrame:
+        """The cell and the last change of the objects of some stored rows, and of a few others."""
+        return self._ids.latest(sieved(self._ids.log(), rows.select("object_id")))
+
     def merge(self, changes: DataFrame) -> list[int]:
         """Apply the changes that are newer than what is stored, and return the cells that they touch."""
-        stored = self._whereabouts.read(distinct_values(changes, self._bucket)).selectExpr(
-            "object_id",
-            "partition_cell AS old_cell",
-            "struct(changed_at, change_id) AS old_change",
-            "in_catalog",
+        deciding = materialize(_in_cells(deciding_changes(changes)))
+        stored = self.whereabouts(deciding).selectExpr(
+            "object_id", "array(partition_cell) AS cells", "struct(changed_at, change_id) AS old_change", "in_catalog"
         )
         news = materialize(
-            with_index_cells(deciding_changes(changes))
-            .join(stored, "object_id", "left")
+            deciding.join(stored, "object_id", "left")
             .where("old_change IS NULL OR struct(changed_at, change_id) > old_change")
+            .withColumn("in_catalog", F.expr("in_catalog IS TRUE"))
             .drop("old_change")
-            .withColumns(
-                {
-                    "partition_cell": F.expr(f"if(withdrawn, nvl(old_cell, {NO_CELL}), partition_cell)"),
-                    "in_catalog": F.expr("in_catalog IS TRUE"),
-                    "moved": F.lit(False),
-                }
+        )
+        if cells := _touched_cells(news.selectExpr("cells[0] AS old", "partition_cell"), "old", "partition_cell"):
+            # After a stop between these two, the same changes append the same rows once more, which alters nothing.
+            self._append(news)
+            self._ids.add(news.select(*_WHEREABOUTS))
+        return [cell for cell in cells if cell != NO_CELL]
+
+    def follow(self, changes: DataFrame) -> DataFrame:
+        """Turn a stream of changes into an update stream for :meth:`apply`, with a row per object that a batch names.
+
+        The state of an object is its deciding change and the cells it has been given. The starting index enters the
+        state as a second source of the first batch; later batches read nothing but their own changes.
+        """
+        first = self._ids.spark.readStream.schema("object_id bigint, partition_cell bigint, in_catalog boolean")
+        located = _in_cells(valid_changes(changes))
+        change = F.struct("changed_at", "change_id", *OBJECT_VALUES, "withdrawn", "healpix", "partition_cell")
+        arrivals = located.select("object_id", "partition_cell", change.alias("change"))
+        return (
+            union_all([arrivals, first.parquet(self._ids.path(0))])
+            .groupBy("object_id")
+            .agg(
+                F.expr("max(change) AS change"),
+                F.expr("count(in_catalog) > 0 AS in_catalog"),
+                F.expr("collect_set(partition_cell) AS cells"),
             )
         )
-        if cells := _touched_cells(news, "old_cell", "partition_cell"):
-            left_behind = {"partition_cell": F.col("old_cell"), "moved": F.lit(True)}
-            markers = news.where("old_cell <> partition_cell").withColumns(left_behind)
-            # After a stop between these two, the same rows are appended once more, which changes nothing.
-            self.table.commit(news.union(markers).drop("old_cell"))
-            self._whereabouts.commit(news.select(*_WHEREABOUTS, self._bucket))
-        return cells
+
+    def apply(self, updates: DataFrame, batch: int) -> None:
+        """Store one batch of what :meth:`follow` gives, unless it is a replay."""
+        news = updates.where("change IS NOT NULL").select("object_id", "change.*", "in_catalog", "cells")
+        self._append(news, batch + 1)
+
+    def _append(self, news: DataFrame, batch: int | None = None) -> None:
+        """Write each object to its cell, and a marker to those of its earlier ``cells`` that it is not in."""
+        left_behind = F.expr("explode(array_remove(cells, partition_cell))")
+        markers = news.withColumn("partition_cell", left_behind).withColumn("moved", F.lit(True))
+        self.table.add(news.withColumn("moved", F.lit(False)).union(markers).drop("cells"), batch)
 
     def objects(self) -> DataFrame:
         """The objects that exist now."""
@@ -127,20 +157,23 @@ class StoredIndex:
 
 
 class StoredPairs:
-    """Each spectrum's nearest object, stored by the spectrum's sky cell."""
+    """Each spectrum's nearest object, now and at the start, stored by the spectrum's sky cell.
+
+    A refresh appends the pairs that differ. One that has ended is stored without an ``object_id``.
+    """
 
     def __init__(self, spec: DataFrame, path: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> None:
         self.spec = spec
         self.radius_arcsec = radius_arcsec
-        self.table = BatchTable(spec.sparkSession, path, "partition_cell")
+        self.table = BatchFolders(spec.sparkSession, path, "partition_cell", keys=["spec_row_id"])
 
     def start(self, objects: DataFrame) -> None:
         """Write the pairs with the starting objects, unless that has been done."""
-        if not self.table.batches:
-            self.table.commit(self._pairs(self.spec, objects))
+        if not self.table.has(0):
+            self.table.add(self._pairs(self.spec, objects).selectExpr("*", "object_id AS old_object_id"))
 
     def refresh(self, objects: DataFrame, changed: DataFrame) -> list[int]:
-        """Bring the pairs in line with ``objects`` and return the rewritten cells.
+        """Bring the pairs in line with ``objects`` and return the cells in which some changed.
 
         ``changed`` has the id and new position, if any, of each object that may differ from last time.
         Only spectra whose partner is among them, or that lie near a new position, are matched again.
@@ -148,34 +181,29 @@ class StoredPairs:
         stored = self.table.read()
         orphaned = stored.join(changed, "object_id", "left_semi")
         approached = self._pairs(self.spec, changed)
-        ids = orphaned.unionByName(approached).selectExpr("spec_row_id AS row_id")
+        ids = union_all([orphaned, approached]).selectExpr("spec_row_id AS row_id")
         affected = materialize(self.spec.join(ids, "row_id", "left_semi"))
         before = stored.join(affected.selectExpr("row_id AS spec_row_id"), "spec_row_id", "left_semi")
+        before = before.selectExpr("* EXCEPT (object_id, sep_arcsec)", "struct(object_id, sep_arcsec) AS last")
         differences = materialize(
             self._pairs(affected, objects)
-            .join(
-                before.selectExpr("spec_row_id", "partition_cell", "struct(object_id, sep_arcsec) AS old"),
-                ["spec_row_id", "partition_cell"],
-                "full",
-            )
-            .where("old IS DISTINCT FROM struct(object_id, sep_arcsec)")
-            .drop("old")
+            .join(before, ["spec_row_id", "partition_cell"], "full")
+            .where("struct(last.object_id, last.sep_arcsec) <> struct(object_id, sep_arcsec)")
+            .drop("last")
         )
-        cells = _touched_cells(differences, "partition_cell")
-        if cells:
-            others = self.table.read(cells).join(differences, "spec_row_id", "left_anti")
-            self.table.commit(others.unionByName(differences.where("object_id IS NOT NULL")), replaces=cells)
+        if cells := _touched_cells(differences, "partition_cell"):
+            self.table.add(differences)
         return cells
 
     def history(self) -> DataFrame:
         """For each spectrum matched at the start or now: both partners and what happened."""
-        first = self.table.read(as_of=self.table.batches[0])
-        old = first.selectExpr("spec_row_id", "object_id AS old_object_id")
-        new = self.table.read().selectExpr("spec_row_id", "object_id AS new_object_id", "sep_arcsec AS new_sep_arcsec")
-        return old.join(new, "spec_row_id", "full").selectExpr(
-            "*",
-            """CASE WHEN old_object_id IS NULL THEN 'added' WHEN new_object_id IS NULL THEN 'removed'
-                    WHEN old_object_id = new_object_id THEN 'kept' ELSE 'replaced' END AS status""",
+        return self.table.read().where("coalesce(old_object_id, object_id) IS NOT NULL").selectExpr(
+            "spec_row_id",
+            "old_object_id",
+            "object_id AS new_object_id",
+            "sep_arcsec AS new_sep_arcsec",
+            """CASE WHEN old_object_id IS NULL THEN 'added' WHEN object_id IS NULL THEN 'removed'
+                    WHEN old_object_id = object_id THEN 'kept' ELSE 'replaced' END AS status""",
         )
 
     def _pairs(self, spec: DataFrame, objects: DataFrame) -> DataFrame:

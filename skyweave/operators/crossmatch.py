@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyweave.functions.sky import plain_midpoint, usable_sql
-from skyweave.operators.heavy import CellRoute, sieved
+from skyweave.operators.heavy import CellRoute
 from skyweave.operators.joins import prefixed, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, SIDES, nearest
+from skyweave.operators.sieve import narrowed
+from skyweave.session import for_each
+from skyweave.sources.pruning import in_partitions
 from skyweave.sources.scratch import materialize
 
 COORDINATE_COLUMNS = ("row_id", "object_id", "ra", "decl", "healpix")
@@ -171,19 +174,28 @@ def with_sides(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
 def with_payloads(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
     """:func:`with_sides` for stored pairs and sides that may hold spectra or images.
 
-    Such a side loses its unmatched rows where it is read, is joined last, and is never broadcast, since it
-    may be many times larger than its files.
+    Such a side skips the files and row groups without a match and loses its other unmatched rows where it is read.
+    It is joined last and never broadcast, since it may be many times larger than its files.
     """
-    return with_sides(pairs, {name: _thinned(pairs, name, sides[name]) for name in _lightest_first(sides)})
+    thinned = for_each(pairs.sparkSession, lambda name: _thinned(pairs, name, sides[name]), _lightest_first(sides))
+    return with_sides(pairs, thinned)
 
 
-def with_payloads_by_cell(pairs: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
-    """:func:`with_payloads`, arranged for writing by sky cell. The heaviest side crosses one exchange in all."""
-    *lighter, heaviest = _lightest_first(sides)
-    route = CellRoute(pairs, sides[heaviest], f"{heaviest}_row_id")
-    missing = [name for name in sides[heaviest].columns if f"{heaviest}_{name}" not in pairs.columns]
-    light = with_payloads(route.light, {name: sides[name] for name in lighter})
-    return route.join(light, [f"`{name}` AS `{heaviest}_{name}`" for name in missing])
+def with_payloads_by_cell(pairs: DataFrame, sides: dict[str, DataFrame], cell: str | None = None) -> DataFrame:
+    """:func:`with_payloads`, arranged for writing by sky cell. The heaviest side crosses one exchange in all.
+
+    So does every side, if they all carry their coordinates and ``cell`` names the pairs' column with the ``healpix``
+    that their members share. Partners then meet by cell and declination, and cells without a pair are not read.
+    """
+    if cell:
+        cells = pairs.selectExpr(f"{cell} AS healpix")
+        sides = for_each(pairs.sparkSession, lambda name: in_partitions(sides[name], cells), sides)
+    records = {f"{name}_row_id": sides[name] for name in reversed(_lightest_first(sides))}
+    missing = {
+        f"{name}_row_id": [f"`{own}` AS `{name}_{own}`" for own in side.columns if f"{name}_{own}" not in pairs.columns]
+        for name, side in sides.items()
+    }
+    return CellRoute(pairs, records, order=("decl", "ra") if cell else (), aligned=bool(cell)).join(missing)
 
 
 def with_checked_ids(fetched: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -200,7 +212,7 @@ def _lightest_first(sides: dict[str, DataFrame]) -> list[str]:
 
 
 def _thinned(pairs: DataFrame, survey: str, side: DataFrame) -> DataFrame:
-    return sieved(side, pairs.selectExpr(f"{survey}_row_id AS row_id")).hint("merge") if _list_depth(side) else side
+    return narrowed(side, pairs.selectExpr(f"{survey}_row_id AS row_id")).hint("merge") if _list_depth(side) else side
 
 
 def _list_depth(rows: DataFrame) -> int:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.operators.components import connected_components
-from skyweave.operators.joins import first_per_key, lookup_join, union_all
+from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.linking import with_groups
 from skyweave.operators.neighbours import in_region_of
 from skyweave.operators.shelves import distinct_values, regions_near, with_region
-from skyweave.session import together
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.scratch import materialize
 
 _DETECTION = ("row_id", "ra", "decl", "observed_at", "region")
@@ -24,11 +23,13 @@ class GrowingSources:
 
     def __init__(self, spark: SparkSession, path: str, link_arcsec: float) -> None:
         self._link_arcsec = link_arcsec
-        self._members = BatchTable(spark, f"{path}/members", "region", lambda rows: _newest(rows, "row_id"))
-        self._sources = BatchTable(spark, f"{path}/catalog", combine=lambda rows: _newest(rows, "source_id"))
+        self._members = BatchFolders(spark, f"{path}/members", "region", keys=["row_id"])
+        self._sources = BatchFolders(spark, f"{path}/catalog", keys=["source_id"])
 
     def add(self, detections: DataFrame, batch: int) -> None:
         """Take in stored rows of ``row_id``, ``ra``, ``decl`` and ``observed_at``. Known ids change nothing."""
+        if self._members.has(batch):
+            return
         fresh = with_region(detections).select(*_DETECTION)
         fresh = fresh.selectExpr("*", "row_id AS source_id", "CAST(NULL AS array<bigint>) AS regions")
         members = materialize(self._regrouped(fresh, batch) if batch > 0 else with_groups(fresh, self._link_arcsec))
@@ -49,27 +50,21 @@ class GrowingSources:
         )
         absorbed = members.where("regions IS NOT NULL AND row_id = source_id AND source_id <> group_id")
         news = [sources.drop("spanned").withColumnRenamed("group_id", "source_id"), absorbed.select("source_id")]
-        together(
-            detections.sparkSession,
-            lambda: self._sources.commit(union_all(news).withColumn("version", F.lit(batch)), batch),
-            lambda: self._members.commit(changed.withColumn("version", F.lit(batch)), batch),
-        )
+        # Only the members are read back, so with them written last a replay starts from the same state.
+        self._sources.add(union_all(news), batch)
+        self._members.add(changed, batch)
 
     def read(self) -> DataFrame:
         """One row per source, with its first detection's position, its size and when it was seen."""
-        return self._sources.read().where("n_detections IS NOT NULL").drop("version")
+        return self._sources.read().where("n_detections IS NOT NULL")
 
     def _regrouped(self, fresh: DataFrame, batch: int) -> DataFrame:
         """The unseen detections and all members of the sources near them, each with its new ``group_id``."""
-        around = self._members.read(regions_near(fresh, self._link_arcsec), as_of=batch - 1).drop("version")
+        around = self._members.read(regions_near(fresh, self._link_arcsec))
         near = materialize(in_region_of(around, fresh, self._link_arcsec, tile_arcsec=0))
         fresh = fresh.join(near, "row_id", "left_anti")
         grouped = with_groups(materialize(fresh.unionByName(near)), self._link_arcsec)
         links = grouped.selectExpr("source_id AS u", "group_id AS v", "ra", "decl")
-        whole_sources = self._members.read(distinct_values(near, F.explode("regions")), as_of=batch - 1)
-        involved = fresh.unionByName(whole_sources.drop("version"))
+        whole_sources = self._members.read(distinct_values(near, F.explode("regions")))
+        involved = fresh.unionByName(whole_sources)
         return lookup_join(involved, connected_components(links).toDF("source_id", "group_id"), ["source_id"])
-
-
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    return first_per_key(rows, [key], "version DESC")

@@ -6,6 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of numbers and texts has few enough rows and bytes to be broadcast."""
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
+    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
+    n_rows, n_bytes = table.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ from skyweave.functions.numeric import computed_once, double_sql, finite_sql
 from skyweave.functions.sky import HALF_TURN_ARCSEC, chord, usable
 from skyweave.operators.boxes import BoxLevels
 from skyweave.operators.grid import TileGrid, in_tiles, node_sql, over_tiles, sampled
-from skyweave.operators.heavy import SIEVE_WORDS, sieved
 from skyweave.operators.joins import first_per_key, lookup_join
-from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides
+from skyweave.operators.sieve import KEYS_PER_WORD, MAX_WORDS, sieved
+from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, named_sides, reach_sql
 from skyweave.session import together
 from skyweave.sources.scratch import materialize
 
@@ -167,6 +167,25 @@ def nearest_anywhere(left: DataFrame, right: DataFrame, names: Sequence[str] = S
     return close.unionByName(named_sides(distant, names, "sep_arcsec"))
 
 
+def nearest_in_cones(cones: DataFrame, catalog: DataFrame, names: Sequence[str] = SIDES) -> DataFrame:
+    """Each cone, as in :func:`pairs_in_cones`, with the nearest catalog row inside it.
+
+    A join at a small radius settles the narrow cones and all that have a true counterpart. Only if wider ones are left
+    are boxes built, and only around the part of the catalog that the widest of them could reach.
+    """
+    cones = cones.withColumn("radius_arcsec", F.coalesce("radius_arcsec", F.lit(MATCH_RADIUS_ARCSEC)))
+    cones = cones.where(usable()).where(f"radius_arcsec > 0 AND {finite_sql('radius_arcsec')}")
+    found = materialize(nearest(cones, catalog, _FIRST_LOOK_ARCSEC, names))
+    settled = found.selectExpr(f"{names[0]}_row_id AS row_id")
+    wide = materialize(cones.where(f"radius_arcsec > {_FIRST_LOOK_ARCSEC}").join(settled, "row_id", "left_anti"))
+    if widest := wide.selectExpr("max(radius_arcsec)").first()[0]:
+        reachable = materialize(in_region_of(catalog, wide, min(widest, HALF_TURN_ARCSEC)))
+        probes = as_probes(wide).selectExpr("*", "0 AS node", f"{reach_sql('a_radius_arcsec')} AS reach")
+        distant = BoxLevels(as_points(reachable).withColumn("node", F.lit(0))).nearest(probes, 1)
+        found = found.unionByName(named_sides(distant.selectExpr("*", SEP_ARCSEC), names, "sep_arcsec"))
+    return found.where(f"sep_arcsec < {names[0]}_radius_arcsec")
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,
@@ -251,6 +270,6 @@ def in_region_of(
     region = materialize(over_tiles(as_probes(others), double_sql(radius_arcsec), side).select("node").distinct())
     located = rows.where(usable()).withColumn("_node", computed_once(F.expr(node_sql("ra", "decl", side))))
     inside = sieved(located, region.toDF("_node"), hashed=True)
-    if region.count() > 4 * SIEVE_WORDS:
+    if region.count() > KEYS_PER_WORD * MAX_WORDS:
         inside = lookup_join(inside, region.toDF("_node"), ["_node"], "left_semi")
     return inside.drop("_node")

@@ -1,6 +1,5 @@
-"""Fixed tables stored once in many folders, so that a batch of a feed reads only what it can touch."""
+"""Fixed tables stored once in a fitting order, so that a batch of a feed reads only what it can touch."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 from skyweave.functions.numeric import double_sql
 from skyweave.functions.sky import usable
 from skyweave.operators.grid import node_sql, over_tiles
+from skyweave.operators.sieve import sieved
 from skyweave.operators.vectors import as_probes
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 
 # The sky has about 2,600 regions of this side.
 REGION_ARCSEC = 4 * 3600
-IDS_PER_BUCKET = 100_000
 
 
 def with_region(rows: DataFrame) -> DataFrame:
@@ -28,11 +27,6 @@ def regions_near(rows: DataFrame, radius_arcsec: float) -> list[int]:
     return distinct_values(over_tiles(probes, double_sql(radius_arcsec), double_sql(REGION_ARCSEC)), F.col("node"))
 
 
-def id_bucket(n_rows: int) -> Column:
-    """The folder of an ``object_id`` in a table of about ``n_rows``."""
-    return F.pmod(F.xxhash64("object_id"), F.lit(max(1, math.ceil(n_rows / IDS_PER_BUCKET))))
-
-
 def distinct_values(rows: DataFrame, folder: Column) -> list:
     """The folders that some rows name. There are never more than a table has."""
     return rows.select(folder.alias("folder")).agg(F.collect_set("folder")).first()[0]
@@ -42,9 +36,9 @@ class ByRegion:
     """Positions stored by region of the sky. ``build`` is called only if ``path`` does not hold them yet."""
 
     def __init__(self, spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
-        self._table = BatchTable(spark, path, "region")
-        if not self._table.batches:
-            self._table.commit(with_region(build()))
+        self._table = BatchFolders(spark, path, "region")
+        if not self._table.numbers():
+            self._table.add(with_region(build()))
 
     def near(self, rows: DataFrame, radius_arcsec: float) -> DataFrame:
         """The stored rows of the regions within the radius of one of ``rows``."""
@@ -52,13 +46,13 @@ class ByRegion:
 
 
 class ById:
-    """A catalog stored in buckets of ``object_id``, unless ``path`` holds it already."""
+    """A catalog stored in the order of ``object_id``, unless ``path`` holds it already."""
 
     def __init__(self, path: str, catalog: DataFrame) -> None:
-        self._table, self._bucket = BatchTable(catalog.sparkSession, path, "bucket"), id_bucket(catalog.count())
-        if not self._table.batches:
-            self._table.commit(catalog.withColumn("bucket", self._bucket))
+        table = BatchFolders(catalog.sparkSession, path, sort_by=["object_id"])
+        table.add(catalog, batch=0)
+        self._rows = table.read()
 
     def for_ids(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that hold the ``object_id`` of one of ``rows``."""
-        return self._table.read(distinct_values(rows, self._bucket)).drop("bucket")
+        """The stored rows with the ``object_id`` of one of ``rows``, and a few others. Pages between are skipped."""
+        return sieved(self._rows, rows.select("object_id"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.functions.payloads import with_flux_sum
 from skyweave.operators.aligned import AlignedSurveys, match_all
 from skyweave.operators.crossmatch import COORDINATE_COLUMNS, CrossMatch, with_sides
-from skyweave.operators.heavy import sieved
 from skyweave.operators.lookup import with_coordinates
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
+from skyweave.operators.sieve import narrowed
 from skyweave.session import for_each
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import RECORD_TABLES, read_catalog, read_positions, read_records
@@ -78,5 +78,5 @@ def aligned_surveys(
     matches = materialize(matches) if summed else matches
     records = {name: full_records(spark, data_dir, name) for name in surveys}
     for name in summed:
-        records[name] = with_flux_sum(sieved(records[name], matches.selectExpr(f"{name}_row_id AS row_id")))
+        records[name] = with_flux_sum(narrowed(records[name], matches.selectExpr(f"{name}_row_id AS row_id")))
     return AlignedSurveys.from_columns(with_sides(matches, records), surveys)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.numeric import double_sql, finite_sql
 from skyweave.functions.payloads import image_flux_sum, spectrum_flux_sum, with_column_vectors
 from skyweave.jobs import publishing_job
+from skyweave.operators.adopting import with_row_addresses
 from skyweave.operators.crossmatch import (
     COORDINATE_COLUMNS,
     CrossMatch,
@@ -16,8 +16,8 @@ from skyweave.operators.crossmatch import (
     with_checked_ids,
     with_payloads_by_cell,
 )
-from skyweave.operators.heavy import sieved
-from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest_anywhere
+from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest_in_cones
+from skyweave.operators.sieve import narrowed
 from skyweave.plans.ingest import add_coordinates
 from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, SURVEYS, full_records, record_coordinates
 from skyweave.plans.matching import match_info
@@ -38,8 +38,11 @@ def merge_published(
 ) -> DataFrame:
     """Merge two published surveys, given as ``{name: path}`` with the left one first, and write ``merged`` by cell.
 
-    The surveys need ``row_id``, ``object_id``, ``ra``, ``decl`` and ``healpix``. A row holds all columns of both
-    records, the right one's where names clash, with ``object_id`` as text; then both row ids and ``sep_arcsec``.
+    The surveys need ``object_id``, ``ra``, ``decl`` and ``healpix``; without ``row_id``, a row's file and place there
+    stand in. Payloads are read only from the cells and files that hold a pair, and each crosses one exchange.
+
+    A row holds all columns of both records, the right one's where names clash, with ``object_id`` as text; then both
+    row ids and ``sep_arcsec``.
     ``column_vectors`` reshapes spectrum lists to N x 1. Nothing is published if the number of matches is not the
     expected one, or if a fetched record is not the object that its pair names. Returns the written rows.
     """
@@ -48,7 +51,7 @@ def merge_published(
         raise ValueError(f"a merge takes two surveys, got {len(names)}")
     settings = {"names": names, "radius_arcsec": radius_arcsec, "column_vectors": column_vectors}
     output = Output(spark, output_dir, "merge_published", list(surveys.values()), **settings)
-    sides = for_each(spark, lambda name: open_dataset(spark, surveys[name]), names)
+    sides = for_each(spark, lambda name: with_row_addresses(open_dataset(spark, surveys[name])), names)
     coordinates = for_each(spark, lambda name: materialize(sides[name].select(*COORDINATE_COLUMNS)), names)
     match = CrossMatch(*coordinates.values(), names, radius_arcsec).materialize()
     totals = match.totals().first()
@@ -58,7 +61,8 @@ def merge_published(
     def merged() -> DataFrame:
         row_ids = [f"{name}_row_id" for name in names]
         paired_ids = (f"{name}_object_id AS {name}_paired_id" for name in names)
-        fetched = with_payloads_by_cell(match.pairs.selectExpr(*row_ids, *paired_ids, "sep_arcsec"), sides)
+        pairs = match.pairs.selectExpr(*row_ids, *paired_ids, "sep_arcsec", f"{names[0]}_healpix AS cell")
+        fetched = with_payloads_by_cell(pairs, sides, "cell")
         rows = merge_sides(with_checked_ids(fetched, names), sides, *row_ids, "sep_arcsec")
         rows = rows.withColumn("object_id", F.col("object_id").cast("string"))
         return with_column_vectors(rows) if column_vectors else rows
@@ -98,15 +102,13 @@ def records_at_targets(
 ) -> DataFrame:
     """Every target with each survey's nearest record under its ``radius_arcsec``, or null, and ``<survey>_sep_arcsec``.
 
-    A null radius means the usual match radius; one that is not finite and positive finds nothing. The search is for
-    the nearest record at any distance, so a huge radius costs no more than a small one. Name the heaviest survey last.
+    A null radius means the usual match radius; one that is not finite and positive finds nothing. A wide radius
+    costs no more than a search for the nearest record. Name the heaviest survey last.
     """
-    radius = f"coalesce(radius_arcsec, {double_sql(MATCH_RADIUS_ARCSEC)})"
-    seeking = targets.selectExpr("target_id AS row_id", "ra", "decl", f"{radius} AS radius")
-    seeking = seeking.where(f"radius > 0 AND {finite_sql('radius')}")
+    cones = targets.selectExpr("target_id AS row_id", "ra", "decl", "radius_arcsec")
 
     def partners(name: str) -> DataFrame:
-        pairs = nearest_anywhere(seeking, coordinates[name], ("target", "found")).where("sep_arcsec < target_radius")
+        pairs = nearest_in_cones(cones, coordinates[name], ("target", "found"))
         place = F.struct(*(F.col(f"found_{column}").alias(column) for column in coordinates[name].columns))
         found = pairs.select("target_row_id", place, "sep_arcsec")
         return materialize(found.toDF("target_id", f"_{name}", f"{name}_sep_arcsec"))
@@ -115,7 +117,7 @@ def records_at_targets(
     for pairs in found.values():
         rows = rows.join(pairs, "target_id", "left")
     for name, side in records.items():
-        wanted = sieved(side, found[name].select(f"_{name}.row_id")).select(F.struct("*").alias(name)).hint("merge")
+        wanted = narrowed(side, found[name].select(f"_{name}.row_id")).select(F.struct("*").alias(name)).hint("merge")
         # Targets without a record get keys of their own, or they would all meet in one task.
         spread = F.when(F.isnull(f"_{name}"), F.xxhash64("target_id")).otherwise(F.xxhash64(f"_{name}.row_id"))
         same = (spread == F.xxhash64(f"{name}.row_id")) & (F.col(f"_{name}.row_id") == F.col(f"{name}.row_id"))

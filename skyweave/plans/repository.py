@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from skyweave.functions.paths import folder_number, has_folder, matches_any, top_folder
 from skyweave.functions.payloads import with_flux_sum
 from skyweave.jobs import job, publishing_job
-from skyweave.operators.heavy import sieved
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.loader import with_counterparts
 from skyweave.operators.lookup import fetch_requested, requested_ids
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
+from skyweave.operators.sieve import narrowed
 from skyweave.session import for_each, together
 from skyweave.sources.configs import DOCUMENTATION, SPLIT, SurveyConfigs, first_stated_sql
 from skyweave.sources.layout import INDEX_FOLDER
@@ -57,7 +57,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve every config and split to its ``files``, and report the configs that have none.
 
-    The report names the first hundred of those, and ``configs_without_files`` lists all.
+    The report counts those and names the first hundred, and ``configs_without_files`` lists all.
     :func:`skyweave.sources.configs.resolve_config` resolves a single one, and fails if it has no file.
     """
     output = Output(spark, output_dir, "config_files", table_paths(data_dir, "survey_configs", "repo_files"))
@@ -66,7 +66,8 @@ def config_files(spark: SparkSession, data_dir: str, output_dir: str | None = No
     resolved = output.publish("files", configs.label(listed))
     empty = configs.entries.select("survey", "config").subtract(resolved.select("survey", "config"))
     empty = output.publish("configs_without_files", empty).orderBy("survey", "config")
-    output.report({"configs_without_files": ["/".join(names) for names in empty.take(_NAMES_IN_REPORT)]})
+    names = ["/".join(config) for config in empty.take(_NAMES_IN_REPORT)]
+    output.report({"n_configs_without_files": empty.count(), "configs_without_files": names})
     return resolved
 
 
@@ -174,16 +175,16 @@ def id_lookup(
     """Fetch the requested objects from the files named for them; ``key_no`` keeps the order asked for.
 
     The published ``lookups`` also list the absent and malformed ids. If ``strict``, any fails the job.
-    The lookup runs on ids alone, and only the records it finds are summed up.
+    The lookup runs on the ids of the named files alone. Payloads are decoded only where it found a record.
     """
     output = Output(spark, output_dir, "id_lookup", table_paths(data_dir, "id_requests", *RECORD_TABLES.values()))
     requests = read_table(spark, data_dir, "id_requests")
 
     def lookups(survey: str) -> DataFrame:
-        records = read_records(spark, data_dir, survey)
-        ids = records.select("file_path", "object_id", "row_id")
-        found = materialize(fetch_requested(requests.where(F.col("survey") == survey), ids))
-        sums = with_flux_sum(sieved(records, found.select("row_id"))).select("row_id", "flux_sum")
+        own = requests.where(F.col("survey") == survey)
+        records = narrowed(read_records(spark, data_dir, survey), own.select("file_path"))
+        found = materialize(fetch_requested(own, records.select("file_path", "object_id", "row_id")))
+        sums = with_flux_sum(narrowed(records, found.select("row_id"))).select("row_id", "flux_sum")
         fetched = union_all([found.join(sums, "row_id"), found.where("row_id IS NULL")])
         return fetched.withColumn("object_id", F.col("object_id").cast("string"))
 

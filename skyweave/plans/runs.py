@@ -22,7 +22,7 @@ from skyweave.operators.shaping import SHAPES
 from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES
 from skyweave.plans.matching import match_info
 from skyweave.session import for_each, together
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.datasets import is_published, open_dataset, publish_sifted
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize, scratch_scope
@@ -91,22 +91,22 @@ class CellRun:
         self.spec = spec.where(usable()).select(*COORDINATE_COLUMNS)
         self.image = image.select(*COORDINATE_COLUMNS)
         self.radius_arcsec = radius_arcsec
-        self.table = BatchTable(spec.sparkSession, path, "healpix")
+        self.table = BatchFolders(spec.sparkSession, path, "healpix")
 
     def advance(self, n_cells: int) -> bool:
         """Finish up to ``n_cells`` more cells, and tell whether any are left."""
         pending = self.spec.select("healpix").distinct()
-        if self.table.batches:
+        if self.table.numbers():
             pending = pending.join(self.manifest(), "healpix", "left_anti")
         cells = [cell for (cell,) in pending.orderBy("healpix").limit(n_cells + 1).collect()]
-        if cells or not self.table.batches:
+        if cells or not self.table.numbers():
             with scratch_scope(self.spec.sparkSession):
                 self._finish(cells[:n_cells])
         return len(cells) > n_cells
 
     def manifest(self) -> DataFrame:
         """One row per finished cell, with its counts."""
-        return self.table.read_attachments("cells")
+        return self.table.read_beside("cells")
 
     def verify(self) -> None:
         """Fail unless each cell has as many written pairs as the manifest says."""
@@ -121,7 +121,7 @@ class CellRun:
         image = in_region_of(self.image, spec, self.radius_arcsec)
         match = CrossMatch(spec, image, SPEC_IMAGE, self.radius_arcsec).materialize()
         counts = match.per_cell().withColumnRenamed("n_partners", "n_images")
-        self.table.commit(match.catalog(), attachments={"cells": counts})
+        self.table.add(match.catalog(), beside={"cells": counts})
 
 
 @publishing_job
@@ -183,7 +183,9 @@ def raw_to_matched_run(
         lambda: output.stage(
             "merged",
             lambda: merge_sides(
-                with_payloads_by_cell(kept, surveys), surveys, "spec_row_id", "spec_object_id", "sep_arcsec"
+                with_payloads_by_cell(kept, surveys, cell="spec_healpix"),
+                surveys,
+                *("spec_row_id", "spec_object_id", "sep_arcsec"),
             ),
             partition_by=["healpix"],
             info=match_info(*SPEC_IMAGE),

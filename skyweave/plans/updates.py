@@ -6,7 +6,7 @@ from skyweave.jobs import publishing_job
 from skyweave.operators.changes import StoredIndex, StoredPairs, deciding_changes, invalid_changes, starting_objects
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import together
-from skyweave.sources.batches import Quarantine
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_positions, read_table, table_paths
@@ -25,7 +25,7 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     together(
         spark,
         lambda: index.start(read_catalog(spark, data_dir, "image")),
-        lambda: Quarantine(spark, output.path("quarantine"), "change_id").add(invalid_changes(changes)),
+        lambda: BatchFolders(spark, output.path("quarantine"), keys=["change_id"]).add_unseen(invalid_changes(changes)),
     )
     index.merge(changes)
     return index.objects()

@@ -1,137 +1,118 @@
-"""Partitioned Parquet tables that grow or change one batch at a time.
+"""Results that grow batch by batch, as plain Parquet folders ``batch=<n>``.
 
-A batch is the folder ``batch=<n>/<key>=<value>/``, published by a single rename. It adds rows and
-may replace whole partitions. Its manifest names the batches that hold the current rows of each
-partition, so a stop at any moment leaves the previous state intact, untouched partitions are never
-rewritten, and a reader lists only the folders it needs. There must be one writer at a time.
-
-Every eighth batch also takes over the pieces that the last eight left in each partition, every 64th
-those of the last 64, and so on. The pieces in use, and with them the manifest, thus grow only with
-the logarithm of the number of batches, and so does the number of times a row is rewritten.
+A batch appears by one rename and is never touched again, so any Parquet reader sees whole batches, and a stop at any
+moment leaves the earlier ones intact. There must be one writer at a time. Nothing is merged or removed on the way;
+:func:`compact` is a job of its own, to be run when there are too many small files.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from skyweave.operators.joins import first_per_key
 from skyweave.sources import datasets, files
-from skyweave.sources.writing import write_folders
+from skyweave.sources.writing import SMALL_PAGES, write_folders
 
-BATCHES_PER_MERGE = 8
 
-_WHOLE_TABLE = "all"
+@dataclass(frozen=True)
+class BatchFolders:
+    """The batches under ``root``, each in folders by the integer or date column ``partition`` if there is one.
 
+    With ``keys``, a row supersedes those of earlier batches with the same keys. With ``sort_by``, a batch is written
+    in that order and in small pages, so that a filter on those columns reads little of it.
+    """
 
-class BatchTable:
-    """A table under ``root``, partitioned by the integer or date column ``key`` if there is one.
+    spark: SparkSession
+    root: str
+    partition: str | None = None
+    keys: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
-    ``combine`` turns a partition's rows from several batches into the rows that they mean together, for
-    instance the latest per id. It is applied when reading and when pieces are merged.
-    """
+    def numbers(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
+        names = files.children(self.spark, self.root)
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: str | None = None,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        self.spark = spark
-        self.root = root
-        self.key = key
-        self.combine = combine
-        self.batches = sorted(map(int, self._folder_values(root, "batch")))
+    def has(self, batch: int) -> bool:
+        """Whether this batch has been added. Batches come in order, and a compacted one stands for all before it."""
+        return any(number >= batch for number in self.numbers())
 
-    def commit(
+    def add(
         self,
         rows: DataFrame,
         batch: int | None = None,
-        replaces: Iterable[Any] = (),
-        attachments: Mapping[str, DataFrame] | None = None,
         arranged: bool = False,
+        beside: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Add ``rows`` and drop the earlier rows of the partitions in ``replaces``.
+        """Store rows as the given batch, unless that is a replay, or as the next one.
 
-        A ``batch`` number that is committed already is ignored, which makes replays harmless.
-        ``attachments`` are side tables that must appear at the same moment as the rows.
+        The tables ``beside`` appear at the same moment, in hidden folders of the batch.
         """
         if batch is None:
-            batch = self.batches[-1] + 1 if self.batches else 0
-        if batch in self.batches:
+            batch = max(self.numbers(), default=-1) + 1
+        elif self.has(batch):
             return
-        if self.batches and batch < self.batches[-1]:
-            raise ValueError(f"batch {batch} is older than the latest batch of {self.root}")
-        holders = self._manifest()["partitions"] if self.batches else {}
-        for value in replaces:
-            holders.pop(str(value), None)
-        if due := _due_for_merging(holders, batch):
-            rows = self.combine(rows.unionByName(self._read_pieces(due, rows.schema))).select(*rows.columns)
-            holders = {value: [held for held in holders[value] if held not in due.get(value, ())] for value in holders}
-        with datasets.staged(self.spark, f"{self.root}/batch={batch}") as staging:
-            write_folders(rows, staging, [self.key] if self.key else [], arranged=arranged and not due)
-            for name, attachment in (attachments or {}).items():
-                write_folders(attachment, f"{staging}/_attached/{name}")
-            for value in self._folder_values(staging, self.key) if self.key else [_WHOLE_TABLE]:
-                holders.setdefault(value, []).append(batch)
-            datasets.write_info(rows, staging, {"partitions": holders})
-        self.batches.append(batch)
-
-    def read(self, partitions: Iterable[Any] | None = None, as_of: int | None = None) -> DataFrame:
-        """The rows of all or some partitions, now or as they were after batch ``as_of``."""
-        manifest = self._manifest(as_of)
-        holders = manifest["partitions"]
-        wanted = holders if partitions is None else {str(value) for value in partitions}
-        pieces = {value: holders.get(value, []) for value in wanted}
-        return self.combine(self._read_pieces(pieces, StructType.fromJson(manifest["schema"])))
-
-    def read_attachments(self, name: str) -> DataFrame:
-        """The side table ``name`` of all batches."""
-        paths = (f"{self.root}/batch={batch}/_attached/{name}" for batch in self.batches)
-        return self.spark.read.parquet(*paths)
-
-    def pieces(self) -> dict[str, int]:
-        """For each partition, the number of batches over which its rows are spread."""
-        holders = self._manifest()["partitions"] if self.batches else {}
-        return {value: len(batches) for value, batches in holders.items()}
-
-    def _read_pieces(self, pieces: Mapping[str, list[int]], schema: StructType) -> DataFrame:
-        folders = [
-            f"batch={batch}/{self.key}={value}" if self.key else f"batch={batch}"
-            for value, batches in sorted(pieces.items())
-            for batch in batches
-        ]
-        return datasets.read_folders(self.spark, self.root, schema, folders)
-
-    def _manifest(self, batch: int | None = None) -> dict[str, Any]:
-        if not self.batches:
+        beside, folders = beside or {}, [self.partition] if self.partition else []
+        layout = {"partition": self.partition, "keys": self.keys, "sort_by": self.sort_by}
+        with datasets.staged(self.spark, self.path(batch)) as staging:
+            write_folders(rows, staging, folders, self.sort_by, arranged, **(SMALL_PAGES if self.sort_by else {}))
+            for name, table in beside.items():
+                write_folders(table, f"{staging}/_beside/{name}")
+            datasets.write_info(rows, staging, {"layout": layout, "beside": list(beside)})
+
+    def add_unseen(self, rows: DataFrame) -> None:
+        """Store one row of each key that is not there yet. If there is none, only a first call makes a batch."""
+        rows = rows.dropDuplicates(list(self.keys))
+        if not self.numbers():
+            self.add(rows)
+        elif not (unseen := rows.join(self.log(), list(self.keys), "left_anti")).isEmpty():
+            self.add(unseen.select(*rows.columns))
+
+    def log(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """Every stored row with its ``batch``. If ``partitions`` are named, no other is listed."""
+        if not (numbers := self.numbers()):
             raise FileNotFoundError(f"nothing has been written to {self.root} yet")
-        batch = self.batches[-1] if batch is None else batch
-        return files.read_json(self.spark, f"{self.root}/batch={batch}/{datasets.INFO_FILE}")
+        schema = datasets.stored_schema(self.spark, self.path(numbers[-1])).add("batch", "long")
+        if partitions is None:
+            pattern = f"batch=*/{self.partition}=*" if self.partition else "batch=*"
+        else:
+            pattern = f"batch=*/{self.partition}={{{','.join(map(str, partitions))}}}"
+        found = files.matches_any(self.spark, f"{self.root}/{pattern}")
+        return datasets.read_folders(self.spark, self.root, schema, [pattern] if found else [])
 
-    def _folder_values(self, folder: str, column: str) -> list[str]:
-        prefix = f"{column}="
-        names = files.children(self.spark, folder)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The rows that count now, of all or some partitions."""
+        return self.latest(self.log(partitions))
 
+    def latest(self, logged: DataFrame) -> DataFrame:
+        """Those of some rows of the :meth:`log` that no other among them supersedes."""
+        return (first_per_key(logged, self.keys, "batch DESC") if self.keys else logged).drop("batch")
 
-def _due_for_merging(holders: Mapping[str, list[int]], batch: int) -> dict[str, list[int]]:
-    """Per partition, the pieces that this batch takes over. A lone piece is left where it is."""
-    span = 1
-    while batch > 0 and (batch + 1) % (span * BATCHES_PER_MERGE) == 0:
-        span *= BATCHES_PER_MERGE
-    recent = {value: [held for held in batches if held > batch - span] for value, batches in holders.items()}
-    return {value: batches for value, batches in recent.items() if len(batches) > 1}
+    def read_beside(self, name: str) -> DataFrame:
+        """The table ``name`` that was stored beside each batch."""
+        return self.spark.read.parquet(f"{self.root}/batch=*/_beside/{name}")
 
+    def path(self, batch: int) -> str:
+        """The folder of a batch."""
+        return f"{self.root}/batch={batch}"
 
-class Quarantine:
-    """Rejected rows of a feed. ``table`` reads as each row once, however often it was delivered."""
 
-    def __init__(self, spark: SparkSession, root: str, id_column: str) -> None:
-        self.table = BatchTable(spark, root, combine=lambda rows: rows.dropDuplicates([id_column]))
+def compact(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Copy the rows that count of the batches under ``root`` into one batch under the new folder ``target``.
 
-    def add(self, rows: DataFrame) -> None:
-        """Keep the rows, without a look at earlier ones."""
-        if not self.table.batches or not rows.isEmpty():
-            self.table.commit(self.table.combine(rows))
+    The original is left as it is. While its job is stopped, put the copy in its place; the job then goes on from there.
+    Returns the copied rows.
+    """
+    if files.exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    source = BatchFolders(spark, root)
+    if not (numbers := source.numbers()):
+        raise FileNotFoundError(f"there is no batch in {root}")
+    info = datasets.read_info(spark, source.path(numbers[-1]))
+    source = replace(source, **info["layout"])
+    copy = replace(source, root=target)
+    rows = source.read() if source.partition or source.sort_by else source.read().hint("rebalance")
+    copy.add(rows, numbers[-1], beside={name: source.read_beside(name) for name in info["beside"]})
+    return copy.read()

@@ -1,6 +1,10 @@
 """Named configs: selections of a survey's files, by split, with their documentation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.paths import compiled_pattern, depth, matches_compiled
@@ -9,6 +13,7 @@ from skyweave.sources.tables import RECORD_TABLES, read_table
 DEFAULT_SPLIT = "train"
 SPLIT = ("survey", "config", "split_name")
 DOCUMENTATION = ("description", "homepage", "license", "citation")
+MAX_PUSHED_STARTS = 64
 
 
 def first_stated_sql(field: str) -> str:
@@ -31,6 +36,15 @@ class SurveyConfigs:
         """The name of the survey's default config, if it has one."""
         return self._of(survey).where("is_default").agg(F.min_by("config", "entry_id")).first()[0]
 
+    def only(
+        self, survey: str, config: str | None = None, split: str | None = None, default: bool = False
+    ) -> "SurveyConfigs":
+        """A survey's entries of one config and split, or of all. With ``default``, no config means the default one."""
+        entries = self._of(survey) if config is None else self._of(survey, config)
+        if default and config is None:
+            entries = entries.where("is_default")
+        return SurveyConfigs(entries if split is None else entries.where(F.col("split_name") == split))
+
     def documentation(self, survey: str, config: str | None = None) -> dict[str, str | None]:
         """Description, homepage, license and citation of a config, or of the default one."""
         config = config or self.default(survey)
@@ -61,13 +75,25 @@ class SurveyConfigs:
         )
         tops = F.expr("explode(array_distinct(array(substring_index(file_path, '/', 1), '*')))")
         return (
-            rows.withColumn("_depth", depth("file_path"))
+            rows.where(self._begins_as_a_pattern(*within))
+            .withColumn("_depth", depth("file_path"))
             .withColumn("_top", tops)
             .join(patterns, ["_depth", "_top"])
             .where(F.exists("_patterns", lambda pattern: matches_compiled("file_path", pattern)))
             .select(*SPLIT, *rows.columns)
         )
 
+    def _begins_as_a_pattern(self, *within: str) -> Column:
+        """A filter by the patterns' fixed starts, which reaches the scan and skips the row groups of other files.
+
+        If there are too many, it goes by the start that they all share.
+        """
+        starts = self._of(*within).selectExpr("substring_index(file_pattern, '*', 1) AS start").dropna().distinct()
+        listed = sorted(start for (start,) in starts.take(MAX_PUSHED_STARTS + 1))
+        if len(listed) > MAX_PUSHED_STARTS:
+            listed = [commonprefix(list(starts.selectExpr("min(start)", "max(start)").first()))]
+        return reduce(or_, map(F.col("file_path").startswith, listed), F.lit(False))
+
     def _of(self, *names: str | None) -> DataFrame:
         entries = self.entries
         for column, name in zip(SPLIT, names):

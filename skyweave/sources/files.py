@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,6 +25,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a pattern, which may hold ``*`` and ``{a,b}``, names any file or folder."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def count_in_scan(rows: DataFrame) -> int:
+    """The number of files that some rows are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
     system, location = locate(spark, path)
@@ -50,6 +61,12 @@ def signature(spark: SparkSession, path: str) -> dict[str, int]:
     }
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def rename_new(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken."""
     system, location = locate(spark, source)

@@ -19,15 +19,16 @@ from pyspark.sql.types import StructType
 
 from skyweave.session import together
 from skyweave.sources import datasets, files
+from skyweave.sources.pruning import read_partitions
 from skyweave.sources.writing import write_folders
 
 PARTITION = ["healpix", "object_group_id"]
 INDEX_FOLDER = "_index"
+PARTITIONS_FOLDER = "_partitions"
 GROUP_SIZE = 10_000
 # Together these lead from an index entry to its data row.
 ADDRESS = ["object_id", *PARTITION]
 
-_PARTITIONS_FOLDER = "_partitions"
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 # The columns every index must have, and the types accepted for each.
 INDEX_COLUMNS = {
@@ -37,6 +38,14 @@ INDEX_COLUMNS = {
     "healpix": _INTEGERS,
     "object_group_id": _INTEGERS,
 }
+# Positions keep 64 bits, since 32 would move them by up to 0.06 arcsec.
+_STANDARD_ENTRY = (
+    "string(object_id) AS object_id",
+    "double(ra) AS ra",
+    "double(decl) AS decl",
+    "bigint(healpix) AS healpix",
+    "int(object_group_id) AS object_group_id",
+)
 
 
 def check_index_schema(index: DataFrame) -> DataFrame:
@@ -53,15 +62,8 @@ def check_index_schema(index: DataFrame) -> DataFrame:
 
 
 def index_of(rows: DataFrame) -> DataFrame:
-    """One index entry per row. Positions keep 64 bits, since 32 would move them by up to 0.06 arcsec."""
-    return rows.selectExpr(
-        "string(object_id) AS object_id",
-        "double(ra) AS ra",
-        "double(decl) AS decl",
-        "bigint(healpix) AS healpix",
-        "int(object_group_id) AS object_group_id",
-        "row_id",
-    )
+    """One index entry per row, with its ``row_id``."""
+    return rows.selectExpr(*_STANDARD_ENTRY, "row_id")
 
 
 class StoredSurvey:
@@ -81,15 +83,16 @@ class StoredSurvey:
         info: Mapping[str, Any] | None = None,
         index_folder: str = INDEX_FOLDER,
         arranged: bool = False,
+        beside: Mapping[str, DataFrame] | None = None,
     ) -> "StoredSurvey":
         """Store rows that carry their partition, with the given index or one made from them.
 
-        Data and index appear together. A survey that is there already is left as it is.
+        Data, index and any tables ``beside`` them appear together. A survey that is there already is left as it is.
         """
         spark = rows.sparkSession
         if not datasets.is_published(spark, root):
             entries = index_of(rows) if index is None else check_index_schema(index)
-            beside = {index_folder: entries, _PARTITIONS_FOLDER: _partition_sizes(rows)}
+            beside = {index_folder: entries, PARTITIONS_FOLDER: _partition_sizes(rows), **(beside or {})}
             with datasets.staged(spark, root) as staging:
                 together(
                     spark,
@@ -117,23 +120,31 @@ class StoredSurvey:
 
         Only a survey that another tool wrote has to be listed and counted for this.
         """
-        path = f"{self.root}/{_PARTITIONS_FOLDER}"
-        return self.spark.read.parquet(path) if files.exists(self.spark, path) else _partition_sizes(self.read())
+        return self._noted_partitions or _partition_sizes(self.read())
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The data rows of the ``wanted`` partitions, or of all.
 
-        Only the folders of wanted cells are listed, and a partition filter keeps the other groups in them from being
-        opened. The application holds one number per wanted partition, beside the entry that Spark holds per file.
+        No file of another partition is opened, and unless very many are wanted, no other folder is listed.
         """
-        cells = {name for name in files.children(self.spark, self.root) if name.startswith("healpix=")}
         if wanted is None:
-            return datasets.read_folders(self.spark, self.root, self.schema, sorted(cells))
-        groups = dict(wanted.groupBy("healpix").agg(F.collect_set("object_group_id")).collect())
-        folders = sorted(cells.intersection(f"healpix={cell}" for cell in groups))
-        names = ",".join(f"'{cell}/{group}'" for cell, numbers in groups.items() for group in numbers)
-        rows = datasets.read_folders(self.spark, self.root, self.schema, folders)
-        return rows.where(f"concat(healpix, '/', object_group_id) IN ({names or 'NULL'})")
+            cells = [name for name in files.children(self.spark, self.root) if name.startswith("healpix=")]
+            return datasets.read_folders(self.spark, self.root, self.schema, cells)
+        return read_partitions(self.root, self.schema, wanted.select(*PARTITION), self._noted_partitions)
+
+    def check_index(self) -> None:
+        """Fail unless the index has exactly one entry for each data row. No payload is read."""
+        entries = [
+            rows.selectExpr(*_STANDARD_ENTRY, f"{sign} AS n") for rows, sign in ((self.index, 1), (self.read(), -1))
+        ]
+        balance = entries[0].union(entries[1]).groupBy(*INDEX_COLUMNS).agg(F.sum("n").alias("n"))
+        if odd := balance.where("n <> 0").first():
+            raise RuntimeError(f"the index and the data of {self.root} disagree on object {odd.object_id!r}")
+
+    @cached_property
+    def _noted_partitions(self) -> DataFrame | None:
+        path = f"{self.root}/{PARTITIONS_FOLDER}"
+        return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
 
 
 def _partition_sizes(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Parquet pages have checksums of their own. Without Hadoop's checksum file beside each file, a partitioned
 # write to a mounted file system makes half as many files. Other file systems are not affected.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# A page is the least that a filter on a sorted column has to decode.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 def write_options(spark: SparkSession) -> dict[str, str]:

@@ -1,7 +1,5 @@
 """Jobs on the cameras' feed of detections. A detection counts once, however often it is delivered."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +9,13 @@ from skyweave.jobs import publishing_job
 from skyweave.operators.growing import GrowingSources
 from skyweave.operators.joins import lookup_join, union_all
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC, nearest, pairs_within
-from skyweave.operators.shelves import ByRegion
+from skyweave.operators.shelves import ByRegion, distinct_values
 from skyweave.session import together
-from skyweave.sources.batches import BatchTable, Quarantine
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_positions, table_paths
-from skyweave.streaming.feeds import (
-    MICROS_PER_HOUR,
-    MICROS_PER_SECOND,
-    DetectionLog,
-    Pace,
-    RunningSummary,
-    as_feed,
-    follow,
-)
+from skyweave.streaming.feeds import MICROS_PER_HOUR, MICROS_PER_SECOND, Flow, Pace, as_feed, night_sql
 
 _DELAY_MICROS = "(unix_micros(received_at) - unix_micros(observed_at))"
 
@@ -42,7 +32,7 @@ class KnownObjects:
         """Add ``image_row_id``, ``object_id`` and ``sep_arcsec`` of the nearest known object, if any."""
         positions = detections.selectExpr("detection_id AS row_id", "ra", "decl")
         nearby = self._catalog.near(positions, self._radius_arcsec)
-        found = nearest(positions, nearby, self._radius_arcsec, ("detection", "image")).selectExpr(
+        found = nearest(positions.distinct(), nearby, self._radius_arcsec, ("detection", "image")).selectExpr(
             "detection_row_id AS detection_id", "image_row_id", "image_object_id AS object_id", "sep_arcsec"
         )
         return detections.join(found, "detection_id", "left")
@@ -52,6 +42,14 @@ def _output(spark: SparkSession, data_dir: str, output_dir: str | None, job: str
     return Output(spark, output_dir, job, table_paths(data_dir, "image_catalog"), radius_arcsec=radius_arcsec)
 
 
+def _identified_once(flow: Flow, data_dir: str, radius_arcsec: float) -> DataFrame:
+    """The stream of detections, each once, with its nearest known object. The state store holds the ids seen."""
+    known = KnownObjects(flow.output, data_dir, radius_arcsec)
+    added = "image_row_id bigint, object_id bigint, sep_arcsec double"
+    identified = flow.through("identified", flow.feed(data_dir, "detections"), known.identify, added)
+    return identified.dropDuplicates(["detection_id"])
+
+
 @publishing_job
 def stream_match(
     spark: SparkSession,
@@ -62,26 +60,14 @@ def stream_match(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append each arriving detection to ``matches`` with its nearest known object, or as ``is_new``."""
-    output = _output(spark, data_dir, output_dir, "stream_match", radius_arcsec)
-    known = KnownObjects(output, data_dir, radius_arcsec)
-    matches = DetectionLog(spark, output.path("matches"))
-    quarantine = Quarantine(spark, output.path("quarantine"), "detection_id")
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        results = known.identify(materialize(matches.unseen(arrived.where(usable()), batch))).selectExpr(
-            "detection_id",
-            "observed_at",
-            "image_row_id",
-            "object_id",
-            "sep_arcsec",
-            "image_row_id IS NULL AS is_new",
-            "night",
-        )
-        rejected = arrived.where(unusable()).withColumn("reason", F.lit("unusable_position"))
-        together(spark, lambda: matches.table.commit(results, batch), lambda: quarantine.add(rejected))
-
-    follow(output, data_dir, "detections", handle, pace)
-    return matches.table.read().drop("night")
+    flow = Flow(_output(spark, data_dir, output_dir, "stream_match", radius_arcsec), pace)
+    rejected = flow.feed(data_dir, "detections").where(unusable()).dropDuplicates(["detection_id"])
+    flow.append("quarantine", rejected.withColumn("reason", F.lit("unusable_position")))
+    matches = _identified_once(flow, data_dir, radius_arcsec).where(usable())
+    columns = ("detection_id", "observed_at", "image_row_id", "object_id", "sep_arcsec")
+    flow.append("matches", matches.selectExpr(*columns, "image_row_id IS NULL AS is_new"))
+    flow.run()
+    return flow.appended("matches")
 
 
 @publishing_job
@@ -113,35 +99,12 @@ def stream_new_sources(
         sightings = unknown.selectExpr("detection_id AS row_id", "ra", "decl", "observed_at")
         sources.add(materialize(sightings.distinct()), batch)
 
-    follow(output, feed_dir, "detections", handle, pace)
+    flow = Flow(output, pace)
+    flow.each_batch("sources", flow.feed(feed_dir, "detections"), handle)
+    flow.run()
     return sources.read()
 
 
-def _keep_summary(
-    output: Output,
-    data_dir: str,
-    summary: RunningSummary,
-    partials: Callable[[DataFrame], DataFrame],
-    radius_arcsec: float,
-    pace: Pace,
-) -> DataFrame:
-    """Feed each new detection, identified, into a summary, and return the summary."""
-    spark = output.spark
-    known = KnownObjects(output, data_dir, radius_arcsec)
-    seen = DetectionLog(spark, output.path("seen"))
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        fresh = materialize(seen.unseen(arrived, batch))
-        together(
-            spark,
-            lambda: summary.add(partials(known.identify(fresh)), batch),
-            lambda: seen.table.commit(fresh.select("detection_id", "night"), batch),
-        )
-
-    follow(output, data_dir, "detections", handle, pace)
-    return summary.read()
-
-
 @publishing_job
 def stream_nightly_report(
     spark: SparkSession,
@@ -152,22 +115,21 @@ def stream_nightly_report(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a ``report`` per night and camera: detections, those over an hour late, unusable, matched."""
-    output = _output(spark, data_dir, output_dir, "stream_nightly_report", radius_arcsec)
-    counted = {
-        "n_detections": "true",
-        "n_late": f"{_DELAY_MICROS} > {MICROS_PER_HOUR}",
-        "n_unusable": f"{usable_sql()} IS NOT TRUE",
-        "n_matched": "sep_arcsec IS NOT NULL",
-    }
-    sums = {name: f"sum({name})" for name in (*counted, "sep_total")}
-    report = RunningSummary(spark, output.path("report"), ["night", "camera"], sums)
-
-    def partials(detections: DataFrame) -> DataFrame:
-        ones = (f"bigint({condition}) AS {name}" for name, condition in counted.items())
-        return detections.selectExpr("night", "camera", *ones, "sep_arcsec AS sep_total")
-
-    totals = _keep_summary(output, data_dir, report, partials, radius_arcsec, pace)
-    return totals.selectExpr("night", "camera", *counted, "try_divide(sep_total, n_matched) AS mean_sep_arcsec")
+    flow = Flow(_output(spark, data_dir, output_dir, "stream_nightly_report", radius_arcsec), pace)
+    totals = (
+        _identified_once(flow, data_dir, radius_arcsec)
+        .groupBy(F.expr(f"{night_sql()} AS night"), "camera")
+        .agg(
+            F.expr("count(*) AS n_detections"),
+            F.expr(f"count_if({_DELAY_MICROS} > {MICROS_PER_HOUR}) AS n_late"),
+            F.expr(f"count_if({usable_sql()} IS NOT TRUE) AS n_unusable"),
+            F.expr("count(sep_arcsec) AS n_matched"),
+            F.expr("avg(sep_arcsec) AS mean_sep_arcsec"),
+        )
+    )
+    report = flow.keep_current("report", totals, ["night", "camera"])
+    flow.run()
+    return report.read()
 
 
 @publishing_job
@@ -180,38 +142,22 @@ def stream_object_history(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a ``history`` per known object and band: how often and when it was seen, and how bright."""
-    output = _output(spark, data_dir, output_dir, "stream_object_history", radius_arcsec)
-    merges = {
-        "n_detections": "sum(n_detections)",
-        "first_seen": "min(first_seen)",
-        "last_seen": "max(last_seen)",
-        "n_mags": "sum(n_mags)",
-        "mag_total": "sum(mag_total)",
-        "latest": "max(latest)",
-    }
-    history = RunningSummary(spark, output.path("history"), ["object_id", "band"], merges)
-
-    def partials(detections: DataFrame) -> DataFrame:
-        return detections.where("object_id IS NOT NULL").selectExpr(
-            "object_id",
-            "coalesce(band, '') AS band",
-            "1L AS n_detections",
-            "observed_at AS first_seen",
-            "observed_at AS last_seen",
-            f"if({finite_sql('mag')}, 1L, 0L) AS n_mags",
-            f"double({finite_or_null_sql('mag')}) AS mag_total",
-            f"if({finite_sql('mag')}, struct(observed_at, detection_id, mag), NULL) AS latest",
+    flow = Flow(_output(spark, data_dir, output_dir, "stream_object_history", radius_arcsec), pace)
+    summaries = (
+        _identified_once(flow, data_dir, radius_arcsec)
+        .where("object_id IS NOT NULL")
+        .groupBy("object_id", F.expr("coalesce(band, '') AS band"))
+        .agg(
+            F.expr("count(*) AS n_detections"),
+            F.expr("min(observed_at) AS first_seen"),
+            F.expr("max(observed_at) AS last_seen"),
+            F.expr(f"avg({finite_or_null_sql('mag')}) AS mean_mag"),
+            F.expr(f"max(if({finite_sql('mag')}, struct(observed_at, detection_id, mag), NULL)).mag AS last_mag"),
         )
-
-    return _keep_summary(output, data_dir, history, partials, radius_arcsec, pace).selectExpr(
-        "object_id",
-        "band",
-        "n_detections",
-        "first_seen",
-        "last_seen",
-        "try_divide(mag_total, n_mags) AS mean_mag",
-        "latest.mag AS last_mag",
     )
+    history = flow.keep_current("history", summaries, ["object_id", "band"])
+    flow.run()
+    return history.read()
 
 
 @publishing_job
@@ -227,24 +173,26 @@ def stream_coincidences(
 ) -> DataFrame:
     """Append to ``pairs`` each two detections by different cameras at nearly the same place and time.
 
-    A detection is dropped only for its own delay, never for the order in which files arrive.
+    A detection is dropped only for its own delay, never for the order in which files arrive. Those taken in are
+    kept in ``seen`` by night, and a batch reads only the nights that it touches.
     """
     limits = {"radius_arcsec": radius_arcsec, "gap_seconds": max_gap_seconds, "delay_hours": max_delay_hours}
     output = Output(spark, output_dir, "stream_coincidences", **limits)
-    seen = DetectionLog(spark, output.path("seen"))
-    pairs = BatchTable(spark, output.path("pairs"))
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        timely = arrived.where(usable()).where(f"{_DELAY_MICROS} <= {max_delay_hours * MICROS_PER_HOUR}")
-        fresh = materialize(seen.unseen(timely.select("detection_id", "observed_at", "camera", "ra", "decl"), batch))
-        earlier = seen.earlier(fresh, batch, max_gap_seconds) if batch > 0 else fresh.limit(0)
-        together(
-            spark,
-            lambda: pairs.commit(coincidences(fresh, earlier, radius_arcsec, max_gap_seconds), batch),
-            lambda: seen.table.commit(fresh, batch),
-        )
-
-    follow(output, data_dir, "detections", handle, pace)
+    seen, pairs = BatchFolders(spark, output.path("seen"), "night"), BatchFolders(spark, output.path("pairs"))
+    nights = F.expr(f"explode(sequence({night_sql(-max_gap_seconds)}, {night_sql(max_gap_seconds)}))")
+
+    def handle(fresh: DataFrame, batch: int) -> None:
+        # A batch is logged only after its pairs are stored, so it never meets itself among the earlier ones.
+        if not pairs.has(batch):
+            earlier = seen.read(distinct_values(fresh, nights)) if seen.numbers() else fresh.limit(0)
+            pairs.add(coincidences(fresh, earlier, radius_arcsec, max_gap_seconds), batch)
+        seen.add(fresh, batch)
+
+    flow = Flow(output, pace)
+    timely = flow.feed(data_dir, "detections").where(f"{_DELAY_MICROS} <= {max_delay_hours * MICROS_PER_HOUR}")
+    columns = ("detection_id", "observed_at", "camera", "ra", "decl", f"{night_sql()} AS night")
+    flow.each_batch("pairs", timely.where(usable()).selectExpr(*columns).dropDuplicates(["detection_id"]), handle)
+    flow.run()
     return pairs.read()
 
 

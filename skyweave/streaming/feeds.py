@@ -1,25 +1,39 @@
-"""Running a feed batch by batch, and the stored state that the feeds share.
+"""Running the streaming queries of a job.
 
-Rows count however late they come, so no watermark could ever let Spark's state store forget anything.
-State therefore lives in partitioned tables, of which a batch reads only the part it can affect. Every
-write is tied to its batch number, which makes a replay after a stop harmless.
+What a job remembers per id or per key lives in Spark's state store, and what it only appends goes through Spark's
+file sink. Rows count however late they come, so no watermark applies, and the state is kept on disk by RocksDB. A sky
+search is not a streaming plan, since it decides per batch what to read and how to split crowds. It runs on each batch
+in turn and stores its result under the batch's number, which makes a replay after a stop harmless.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from skyweave.session import setting
 from skyweave.sources import files
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize, scratch_scope
 from skyweave.sources.tables import read_table, stream_table, table_path
+from skyweave.sources.writing import write_options
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
+# These hold for a job's queries unless the session has values of its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only the entries that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,39 +43,100 @@ class Pace:
     interval: str | None = None
 
 
-def follow(
-    output: Output, data_dir: str, table: str, handle: Callable[[DataFrame, int], None], pace: Pace
-) -> None:
-    """Hand each batch of a feed and its number to ``handle``, from where the last run stopped.
+class Flow:
+    """The queries of one job, each named after what it writes and checkpointed in ``_progress/<name>``.
 
-    A batch is first written to scratch space. The handler can then read it many times, by column, and
-    Spark knows whether it is small enough to broadcast. If the feed has no file yet, the handler gets an empty
-    batch with the number -1, so that its results exist and have their columns.
+    Declare them, then :meth:`run` them. They go on from where the last run on the same output folder stopped.
     """
-    spark = output.spark
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope(spark):
-            handle(materialize(rows, spark), number)
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream_table(spark, data_dir, table, pace.files_per_batch)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", output.path("_progress"))
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not files.children(spark, output.path("_progress/offsets")):
-        on_batch(read_table(spark, data_dir, table).limit(0), -1)
+    def __init__(self, output: Output, pace: Pace) -> None:
+        self.output, self._spark, self._pace = output, output.spark, pace
+        self._stages: list[dict[str, DataStreamWriter]] = [{}]
+        self._if_idle: dict[str, Callable[[], None]] = {}
+        self._appended: dict[str, StructType] = {}
+
+    def feed(self, data_dir: str, table: str) -> DataFrame:
+        """A table as a stream of arriving files."""
+        return stream_table(self._spark, data_dir, table, self._pace.files_per_batch)
+
+    def append(self, name: str, stream: DataFrame) -> None:
+        """Append a stream's rows to the Parquet folder ``name``, each exactly once."""
+        sink = stream.writeStream.format("parquet").options(path=self.output.path(name), **write_options(self._spark))
+        self._stages[-1][name], self._appended[name] = sink, stream.schema
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows that have been appended to ``name`` so far."""
+        return self._spark.read.schema(self._appended[name]).parquet(self.output.path(name))
+
+    def keep_current(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> BatchFolders:
+        """Store the rows of a streaming aggregation that each batch changes. The latest of a key are its totals."""
+        folders = BatchFolders(self._spark, self.output.path(name), keys=keys)
+        self.each_batch(name, aggregates, folders.add, "update")
+        return folders
+
+    def each_batch(
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Hand each batch of a stream and its number to ``handle``, which must not mind a replay.
+
+        A batch is first written to scratch space. That commits the stream's state whatever the handler does, and the
+        handler can read it many times, by column and with a known size. If the stream has had no batch yet, the handler
+        gets an empty one with the number -1, so that its results exist and have their columns.
+        """
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self._spark):
+                handle(materialize(rows, self._spark), number)
+
+        self._stages[-1][name] = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        self._if_idle[name] = lambda: on_batch(self._spark.createDataFrame([], stream.schema).limit(0), -1)
+
+    def through(self, name: str, stream: DataFrame, enrich: Callable[[DataFrame], DataFrame], added: str) -> DataFrame:
+        """Apply a batch operator, which gives each row the columns ``added``, and return its results as a stream.
+
+        They pass through the folder ``name``. The queries that are declared from here on follow those before.
+        """
+        folders = BatchFolders(self._spark, self.output.path(name))
+        self.each_batch(name, stream, lambda rows, batch: folders.add(enrich(rows), batch))
+        self._stages.append({})
+        files.make_folder(self._spark, folders.root)
+        schema = StructType([*stream.schema, *StructType.fromDDL(added)])
+        return self._spark.readStream.schema(schema).parquet(folders.root, recursiveFileLookup=True)
+
+    def run(self) -> None:
+        """Work through the files that are there; with an interval, keep on until a query is stopped or fails."""
+        if self._pace.interval:
+            self._run_stage({name: sink for stage in self._stages for name, sink in stage.items()})
+        else:
+            for stage in self._stages:
+                self._run_stage(stage)
+
+    def _run_stage(self, sinks: dict[str, DataStreamWriter]) -> None:
+        with ExitStack() as running:
+            queries = []
+            for name, sink in sinks.items():
+                queries.append(self._start(name, sink))
+                running.callback(queries[-1].stop)
+            if self._pace.interval:
+                while not any(query.awaitTermination(1) for query in queries):
+                    pass
+            else:
+                for query in queries:
+                    query.awaitTermination()
+        for name in sinks.keys() & self._if_idle.keys():
+            if not files.children(self._spark, self.output.path(f"_progress/{name}/offsets")):
+                self._if_idle[name]()
+
+    def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        with ExitStack() as settings:
+            for key, value in STATE_SETTINGS.items():
+                settings.enter_context(setting(self._spark, key, self._spark.conf.get(key, None) or value))
+            return sink.trigger(**trigger).start(checkpointLocation=self.output.path(f"_progress/{name}"))
 
 
 def as_feed(output: Output, data_dir: str, table: str, n_files: int, pace: Pace) -> tuple[str, Pace]:
-    """The folder and the pace at which to :func:`follow` a table.
+    """The folder and the pace at which to follow a table.
 
     A folder of files is a live feed. A lone file is an archive of one, and is replayed in ``n_files`` batches.
     """
@@ -78,48 +153,3 @@ def night_sql(shift_seconds: int = 0) -> str:
     micros = f"(unix_micros(observed_at) + {shift_seconds * MICROS_PER_SECOND - 12 * MICROS_PER_HOUR})"
     day = 24 * MICROS_PER_HOUR
     return f"date_from_unix_date(int(({micros} - pmod({micros}, {day})) div {day}))"
-
-
-class DetectionLog:
-    """The detections taken in so far, by ``night``.
-
-    A repeated delivery has the same ``observed_at``, so it is looked for in that night alone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, "night")
-
-    def unseen(self, detections: DataFrame, batch: int) -> DataFrame:
-        """The detections that no earlier batch held, once each, with their ``night``."""
-        fresh = detections.distinct().selectExpr("*", f"{night_sql()} AS night")
-        return fresh.join(self.earlier(detections, batch), "detection_id", "left_anti") if batch > 0 else fresh
-
-    def earlier(self, detections: DataFrame, batch: int, margin_seconds: int = 0) -> DataFrame:
-        """What earlier batches logged for the nights within a margin of the detections."""
-        spanned = f"explode(sequence({night_sql(-margin_seconds)}, {night_sql(margin_seconds)})) AS night"
-        nights = detections.selectExpr(spanned).selectExpr("collect_set(night)").first()[0]
-        return self.table.read(nights, as_of=batch - 1)
-
-
-class RunningSummary:
-    """Stored aggregates per key. ``merges`` gives the SQL that combines each column's partial values.
-
-    A batch stores only its own partial values, so its cost does not grow with the summary.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merges: Mapping[str, str]) -> None:
-        self.table = BatchTable(spark, path, combine=self._merged)
-        self.keys = keys
-        self.merges = merges
-
-    def add(self, partials: DataFrame, batch: int) -> None:
-        """Take in one batch's rows, each a partial value for its key."""
-        self.table.commit(self._merged(partials), batch)
-
-    def read(self) -> DataFrame:
-        """The current summary."""
-        return self.table.read()
-
-    def _merged(self, partials: DataFrame) -> DataFrame:
-        columns = (F.expr(f"{merge} AS {name}") for name, merge in self.merges.items())
-        return partials.groupBy(*self.keys).agg(*columns)

@@ -12,13 +12,13 @@ from skyweave.plans.inputs import SPEC_IMAGE, record_coordinates
 from skyweave.plans.layout import store_in_groups
 from skyweave.plans.matching import merged_in_brief, merged_records
 from skyweave.session import together
-from skyweave.sources.batches import BatchTable, Quarantine
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.datasets import is_published
 from skyweave.sources.layout import PARTITION, StoredSurvey
 from skyweave.sources.output import Output
 from skyweave.sources.scratch import materialize
 from skyweave.sources.tables import read_catalog, read_records, table_paths, with_catalog_ids
-from skyweave.streaming.feeds import Pace, follow
+from skyweave.streaming.feeds import Flow, Pace
 
 
 @publishing_job
@@ -48,8 +48,8 @@ def stream_matched_load(
     entries = read_catalog(spark, data_dir, "spec").select("object_id", *COORDINATES)
     images, catalog = together(spark, store_cutouts, lambda: ById(output.path("spec_catalog"), entries))
     positions = ByRegion(spark, output.path("known"), lambda: images.index.drop("object_id"))
-    merged = BatchTable(spark, output.path("merged"), "healpix")
-    quarantine = BatchTable(spark, output.path("quarantine"))
+    merged = BatchFolders(spark, output.path("merged"), "healpix")
+    quarantine = BatchFolders(spark, output.path("quarantine"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
         spectra = with_catalog_ids(arrived)
@@ -60,11 +60,13 @@ def stream_matched_load(
         records = {"spec": spectra, "image": cutouts.drop(*COORDINATES, *PARTITION)}
         together(
             spark,
-            lambda: merged.commit(merged_records(pairs, records), batch, arranged=True),
-            lambda: quarantine.commit(arrived.join(unplaced(ids).drop("object_id"), "row_id"), batch),
+            lambda: merged.add(merged_records(pairs, records), batch, arranged=True),
+            lambda: quarantine.add(arrived.join(unplaced(ids).drop("object_id"), "row_id"), batch),
         )
 
-    follow(output, data_dir, "spec_records", handle, pace)
+    flow = Flow(output, pace)
+    flow.each_batch("merged", flow.feed(data_dir, "spec_records"), handle)
+    flow.run()
     return merged_in_brief(merged.read())
 
 
@@ -79,10 +81,9 @@ def stream_index_upsert(
     output = Output(spark, output_dir, "stream_index_upsert", table_paths(data_dir, "image_catalog"))
     index = StoredIndex(spark, output.path("index"))
     index.start(read_catalog(spark, data_dir, "image"))
-    quarantine = Quarantine(spark, output.path("quarantine"), "change_id")
-
-    def handle(changes: DataFrame, _batch: int) -> None:
-        together(spark, lambda: index.merge(changes), lambda: quarantine.add(invalid_changes(changes)))
-
-    follow(output, data_dir, "catalog_changes", handle, pace)
+    flow = Flow(output, pace)
+    changes = flow.feed(data_dir, "catalog_changes")
+    flow.each_batch("index", index.follow(changes), index.apply, "update")
+    flow.append("quarantine", invalid_changes(changes).dropDuplicates(["change_id"]))
+    flow.run()
     return index.outcomes()

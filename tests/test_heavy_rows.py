@@ -7,11 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from skyweave.operators import joins
-from skyweave.operators.crossmatch import with_checked_ids
-from skyweave.operators.heavy import CellRoute, sieved
-from skyweave.plans import estimates, ingest, layout, loading, matching, payloads, repository, runs
+from skyweave.operators.crossmatch import with_checked_ids, with_payloads_by_cell
+from skyweave.operators.heavy import CellRoute
+from skyweave.operators.sieve import sieved
+from skyweave.plans import estimates, ingest, layout, loading, matching, payloads, products, repository, runs
 from skyweave.session import setting
 from tests.comparison import assert_holds
+from tests.plans import measured, plan_of
 from tests.sky import frame, tuples
 from tests.small_sky import RESULTS, TABLES
 from tests.tables import write_tables
@@ -44,18 +46,14 @@ def written_plans(monkeypatch):
     return plans
 
 
-def plan_of(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 def shuffled_columns(plan):
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
 
 
 def is_summed_after_the_sieve(plan):
-    """Steps are listed from the scans up, so the join that thins the pixels must come before their sum."""
+    """Steps are listed from the scans up, so the filter on row numbers must come before the pixels' sum."""
     after_scan = plan[re.search(r"ReadSchema: .*image_array", plan).end() :]
-    return after_scan.index("LeftSemi") < after_scan.index("aggregate(image_array")
+    return re.search(r"Condition : .*row_id#\d+L >=", after_scan).start() < after_scan.index("aggregate(image_array")
 
 
 @pytest.mark.parametrize(
@@ -73,11 +71,34 @@ def test_pixels_are_read_and_shuffled_once_per_dataset(spark, tables, written_pl
     assert [len(list(filter(PIXELS.search, shuffled_columns(plan)))) for plan in with_pixels] == [1] * n_datasets
 
 
+def test_a_merge_reads_only_cells_with_pairs_and_shuffles_each_payload_once(spark, tables, written_plans):
+    assert_holds(products.merged_dataset(spark, tables).toArrow(), *RESULTS["merged_dataset"])
+    for payload in ("spectrum_flux", "image_array"):
+        (scan,) = [step for step in written_plans[-1].split("\n\n") if "Scan parquet" in step and f"{payload}#" in step]
+        assert re.search(r"PartitionFilters: .*healpix#\d+L = 1472", scan)
+        assert sum(f"{payload}#" in columns for columns in shuffled_columns(written_plans[-1])) == 1
+
+
+def test_aligned_surveys_split_a_hot_cell_and_send_few_records_twice(spark):
+    def survey(row_id, shift):
+        rows = spark.range(2000).selectExpr(f"{row_id} AS row_id", f"id + {shift} AS decl", "array(id) AS payload")
+        return rows.selectExpr("*", "0D AS ra", "5L AS healpix")
+
+    # The two surveys number their rows in unrelated orders; only their positions are alike.
+    sides = {"deep": survey("id * 7919 % 2003", "0.1D"), "wide": survey("id", "0D")}
+    pairs = spark.range(2000).selectExpr("id * 7919 % 2003 AS deep_row_id", "id AS wide_row_id", "5L AS cell")
+    merged = with_payloads_by_cell(pairs, sides, "cell").selectExpr("*", "spark_partition_id() AS task")
+    rows = merged.collect()
+    assert len(rows) == 2000 and all(row.deep_payload == row.wide_payload for row in rows)
+    assert len({row.task for row in rows}) == 8
+    assert measured(merged, "Exchange", "shuffleRecordsWritten", "payload") == [2000, 2000]
+
+
 def test_a_route_spreads_a_hot_record_and_drops_unwanted_ones(spark):
     records = spark.range(300).selectExpr("id AS row_id", "nullif(id % 3, 0) AS file_cell", "array(id) AS payload")
     pairs = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 7, id % 100) AS row_id")
-    route = CellRoute(pairs, records)
-    joined = route.join(route.light, ["payload"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    route = CellRoute(pairs, {"row_id": records})
+    joined = route.join({"row_id": ["payload"]}).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted((row.id, *row.payload) for row in joined) == tuples(pairs)
     assert len({row.task for row in joined if row.row_id == 7}) >= 4
 

@@ -9,7 +9,7 @@ from skyweave.cli import main
 from skyweave.operators.changes import StoredIndex
 from skyweave.plans import ingest, layout, loading, repository, runs, runs_sql, updates
 from skyweave.sources import datasets
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.schemas import TABLE_SCHEMAS
 from skyweave.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
@@ -146,7 +146,7 @@ def test_file_selection_reports_bytes_and_missing_files(spark, tables, output):
 def test_configs_default_to_train_and_an_empty_one_is_reported_and_cannot_be_loaded(spark, tables, output):
     assert load_config(spark, tables, "spec").count() == 4
     repository.config_files(spark, tables, str(output))
-    assert report_of(output) == {"configs_without_files": ["spec/draft"]}
+    assert report_of(output) == {"n_configs_without_files": 1, "configs_without_files": ["spec/draft"]}
     assert tuples(resolve_config(spark, tables, "spec")) == [(SPEC_FILE,)]
     for load in (load_config, resolve_config):
         with pytest.raises(FileNotFoundError):
@@ -168,16 +168,29 @@ def test_an_upsert_touches_only_the_cells_an_object_leaves_and_enters(spark, tab
     assert set(index.merge(changes)) == {cell_of[1], cell_of[2]}
     assert dict(tuples(index.objects(), "object_id", "partition_cell")) == cell_of | {1: cell_of[2]}
     older = frame(spark, [(9, 1, "delete", None, None, None, at(-1), at(9))], TABLE_SCHEMAS["catalog_changes"])
-    spoil(output / "batch=0")
+    spoil(output / "cells")
     assert index.merge(changes.union(older)) == []
     assert index.merge(older.withColumn("object_id", older.object_id + 2)) == [cell_of[3]]
 
 
+def test_twenty_upserts_write_no_cell_but_their_own(spark, tables, output):
+    index = StoredIndex(spark, str(output))
+    index.start(read_table(spark, tables, "image_catalog"))
+    objects = tuples(index.objects(), "object_id", "ra", "partition_cell")
+    for number in range(1, 21):
+        object_id, ra, cell = objects[number % 7 == 0]
+        change, before = (number, object_id, "upsert", ra, 0.0, float(number), at(number), at(0)), snapshot(output)
+        index.merge(frame(spark, [change], TABLE_SCHEMAS["catalog_changes"]))
+        assert before.items() < snapshot(output).items()
+        assert [path.name for path in output.glob(f"cells/batch={number}/*=*")] == [f"partition_cell={cell}"]
+    assert tuples(index.objects(), "object_id", "change_id") == [(1, 20), (2, 14), (3, None)]
+
+
 def test_repeating_a_refresh_alters_nothing(spark, tables, output):
     for _ in range(2):
         history = updates.crossmatch_refresh(spark, tables, str(output))
         assert tuples(history, "spec_row_id", "status") == [(1, "removed"), (2, "replaced"), (3, "kept")]
-        assert BatchTable(spark, f"{output}/pairs").batches == [0, 1]
+        assert BatchFolders(spark, f"{output}/pairs").numbers() == [0, 1]
 
 
 def test_the_command_line_runs_a_job_with_settings(spark, tables, output):

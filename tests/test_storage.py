@@ -1,4 +1,4 @@
-"""Publishing, batch tables, scratch space and index-first reading."""
+"""Publishing, batch folders, scratch space and index-first reading."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from skyweave import StoredSurvey, load, load_partitions, open_dataset, publish
+from skyweave import StoredSurvey, compact, load, load_partitions, open_dataset, publish
 from skyweave.operators.loader import with_counterparts
 from skyweave.session import setting
-from skyweave.sources import batches
-from skyweave.sources.batches import BatchTable, Quarantine
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.datasets import read_info
 from skyweave.sources.layout import check_index_schema
 from skyweave.sources.output import Output
@@ -73,32 +72,38 @@ def test_an_output_folder_belongs_to_its_settings_and_inputs(spark, tmp_path):
         Output(spark, folder, "job", [str(source)], surveys=("a", "b"))
 
 
-def test_batches_append_replace_and_ignore_replays(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "tens")
-    table.commit(numbers(spark, 1, 11, 21))
-    table.commit(numbers(spark, 2, 12), replaces=[1, 2])
-    reopened = BatchTable(spark, str(tmp_path), "tens")
-    reopened.commit(numbers(spark, 99), batch=1)
-    assert tuples(reopened.read(), "value") == [(1,), (2,), (12,)]
-    assert tuples(reopened.read([1, 5], as_of=0), "value") == [(11,)]
-
-
-def test_pieces_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 3)
-    table, most = BatchTable(spark, str(tmp_path), "tens"), 0
-    for batch in range(27):
-        table.commit(numbers(spark, batch % 10, *[99] * (batch == 0)))
-        most = max(most, table.pieces()["0"])
-    assert most == 6 and table.pieces() == {"0": 1, "9": 1}
-    assert tuples(table.read(), "value") == [*sorted((batch % 10,) for batch in range(27)), (99,)]
-    assert table.read([0], as_of=4).count() == 5 and len(list(tmp_path.glob("*/tens=9"))) == 1
+def test_batches_are_plain_folders_and_replays_are_ignored(spark, tmp_path):
+    table = BatchFolders(spark, str(tmp_path), "tens")
+    table.add(numbers(spark, 1, 11, 21))
+    table.add(numbers(spark, 2, 12))
+    table.add(numbers(spark, 99), batch=1)
+    assert tuples(spark.read.parquet(table.root), "batch", "value") == [(0, 1), (0, 11), (0, 21), (1, 2), (1, 12)]
+    assert tuples(table.read([1, 5]), "value") == [(11,), (12,)] and len(table.read([1, 5]).inputFiles()) == 2
+    assert table.read([5]).isEmpty() and table.read([]).isEmpty()
+
+
+def test_compaction_is_a_copy_with_the_latest_rows_from_which_batches_go_on(spark, tmp_path):
+    table = BatchFolders(spark, f"{tmp_path}/table", "tens", keys=["tens"])
+    for values in ((1, 11), (2,), (3, 21)):
+        table.add(numbers(spark, *values), beside={"notes": numbers(spark, values[0])})
+    before = sorted((tmp_path / "table").rglob("*"))
+    assert tuples(compact(spark, table.root, f"{tmp_path}/copy")) == tuples(table.read()) == [(3, 0), (11, 1), (21, 2)]
+    assert sorted((tmp_path / "table").rglob("*")) == before
+
+    copy = BatchFolders(spark, f"{tmp_path}/copy", "tens", keys=["tens"])
+    copy.add(numbers(spark, 99), batch=1)
+    copy.add(numbers(spark, 4))
+    assert copy.numbers() == [2, 3] and tuples(copy.read(), "value") == [(4,), (11,), (21,)]
+    assert copy.read_beside("notes").count() == 3
+    with pytest.raises(FileExistsError):
+        compact(spark, table.root, copy.root)
 
 
-def test_the_quarantine_keeps_a_row_once(spark, tmp_path):
-    quarantine = Quarantine(spark, str(tmp_path), "value")
+def test_a_quarantine_keeps_a_row_once(spark, tmp_path):
+    quarantine = BatchFolders(spark, str(tmp_path), keys=["value"])
     for values in ((1, 1), (1, 2), (2,)):
-        quarantine.add(numbers(spark, *values))
-    assert tuples(quarantine.table.read(), "value") == [(1,), (2,)]
+        quarantine.add_unseen(numbers(spark, *values))
+    assert tuples(quarantine.log(), "value") == [(1,), (2,)] and quarantine.numbers() == [0, 1]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

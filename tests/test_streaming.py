@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyweave.operators.changes import StoredIndex
 from skyweave.operators.growing import GrowingSources
-from skyweave.sources import batches
-from skyweave.sources.batches import BatchTable
+from skyweave.sources.batches import BatchFolders
 from skyweave.sources.schemas import TABLE_SCHEMAS
 from skyweave.streaming import detections, detections_sql, feeds, surveys, surveys_sql
 from tests.comparison import assert_holds, assert_same_rows, run_sql
@@ -32,8 +32,6 @@ FEEDS = [
 
 @pytest.mark.parametrize(("job", "statement", "table"), FEEDS, ids=[job.__name__ for job, _, _ in FEEDS])
 def test_order_stops_and_replays_do_not_matter(job, statement, table, spark, tiny_tables, tmp_path, monkeypatch):
-    # Every batch takes over all earlier pieces, so that two batches are enough to exercise merging.
-    monkeypatch.setattr(batches, "_due_for_merging", lambda holders, batch: dict(holders))
     whole = write_tables(tmp_path / "whole", tiny_tables, **ODD_ROWS)
     arriving = shutil.copytree(whole, tmp_path / "arriving", ignore=shutil.ignore_patterns(f"{table}.parquet"))
     feed, output = arriving / f"{table}.parquet", str(tmp_path / "output")
@@ -41,7 +39,7 @@ def test_order_stops_and_replays_do_not_matter(job, statement, table, spark, tin
     rows = pq.read_table(f"{whole}/{table}.parquet")
     newest_first = np.arange(rows.num_rows)[::-1]
 
-    commit = BatchTable.commit
+    commit = BatchFolders.add
 
     def commit_and_stop(self, *arguments, **options):
         commit(self, *arguments, **options)
@@ -50,7 +48,7 @@ def test_order_stops_and_replays_do_not_matter(job, statement, table, spark, tin
 
     pq.write_table(rows.take(newest_first[::2]), feed / "first.parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(BatchTable, "commit", commit_and_stop)
+        patch.setattr(BatchFolders, "add", commit_and_stop)
         job(spark, str(arriving), output)
     pq.write_table(rows.take(newest_first[1::2]), feed / "second.parquet")
     assert_same_rows(job(spark, str(arriving), output).toArrow(), run_sql(statement, whole))
@@ -60,11 +58,11 @@ def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tiny_tables, tm
     with ThreadPoolExecutor(1) as pool:
         pace = feeds.Pace(interval="1 second")
         running = pool.submit(detections.stream_match, spark, tiny_tables, str(tmp_path), pace=pace)
-        while not running.done() and not (tmp_path / "_progress/commits/0").exists():
+        while not running.done() and not (tmp_path / "_progress/matches/commits/0").exists():
             time.sleep(0.2)
-        (query,) = spark.streams.active
-        query.stop()
+        spark.streams.active[0].stop()
         assert_same_rows(running.result().toArrow(), run_sql(detections_sql.STREAM_MATCH, tiny_tables))
+        assert not spark.streams.active
 
 
 def empty_feed(tmp_path, table):
@@ -103,6 +101,34 @@ def test_a_batch_in_one_cell_opens_no_stored_file_of_another(spark, tmp_path, jo
     assert_holds(job(spark, tables, str(output)).toArrow(), *RESULTS[job.__name__])
 
 
+def test_a_later_run_knows_repeated_deliveries_from_the_state_store_alone(spark, tmp_path):
+    (tables, deliver), output = empty_feed(tmp_path, "detections"), tmp_path / "output"
+    deliver("first.parquet", TABLES["detections"][1:])
+    detections.stream_match(spark, tables, str(output))
+    spoil(output / "identified")
+    deliver("again.parquet", TABLES["detections"])
+    assert_holds(detections.stream_match(spark, tables, str(output)).toArrow(), *RESULTS["stream_match"])
+    assert spark.read.parquet(f"{output}/quarantine").count() == 1
+    assert (output / "matches/_spark_metadata/1").exists()
+    remembered = spark.read.format("statestore").load(f"{output}/_progress/matches")
+    assert tuples(remembered, "key.detection_id") == [(n,) for n in range(1, 7)]
+
+
+def test_streamed_corrections_read_nothing_of_the_stored_index(spark, tmp_path):
+    (tables, deliver), output = empty_feed(tmp_path, "catalog_changes"), tmp_path / "output"
+    deliver("first.parquet", TABLES["catalog_changes"][:1])
+    surveys.stream_index_upsert(spark, tables, str(output))
+    intact = {path: path.read_bytes() for path in (output / "index").rglob("*.parquet")}
+    spoil(output / "index")
+    deliver("second.parquet", TABLES["catalog_changes"])
+    surveys.stream_index_upsert(spark, tables, str(output))
+    for path, content in intact.items():
+        path.write_bytes(content)
+    index = StoredIndex(spark, f"{output}/index")
+    assert_holds(index.outcomes().toArrow(), *RESULTS["stream_index_upsert"])
+    assert tuples(index.objects(), "object_id", "partition_cell") == [(12, 1472), (13, 1728), (14, 1984), (15, 1984)]
+
+
 def test_a_source_is_renamed_in_every_region_that_it_spans(spark, tmp_path):
     def sightings(*rows):
         rows = [(row_id, ra * ARCSEC, 1.0, at(row_id)) for row_id, ra in rows]
