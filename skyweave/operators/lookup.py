@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.ids import integer_id, unwrapped_id
 from skyweave.operators.joins import first_per_key, lookup_join, quoted
+from skyweave.operators.sieve import narrowed
+from skyweave.sources.filed import FiledRecords
+from skyweave.sources.scratch import materialize
 
 COORDINATES = ("ra", "decl", "healpix")
 PLACING_FAULT = "CASE n_catalog_rows WHEN 0 THEN 'no_catalog_row' WHEN 1 THEN NULL ELSE 'several_catalog_rows' END"
@@ -64,3 +67,12 @@ def fetch_requested(requests: DataFrame, records: DataFrame) -> DataFrame:
                 WHEN row_id IS NULL THEN 'absent'
                 ELSE 'found' END AS outcome""",
     )
+
+
+def fetch_listed(store: FiledRecords, requests: DataFrame) -> DataFrame:
+    """The whole ``record`` for each id that :func:`fetch_requested` finds. Only the files that are named are opened."""
+    records = store.read(requests.select("file_path"))
+    found = fetch_requested(requests, records.select("file_path", "object_id", "row_id")).where("outcome = 'found'")
+    found = materialize(found.drop("outcome"))
+    whole = narrowed(records, found.select("row_id")).select("row_id", F.struct("*").alias("record"))
+    return found.join(whole.hint("merge"), "row_id")

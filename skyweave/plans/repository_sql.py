@@ -5,7 +5,7 @@ from skyweave.plans.common_sql import IMAGE_FLUX, SPECTRUM_FLUX, pairs
 _CURRENT_FILES = """(
     SELECT DISTINCT ON (file_path) *, count(DISTINCT modified_at) OVER (PARTITION BY file_path) AS n_uploads
     FROM repo_files ORDER BY modified_at DESC, size_bytes DESC NULLS LAST)"""
-_MATCHES_PATTERN = r"regexp_full_match(file_path, replace(regexp_escape(file_pattern), '\*', '[^/]*'))"
+MATCHES_PATTERN = r"regexp_full_match(file_path, replace(regexp_escape(file_pattern), '\*', '[^/]*'))"
 _RECORDS = f"""(
     SELECT 'spec' AS survey, row_id, object_id, file_path, file_cell, {SPECTRUM_FLUX} AS flux FROM spec_records
     UNION ALL
@@ -25,7 +25,7 @@ FROM (
 
 CONFIG_FILES = f"""
 SELECT DISTINCT survey, config, split_name, file_path, size_bytes
-FROM {_CURRENT_FILES} JOIN survey_configs ON {_MATCHES_PATTERN}"""
+FROM {_CURRENT_FILES} JOIN survey_configs ON {MATCHES_PATTERN}"""
 
 CONFIG_CARDS = f"""
 SELECT cards.*, count(file_path) AS n_files, count(DISTINCT healpix) AS n_cells,
@@ -44,7 +44,7 @@ SELECT survey, config, split_name, file_cell, count(*) AS n_records, count(DISTI
     count(DISTINCT object_id) AS n_objects, sum(flux) AS flux_sum
 FROM (
     SELECT DISTINCT config, split_name, records.*
-    FROM {_RECORDS} records JOIN survey_configs c ON c.survey = records.survey AND {_MATCHES_PATTERN})
+    FROM {_RECORDS} records JOIN survey_configs c ON c.survey = records.survey AND {MATCHES_PATTERN})
 GROUP BY ALL"""
 
 PARTITION_FILE_SELECTION = f"""

@@ -379,6 +379,18 @@ RESULTS = {
         + [("image", "ir", 5, 3, 2, 2), ("ir", "spec", 3, 2, 2, 2), ("ir", "image", 3, 2, 1, 1)],
     ),
     "survey_overlap": ("has_spec has_image has_ir n_cells n_spec n_image n_ir", [(True, True, True, 3, 4, 5, 3)]),
+    "survey_append": (
+        "object_id row_id delivery healpix object_group_id flux_sum",
+        [("1", 1, "2024-03", 1472, 0, 5), ("2", 2, "2024-03", 1472, 0, 5), ("3", 3, "2024-03", 1728, 0, 5)],
+    ),
+    "config_match_fetch": (
+        "config split_name survey file_path n_pairs n_fetched flux_sum",
+        [("all", "train", "spec", SPEC_FILE, 2, 2, 10), ("all", "train", "image", IMAGE_FILE, 2, 1, 50)],
+    ),
+    "foreign_survey_load": (
+        "spec_place spec_object_id spec_flux_sum image_place image_object_id image_flux_sum healpix sep_arcsec",
+        [(0, "b'1'", 5, 0, "11", 50, 1472, 0.1), (1, "2", 5, 0, "11", 50, 1472, 0.4)],
+    ),
     "target_records": (
         "target_id spec_row_id spec_flux_sum image_row_id image_flux_sum ir_row_id ir_sep_arcsec",
         [(1, 1, 5, 1, 50, 1, 0.3), (2, None, None, None, None, 3, 5), (3, *[None] * 6)],

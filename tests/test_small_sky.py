@@ -18,9 +18,11 @@ CASES = {("plain", name): case for name, case in RESULTS.items()}
 CASES |= {("edges", name): case for name, case in EDGE_RESULTS.items()}
 
 REPORTS = {
+    "config_match_fetch": {"files_fetched": 2, "files_skipped": 0, "splits_without_files": 1},
     "crossmatch_catalog": {"n_spec_unusable": 1, "n_initial": 3, "n_lost_at_borders": 1, "n_final": 2},
     "crossmatch_parity": {"equal": 2, "different": 0, "only_a": 0, "only_b": 0},
     "fetched_record_check": {"confirmed": 2, "misfiled": 1, "withdrawn": 1},
+    "foreign_survey_load": {"spec_files_read": 2, "spec_files_skipped": 1, "image_files_read": 1},
     "id_lookup": {"found": 3, "absent": 1, "malformed": 1},
     "merged_dataset/match": {"n_initial": 3, "n_lost_at_borders": 1, "n_final": 2},
     "single_survey_load": {"partitions_read": 1, "partitions_skipped": 2, "partitions_without_data": 2},
@@ -29,6 +31,7 @@ REPORTS = {
 WRITTEN = {
     "cell_margins/margins/margin_cell=1343": ("row_id ra", [(1, 90), (2, 90)]),
     "crossmatch_catalog/pairs/healpix=1472": ("spec_row_id", [(1,), (2,)]),
+    "foreign_survey_load/merged/healpix=1472": ("spec_place object_id z", [(0, "11", 0.12), (1, "11", 0.15)]),
     "images_ingest/quarantine": ("row_id reason", [(3, "too_few_bands")]),
     "index_build/quarantine": ("row_id reason", [(6, "unusable_position")]),
     "layout_regroup/ir/_index": ("object_id object_group_id", [("a", 0), ("b", 0), ("c", 0)]),
@@ -36,6 +39,7 @@ WRITTEN = {
     "stream_index_upsert/quarantine": ("change_id reason", [(4, "unknown_change_type")]),
     "stream_match/quarantine": ("detection_id reason", [(6, "unusable_position")]),
     "stream_matched_load/quarantine": ("row_id reason", [(4, "several_catalog_rows")]),
+    "survey_append/quarantine": ("row_id reason", [(4, "several_catalog_rows")]),
 }
 UNWANTED = {
     "single_survey_load": ["ir/healpix=1728", "ir/healpix=1984"],
