@@ -63,33 +63,30 @@ class LinearModel:
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
 
+def mean_and_covariance(rows: DataFrame, vector: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of an SQL expression for short vectors, from their second moments in one aggregation. Without rows both are 0."""
+    products = (
+        rows.selectExpr(f"array_append({vector}, 1D) AS terms")
+        .selectExpr("terms", "posexplode(terms) AS (i, first)")
+        .selectExpr("i", "first", "posexplode(terms) AS (j, second)")
+        .where("j <= i")
+        .groupBy("i", "j")
+        .agg(F.expr("avg(first * second)"))
+    )
+    moments = np.zeros((size + 1, size + 1))
+    for i, j, moment in products.collect():
+        moments[i, j] = moments[j, i] = moment
+    mean = moments[size, :size]
+    return mean, moments[:size, :size] - np.outer(mean, mean)
+
+
 @dataclass(frozen=True)
-class PrincipalComponents:
-    """The mean of some vectors and the directions in which they vary most, in falling order."""
+class Projection:
+    """A centre, and directions along which vectors are measured from it."""
 
     mean: list[float]
     directions: list[list[float]]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, vector: str, size: int, n_directions: int) -> "PrincipalComponents":
-        """Sum the vectors' second moments in one aggregation, and decompose that small matrix."""
-        products = (
-            rows.selectExpr(f"array_append({vector}, 1D) AS terms")
-            .selectExpr("terms", "posexplode(terms) AS (i, first)")
-            .selectExpr("i", "first", "posexplode(terms) AS (j, second)")
-            .where("j <= i")
-            .groupBy("i", "j")
-            .agg(F.expr("avg(first * second)"))
-        )
-        moments = np.zeros((size + 1, size + 1))
-        for i, j, moment in products.collect():
-            moments[i, j] = moments[j, i] = moment
-        mean = moments[size, :size]
-        _, axes = np.linalg.eigh(moments[:size, :size] - np.outer(mean, mean))
-        leading = axes.T[::-1][:n_directions]
-        signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in leading]
-        return cls(mean.tolist(), [axis.tolist() for axis in signed])
-
     def scores_sql(self, vector: str) -> list[str]:
         """For each direction, how far a vector lies from the mean along it."""
         return [
@@ -99,3 +96,16 @@ class PrincipalComponents:
             )
             for direction in self.directions
         ]
+
+
+class PrincipalComponents(Projection):
+    """The mean of some vectors and the directions in which they vary most, in falling order."""
+
+    @classmethod
+    def fit(cls, rows: DataFrame, vector: str, size: int, n_directions: int) -> "PrincipalComponents":
+        """Decompose the vectors' covariance, which is a small matrix."""
+        mean, covariance = mean_and_covariance(rows, vector, size)
+        _, axes = np.linalg.eigh(covariance)
+        leading = axes.T[::-1][:n_directions]
+        signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in leading]
+        return cls(mean.tolist(), [axis.tolist() for axis in signed])

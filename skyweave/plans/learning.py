@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.numeric import finite, finite_sql
-from skyweave.jobs import job
+from skyweave.jobs import job, publishing_job
+from skyweave.operators.crossmatch import with_sides
+from skyweave.operators.embedding import SharedSpace, described_cutouts, described_spectra
 from skyweave.operators.joins import union_all
-from skyweave.operators.models import LinearModel, PrincipalComponents
+from skyweave.operators.models import LinearModel, PrincipalComponents, Projection
 from skyweave.operators.neighbours import nearest
 from skyweave.operators.probability import SeparationModel, likelihood_ratios
 from skyweave.operators.unfolding import GOOD_SAMPLE, with_samples
-from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, matched_records, spec_and_image
-from skyweave.session import for_each
+from skyweave.plans.inputs import SPEC_IMAGE, SPEC_IMAGE_TABLES, matched_records, record_pairs, spec_and_image
+from skyweave.session import for_each, together
 from skyweave.sources.output import Output
 from skyweave.sources.schemas import IMAGE_BANDS
 from skyweave.sources.scratch import materialize
@@ -197,3 +199,31 @@ def spectra_components(
     output.save("model.json", asdict(model) | binning)
     scores = (f"{score} AS score_{number}" for number, score in enumerate(model.scores_sql("vector"), 1))
     return vectors.selectExpr("row_id", *scores)
+
+
+@publishing_job
+def shared_embedding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn one space for spectra and cutouts from their matches, and write the ``embeddings`` of all records.
+
+    A record's point depends on its own lists alone. The report has the share of the other held-out images that lie
+    farther from a held-out spectrum than its own.
+    """
+    output = Output(spark, output_dir, "shared_embedding", table_paths(data_dir, *SPEC_IMAGE_TABLES))
+    pairs, *features = together(
+        spark,
+        lambda: record_pairs(spark, data_dir).selectExpr("spec_row_id", "image_row_id", f"image_{HELD_OUT}"),
+        lambda: materialize(described_spectra(read_table(spark, data_dir, "spec_records"))),
+        lambda: materialize(described_cutouts(read_table(spark, data_dir, "image_records"))),
+    )
+    pairs = materialize(with_sides(pairs, dict(zip(SPEC_IMAGE, features))))
+    model = SharedSpace.fit(pairs.where("NOT held_out"))
+    output.save("model.json", asdict(model))
+    counts = pairs.selectExpr("count_if(NOT held_out) AS training_pairs", "count_if(held_out) AS held_out_pairs")
+    output.report(counts.first().asDict() | {"held_out_score": model.retrieval_score(pairs.where("held_out"))})
+
+    def embedded(survey: str, described: DataFrame, side: Projection) -> DataFrame:
+        coordinates = (f"{value} AS x{number}" for number, value in enumerate(side.scores_sql("features"), 1))
+        return described.selectExpr(f"'{survey}' AS survey", "row_id", *coordinates)
+
+    embeddings = union_all(map(embedded, SPEC_IMAGE, features, (model.spec, model.image)))
+    return output.publish("embeddings", embeddings, partition_by=["survey"], arranged=True)
