@@ -55,15 +55,33 @@ def _edges(frontier: DataFrame) -> DataFrame:
     """One level of the tries: each ``label`` that leaves a node.
 
     The words below a node are those that got there in their own trie without an edit. Those with the same next letter
-    share an edge, which is as long as the least and the greatest of them agree.
+    share an edge, which is as long as the least and the greatest of them agree. ``seconds`` has a bit for each letter
+    that follows this first one.
     """
     return (
         frontier.where(f"edits = 0 AND NOT {_IS_LONGER}")
         .selectExpr(*_NODE, f"{_UNREAD} AS unread")
-        .groupBy(*_NODE, F.expr("left(unread, 1) AS letter"))
-        .agg(F.expr("min(unread) AS low"), F.expr("max(unread) AS high"))
-        .selectExpr(*_NODE, f"left(low, {_shared_letters_sql('high', 'low')}) AS label")
+        .groupBy(*_NODE, F.expr("ascii(unread) AS letter"))
+        .agg(
+            F.expr("min(unread) AS low"),
+            F.expr("max(unread) AS high"),
+            F.expr("bit_or(shiftleft(1L, ascii(substring(unread, 2, 1)))) AS seconds"),
+        )
+        .selectExpr(*_NODE, "letter", "seconds", f"left(low, {_shared_letters_sql('high', 'low')}) AS label")
+    )
+
+
+def _promising_steps(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each state with the edges of its node, but for those that their first two letters rule out without any text."""
+    ahead = frontier.selectExpr("*", f"edits = 0 AND {_IS_LONGER} AS may_delete").selectExpr(
+        *frontier.columns,
+        "ascii(substring(word, position + 1, 1)) AS next",
+        "if(may_delete, ascii(substring(word, position + 2, 1)), NULL) AS next_if_deleting",
+        "ascii(substring(word, position + 2 + int(may_delete), 1)) AS second",
     )
+    leads_on = "shiftright(seconds, second) & 1 = 1"
+    editable = "edits = 0 AND nvl(letter = next_if_deleting, letter > next)"
+    return ahead.join(edges, _NODE).where(f"if(letter = next, edits = 0 OR {leads_on}, {editable} AND {leads_on})")
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
@@ -71,7 +89,7 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     deleted = "startswith(substring(unread, shared + 2), substring(label, shared + 1))"
     replaced = "unread < label AND startswith(substring(unread, shared + 2), substring(label, shared + 2))"
     return (
-        frontier.join(edges, _NODE)
+        _promising_steps(frontier, edges)
         .withColumn("unread", F.expr(_UNREAD))
         .withColumn("shared", computed_once(F.expr(_shared_letters_sql("unread", "label"))))
         .withColumn("differs", F.expr("shared < length(label)"))
