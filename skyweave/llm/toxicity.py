@@ -30,12 +30,11 @@ class ToxicityTraining:
     """The bounds of the training sample, the choice of terms, and the optimiser's settings.
 
     A term becomes a feature if confirmed documents hold it at least ``min_lift`` times as often as unlabelled ones,
-    with a log-likelihood ratio of at least ``min_evidence``.
+    with a log-likelihood ratio of at least ``min_evidence``. All such terms are kept; the sample bounds their number.
     """
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 40_000
-    max_terms: int = 5_000
     min_lift: float = 2.0
     min_evidence: float = 5.0
     steps: int = 400
@@ -179,9 +178,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicityTraining) -> tuple[np.
         .groupBy("term")
         .agg(F.try_divide(seen, expected).alias("lift"), evidence.alias("evidence"))
         .where((F.col("lift") >= settings.min_lift) & (F.col("evidence") >= settings.min_evidence))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
     return chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
