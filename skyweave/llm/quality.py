@@ -7,6 +7,7 @@ tables side by side make one model, whose logits are the mean of theirs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,9 @@ from skyweave.llm.tasks import CHUNK_BYTES, Columns, Output, chunks, text_functi
 from skyweave.llm.words import Words, chain, span_fingerprints
 from skyweave.sources.scratch import materialize, scratch_scope
 
+# Character n-grams take a hundred times the room of their letters, so they are made for this many bytes at a time.
+WINDOW_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class QualityTraining:
@@ -45,58 +49,79 @@ def _word_pairs(words: Words) -> np.ndarray:
     return np.where(before == words.fingerprints, 0, chain(before, words.fingerprints))
 
 
-def _within_words(words: Words, chosen: np.ndarray, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """For each chosen word, its own fingerprint and those of its character n-grams; and the offsets of these lists.
+def _within_words(
+    words: Words, chosen: np.ndarray, sizes: tuple[int, ...]
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The fingerprints of the chosen words and of their character n-grams, window by window.
 
-    A space on either side marks where the word begins and ends.
+    A window gives which of the chosen it covers, a list of fingerprints for each, and the offsets of these lists. A
+    space on either side marks where a word begins and ends. An n-gram belongs to the window of its first byte.
     """
-    padded_lengths = words.ends[chosen] - words.starts[chosen] + 2
-    bounds = offsets_of(padded_lengths)
-    spelled = np.frombuffer(words.data, np.uint8)[ranges(words.starts[chosen] - 1, padded_lengths)]
-    spelled[bounds[:-1]] = spelled[bounds[1:] - 1] = ord(" ")
-    letters = np.append(np.flatnonzero(spelled & 0xC0 != 0x80), len(spelled))
-    first_letters, data = np.searchsorted(letters, bounds), spelled.tobytes() + bytes(8)
-
-    counts = [np.maximum(np.diff(first_letters) - size + 1, 0) for size in sizes]
-    offsets = offsets_of(sum(counts, np.ones(len(chosen), np.int64)))
-    prints, free = np.empty(offsets[-1], np.uint64), offsets[:-1] + 1
-    prints[offsets[:-1]] = words.fingerprints[chosen]
-    for size, count in zip(sizes, counts):
-        starts = ranges(first_letters[:-1], count)
-        prints[ranges(free, count)] = span_fingerprints(data, letters[starts], letters[starts + size])
-        free += count
-    return prints, offsets
+    bounds = offsets_of(words.ends[chosen] - words.starts[chosen] + 2)
+    for start in range(0, bounds[-1], WINDOW_BYTES):
+        stop = min(start + WINDOW_BYTES, bounds[-1])
+        covered = slice(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(stop))
+        whole = bounds[covered.start : covered.stop + 1] - start
+        seen = whole.clip(0, stop - start + 4 * max(sizes))
+        begins, ends = whole[:-1] == seen[:-1], whole[1:] == seen[1:]
+        places = ranges(words.starts[chosen[covered]] - 1 + (seen - whole)[:-1], np.diff(seen))
+        spelled = np.frombuffer(words.data, np.uint8)[places]
+        spelled[seen[:-1][begins]] = spelled[seen[1:][ends] - 1] = ord(" ")
+        letters = np.append(np.flatnonzero(spelled & 0xC0 != 0x80), len(spelled))
+        first_letters, data = np.searchsorted(letters, seen), spelled.tobytes() + bytes(8)
+
+        in_window = np.diff(np.minimum(first_letters, letters.searchsorted(stop - start)))
+        counts = [(np.diff(first_letters) - size + 1).clip(0, in_window) for size in sizes]
+        offsets = offsets_of(sum(counts) + begins)
+        prints, free = np.empty(offsets[-1], np.uint64), offsets[:-1] + begins
+        prints[offsets[:-1][begins]] = words.fingerprints[chosen[covered][begins]]
+        for size, count in zip(sizes, counts):
+            starts = ranges(first_letters[:-1], count)
+            prints[ranges(free, count)] = span_fingerprints(data, letters[starts], letters[starts + size])
+            free += count
+        yield covered, prints, offsets
 
 
 class _Subwords:
     """The hashed features of a batch of texts. Those within a word are worked out once per distinct word."""
 
     def __init__(self, texts: pa.Array, settings: QualityTraining):
-        words = Words(texts)
-        samples, self._word_numbers = distinct(words.fingerprints)
-        self._offsets, self._text_numbers = words.offsets, words.text_numbers
-        self.has_words = np.diff(words.offsets) > 0
-        inner, self._inner_offsets = _within_words(words, samples, settings.character_ngrams)
-        to_bucket = 64 - settings.bucket_bits
-        self._inner, self._pairs = (inner >> to_bucket).view(np.int64), (_word_pairs(words) >> to_bucket).view(np.int64)
+        self._words, self._settings = Words(texts), settings
+        self._samples, self._word_numbers = distinct(self._words.fingerprints)
+        self._pairs = self._buckets(_word_pairs(self._words))
+        self.has_words = np.diff(self._words.offsets) > 0
 
     def means(self, table: np.ndarray) -> np.ndarray:
         """Per text, the mean of its features' rows of a table; zeros for a text without words."""
-        per_word = reduce_lists(table.take(self._inner, axis=0), self._inner_offsets)
-        sums = reduce_lists(per_word.take(self._word_numbers, axis=0) + table.take(self._pairs, axis=0), self._offsets)
-        counts = reduce_lists(np.diff(self._inner_offsets)[self._word_numbers] + 1, self._offsets)
-        return sums / np.maximum(counts, 1)[:, None]
+        per_word, n_features = np.zeros((len(self._samples), table.shape[1])), np.zeros(len(self._samples), np.int64)
+        for covered, prints, offsets in self._windows():
+            per_word[covered] += reduce_lists(table.take(self._buckets(prints), axis=0), offsets)
+            n_features[covered] += np.diff(offsets)
+        rows = per_word.take(self._word_numbers, axis=0) + table.take(self._pairs, axis=0)
+        counts = reduce_lists(n_features[self._word_numbers] + 1, self._words.offsets)
+        return reduce_lists(rows, self._words.offsets) / np.maximum(counts, 1)[:, None]
 
     def bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per text, its distinct rows and the share of its features that each has."""
-        counts = np.diff(self._inner_offsets)[self._word_numbers]
-        texts, rows, counts = tally_pairs(
-            np.concatenate([np.repeat(self._text_numbers, counts), self._text_numbers]),
-            np.concatenate([self._inner[ranges(self._inner_offsets[self._word_numbers], counts)], self._pairs]),
-        )
+        numbers, holders, times = tally_pairs(self._word_numbers, self._words.text_numbers)
+        entries, counts = np.unique(self._words.text_numbers << 32 | self._pairs, return_counts=True)
+        for covered, prints, offsets in self._windows():
+            held = slice(*numbers.searchsorted([covered.start, covered.stop]))
+            own = numbers[held] - covered.start
+            lengths = np.diff(offsets)[own]
+            found = np.repeat(holders[held], lengths) << 32 | self._buckets(prints)[ranges(offsets[own], lengths)]
+            entries, places = np.unique(np.append(entries, found), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, np.repeat(times[held], lengths)))
+        texts = entries >> 32
         shares = (counts / np.bincount(texts, counts)[texts]).astype(np.float32)
-        cuts = np.searchsorted(texts, np.arange(1, len(self._offsets) - 1))
-        return list(zip(np.split(rows.astype(np.int32), cuts), np.split(shares, cuts)))
+        cuts = np.searchsorted(texts, np.arange(1, len(self.has_words)))
+        return list(zip(np.split(entries.astype(np.int32), cuts), np.split(shares, cuts)))
+
+    def _windows(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        return _within_words(self._words, self._samples, self._settings.character_ngrams)
+
+    def _buckets(self, prints: np.ndarray) -> np.ndarray:
+        return (prints >> 64 - self._settings.bucket_bits).view(np.int64)
 
 
 @dataclass(frozen=True)
