@@ -5,7 +5,8 @@ entity ``c`` with the information content ``-log p(c)``. A term ``t`` discloses
 ``log(p(c, t) / (p(c) p(t)))`` of it, where ``p`` is the share of all documents that mention the entity, hold the
 term, or hold the term near the entity. A term that discloses nearly all of some entity's information, such as a rare
 surname, is generalised to its first letters. If those disclose as much, it is removed. Every entity is rated, also one
-that a single document mentions.
+that a single document mentions. A person may have several addresses and numbers, so a term that occurs near only a few
+entities is also rated against all of them as one.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # Stands in for a term in the rows that count the documents with an entity.
 _ANY_TERM = 0
+# Stands in for an entity in the rows that count the documents with a term near any entity.
+_ANY_ENTITY = -1
 _SIEVE_BITS = 26
 
 
@@ -34,12 +37,14 @@ _SIEVE_BITS = 26
 class DisclosureLimits:
     """A term is near an entity within ``window_terms`` of it, and may disclose less than ``max_disclosure`` of its
     information. Otherwise it is changed in the documents that mention the entity, and in all others too once
-    ``min_documents`` show it near the entity. Generalising keeps ``stem_characters``."""
+    ``min_documents`` show it near the entity. A term near at most ``entities_per_person`` entities is rated against
+    their union too. Generalising keeps ``stem_characters``."""
 
     window_terms: int = 8
     min_documents: int = 2
     max_disclosure: float = 0.95
     stem_characters: int = 3
+    entities_per_person: int = 4
 
 
 def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
@@ -89,9 +94,23 @@ def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimit
     entities = together.where(F.col("term") == _ANY_TERM).selectExpr("entity", "count AS n_entity")
 
     holding = _terms_per_text(texts, together, limits).groupBy("term").agg(F.count("*").alias("n_term"))
-    information = F.ln(texts.count() / F.col("n_entity"))
-    disclosure = F.try_divide(information + F.ln(F.col("count") / F.col("n_term")), information)
-    rated = lookup_join(together.join(entities, "entity"), holding, ["term"]).withColumn("disclosure", disclosure)
+    n_documents, holding = texts.count(), materialize(holding)
+
+    def disclosure(n_together: str, n_entity: str) -> Column:
+        information = F.greatest(F.ln(n_documents / F.col(n_entity)), F.lit(0))
+        return F.try_divide(information + F.ln(F.col(n_together) / F.col("n_term")), information)
+
+    pairs = together.join(entities, "entity")
+    # The documents with any of a term's entities are at most the sum of those with each.
+    persons = pairs.groupBy("term").agg(F.count("*").alias("n_entities"), F.sum("n_entity").alias("n_person"))
+    jointly = (
+        persons.where(F.col("n_entities").between(2, limits.entities_per_person))
+        .join(together.where(F.col("entity") == _ANY_ENTITY), "term")
+        .join(holding, "term")
+        .select("term", disclosure("count", "n_person").alias("jointly"))
+    )
+    rated = lookup_join(pairs, holding.join(jointly, "term", "left"), ["term"])
+    rated = rated.withColumn("disclosure", F.greatest(disclosure("count", "n_entity"), "jointly"))
     over = rated.where(F.col("disclosure") >= limits.max_disclosure)
     scope = F.when(F.col("count") < limits.min_documents, F.col("entity")).alias("entity")
     return materialize(over.groupBy("term", scope).agg(F.max("disclosure").alias("disclosure")))
@@ -113,7 +132,7 @@ def _terms(texts: pa.Array, limits: DisclosureLimits) -> tuple[Words, np.ndarray
 
 
 def _contexts(texts: pa.Array, limits: DisclosureLimits) -> Columns:
-    """For each entity of each text, the distinct terms and stems near its mentions and outside all entities."""
+    """For each entity of each text, and for all together, the distinct terms and stems near it and in no entity."""
     words, prints = _terms(texts, limits)
     starts, ends = words.character_spans(np.arange(len(words)), np.arange(len(words)))
     entities, term_lists = [], []
@@ -124,6 +143,7 @@ def _contexts(texts: pa.Array, limits: DisclosureLimits) -> Columns:
             window = np.arange(max(low - limits.window_terms, 0), min(high + limits.window_terms, stop - first))
             context = contexts.setdefault(_entity(span.kind, text[span.start : span.end]), {_ANY_TERM})
             context.update(prints[:, first + window[outside[window]]].ravel().tolist())
+        contexts[_ANY_ENTITY] = set().union(*contexts.values()) - {_ANY_TERM}
         entities += contexts
         term_lists += map(list, contexts.values())
     return {"entity": entities, "terms": term_lists}

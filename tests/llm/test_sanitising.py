@@ -84,6 +84,14 @@ def test_an_entity_that_one_document_mentions_is_rated(spark):
     assert [row.text for row in found] == ["ask Mar* at [EMAIL]", "ask [REMOVED] at [PHONE]", *texts[2:]]
 
 
+def test_a_name_beside_two_of_its_identifiers_changes_but_a_label_beside_many_stays(spark):
+    texts = ["ask Marzipanek at mp@example.org", "ask Marzipanek at +1 555 010 0199"]
+    texts += [f"contact p{number}@example.org" for number in range(5)] + ["ask at the market"] * 2000
+    found = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    changed = ["ask Mar* at [EMAIL]", "ask Mar* at [PHONE]", *["contact [EMAIL]"] * 5]
+    assert [row.text for row in found] == changed + texts[7:]
+
+
 def test_a_term_seen_near_an_entity_once_changes_only_where_that_entity_is_mentioned(spark):
     texts = ["Zyxwell zw@example.org", "Zyxwell is at zw@example.org", "Zyxwell is at desk@example.org", "Zyxwell is"]
     texts += ["it is at the market"] * 60
@@ -98,16 +106,22 @@ def test_the_terms_over_the_limit_equal_brute_force(spark):
     words = vocabulary(150) + [f"p{number}@example.org" for number in range(15)]
     texts = [prose(chance, words, 10) for _ in range(150)]
     holding, together = Counter(word for text in texts for word in set(text.split())), Counter()
+    near_any = Counter()
     for parts in map(str.split, texts):
         mentions = [place for place, part in enumerate(parts) if "@" in part]
         sides = [(parts[place], side) for place in mentions for side in (parts[:place][::-1], parts[place + 1 :])]
         # Another address takes up three terms, and so all that is left of the window.
         near = {(entity, word) for entity, side in sides for word in takewhile(str.isalpha, side[:3])}
         together.update(near)
+        near_any.update({word for _, word in near})
+
+    def share(n_both, n_entity, term):
+        return math.log(n_both * len(texts) / n_entity / holding[term]) / math.log(len(texts) / n_entity)
 
     def disclosure(entity, term):
-        mutual_information = math.log(together[entity, term] * len(texts) / holding[entity] / holding[term])
-        return mutual_information / math.log(len(texts) / holding[entity])
+        person = [holding[other] for other, word in together if word == term]
+        jointly = share(near_any[term], sum(person), term) if len(person) <= limits.entities_per_person else 0
+        return max(share(together[entity, term], holding[entity], term), jointly)
 
     disclosing = {term for (entity, term), count in together.items() if count >= 2 and disclosure(entity, term) >= 0.55}
     seen_once = [pair for pair, count in together.items() if count == 1 and disclosure(*pair) >= 0.55]
