@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.llm.arrays import binary_column, offsets_of, owners
-from skyweave.llm.packing_plan import Run, plan_packing
+from skyweave.llm.packing_plan import PRICING_ROUNDS, Run, plan_packing
 from skyweave.llm.tasks import Columns, column_type, map_texts, shuffle_partitions
 from skyweave.llm.tokens import Vocabulary
 from skyweave.operators.joins import broadcast_if_small
@@ -54,6 +54,7 @@ def pack(
     identity: Sequence[str] = ("doc_id", "piece"),
     n_groups: int = 512,
     large_share: float = 0.25,
+    pricing_rounds: int = PRICING_ROUNDS,
 ) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0) to rows with a ``length`` of 1 to ``capacity``.
 
@@ -61,6 +62,8 @@ def pack(
     programme; the others fill the gaps best-fit. Rows of equal length are ordered by a hash of their ``identity``,
     so reruns agree and a sequence mixes documents from all over the input. Repeated rows each get a place.
     All columns are kept and cross one shuffle; existing ``sequence_id`` and ``offset`` columns are replaced.
+
+    The programme looks for better configurations ``pricing_rounds`` times. Fewer can cost sequences, but never a row.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
@@ -68,7 +71,8 @@ def pack(
     items = _in_slices(materialize(items.withColumn("origin", F.spark_partition_id()), compression="zstd"))
     slices = materialize(items.groupBy("length", "slice").count())
 
-    runs = plan_packing(dict(slices.groupBy("length").sum("count").collect()), capacity, n_groups, large_share)
+    histogram = dict(slices.groupBy("length").sum("count").collect())
+    runs = plan_packing(histogram, capacity, n_groups, large_share, pricing_rounds)
     plan = pa.table(list(np.array(runs, np.int64).reshape(-1, len(Run._fields)).T), names=Run._fields)
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")

@@ -14,8 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+PRICING_ROUNDS = 60
+
 _TOLERANCE = 1e-7
-_PRICING_ROUNDS = 60
 
 
 class Run(NamedTuple):
@@ -30,7 +31,9 @@ class Run(NamedTuple):
     first_offset: int
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, n_groups: int, large_share: float) -> list[Run]:
+def plan_packing(
+    histogram: dict[int, int], capacity: int, n_groups: int, large_share: float, pricing_rounds: int = PRICING_ROUNDS
+) -> list[Run]:
     """Place ``histogram[length]`` items of each length. Items over ``large_share`` of the capacity are large."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -39,7 +42,7 @@ def plan_packing(histogram: dict[int, int], capacity: int, n_groups: int, large_
     if groups := linear_groups(large, n_groups):
         sizes = np.array([group[0][0] for group in groups])
         demands = np.array([sum(count for _, count in group) for group in groups])
-        for configuration, times in zip(*choose_configurations(sizes, demands, capacity)):
+        for configuration, times in zip(*choose_configurations(sizes, demands, capacity, pricing_rounds)):
             bins.substitute([groups[group] for group in np.repeat(np.arange(len(groups)), configuration)], int(times))
     for length in sorted(histogram, reverse=True):
         bins.best_fit(length)
@@ -61,7 +64,9 @@ def linear_groups(histogram: dict[int, int], n_groups: int) -> list[deque[tuple[
     return groups
 
 
-def choose_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def choose_configurations(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int, pricing_rounds: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as rows of counts per size, and how many bins get each, rounded down.
 
     The revised simplex method with column generation (Gilmore and Gomory, 1961) minimises the number of bins that
@@ -71,7 +76,7 @@ def choose_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     basis, inverse, prices = np.eye(n_sizes), np.eye(n_sizes), np.ones(n_sizes)
     # Equal demands would make nearly every pivot degenerate; slightly different ones break the ties.
     amounts = demands / demands.max() + _TOLERANCE * np.random.default_rng(0).random(n_sizes)
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(pricing_rounds):
         candidates = _dearest_configurations(sizes, prices, capacity)
         if (candidates @ prices).max() <= 1 + _TOLERANCE:
             break
