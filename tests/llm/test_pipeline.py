@@ -47,6 +47,18 @@ def test_every_stages_decisions_take_effect(spark, small_tables, library_ids):
     assert stored == {(*library_ids(sanitised), 1)}
 
 
+def test_every_stage_takes_very_long_texts_whole(spark, small_tables, library_ids):
+    body = prose(random.Random(12), vocabulary(5000), 250_000)
+    # The insults and the address are made up for the test.
+    texts = [f"{body} pat@example.org", f"{body} indeed", body + " you stupid pathetic idiot, worthless trash" * 9000]
+    results = through_all_stages(spark, documents(spark, list(enumerate(texts))), small_tables)
+    assert sorted(row.doc_id for row in results["toxicity"]) == [0, 1]
+    assert [row.doc_id for row in results["near_duplicates"]] == [0]
+    assert {row.text for row in results["mixing"]} == {f"{body} [EMAIL]"}
+    n_tokens = len(library_ids(f"{body} [EMAIL]")) + 1
+    assert sum(row.length for row in results["packing"]) == n_tokens * len(results["mixing"])
+
+
 def test_an_empty_table_passes_through(spark, tiny_tables):
     assert not any(through_all_stages(spark, documents(spark, []), tiny_tables).values())
 
