@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the stage
 before it kept. All but the last return the columns they were given, extra ones included whatever their names. Every
-stage accepts nulls in any column, repeated rows and an empty table.
+stage accepts nulls in any column, repeated rows and an empty table. A very long text is judged, compared, sanitised
+and counted to its very end like any other; only the last stage cuts it, into pieces that all get a place.
 """
 
 import argparse
