@@ -6,7 +6,7 @@ ranges. A shard adds them up and answers with the counts alone, in the order ask
 with the block's compressed rows. No key is hot, because a block mentions each key once, and no task holds more than
 one block or one shard.
 
-That costs about five shuffled bytes per n-gram as long as a block has dozens of keys for each shard, which holds up
+That costs about seven shuffled bytes per n-gram as long as a block has dozens of keys for each shard, which holds up
 to a few hundred gigabytes of text. Beyond that the cost rises towards that of an ordinary join, one row per key.
 """
 
@@ -21,13 +21,17 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from skyweave.llm.arrays import from_varint_column, offsets_of, varint_column
+from skyweave.llm.arrays import binary_column, from_binary_column, from_varint_column, offsets_of, varint_column
 from skyweave.llm.tasks import Columns, Output, chunks, shuffle_partitions
 
 BLOCK_BYTES = 5 << 20
 KEYS_PER_SHARD = 1 << 21
+KEYS_PER_TASK = 1 << 22
 FULL_WIDTH = 63
 
+# So many low bytes of a gap between full-width keys are noise, which no code would shorten.
+_NOISE_BYTES = 5
+
 
 class Tally(NamedTuple):
     """A block's distinct 64-bit fingerprints in ascending order, and what each adds to the corpus count."""
@@ -65,26 +69,27 @@ def map_with_corpus_counts[Block: Tallied](
     spark, block_bytes = texts.sparkSession, BLOCK_BYTES
     n_shards = [max(shuffle_partitions(spark), math.ceil(space.n_keys / KEYS_PER_SHARD)) for space in spaces]
     first_shards = offsets_of(np.array(n_shards))
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(space.n_keys for space in spaces) // KEYS_PER_TASK)
     # Shards have the addresses from 0 up and blocks those below 0.
-    mail = Output(spark, "address bigint, sender bigint, content binary, counts binary")
+    mail = Output(spark, "address bigint, sender bigint, content binary, noise binary, counts binary")
     answer = Output(spark, "address bigint, sender bigint, counts binary")
     output = Output(spark, columns)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(chunks(batches, "text", block_bytes)):
             block = ~(TaskContext.get().partitionId() << 32 | number)
-            yield mail.batch({"address": [block], "sender": [block], "content": [_compress(rows)], "counts": [None]})
+            parcel = {"content": [_compress(rows)], "noise": [None], "counts": [None]}
+            yield mail.batch({"address": [block], "sender": [block]} | parcel)
             for tally, space, count, first in zip(analyse(rows).tallies, spaces, n_shards, first_shards):
-                shards, keys, counts = _encode(tally, space.bits, count)
-                senders = np.full(len(shards), block)
-                yield mail.batch({"address": first + shards, "sender": senders, "content": keys, "counts": counts})
+                shards, parcels = _encode(tally, space.bits, count)
+                yield mail.batch({"address": first + shards, "sender": np.full(len(shards), block)} | parcels)
 
     def add_up(received: pa.Table) -> pa.Table:
         if received["address"][0].as_py() < 0:
             return answer.table()
-        keys, counts, offsets = _decode(received["content"].combine_chunks(), received["counts"].combine_chunks())
+        keys, counts, offsets = _decode(*(received[name].combine_chunks() for name in ("content", "noise", "counts")))
         numbers, _ = pd.factorize(keys)
-        elsewhere = varint_column(np.bincount(numbers, counts)[numbers] - counts, offsets)
+        elsewhere = _packed(np.bincount(numbers, counts)[numbers] - counts, offsets)
         return answer.table({"address": received["sender"], "sender": received["address"], "counts": elsewhere})
 
     def complete(received: pa.Table, answers: pa.Table) -> pa.Table:
@@ -93,37 +98,53 @@ def map_with_corpus_counts[Block: Tallied](
         rows = _decompress(received["content"][0].as_py())
         block = analyse(rows)
         own = [tally.counts for tally in block.tallies]
-        elsewhere, _ = from_varint_column(answers.sort_by("sender")["counts"].combine_chunks())
+        elsewhere, _ = _unpacked(answers.sort_by("sender")["counts"])
         totals = np.split(np.concatenate(own) + elsewhere.view(np.int64), np.cumsum(list(map(len, own)))[:-1])
         return output.table(finish(rows, block, totals))
 
     # Sorting lets a retried task make the same blocks again. Both readers below share this one shuffle.
-    sent = texts.sortWithinPartitions(*texts.columns).mapInArrow(send, mail.schema).repartition("address")
+    sent = texts.sortWithinPartitions(*texts.columns).mapInArrow(send, mail.schema).repartition(n_tasks, "address")
     answered = sent.groupBy("address").applyInArrow(add_up, answer.schema)
     return sent.groupBy("address").cogroup(answered.groupBy("address")).applyInArrow(complete, output.schema)
 
 
-def _encode(tally: Tally, bits: int, n_shards: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """The shards that own any key; for each, the gaps between its keys; and the counts that a low bit there flags."""
+def _encode(tally: Tally, bits: int, n_shards: int) -> tuple[np.ndarray, Columns]:
+    """The shards that own any key; for each, the gaps between its keys and the counts that a bit there flags."""
     shards, firsts = np.unique((tally.keys >> 32) * n_shards >> 32, return_index=True)
     offsets, keys = np.append(firsts, len(tally.keys)), tally.keys >> 64 - bits
     gaps = np.diff(keys, prepend=np.uint64(0))
     gaps[firsts] = keys[firsts]
-    flags = tally.counts != 1
-    counts = varint_column(tally.counts[flags], offsets_of(flags)[offsets])
-    return shards.astype(np.int64), varint_column(gaps << 1 | flags, offsets), counts
+    flags, width = tally.counts != 1, _NOISE_BYTES * (bits == FULL_WIDTH)
+    return shards.astype(np.int64), {
+        "content": _packed(gaps >> 8 * width << 1 | flags, offsets),
+        "noise": binary_column(gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel(), offsets * width),
+        "counts": varint_column(tally.counts[flags], offsets_of(flags)[offsets]),
+    }
 
 
-def _decode(gap_lists: pa.Array, count_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    gaps, offsets = from_varint_column(gap_lists)
+def _decode(gap_lists: pa.Array, noise_lists: pa.Array, count_lists: pa.Array) -> tuple[np.ndarray, ...]:
+    gaps, offsets = _unpacked(gap_lists)
     counts = np.ones(len(gaps), np.int64)
     counts[gaps & 1 == 1] = from_varint_column(count_lists)[0]
     gaps >>= 1
+    if len(noise := from_binary_column(noise_lists, np.uint8)[0]):
+        gaps = (gaps << 8 * _NOISE_BYTES).astype("<u8", copy=False)
+        gaps.view(np.uint8).reshape(-1, 8)[:, :_NOISE_BYTES] = noise.reshape(-1, _NOISE_BYTES)
     keys = np.cumsum(gaps)
     keys -= np.repeat((keys - gaps)[offsets[:-1]], np.diff(offsets))
     return keys, counts, offsets
 
 
+def _packed(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Lists of numbers, compressed. Most are far smaller than the byte that a plain code would give them."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(numbers) for numbers in varint_column(values, offsets).to_pylist()]
+
+
+def _unpacked(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return from_varint_column(pa.array(map(zstandard.ZstdDecompressor().decompress, lists.to_pylist()), pa.binary()))
+
+
 def _compress(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:

@@ -15,19 +15,19 @@ from skyweave.llm.automaton import BackoffAutomaton, Level, Smoothing
 from skyweave.llm.counting import BLOCK_BYTES, KeySpace, Tally, map_with_corpus_counts
 from skyweave.llm.tasks import Columns, column_type, map_texts
 from skyweave.llm.words import Words, chain
+from skyweave.session import setting
 
 # The fingerprint of the token that ends a text. It is the greatest, and so the last of a block's words.
 _BOUNDARY = np.iinfo(np.uint64).max
 
 
 def score_documents(
-    docs: DataFrame, in_training: Column, order: int = 3, smoothing: Smoothing = Smoothing(), error_bits: int = 16
+    docs: DataFrame, in_training: Column, order: int = 3, smoothing: Smoothing = Smoothing()
 ) -> DataFrame:
     """Learn a model of ``order`` from the rows where ``in_training`` is true, and score every row with it.
 
     Tokens are the words, with A-Z in lower case, and then one end token. The lowest order is add-one smoothed over
-    the training vocabulary and one unknown word. Words are told apart by 63-bit fingerprints; of the longer n-grams,
-    at most one in ``2 ** error_bits`` shares its count with another.
+    the training vocabulary and one unknown word. N-grams of every order are told apart by 63-bit fingerprints.
 
     Columns: ``doc_id``, ``in_training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``unigram_score`` and ``score`` (the text's log10 probability under the lowest order and under the model) and
@@ -38,7 +38,7 @@ def score_documents(
         raise ValueError(f"the order must be at least 1, got {order}")
     texts = docs.select("doc_id", "text", F.coalesce(in_training, F.lit(False)).alias("in_training"))
     n_tokens, train_tokens, vocabulary_size = _totals(texts)
-    spaces = [KeySpace(n_tokens), *[KeySpace.with_error(n_tokens, error_bits)] * (order - 1)]
+    spaces = [KeySpace(n_tokens)] * order
 
     def score(rows: pa.RecordBatch, block: Ngrams, counts: list[np.ndarray]) -> Columns:
         unigrams = (counts[0] + 1) / (train_tokens + vocabulary_size + 1)
@@ -70,7 +70,9 @@ def _totals(texts: DataFrame) -> tuple[int, int, int]:
         return {"word": words, "n": np.append(counts, len(tokens) - 1 - counts.sum())}
 
     per_word = map_texts(texts, count, "word bigint, n bigint", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    totals = per_word.selectExpr("sum(n)", "sum(n) FILTER (WHERE word IS NOT NULL)", "count(word)").first()
+    # The vocabulary's shuffle files go at once, since the n-grams are about to need the room.
+    with setting(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        totals = per_word.selectExpr("sum(n)", "sum(n) FILTER (WHERE word IS NOT NULL)", "count(word)").first()
     return tuple(total or 0 for total in totals)
 
 

@@ -58,7 +58,7 @@ def test_scores_equal_the_formula_across_many_blocks(spark, monkeypatch, order):
     monkeypatch.setattr(counting, "BLOCK_BYTES", 4000)
     chance, words = random.Random(order), [*vocabulary(12), "The", "the", *vocabulary(3) * 8]
     rows = with_odd_rows([prose(chance, words, chance.choice([0, 1, 2, 30, 700])) for _ in range(60)] + ["Unseen word"])
-    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, order, error_bits=48).collect()
+    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, order).collect()
     assert_same_scores(found, scores_by_recursion(rows, lambda doc_id: bool(doc_id and doc_id % 3), order))
 
 
@@ -90,13 +90,13 @@ def test_without_training_rows_all_scores_are_zero(spark, rows):
     assert [(row.n_known, row.train_tokens, row.score) for row in found] == [(0, 0, 0.0)] * len(rows)
 
 
-def test_the_documents_are_scored_from_one_shared_shuffle(spark, tiny_tables, capsys):
-    rows = [(document["doc_id"], document["text"]) for document in table_rows(tiny_tables, "documents")]
-    scores = language_model_scores(spark, tiny_tables)
+def test_the_documents_are_scored_exactly_from_one_shared_shuffle(spark, small_tables, capsys):
+    rows = [(document["doc_id"], document["text"]) for document in table_rows(small_tables, "documents")]
+    scores = language_model_scores(spark, small_tables)
     found = {row.doc_id: row for row in scores.collect()}
     for doc_id, *counts, base_score, score in scores_by_recursion(rows, lambda doc_id: fold_of(doc_id, 7) != 2, 3):
         row = found.pop(doc_id)
         assert list(row[1:5]) == [fold_of(doc_id, 7) == 2, *counts]
-        assert (row.base_score, row.score) == (pytest.approx(base_score, rel=1e-12), pytest.approx(score, rel=0.01))
+        assert (row.base_score, row.score) == (pytest.approx(base_score, rel=1e-12), pytest.approx(score, rel=1e-9))
     scores.explain()
     assert not found and "ReusedExchange" in capsys.readouterr().out
