@@ -12,6 +12,7 @@ from skyweave.operators.shelves import distinct_values
 from skyweave.operators.sieve import sieved
 from skyweave.session import together
 from skyweave.sources.batches import BatchFolders
+from skyweave.sources.datasets import open_dataset
 from skyweave.sources.scratch import materialize
 
 OBJECT_VALUES = ("ra", "decl", "i_cmodel_mag")
@@ -96,6 +97,7 @@ class StoredIndex:
 
     def merge(self, changes: DataFrame) -> list[int]:
         """Apply the changes that are newer than what is stored, and return the cells that they touch."""
+        self._note_whereabouts()
         deciding = materialize(_in_cells(deciding_changes(changes)))
         stored = self.whereabouts(deciding).selectExpr(
             "object_id", "array(partition_cell) AS cells", "struct(changed_at, change_id) AS old_change", "in_catalog"
@@ -107,7 +109,6 @@ class StoredIndex:
             .drop("old_change")
         )
         if cells := _touched_cells(news.selectExpr("cells[0] AS old", "partition_cell"), "old", "partition_cell"):
-            # After a stop between these two, the same changes append the same rows once more, which alters nothing.
             self._append(news)
             self._ids.add(news.select(*_WHEREABOUTS))
         return [cell for cell in cells if cell != NO_CELL]
@@ -137,6 +138,12 @@ class StoredIndex:
         news = updates.where("change IS NOT NULL").select("object_id", "change.*", "in_catalog", "cells")
         self._append(news, batch + 1)
 
+    def _note_whereabouts(self) -> None:
+        """Finish a merge that was stopped after it had written its cells."""
+        if not self._ids.has(last := self.table.numbers()[-1]):
+            written = open_dataset(self.table.spark, self.table.path(last))
+            self._ids.add(written.where("NOT moved").select(*_WHEREABOUTS), last)
+
     def _append(self, news: DataFrame, batch: int | None = None) -> None:
         """Write each object to its cell, and a marker to those of its earlier ``cells`` that it is not in."""
         left_behind = F.expr("explode(array_remove(cells, partition_cell))")

@@ -82,7 +82,7 @@ def _marks(keys: DataFrame, word: str, bits: str, n_words: int) -> Column:
 
 def _bitmap(marks: DataFrame, n_words: int) -> Column:
     """The ``bits`` that are set at each ``place``, as one array. It is put together from stretches of fixed size."""
-    blank = marks.sparkSession.range(n_words, numPartitions=1).selectExpr("id AS place", "0L AS bits")
+    blank = marks.sparkSession.range(n_words, numPartitions=1 + (n_words >> 20)).selectExpr("id AS place", "0L AS bits")
     words = marks.union(blank).groupBy("place").agg(F.expr("array(bit_or(bits)) AS bits"))
     in_order = F.expr("flatten(sort_array(collect_list(struct(place, bits))).bits) AS bits")
     if n_words > _WORDS_PER_STRETCH:

@@ -173,6 +173,25 @@ def test_an_upsert_touches_only_the_cells_an_object_leaves_and_enters(spark, tab
     assert index.merge(older.withColumn("object_id", older.object_id + 2)) == [cell_of[3]]
 
 
+def test_an_upsert_stopped_halfway_is_finished_before_other_changes(spark, tables, output, monkeypatch):
+    def move(change_id, ra):
+        change = (change_id, 1, "upsert", ra, 0.0, 1.0, at(change_id), at(0))
+        index.merge(frame(spark, [change], TABLE_SCHEMAS["catalog_changes"]))
+
+    def stop_at_the_ids(table, *arguments, add=BatchFolders.add):
+        if table.root.endswith("ids"):
+            raise InterruptedError
+        add(table, *arguments)
+
+    index = StoredIndex(spark, str(output))
+    index.start(read_table(spark, tables, "image_catalog"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchFolders, "add", stop_at_the_ids)
+        move(1, 130.0)
+    move(2, 170.0)
+    assert tuples(index.objects(), "object_id", "ra") == [(1, 170), (2, 50), (3, 90)]
+
+
 def test_twenty_upserts_write_no_cell_but_their_own(spark, tables, output):
     index = StoredIndex(spark, str(output))
     index.start(read_table(spark, tables, "image_catalog"))
