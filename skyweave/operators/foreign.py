@@ -7,14 +7,16 @@ name order and comes from the file's name and Parquet's own row index.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.healpix import PARTITION_NSIDE, with_cell
 from skyweave.operators.aligned import AlignedSurveys, match_all
-from skyweave.operators.crossmatch import merged_schema, with_payloads_by_cell
+from skyweave.operators.crossmatch import with_payloads_by_cell
 from skyweave.operators.joins import broadcast_if_small
+from skyweave.operators.lookup import COORDINATES
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import for_each
 from skyweave.sources import files
@@ -51,12 +53,15 @@ class _Folder:
         self._files = materialize(sizes.select("file_path", first_place.alias("file")))
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Each ``record`` of all or the ``wanted`` files, with its place as ``row_id``, coordinates and ``file``."""
+        """The records of all or the ``wanted`` files, each with its place as ``row_id``, its coordinates and ``file``.
+
+        Its own columns go by number, as ``own_0`` and so on, so that none of their names can clash.
+        """
         scan = self.scan
         if wanted is not None:
             scan = in_files(scan, self._files.join(wanted, "file", "left_semi").select("file_path"))
         rows = self._addressed(scan).join(broadcast_if_small(self._files, self.n_files), "file_path")
-        return rows.selectExpr("file + row_index AS row_id", "ra", "decl", "healpix", "file", "record")
+        return rows.selectExpr("file + row_index AS row_id", "* EXCEPT (file_path, row_index)")
 
     def _addressed(self, scan: DataFrame) -> DataFrame:
         survey, origin = self._survey, scan.metadataColumn("_metadata")
@@ -65,7 +70,7 @@ class _Folder:
             F.col(f"`{survey.ra}`").try_cast("double").alias("ra"),
             F.col(f"`{survey.decl}`").try_cast("double").alias("decl"),
             *([F.col(f"`{survey.cell}`").try_cast("bigint").alias("healpix")] if survey.cell else []),
-            F.struct("*").alias("record"),
+            *(scan[number].alias(f"own_{number}") for number in range(len(scan.columns))),
         )
         return rows if survey.cell else with_cell(rows, PARTITION_NSIDE, "healpix")
 
@@ -86,24 +91,21 @@ class ForeignMatch:
         self.names = primary, *others = tuple(surveys)
         self._folders = for_each(spark, lambda name: _Folder(spark, surveys[name]), surveys)
         self._separations = [f"{name}_sep_arcsec" for name in others]
-        pairs = match_all({name: self._folders[name].records().drop("record") for name in surveys}, radius_arcsec)
+        positions = {name: self._folders[name].records().select("row_id", "file", *COORDINATES) for name in surveys}
+        pairs = match_all(positions, radius_arcsec)
         pairs = pairs.where(" AND ".join(f"{name}_healpix = {primary}_healpix" for name in others))
         addresses = (f"{name}_{part}" for name in surveys for part in ("row_id", "file"))
         self.pairs = materialize(pairs.selectExpr(*addresses, *self._separations, f"{primary}_healpix AS healpix"))
 
     def aligned(self) -> AlignedSurveys:
         """The matches with each full record under its survey's name, and also ``<survey>_place`` and ``healpix``."""
-        members = (f"{name}_record AS {name}" for name in self.names)
-        rows = self._fetched.selectExpr(f"{self.names[0]}_row_id AS match_id", *members, *self._facts())
-        return AlignedSurveys(rows, self.names)
+        members = (F.struct(*self._own_columns(name).values()).alias(name) for name in self.names)
+        match_id = F.col(f"{self.names[0]}_row_id").alias("match_id")
+        return AlignedSurveys(self._fetched.select(match_id, *members, *self._facts().values()), self.names)
 
     def merged(self) -> DataFrame:
         """One flat row per match, arranged for writing by ``healpix``. The last survey wins a shared name."""
-        schemas = {name: folder.scan.schema for name, folder in self._folders.items()}
-        owners = {column: name for name, schema in schemas.items() for column in schema.names}
-        taken = {name.lower() for name in self._fetched.selectExpr(*self._facts()).columns}
-        columns = [column for column in reduce(merged_schema, schemas.values()).names if column.lower() not in taken]
-        return self._fetched.selectExpr(*(f"{owners[name]}_record.`{name}`" for name in columns), *self._facts())
+        return self._fetched.select(*reduce(or_, [*map(self._own_columns, self.names), self._facts()]).values())
 
     def file_counts(self) -> dict[str, int]:
         """Per survey, how many files are read for payloads and how many are skipped."""
@@ -120,5 +122,12 @@ class ForeignMatch:
 
         return with_payloads_by_cell(self.pairs, for_each(self.pairs.sparkSession, paired_files, self.names), "healpix")
 
-    def _facts(self) -> list[str]:
-        return [*(f"{name}_row_id AS {name}_place" for name in self.names), *self._separations, "healpix"]
+    def _own_columns(self, survey: str) -> dict[str, Column]:
+        """A survey's columns under their own names, by that name without case, as Spark compares them."""
+        names = self._folders[survey].scan.columns
+        return {name.lower(): F.col(f"{survey}_own_{number}").alias(name) for number, name in enumerate(names)}
+
+    def _facts(self) -> dict[str, Column]:
+        sources = {f"{name}_place": f"{name}_row_id" for name in self.names}
+        sources |= {name: name for name in (*self._separations, "healpix")}
+        return {name.lower(): F.col(source).alias(name) for name, source in sources.items()}

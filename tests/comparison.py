@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from skyweave.sources.schemas import TABLE_SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement in which each table of the folder is a view."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return database.sql(statement).to_arrow_table()
 
 
