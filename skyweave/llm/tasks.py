@@ -83,6 +83,7 @@ def map_texts(
     output = Output(rows.sparkSession, columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_free_memory()
         for chunk in chunks(batches, "text", chunk_bytes):
             yield output.batch(function(chunk))
 
@@ -103,6 +104,12 @@ def text_function(
     return F.arrow_udf(run, output.schema)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and their allocators would keep all that the hungriest earlier task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_array(values: Any, data_type: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
