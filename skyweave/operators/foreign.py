@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.healpix import PARTITION_NSIDE, with_cell
 from skyweave.operators.aligned import AlignedSurveys, match_all
 from skyweave.operators.crossmatch import with_payloads_by_cell
-from skyweave.operators.joins import broadcast_if_small
+from skyweave.operators.joins import broadcast_if_small, quoted
 from skyweave.operators.lookup import COORDINATES
 from skyweave.operators.neighbours import MATCH_RADIUS_ARCSEC
 from skyweave.session import for_each
@@ -70,7 +70,7 @@ class _Folder:
             F.col(f"`{survey.ra}`").try_cast("double").alias("ra"),
             F.col(f"`{survey.decl}`").try_cast("double").alias("decl"),
             *([F.col(f"`{survey.cell}`").try_cast("bigint").alias("healpix")] if survey.cell else []),
-            *(scan[number].alias(f"own_{number}") for number in range(len(scan.columns))),
+            *(F.col(name).alias(f"own_{number}") for number, name in enumerate(quoted(scan))),
         )
         return rows if survey.cell else with_cell(rows, PARTITION_NSIDE, "healpix")
 

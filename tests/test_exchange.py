@@ -49,14 +49,16 @@ def test_foreign_folders_load_aligned_and_merged_without_a_copy_or_an_unmatched_
     before = snapshot(tmp_path)
     surveys = {"deep": ForeignSurvey(deep, "RA", "dec.j2000", cell=None), "wide": ForeignSurvey(wide, cell=None)}
     match = ForeignMatch(spark, surveys)
-    members = tuples(match.aligned().rows, "deep_place", "deep.row_id", "deep.light", "wide_place", "wide.light")
-    assert members == [(1, "own", [1], 2, [[6]]), (2, "own", [2], 1, [[7]])]
+    members = match.aligned().rows.select("deep_place", "deep.row_id", "deep.light", "wide_place", "wide.light")
+    assert sorted(members.collect()) == [(1, "own", [1], 2, [[6]]), (2, "own", [2], 1, [[7]])]
+    assert sorted(measured(members, "Scan", "numFiles", "light")) == [1, 2]
     assert match.aligned()["deep"].columns == ["row_id", "RA", "dec.j2000", "light"]
 
     merged = match.merged()
     rows = sorted((row.ra, row.light, row.row_id) for row in merged.collect())
     assert rows == [(10, [[6]], "own"), (20, [[7]], "own")]
-    assert sorted(measured(merged, "Scan", "numFiles", "light")) == [1, 2]
+    # The payload that loses the clash of names is not read at all.
+    assert measured(merged, "Scan", "numFiles", "light") == [1]
     assert list(match.file_counts().values()) == [2, 1, 1, 2]
     assert snapshot(tmp_path) == before
 
