@@ -8,6 +8,7 @@ import heapq
 import math
 from collections.abc import Sequence
 from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,13 @@ KEYS_PER_WORD = 4
 MAX_WORDS = 1 << 24
 MAX_GAPS = 127
 
-# Gaps are looked for among this many keys at most. More keys are bounded only by their least and greatest.
+# Up to this many keys are listed to find their gaps. The gaps between more are found by an aggregation.
 _MAX_LISTED_KEYS = 1 << 16
 # A gap under this share of the keys' whole range skips too little to pay for its comparisons.
 _NARROWEST_GAP = 1 / 512
+# A range is cut into 1,024 to 2,049 slices, so each is narrower than the narrowest gap that counts.
+_SLICE_BITS = 11
+_SLICED_BYTES = 7
 _WORDS_PER_STRETCH = 1 << 14
 _RANKED_BYTES = 96
 
@@ -53,13 +57,13 @@ def sieved(rows: DataFrame, keys: DataFrame, hashed: bool = False) -> DataFrame:
         return rows.where(F.lit(False))
     if len(listed) > _MAX_LISTED_KEYS:
         n_keys, least, greatest = keys.agg(F.count(name), F.min(name), F.max(name)).first()
-        rows = rows.where(F.col(name).between(least, greatest))
+        adjacent = _between_slices(keys, least, greatest)
     else:
-        n_keys, least, greatest = len(listed), listed[0], listed[-1]
-        gaps = [(below, above) for below, above in pairwise(listed) if not is_integer or above > below + 1]
-        rows = rows.where(F.col(name).between(least, greatest)).where(_outside_sql(name, _widest(gaps)))
-        if len(gaps) <= MAX_GAPS:
-            return rows
+        n_keys, least, greatest, adjacent = len(listed), listed[0], listed[-1], pairwise(listed)
+    gaps = [(below, above) for below, above in adjacent if not is_integer or above > below + 1]
+    rows = rows.where(F.col(name).between(least, greatest)).where(_outside_sql(name, _widest(gaps)))
+    if n_keys <= _MAX_LISTED_KEYS and len(gaps) <= MAX_GAPS:
+        return rows
 
     n_words = (greatest >> 6) - (least >> 6) + 1 if is_integer else math.inf
     if n_words > min(max(n_keys, _WORDS_PER_STRETCH), MAX_WORDS):
@@ -90,6 +94,25 @@ def _bitmap(marks: DataFrame, n_words: int) -> Column:
     return words.agg(in_order).scalar()
 
 
+def _between_slices(keys: DataFrame, least: int | str, greatest: int | str) -> list[Gap]:
+    """The adjacent keys that lie in different slices of their range, ascending. Every wide gap is among these.
+
+    Only the first and last key of each slice leave a task. Texts are sliced by the bytes after their common start.
+    """
+    (name,) = keys.columns
+    if isinstance(least, int):
+        position, extent = f"bigint({name})", greatest - least
+    else:
+        ends = [least.encode(), greatest.encode()]
+        shared = len(commonprefix(ends))
+        digits = f"rpad(hex(substr(binary({name}), {shared + 1}, {_SLICED_BYTES})), {2 * _SLICED_BYTES}, '0')"
+        low, high = (int.from_bytes(end[shared:][:_SLICED_BYTES].ljust(_SLICED_BYTES, b"\0")) for end in ends)
+        position, extent = f"bigint(conv({digits}, 16, 10))", high - low
+    slices = keys.groupBy(F.expr(f"{position} >> {max(extent.bit_length() - _SLICE_BITS, 0)}"))
+    spans = sorted(slices.agg(F.min(name).alias("first"), F.max(name).alias("last")).collect())
+    return [(below.last, above.first) for below, above in pairwise(spans)]
+
+
 def _widest(gaps: Sequence[Gap]) -> Sequence[Gap]:
     """All of the ascending gaps if they are few, and otherwise those that are worth their comparisons."""
     if len(gaps) <= MAX_GAPS:

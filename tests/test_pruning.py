@@ -120,9 +120,20 @@ def test_the_sieve_grows_with_its_keys_and_passes_few_others_however_wide_their_
     assert "Broadcast" not in plan_of(passed) and "% 62500" in plan_of(passed)
 
 
-@pytest.mark.parametrize("max_words", [sieve.MAX_WORDS, 1])
-def test_no_key_is_lost_at_the_ends_of_the_range_or_in_a_full_sieve(spark, monkeypatch, max_words):
+@pytest.mark.parametrize("key", ["(id - 500000) * 1099511627777", "format_string('é-%07d', id)"])
+def test_row_groups_are_skipped_between_more_keys_than_can_be_listed(spark, tmp_path, key):
+    rows = spark.range(1_000_000).selectExpr(f"{key} AS key", "id AS payload")
+    pq.write_table(rows.toArrow(), tmp_path / "rows.parquet", row_group_size=10_000)
+    wanted = rows.where("payload % 250000 < 20000")
+    found = sieved(spark.read.parquet(str(tmp_path)), wanted.select("key"))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert measured(found, "Scan", "numOutputRows", "payload") == [80_000]
+
+
+@pytest.mark.parametrize("max_words, max_listed", [(sieve.MAX_WORDS, 1000), (1, 1000), (sieve.MAX_WORDS, 1)])
+def test_no_key_is_lost_at_the_ends_of_the_range_or_in_a_full_sieve(spark, monkeypatch, max_words, max_listed):
     monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    monkeypatch.setattr(sieve, "_MAX_LISTED_KEYS", max_listed)
     # The texts are made up to be awkward in SQL and in byte order.
     texts = ["", "'", "\\", "a\0", "a", "￮", "\U0001f52d", "x" * 200, "x" * 201]
     for values, kind in (([LOWEST, HIGHEST, *range(0, 600, 3)], "bigint"), (texts, "string")):
