@@ -3,24 +3,62 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+_SLOT_BYTES = 8
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table of numbers and texts has few enough rows and bytes to be broadcast."""
-    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary"))
-    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
-    n_rows, n_bytes = table.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
-    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+def is_small(table: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether a stored table has few enough rows and bytes to be broadcast.
+
+    Texts, lists and maps are measured at any depth, since a compressed file says little about their size in memory.
+    Given ``n_rows``, a bound on the rows, the table is not read if it has none of these or too many rows anyway.
+    """
+    if n_rows is not None and n_rows > MAX_BROADCAST_ROWS:
+        return False
+    fixed, varying = _bytes_of([(F.col(name), field.dataType) for name, field in zip(quoted(table), table.schema)])
+    varying_bytes = 0
+    if varying or n_rows is None:
+        n_rows, varying_bytes = table.agg(F.count("*"), F.sum(_total(0, varying))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_rows * fixed + (varying_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has few; a larger one is joined by a shuffle."""
-    n_rows = table.count() if n_rows is None else n_rows
-    return table.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else table
+    """Mark a stored table for broadcast if it :func:`is_small`; a larger one is joined by a shuffle.
+
+    That takes a hint too, or Spark would go by the size of the table's compressed files.
+    """
+    return table.hint("broadcast" if is_small(table, n_rows) else "merge")
+
+
+def _bytes_of(values: Iterable[tuple[Column, DataType]]) -> tuple[int, list[Column]]:
+    """About how many bytes some values take in memory: a fixed number, and the amounts that vary by row."""
+    fixed, varying = 0, []
+    for value, kind in values:
+        fixed += _SLOT_BYTES
+        if isinstance(kind, StringType | BinaryType):
+            varying.append(F.zeroifnull(F.octet_length(value)))
+        elif isinstance(kind, ArrayType):
+            varying.append(_list_bytes(value, kind.elementType))
+        elif isinstance(kind, MapType):
+            varying += [_list_bytes(F.map_keys(value), kind.keyType), _list_bytes(F.map_values(value), kind.valueType)]
+        elif isinstance(kind, StructType):
+            inner_fixed, inner_varying = _bytes_of((value[field.name], field.dataType) for field in kind)
+            fixed, varying = fixed + inner_fixed, varying + inner_varying
+    return fixed, varying
+
+
+def _list_bytes(items: Column, kind: DataType) -> Column:
+    return F.zeroifnull(F.aggregate(items, _total(0, []), lambda seen, item: seen + _total(*_bytes_of([(item, kind)]))))
+
+
+def _total(fixed: int, varying: Sequence[Column]) -> Column:
+    return sum(varying, F.lit(fixed).cast("long"))
 
 
 def lookup_join(
