@@ -14,6 +14,7 @@ from skyweave.llm.arrays import offsets_of, run_starts
 
 _INSERTIONS_PER_BATCH = 256
 _SEARCHES_PER_BATCH = 1024
+_BEAM_SLOTS_PER_BATCH = 1 << 17
 _EXPANSIONS_PER_STEP = 4
 
 
@@ -50,17 +51,31 @@ class Graph:
         graph._layers[0][:, -1] = np.roll(np.arange(len(vectors)), -1)
         return graph
 
-    def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """Per query, the ``beam`` best nodes found, best first, filled up with -1."""
-        scales = np.abs(queries).max(axis=1, keepdims=True)
-        queries, found = (queries / np.where(scales > 0, scales, 1)).astype(np.float32), []
-        for batch in np.split(queries, range(_SEARCHES_PER_BATCH, len(queries), _SEARCHES_PER_BATCH)):
+    def search(self, queries: np.ndarray, beam: int, keep: int | None = None) -> np.ndarray:
+        """Per query, the ``keep`` best nodes of its final ``beam`` (by default all), best first, filled up with -1."""
+        per_batch, found = max(1, min(_SEARCHES_PER_BATCH, _BEAM_SLOTS_PER_BATCH // beam)), []
+        for batch in np.split(_scaled(queries), range(per_batch, len(queries), per_batch)):
             nodes = np.zeros((len(batch), 1), np.int64)
             for level in reversed(range(len(self._layers))):
                 nodes = self._search_layer(self._layers[level], batch, nodes[:, 0], 1 if level else beam)
-            found.append(nodes)
+            found.append(nodes[:, :keep].copy())
         return np.concatenate(found)
 
+    def sufficient_beam(self, sample: np.ndarray, k: int, beam: int, recall: float) -> int:
+        """Double ``beam`` until the sampled queries find the share ``recall`` of their true ``k`` best nodes.
+
+        Their mean must exceed it by two standard errors. A beam as wide as the graph visits every node and ends this.
+        """
+        scores, k = _scaled(sample) @ self._vectors.T, min(k, len(self._vectors))
+        is_best = scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+        while beam < len(self._vectors):
+            found = self.search(sample, beam)
+            shares = np.minimum((np.take_along_axis(is_best, found, axis=1) & (found >= 0)).sum(axis=1) / k, 1)
+            if shares.mean() - 2 * shares.std() / np.sqrt(len(shares)) >= recall:
+                break
+            beam *= 2
+        return beam
+
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Best-first search from each query's entry node, until every node in its beam has been expanded."""
         active, found = np.arange(len(queries)), np.empty((len(queries), beam), np.int64)
@@ -141,3 +156,9 @@ class Graph:
         for place in range(candidates.shape[1] - 1):
             shadowed[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~shadowed[:, place, None]
         return np.take_along_axis(candidates, np.argsort(shadowed, axis=1, kind="stable")[:, :count], axis=1)
+
+
+def _scaled(queries: np.ndarray) -> np.ndarray:
+    """The queries in 32 bits. Scaling each by itself keeps the order of its inner products."""
+    scales = np.abs(queries).max(axis=1, keepdims=True)
+    return (queries / np.where(scales > 0, scales, 1)).astype(np.float32)

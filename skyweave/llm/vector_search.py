@@ -20,6 +20,7 @@ from skyweave.sources.scratch import materialize
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 2048
+TRIAL_QUERIES = 32
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,23 @@ class VectorIndex:
         by_shard = dealt.repartitionByRange(n_shards, "shard").groupBy("shard")
         return cls(materialize(by_shard.applyInArrow(build_shard, output.schema)))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128, exclude_own_id: bool = True) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 128, exclude_own_id: bool = True, min_recall: float = 0.9
+    ) -> DataFrame:
         """For each query (``vec_id``, ``embedding``), the ``k`` best rows found; a wider ``beam`` finds more.
 
+        The beam that is needed depends on the data. So each shard first holds ``TRIAL_QUERIES`` of a block, chosen
+        by a hash, against brute force, and widens the block's beam until they reach ``min_recall``.
+
         Columns: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the original vectors
         in double precision. Ties go to the smaller id. Different queries with one id are ranked separately.
         """
 
         def walk(shard: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
             graph = Graph(vectors, shard["degree"], shard["layer_sizes"], shard["neighbours"])
-            return graph.search(block, max(beam, 2 * k))
+            narrowest = max(beam, 2 * k)
+            sufficient = graph.sufficient_beam(block[:TRIAL_QUERIES], k + 1, narrowest, min_recall)
+            return graph.search(block, sufficient, keep=narrowest)
 
         return self._merged(queries, k, exclude_own_id, walk)
 
@@ -107,6 +115,7 @@ class VectorIndex:
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             if not len(stored) or not len(block):
                 return output.table()
+            block = block.sort_by("lot")
             shard = {name: stored[name].to_numpy()[0] for name in stored.column_names}
             vectors, first_ids = shard["vectors"].reshape(len(shard["n_ids"]), -1), offsets_of(shard["n_ids"])
             asked, best = _matrix(block["embedding"], vectors.shape[1]), []

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from skyweave.llm import vector_search
-from skyweave.llm.hnsw import Graph
+from skyweave.llm.hnsw import Graph, GraphSettings
 from skyweave.llm.queries import nearest_vectors
 from skyweave.llm.vector_search import VectorIndex
 from tests.llm.corpus import table_rows
@@ -63,6 +63,23 @@ def test_shards_and_blocks_merge_also_with_a_heap_of_copies(spark, monkeypatch,
     assert recall >= 0.95 and index.recall(queries, 10) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_a_beam_that_is_too_narrow_widens_until_recall_suffices(spark, dimensions):
+    vectors = np.random.default_rng(2).normal(size=(3000, dimensions)).astype(np.float32).astype(float)
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = VectorIndex.build(rows, 1500, GraphSettings(degree=4, build_beam=16))
+    queries, query_ids = rows.where("vec_id % 20 = 0"), range(0, 3000, 20)
+    fixed, widened = (index.search(queries, 10, beam=20, min_recall=least).collect() for least in (0, 0.9))
+    assert recall_of(fixed, vectors, query_ids, 10) < 0.9 <= recall_of(widened, vectors, query_ids, 10)
+    assert sorted(index.search(queries.repartition(5), 10, beam=20).collect()) == sorted(widened)
+
+
+def test_a_sufficient_beam_stays_also_when_all_scores_tie():
+    vectors = np.column_stack([np.ones(600), np.random.default_rng(3).normal(size=(600, 3))])
+    graph = Graph.build(vectors)
+    assert graph.sufficient_beam(vectors[:32], 10, 64, 0.9) == graph.sufficient_beam(np.eye(4)[:1], 10, 64, 1) == 64
+
+
 def test_the_exact_search_breaks_a_tie_of_many_different_vectors_by_id(spark):
     rows = embeddings(spark, [(number, [1, number]) for number in range(100)])
     found = VectorIndex.build(rows).search_exactly(rows.where("vec_id = 0"), 3).collect()
