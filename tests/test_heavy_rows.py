@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from skyweave.operators import joins
+from skyweave.operators import heavy, joins
 from skyweave.operators.crossmatch import with_checked_ids, with_payloads_by_cell
 from skyweave.operators.heavy import CellRoute
 from skyweave.operators.sieve import sieved
@@ -19,6 +19,7 @@ from tests.small_sky import RESULTS, TABLES
 from tests.tables import write_tables
 
 PIXELS = re.compile(r"image_array#|\b(image_)?image#")
+SPECTRA = re.compile(r"spectrum_flux#|\b(spec_)?spectrum#")
 
 
 @pytest.fixture(autouse=True)
@@ -94,6 +95,33 @@ def test_aligned_surveys_split_a_hot_cell_and_send_few_records_twice(spark):
     assert measured(merged, "Exchange", "shuffleRecordsWritten", "payload") == [2000, 2000]
 
 
+def test_a_merge_of_raw_records_shuffles_the_spectra_once_too(spark, tables, written_plans):
+    assert_holds(matching.crossmatch_merged(spark, tables).toArrow(), *RESULTS["crossmatch_merged"])
+    assert sum(bool(SPECTRA.search(columns)) for plan in written_plans for columns in shuffled_columns(plan)) == 1
+
+
+@pytest.mark.parametrize(("limit", "n_exchanges"), [(None, 1), ("MAX_STOPS", 2), ("MAX_SIEVED_TICKETS", 2)])
+def test_records_without_positions_find_their_tasks_in_a_hot_cell(spark, monkeypatch, limit, n_exchanges):
+    if limit:
+        monkeypatch.setattr(heavy, limit, 1)
+    columns = ("int(id) AS row_id", "if(id % 10 > 0, 5, nullif(id % 3, 0)) AS file_cell", "array(id) AS payload")
+    records = spark.range(3000).selectExpr(*columns)
+    # The two surveys are in unrelated orders, and a third of the pairs want one record.
+    pairs = spark.range(3000).selectExpr("id AS deep", "if(id % 3 = 0, 7, id * 7919 % 2999) AS wide")
+    route = CellRoute(pairs, {"deep": records, "wide": records})
+    joined = route.join({"deep": ["payload AS pixels"], "wide": ["payload AS samples"]})
+    assert sorted((*row.pixels, *row.samples) for row in joined.collect()) == tuples(pairs)
+    (n_sent,) = measured(joined, "Exchange", "shuffleRecordsWritten", "samples")
+    assert 2000 <= n_sent <= 2100
+    assert 1 + len(measured(joined, "Exchange", "shuffleRecordsWritten", "payload")) == n_exchanges
+
+
+def test_a_route_without_light_rows_is_empty(spark):
+    records = spark.range(10).selectExpr("id AS row_id", "array(id) AS payload")
+    route = CellRoute(spark.range(0).selectExpr("id AS deep", "id AS wide"), {"deep": records, "wide": records})
+    assert route.join({"deep": ["payload"], "wide": []}).isEmpty()
+
+
 def test_a_route_spreads_a_hot_record_and_drops_unwanted_ones(spark):
     records = spark.range(300).selectExpr("id AS row_id", "nullif(id % 3, 0) AS file_cell", "array(id) AS payload")
     pairs = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 7, id % 100) AS row_id")
