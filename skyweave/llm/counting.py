@@ -6,8 +6,10 @@ ranges. A shard adds them up and answers with the counts alone, in the order ask
 with the block's compressed rows. No key is hot, because a block mentions each key once, and no task holds more than
 one block or one shard.
 
-That costs about seven shuffled bytes per n-gram as long as a block has dozens of keys for each shard, which holds up
-to a few hundred gigabytes of text. Beyond that the cost rises towards that of an ordinary join, one row per key.
+That costs about seven shuffled bytes per n-gram. No sender writes to more than ``MAX_FAN_OUT`` addresses, so the
+messages grow with the corpus and not with blocks times shards. Beyond that many shards, about 100 GB of text, keys
+pass through *relays*: each adds up a wide range of keys for some of the blocks, asks the next level as a block would,
+and hands the answers back. A common key thus reaches its shard once per relay. One level of them serves 100 TB.
 """
 
 import math
@@ -17,20 +19,32 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from skyweave.llm.arrays import binary_column, from_binary_column, from_varint_column, offsets_of, varint_column
+from skyweave.llm.arrays import (
+    binary_column,
+    distinct,
+    from_binary_column,
+    from_varint_column,
+    offsets_of,
+    varint_column,
+)
 from skyweave.llm.tasks import Columns, Output, chunks, shuffle_partitions
 
 BLOCK_BYTES = 5 << 20
 KEYS_PER_SHARD = 1 << 21
 KEYS_PER_TASK = 1 << 22
+MAX_FAN_OUT = 1 << 13
 FULL_WIDTH = 63
 
 # So many low bytes of a gap between full-width keys are noise, which no code would shorten.
 _NOISE_BYTES = 5
+# The shards and relays of a level have the addresses from 0 up, and blocks those below 0.
+_MAIL = "address bigint, sender bigint, content binary, noise binary, counts binary"
+_ANSWER = "address bigint, sender bigint, counts binary"
 
 
 class Tally(NamedTuple):
@@ -58,6 +72,23 @@ class KeySpace(NamedTuple):
         return cls(n_keys, min(FULL_WIDTH, max(32, int(n_keys).bit_length() + error_bits)))
 
 
+class _Route(NamedTuple):
+    """The addresses of one key space: ``fan_out ** depth`` from ``first`` on, on each of ``depth`` levels."""
+
+    bits: int
+    first: int
+    fan_out: int
+    depth: int
+
+    def parcels(self, tally: Tally, sender: int, level: int) -> Columns:
+        """A tally's mail to a level. Its ranges of keys get narrower with each, until each has one receiver."""
+        n_receivers = self.fan_out ** (self.depth - level - 1)
+        ranges, parcels = _encode(tally, self.bits, self.fan_out ** (level + 1))
+        receiver = (sender if level else xxhash.xxh3_64_intdigest(str(sender).encode())) % n_receivers
+        addresses = self.first + ranges * n_receivers + receiver
+        return {"address": addresses, "sender": np.full(len(ranges), sender)} | parcels
+
+
 def map_with_corpus_counts[Block: Tallied](
     texts: DataFrame,
     spaces: Sequence[KeySpace],
@@ -67,47 +98,82 @@ def map_with_corpus_counts[Block: Tallied](
 ) -> DataFrame:
     """Apply ``finish(rows, analyse(rows), corpus counts of each tally's keys)`` to blocks of rows with ``text``."""
     spark, block_bytes = texts.sparkSession, BLOCK_BYTES
-    n_shards = [max(shuffle_partitions(spark), math.ceil(space.n_keys / KEYS_PER_SHARD)) for space in spaces]
-    first_shards = offsets_of(np.array(n_shards))
+    routes = _routes(spaces, shuffle_partitions(spark))
     n_tasks = max(spark.sparkContext.defaultParallelism, sum(space.n_keys for space in spaces) // KEYS_PER_TASK)
-    # Shards have the addresses from 0 up and blocks those below 0.
-    mail = Output(spark, "address bigint, sender bigint, content binary, noise binary, counts binary")
-    answer = Output(spark, "address bigint, sender bigint, counts binary")
-    output = Output(spark, columns)
+    mail, output = Output(spark, _MAIL), Output(spark, columns)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(chunks(batches, "text", block_bytes)):
             block = ~(TaskContext.get().partitionId() << 32 | number)
             parcel = {"content": [_compress(rows)], "noise": [None], "counts": [None]}
             yield mail.batch({"address": [block], "sender": [block]} | parcel)
-            for tally, space, count, first in zip(analyse(rows).tallies, spaces, n_shards, first_shards):
-                shards, parcels = _encode(tally, space.bits, count)
-                yield mail.batch({"address": first + shards, "sender": np.full(len(shards), block)} | parcels)
-
-    def add_up(received: pa.Table) -> pa.Table:
-        if received["address"][0].as_py() < 0:
-            return answer.table()
-        keys, counts, offsets = _decode(*(received[name].combine_chunks() for name in ("content", "noise", "counts")))
-        numbers, _ = pd.factorize(keys)
-        elsewhere = _packed(np.bincount(numbers, counts)[numbers] - counts, offsets)
-        return answer.table({"address": received["sender"], "sender": received["address"], "counts": elsewhere})
+            for tally, route in zip(analyse(rows).tallies, routes):
+                yield mail.batch(route.parcels(tally, block, level=0))
 
     def complete(received: pa.Table, answers: pa.Table) -> pa.Table:
-        if received["address"][0].as_py() >= 0:
+        if _address(received) >= 0:
             return output.table()
         rows = _decompress(received["content"][0].as_py())
         block = analyse(rows)
         own = [tally.counts for tally in block.tallies]
-        elsewhere, _ = _unpacked(answers.sort_by("sender")["counts"])
-        totals = np.split(np.concatenate(own) + elsewhere.view(np.int64), np.cumsum(list(map(len, own)))[:-1])
+        totals = np.split(np.concatenate(own) + _counts_in(answers), np.cumsum(list(map(len, own)))[:-1])
         return output.table(finish(rows, block, totals))
 
-    # Sorting lets a retried task make the same blocks again. Both readers below share this one shuffle.
+    # Sorting lets a retried task make the same blocks again. All readers below share this one shuffle.
     sent = texts.sortWithinPartitions(*texts.columns).mapInArrow(send, mail.schema).repartition(n_tasks, "address")
-    answered = sent.groupBy("address").applyInArrow(add_up, answer.schema)
+    answered = _answers(sent, routes, n_tasks)
     return sent.groupBy("address").cogroup(answered.groupBy("address")).applyInArrow(complete, output.schema)
 
 
+def _routes(spaces: Sequence[KeySpace], min_shards: int) -> list[_Route]:
+    """Routes of the least depth that give every space its shards."""
+    n_shards, depth = [max(min_shards, math.ceil(space.n_keys / KEYS_PER_SHARD)) for space in spaces], 1
+    while MAX_FAN_OUT**depth < max(n_shards):
+        depth += 1
+    fan_outs = [min(math.ceil(count ** (1 / depth)), MAX_FAN_OUT) for count in n_shards]
+    firsts = offsets_of(np.array(fan_outs) ** depth).tolist()
+    return [_Route(space.bits, first, fan_out, depth) for space, first, fan_out in zip(spaces, firsts, fan_outs)]
+
+
+def _answers(sent: DataFrame, routes: Sequence[_Route], n_tasks: int, level: int = 0) -> DataFrame:
+    """For each parcel of keys that was sent to a level, how often they occur in all other parcels."""
+    mail, answer = Output(sent.sparkSession, _MAIL), Output(sent.sparkSession, _ANSWER)
+
+    def forward(received: pa.Table) -> pa.Table:
+        if (address := _address(received)) < 0:
+            return mail.table()
+        route = [route for route in routes if route.first <= address][-1]
+        keys, counts, _ = _decode(received)
+        samples, numbers = distinct(keys)
+        tally = Tally(keys[samples] << 64 - route.bits, np.bincount(numbers, counts))
+        return mail.table(route.parcels(tally, address, level + 1))
+
+    def add_up(received: pa.Table, answers: pa.Table | None) -> pa.Table:
+        if _address(received) < 0:
+            return answer.table()
+        keys, counts, offsets = _decode(received)
+        # Answers come in the order of the keys. A shard gets none, and is spared the sorting.
+        numbers, beyond = (pd.factorize(keys)[0], 0) if answers is None else (distinct(keys)[1], _counts_in(answers))
+        elsewhere = _packed((np.bincount(numbers, counts) + beyond)[numbers] - counts, offsets)
+        return answer.table({"address": received["sender"], "sender": received["address"], "counts": elsewhere})
+
+    inboxes = sent.groupBy("address")
+    if level + 1 == routes[0].depth:
+        return inboxes.applyInArrow(lambda received: add_up(received, None), answer.schema)
+    forwarded = inboxes.applyInArrow(forward, mail.schema).repartition(n_tasks, "address")
+    answered = _answers(forwarded, routes, n_tasks, level + 1)
+    return inboxes.cogroup(answered.groupBy("address")).applyInArrow(add_up, answer.schema)
+
+
+def _address(received: pa.Table) -> int:
+    return received["address"][0].as_py()
+
+
+def _counts_in(answers: pa.Table) -> np.ndarray:
+    """The answered counts, in the order in which their keys were sent."""
+    return _unpacked(answers.sort_by("sender")["counts"])[0].view(np.int64)
+
+
 def _encode(tally: Tally, bits: int, n_shards: int) -> tuple[np.ndarray, Columns]:
     """The shards that own any key; for each, the gaps between its keys and the counts that a bit there flags."""
     shards, firsts = np.unique((tally.keys >> 32) * n_shards >> 32, return_index=True)
@@ -122,7 +188,8 @@ def _encode(tally: Tally, bits: int, n_shards: int) -> tuple[np.ndarray, Columns
     }
 
 
-def _decode(gap_lists: pa.Array, noise_lists: pa.Array, count_lists: pa.Array) -> tuple[np.ndarray, ...]:
+def _decode(received: pa.Table) -> tuple[np.ndarray, ...]:
+    gap_lists, noise_lists, count_lists = (received[name].combine_chunks() for name in ("content", "noise", "counts"))
     gaps, offsets = _unpacked(gap_lists)
     counts = np.ones(len(gaps), np.int64)
     counts[gaps & 1 == 1] = from_varint_column(count_lists)[0]
