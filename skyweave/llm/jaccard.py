@@ -7,9 +7,11 @@
    prefix tokens of the first order tells which families must meet. Pairs of documents are never shuffled.
 4. One task takes two tiles, intersects the prefix filters of all orders and verifies the pairs that remain
    (:mod:`skyweave.llm.prefix_filter`).
+5. In a heap of texts from one template, the same is done with their few differences from it
+   (:mod:`skyweave.llm.edit_filter`), of which a tile holds many more.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.llm.counting import KeySpace, map_with_corpus_counts
+from skyweave.llm.edit_filter import EDIT_COLUMNS, EditedSets, edits_of
 from skyweave.llm.prefix_filter import SET_COLUMNS, Sets, Shingled, Similarity
-from skyweave.llm.tasks import CHUNK_BYTES, Output, chunks, column_type
+from skyweave.llm.tasks import CHUNK_BYTES, Output, chunks, column_type, shuffle_partitions
 from skyweave.operators.components import components_by_place
 from skyweave.operators.joins import broadcast_if_small, lookup_join, prefixed
 from skyweave.sources.scratch import materialize, materialize_outcome
 
 TILE_SHINGLES = 1 << 19
 TILE_SETS = 1 << 10
+TILE_EDITED_SETS = 1 << 14
 
 _CONTENT = ("set_id", "n_shingles", "shingles", "grades")
+_EDITS = ("set_id", "linked", "n_shingles", "distance", "edits", "edit_grades")
+_HEAP_COLUMNS = f"set_id binary, anchor binary, family bigint, linked boolean, {EDIT_COLUMNS}"
 _BYTES_PER_WORD = 6
 # Shingles that are counted together only seem more common than they are, which can cost time but never a link.
 _FREQUENCY_ERROR_BITS = 10
 
+# Finds the links within a pair of tiles, given their rows and the numbers of the left and the right ones.
+_LinkFinder = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[tuple[int, int, float]]]
+
 
 class JaccardJoin:
     """The near copies among ``docs``. Words are compared with A-Z in lower case, shingles by 64-bit fingerprints.
@@ -64,12 +73,15 @@ class JaccardJoin:
         included) and ``component_size``.
 
         Members of a crowded family that link to one anchor are not compared with each other, so a heap of near
-        copies costs in proportion to its size. Only members too far from the anchor meet every tile of the heap.
+        copies costs in proportion to its size. Those that just miss the anchor meet the heap by their edits alone.
         """
         neighbours = self._neighbouring_families()
-        anchored = self._anchor_links(neighbours)
-        sets = self._sets.join(broadcast_if_small(anchored.drop("family")), "set_id", "left")
-        links = self._tile_links(sets, neighbours, spanning=True).drop("jaccard").union(anchored)
+        heaped = self._heaped_sets(neighbours)
+        sets = self._sets.join(broadcast_if_small(heaped.select("set_id", "anchor")), "set_id", "left")
+        links = self._set_links(sets, neighbours, spanning=True)
+        if not heaped.where("NOT linked").isEmpty():
+            links = links.union(_heap_links(heaped, self._similarity))
+        links = links.drop("jaccard").union(heaped.where("linked").select("set_id", "anchor", "family"))
         labelled = self._sets.join(components_by_place(links).toDF("set_id", "root"), "set_id", "left")
         labelled = labelled.selectExpr("set_id", "doc_id", "n_docs", "coalesce(root, set_id) AS root")
         groups = labelled.groupBy("root").agg(F.min("doc_id"), F.sum("n_docs"))
@@ -92,7 +104,7 @@ class JaccardJoin:
         A heap of near copies has quadratically many. Use :meth:`components` where the groups are enough.
         """
         sets = self._sets.withColumn("anchor", F.lit(None).cast("binary"))
-        links = self._tile_links(sets, self._neighbouring_families(), spanning=False)
+        links = self._set_links(sets, self._neighbouring_families(), spanning=False)
         for end in "uv":
             links = links.join(self._sets.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id"), end)
         return links.selectExpr("least(u_id, v_id) AS left_id", "greatest(u_id, v_id) AS right_id", "jaccard")
@@ -108,11 +120,10 @@ class JaccardJoin:
                 yield output.batch({"token": tokens.view(np.int64), "family": families})
 
         postings = self._sets.select("family", *_CONTENT[1:]).mapInArrow(post, output.schema).distinct()
-        pairs = postings.toDF("token", "left_family").join(postings.toDF("token", "right_family"), "token")
-        return materialize(pairs.where("left_family < right_family").drop("token").distinct())
+        return materialize_outcome(postings.sparkSession, lambda: _with_a_common_token(materialize(postings)))
 
-    def _anchor_links(self, neighbours: DataFrame) -> DataFrame:
-        """The sets of families larger than a tile that link to their anchor: ``set_id``, ``anchor``, ``family``.
+    def _heaped_sets(self, neighbours: DataFrame) -> DataFrame:
+        """The ``_HEAP_COLUMNS`` of the sets that resemble their anchor, in families larger than a tile.
 
         The anchor is the most typical set of the largest family nearby, so the families of one heap agree on it.
         """
@@ -120,7 +131,7 @@ class JaccardJoin:
         crowded = self._sets.groupBy("family").agg(F.sum("load").alias("load"), centre)
         crowded = materialize(crowded.where(F.col("load") > TILE_SHINGLES))
         if not (n_crowded := crowded.count()):
-            return crowded.selectExpr("set_id", "set_id AS anchor", "family")
+            return crowded.sparkSession.createDataFrame([], _HEAP_COLUMNS).limit(0)
         nearby = neighbours.union(neighbours.select("right_family", "left_family"))
         nearby = nearby.union(crowded.select("family", "family")).toDF("own", "family")
         choices = nearby.join(crowded.selectExpr("family AS own"), "own").join(crowded, "family")
@@ -128,20 +139,13 @@ class JaccardJoin:
         anchors = self._sets.join(broadcast_if_small(choices, n_crowded), "set_id")
         anchors = anchors.select(F.col("own").alias("family"), F.struct(*_CONTENT).alias("anchor"))
         members = self._sets.join(broadcast_if_small(crowded, n_crowded), "family", "semi").select("family", *_CONTENT)
-        return materialize(_linked_to_anchor(lookup_join(members, anchors, ["family"]), self._similarity))
-
-    def _tile_links(self, sets: DataFrame, neighbours: DataFrame, spanning: bool) -> DataFrame:
-        """Links ``u``, ``v``, ``place``, ``jaccard`` within families and between neighbouring ones."""
-        weighed = sets.groupBy("family", "anchor").agg(F.sum("load").alias("load"), F.count("*").alias("n_sets"))
-        n_tiles = F.least(F.ceil(F.col("load") / TILE_SHINGLES), "n_sets")
-        parts = materialize(weighed.withColumn("n_tiles", n_tiles).drop("load"))
-        meetings = materialize(_meetings(parts, neighbours))
+        return materialize(_close_to_anchor(lookup_join(members, anchors, ["family"]), self._similarity))
 
-        sizes = broadcast_if_small(parts.select(F.struct("family", "anchor").alias("part"), "n_tiles"))
-        placed = sets.withColumn("part", F.struct("family", "anchor")).join(sizes, "part")
-        tile = _tile("family", "anchor", F.pmod(F.xxhash64("set_id"), "n_tiles"))
-        placed = placed.select(tile.alias("tile"), "family", *_CONTENT).join(broadcast_if_small(meetings), "tile")
-        return _joined_in_tiles(placed, self._similarity, spanning)
+    def _set_links(self, sets: DataFrame, neighbours: DataFrame, spanning: bool) -> DataFrame:
+        similarity = self._similarity
+        return _tile_links(
+            sets, _CONTENT, lambda rows, left, right: Sets(rows, similarity).links(left, right, spanning), neighbours
+        )
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -159,9 +163,27 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return alone.select("row.*").union(firsts.drop("text").dropDuplicates(["doc_id"]).select("row.*"))
 
 
-def _linked_to_anchor(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Filter and verify each set against the set in its column ``anchor``."""
-    output = Output(members.sparkSession, "set_id binary, anchor binary, family bigint")
+def _with_a_common_token(postings: DataFrame) -> DataFrame:
+    """The pairs of families in stored postings. The many families of a common token meet lot by lot, in many tasks."""
+    shared = postings.groupBy("token").count().where("count > 1")
+    postings = lookup_join(postings, shared.selectExpr("token", f"ceil(count / {TILE_SETS}) AS n_lots"), ["token"])
+    left, right = (
+        postings.selectExpr(
+            "token",
+            f"family AS {own}_family",
+            f"pmod(xxhash64(family), n_lots) AS {own}_lot",
+            f"explode(sequence(0L, n_lots - 1)) AS {other}_lot",
+        )
+        for own, other in (("left", "right"), ("right", "left"))
+    )
+    keys = ["token", "left_lot", "right_lot"]
+    pairs = left.repartition(shuffle_partitions(left.sparkSession), *keys).join(right.hint("merge"), keys)
+    return pairs.where("left_family < right_family").select("left_family", "right_family").distinct()
+
+
+def _close_to_anchor(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that are ``linked`` to the set in their column ``anchor``, or whose edits take half their room."""
+    output = Output(members.sparkSession, _HEAP_COLUMNS)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "shingles", CHUNK_BYTES):
@@ -170,14 +192,44 @@ def _linked_to_anchor(members: DataFrame, similarity: Similarity) -> DataFrame:
                 anchor, others = rows["anchor"][:1].flatten(), rows.select(_CONTENT).columns
                 both = pa.record_batch([pa.concat_arrays(pair) for pair in zip(anchor, others)], names=_CONTENT)
                 links = Sets(both, similarity).links(np.arange(1), np.arange(1, len(both)), spanning=False)
-                rows = rows.take(np.array([other - 1 for _, other, _ in links], np.int64))
-                anchor_ids = rows["anchor"].field("set_id")
-                yield output.batch({"set_id": rows["set_id"], "anchor": anchor_ids, "family": rows["family"]})
+                linked = np.isin(np.arange(1, len(both)), [other for _, other, _ in links])
+                edits = edits_of(rows, both[:1])
+                n_edits, n_shared = (pc.binary_length(own).to_numpy() for own in (edits["edit_grades"], rows["grades"]))
+                names = {"set_id": rows["set_id"], "anchor": rows["anchor"].field("set_id"), "family": rows["family"]}
+                yield output.batch(names | edits | {"linked": linked}).filter(linked | (2 * n_edits <= n_shared))
 
     return members.mapInArrow(verify, output.schema)
 
 
-def _joined_in_tiles(placed: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _heap_links(heaped: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within each anchor's heap that its own links leave open. The heap is tiled as one family."""
+
+    def find(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        return EditedSets(rows, similarity).links(left, right, rows["linked"].to_numpy(zero_copy_only=False))
+
+    load = F.greatest(F.length("edit_grades"), F.lit(max(1, TILE_SHINGLES // TILE_EDITED_SETS)))
+    parts = {"family": F.xxhash64("anchor"), "anchor": F.when(F.col("linked"), F.col("anchor")), "load": load}
+    return _tile_links(heaped.withColumns(parts), _EDITS, find)
+
+
+def _tile_links(
+    sets: DataFrame, content: Sequence[str], find: _LinkFinder, neighbours: DataFrame | None = None
+) -> DataFrame:
+    """Links ``u``, ``v``, ``place``, ``jaccard`` within families and between neighbouring ones."""
+    weighed = sets.groupBy("family", "anchor").agg(F.sum("load").alias("load"), F.count("*").alias("n_sets"))
+    n_tiles = F.least(F.ceil(F.col("load") / TILE_SHINGLES), "n_sets")
+    parts = materialize(weighed.withColumn("n_tiles", n_tiles).drop("load"))
+    families = parts.selectExpr("family AS left_family", "family AS right_family").distinct()
+    meetings = materialize(_meetings(parts, families if neighbours is None else families.union(neighbours)))
+
+    sizes = broadcast_if_small(parts.select(F.struct("family", "anchor").alias("part"), "n_tiles"))
+    placed = sets.withColumn("part", F.struct("family", "anchor")).join(sizes, "part")
+    tile = _tile("family", "anchor", F.pmod(F.xxhash64("set_id"), "n_tiles"))
+    placed = placed.select(tile.alias("tile"), "family", *content).join(broadcast_if_small(meetings), "tile")
+    return _joined_in_tiles(placed, find)
+
+
+def _joined_in_tiles(placed: DataFrame, find: _LinkFinder) -> DataFrame:
     """Filter and verify the pairs of sets within each pair of tiles."""
     output = Output(placed.sparkSession, "u binary, v binary, place bigint, jaccard double")
 
@@ -185,7 +237,7 @@ def _joined_in_tiles(placed: DataFrame, similarity: Similarity, spanning: bool)
         (rows,) = tiles.sort_by([("tile", "ascending"), ("set_id", "ascending")]).combine_chunks().to_batches()
         tile_of = rows["tile"].to_numpy()
         left, right = np.flatnonzero(tile_of == tile_of[0]), np.flatnonzero(tile_of == tile_of[-1])
-        if not (links := list(Sets(rows, similarity).links(left, right, spanning))):
+        if not (links := list(find(rows, left, right))):
             return output.table()
         ones, others, jaccard = map(np.array, zip(*links))
         ids, places = rows["set_id"], rows["family"].take(ones)
@@ -198,9 +250,8 @@ def _tile(family: str, anchor: str, number: Column | str) -> Column:
     return F.xxhash64(family, anchor, number)
 
 
-def _meetings(parts: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _meetings(parts: DataFrame, families: DataFrame) -> DataFrame:
     """Each ``tile`` with the pairs of tiles it is needed in. A family's parts are its anchored sets and the rest."""
-    families = neighbours.union(parts.select("family").distinct().select("family", "family"))
     pairs = families.join(prefixed(parts, "left"), "left_family").join(prefixed(parts, "right"), "right_family")
     same_part = F.expr("left_family = right_family AND left_anchor <=> right_anchor")
     return (

@@ -8,6 +8,7 @@ here put rare shingles first; they differ in how finely they tell frequencies ap
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -48,14 +49,24 @@ class Similarity:
 
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
         """How many of a set's first tokens must hold one that a similar set has among its own."""
-        above, below = self._ratio()
+        above, below = self._ratio
         return sizes * (below - above) // below + 1
 
     def least_overlaps(self, size_sums: np.ndarray) -> np.ndarray:
         """The smallest intersection with which two sets link, from the sum of their sizes."""
-        above, below = self._ratio()
+        above, below = self._ratio
         return -(-size_sums * above // (above + below))
 
+    def excesses(self, sizes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """By how much sets differ from a template beyond their share of what a link allows, scaled to integers."""
+        above, below = self._ratio
+        return distances * (above + below) - sizes * (below - above)
+
+    def least_common_edits(self, excess_sums: np.ndarray) -> np.ndarray:
+        """How many differences from a template two sets must share to link, from the sum of their excesses."""
+        return -(-excess_sums // (2 * sum(self._ratio)))
+
+    @cached_property
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
@@ -112,6 +123,12 @@ def _family(shingles: np.ndarray, grades: np.ndarray) -> int:
     return int(shingles.view(np.int64)[np.ldexp(scramble(shingles).astype(np.float64), unusual).argmin()])
 
 
+def sort_keys(tokens: np.ndarray, grades: np.ndarray, order: int) -> np.ndarray:
+    """The places of tokens in one of the global orders."""
+    coarse = (grades // (1 + order * _GRADES_PER_DOUBLING)).astype(np.uint64)
+    return coarse << 56 | chain(tokens, np.uint64(order)) >> 8
+
+
 class Sets:
     """Some rows of ``SET_COLUMNS`` that may link."""
 
@@ -122,8 +139,7 @@ class Sets:
 
     def prefixes(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The shared shingles in each set's prefix under one order, as their sort keys in it, and the offsets."""
-        coarse = (self._grades // (1 + order * _GRADES_PER_DOUBLING)).astype(np.uint64)
-        keys = coarse << 56 | chain(self._shingles, np.uint64(order)) >> 8
+        keys = sort_keys(self._shingles, self._grades, order)
         lengths = self._similarity.prefix_lengths(self.sizes) - (self.sizes - np.diff(self._offsets))
         spans = zip(pairwise(self._offsets), lengths)
         prefixes = [np.partition(keys[start:stop], length - 1)[:length] for (start, stop), length in spans]

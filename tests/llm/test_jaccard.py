@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from skyweave.llm import counting, jaccard
+from skyweave.llm.edit_filter import EditedSets, edits_of
 from skyweave.llm.jaccard import JaccardJoin, drop_near_copies
 from skyweave.llm.prefix_filter import Sets, Shingled, Similarity
 from skyweave.llm.queries import near_copy_groups
@@ -61,6 +62,25 @@ def edited_families(seed):
     return texts + ["ONE", "two\twords", "", None, "again " * 7]
 
 
+def filled_templates(seed, count, n_words=80):
+    """Copies of one text with a few words left out or replaced, by words of their own or by ones that recur."""
+    chance, texts = random.Random(seed), []
+    for number in range(count):
+        words = [f"fixed{place}" for place in range(n_words)]
+        for place in chance.sample(range(0, n_words, 3), chance.randint(1 + seed % 2, 4)):
+            words[place] = chance.choice(["", "usual", f"own{number}at{place}"])
+        texts.append(" ".join(words))
+    return texts
+
+
+def groups_of(links, count):
+    groups = list(range(count))
+    for one, other, *_ in links:
+        low, high = sorted((groups[one], groups[other]))
+        groups = [low if group == high else group for group in groups]
+    return groups
+
+
 @pytest.fixture(params=["roomy", "cramped"])
 def tiles(request, monkeypatch):
     """Run a test as it is, and with blocks and tiles so small that every family needs several."""
@@ -77,6 +97,46 @@ def test_components_equal_brute_force(spark, tiles, similarity):
     assert in_any_order(found) == in_any_order(components_by_brute_force(rows, similarity))
 
 
+def test_templated_texts_meet_by_their_edits_and_few_whole_sets_travel(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 900)
+    monkeypatch.setattr(jaccard, "TILE_SETS", 2)
+    shipped, join = {}, jaccard._joined_in_tiles
+
+    def counting_join(placed, find):
+        shipped["edits" in placed.columns] = placed.count()
+        return join(placed, find)
+
+    monkeypatch.setattr(jaccard, "_joined_in_tiles", counting_join)
+    rows, similarity = list(enumerate(filled_templates(1, 500))), Similarity(3, 0.9)
+    found = JaccardJoin(documents(spark, rows), similarity).components().collect()
+    assert in_any_order(found) == in_any_order(components_by_brute_force(rows, similarity))
+    assert shipped[True] > 0 and shipped[False] < 10 * len(rows)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8), Similarity(1, 0.95), Similarity(2, 1)])
+@pytest.mark.parametrize("seed", range(6))
+def test_edits_connect_what_brute_force_connects_whatever_the_template(similarity, seed):
+    texts = list(dict.fromkeys(filled_templates(seed, 150)))
+    block = Shingled(pa.array(texts), similarity)
+    described = pa.record_batch(block.describe(block.tallies[0].counts + (similarity.threshold == 1)))
+    texts = [text for text, name in zip(texts, described["set_id"]) if name.is_valid]
+    rows, sets = described.drop_null(), [shingles_of(text, similarity.shingle_words) for text in texts]
+    edited = EditedSets(pa.record_batch(edits_of(rows, rows[seed : seed + 1])), similarity)
+    everyone, nobody = np.arange(len(rows)), np.zeros(len(rows), bool)
+    links, expected = list(edited.links(everyone, everyone, nobody)), all_links(sets, similarity.threshold)
+    assert all(value == len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other, value in links)
+    assert groups_of(links, len(rows)) == groups_of(expected, len(rows))
+    across = groups_of(edited.links(everyone[::2], everyone[1::2], nobody), len(rows))
+    assert all(across[one] == across[other] for one, other in expected if (one + other) % 2)
+
+
+def test_the_families_of_a_common_token_all_meet_though_it_is_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 7)
+    postings = spark.range(63).selectExpr("greatest(id div 2, 29) AS token", "id AS family")
+    found = sorted(map(tuple, jaccard._with_a_common_token(postings).collect()))
+    assert found == [*combinations(range(60), 2), (60, 61)]
+
+
 def test_no_link_between_different_sets_is_lost(spark, tiles):
     texts = edited_families(7)
     sets = [shingles_of(text, 5) for text in texts]
