@@ -1,34 +1,40 @@
 """Approximate nearest neighbours by inner product: one small-world graph per shard, and the shards' results merged.
 
-Rows are dealt to shards by a hash, so a heap of similar vectors spreads over all of them. Every query visits every
-shard, in blocks; a task holds one shard and one block.
+Rows are divided into regions of similar direction, and each region into shards by a hash, so a heap of similar
+vectors spreads over as many shards as it fills. A query visits the shards of its nearest regions, in blocks; a task
+holds one shard and one block. How many regions that takes is measured: few where vectors cluster, up to all otherwise.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skyweave.llm.arrays import from_list_column, offsets_of, ranges
+from skyweave.llm.arrays import from_list_column, list_column, offsets_of, ranges
 from skyweave.llm.hnsw import Graph, GraphSettings
-from skyweave.llm.tasks import Output
+from skyweave.llm.regions import Regions
+from skyweave.llm.tasks import Output, column_type
 from skyweave.sources.scratch import materialize
 
 SHARD_VECTORS = 8192
+MAX_REGIONS = 1024
+SAMPLE_VECTORS = 32 * MAX_REGIONS
 BLOCK_QUERIES = 2048
 TRIAL_QUERIES = 32
+ROUTING_TRIAL_QUERIES = 256
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """A table with one row per shard, which can be written and read like any other.
 
-    A row has the shard's distinct ``vectors``, the ``ids`` that hold each (``n_ids`` of them, ascending), and the
-    graph as ``layer_sizes`` and one flat array of ``neighbours``.
+    A row has the shard's ``region`` with its ``centre``, its distinct ``vectors``, the ``ids`` that hold each
+    (``n_ids`` of them, ascending), and the graph as ``layer_sizes`` and one flat array of ``neighbours``.
 
     In the index and among queries alike, a row takes no part if its id is null or its vector is null, empty, all
     zeros or has a null or non-finite component. Equal rows count once. Shorter vectors are padded with zeros.
@@ -38,23 +44,42 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, shard_vectors: int = SHARD_VECTORS, settings: GraphSettings = GraphSettings()
+        cls,
+        rows: DataFrame,
+        shard_vectors: int = SHARD_VECTORS,
+        settings: GraphSettings = GraphSettings(),
+        sample_vectors: int = SAMPLE_VECTORS,
     ) -> "VectorIndex":
-        """Index every usable row (``vec_id``, ``embedding``) in shards of about ``shard_vectors``."""
+        """Index every usable row (``vec_id``, ``embedding``) in shards of about ``shard_vectors``.
+
+        The centres of the regions, at most ``MAX_REGIONS``, are fitted on up to ``sample_vectors`` chosen by a hash.
+        Every shard costs its region's visitors a search, so a region is split only once it fills two.
+        """
         output = Output(
             rows.sparkSession,
-            """shard bigint, ids array<bigint>, n_ids array<int>, vectors array<double>, degree int,
-            layer_sizes array<int>, neighbours array<int>""",
+            """shard bigint, region int, centre array<double>, ids array<bigint>, n_ids array<int>,
+            vectors array<double>, degree int, layer_sizes array<int>, neighbours array<int>""",
         )
+        usable = _usable(rows)
+        n_regions, regions = min(math.ceil(usable.count() / shard_vectors), MAX_REGIONS), Regions(np.ones((1, 1)))
+        if n_regions > 1:
+            regions = Regions.fit(_matrix(_sample(usable, sample_vectors).toArrow()["embedding"]), n_regions)
+        placed = _in_nearest_regions(usable, regions, 1)
+        sizes = _rows_per_region(placed, len(regions.centres))
+        n_shards = np.maximum(sizes // shard_vectors, sizes > 0)
+        # A centre that attracted no row is not stored, and leaves no gap in the numbers of the others.
+        numbers, centres = np.cumsum(sizes > 0) - 1, rows.sparkSession.sparkContext.broadcast(regions.centres)
 
         def build_shard(members: pa.Table) -> pa.Table:
-            shard, ids = members["shard"][0].as_py(), members["vec_id"].to_numpy()
+            shard, region, ids = members["shard"][0].as_py(), members["region"][0].as_py(), members["vec_id"].to_numpy()
             vectors, nodes = np.unique(_matrix(members["embedding"]), axis=0, return_inverse=True)
             shuffled = np.random.default_rng(shard).permutation(len(vectors))
             vectors, nodes = vectors[shuffled], np.argsort(shuffled)[nodes.ravel()]
             graph = Graph.build(vectors, settings, seed=shard)
             row = {
                 "shard": shard,
+                "region": int(numbers[region]),
+                "centre": centres.value[region],
                 "ids": ids[np.lexsort((ids, nodes))],
                 "n_ids": np.bincount(nodes).tolist(),
                 "vectors": vectors.ravel(),
@@ -64,8 +89,8 @@ class VectorIndex:
             }
             return output.table({name: [value] for name, value in row.items()})
 
-        dealt, n_shards = _deal(rows, shard_vectors, "shard")
-        by_shard = dealt.repartitionByRange(n_shards, "shard").groupBy("shard")
+        dealt = placed.withColumn("shard", _of_region(offsets_of(n_shards)) + F.pmod("lot", _of_region(n_shards)))
+        by_shard = dealt.repartitionByRange(max(1, int(n_shards.sum())), "shard").groupBy("shard")
         return cls(materialize(by_shard.applyInArrow(build_shard, output.schema)))
 
     def search(
@@ -73,29 +98,27 @@ class VectorIndex:
     ) -> DataFrame:
         """For each query (``vec_id``, ``embedding``), the ``k`` best rows found; a wider ``beam`` finds more.
 
-        The beam that is needed depends on the data. So each shard first holds ``TRIAL_QUERIES`` of a block, chosen
-        by a hash, against brute force, and widens the block's beam until they reach ``min_recall``.
+        What it takes to reach ``min_recall`` depends on the data, so queries chosen by a hash are held against brute
+        force first. ``ROUTING_TRIAL_QUERIES`` settle how many regions to visit, which may use up half of the allowed
+        loss. In each shard, ``TRIAL_QUERIES`` of a block then widen its beam until the graph loses at most the rest.
 
         Columns: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the original vectors
         in double precision. Ties go to the smaller id. Different queries with one id are ranked separately.
         """
+        queries = _usable(queries)
+        n_visits, reachable = self._sufficient_visits(queries, k, exclude_own_id, (1 + min_recall) / 2)
 
         def walk(shard: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
             graph = Graph(vectors, shard["degree"], shard["layer_sizes"], shard["neighbours"])
             narrowest = max(beam, 2 * k)
-            sufficient = graph.sufficient_beam(block[:TRIAL_QUERIES], k + 1, narrowest, min_recall)
+            sufficient = graph.sufficient_beam(block[:TRIAL_QUERIES], k + 1, narrowest, min_recall / reachable)
             return graph.search(block, sufficient, keep=narrowest)
 
-        return self._merged(queries, k, exclude_own_id, walk)
+        return self._merged(queries, n_visits, k, exclude_own_id, walk).drop("lot", "region")
 
     def search_exactly(self, queries: DataFrame, k: int, exclude_own_id: bool = True) -> DataFrame:
-        """The same as :meth:`search` by brute force, block against shard."""
-
-        def scan(shard: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
-            least_ids = shard["ids"][offsets_of(shard["n_ids"])[:-1]]
-            return np.array([np.lexsort((least_ids, -(vectors @ query)))[: 4 * k] for query in block])
-
-        return self._merged(queries, k, exclude_own_id, scan)
+        """The same as :meth:`search` by brute force, every block against every shard."""
+        return self._scanned(_usable(queries), k, exclude_own_id).drop("lot", "region")
 
     def recall(self, queries: DataFrame, k: int, beam: int = 128) -> float:
         """The share of the true ``k`` nearest that :meth:`search` finds; 1 if there are none."""
@@ -103,14 +126,49 @@ class VectorIndex:
         judged = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         return judged.agg(F.expr("coalesce(avg(coalesce(found, 0)), 1)")).first()[0]
 
+    @cached_property
+    def _directory(self) -> list[Row]:
+        """Per region, in order: its ``centre``, its ``first`` and ``last`` shard, and its ``n_rows``."""
+        facts = ("first(centre) AS centre", "min(shard) AS first", "max(shard) AS last", "sum(size(ids)) AS n_rows")
+        return sorted(self.shards.groupBy("region").agg(*map(F.expr, facts)).collect())
+
+    @cached_property
+    def _regions(self) -> Regions:
+        return Regions(np.array([region.centre for region in self._directory]))
+
+    def _sufficient_visits(self, queries: DataFrame, k: int, exclude_own_id: bool, share: float) -> tuple[int, float]:
+        """:meth:`Regions.sufficient_visits`, but so many that even the smallest regions hold over ``k`` rows."""
+        sizes = sorted(region.n_rows for region in self._directory)
+        if (fewest := int(np.searchsorted(np.cumsum(sizes), k + 1)) + 1) >= len(sizes):
+            return len(sizes), 1.0
+        trial = materialize(_sample(queries, ROUTING_TRIAL_QUERIES))
+        if not len(asked := trial.toArrow().sort_by("lot")):
+            return len(sizes), 1.0
+        truth = self._scanned(trial, k, exclude_own_id).groupBy("lot", "region").count().toArrow()
+        lots, askers = np.unique(truth["lot"].to_numpy(), return_inverse=True)
+        answers = np.zeros((len(lots), len(sizes)), np.int64)
+        answers[askers, truth["region"].to_numpy()] = truth["count"].to_numpy()
+        vectors = _matrix(asked["embedding"], self._regions.width)[asked["lot"].to_numpy().searchsorted(lots)]
+        n_visits, reachable = self._regions.sufficient_visits(vectors, answers, share)
+        return max(n_visits, fewest), reachable
+
+    def _scanned(self, queries: DataFrame, k: int, exclude_own_id: bool) -> DataFrame:
+        def scan(shard: dict, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
+            least_ids = shard["ids"][offsets_of(shard["n_ids"])[:-1]]
+            return np.array([np.lexsort((least_ids, -(vectors @ query)))[: 4 * k] for query in block])
+
+        return self._merged(queries, len(self._directory), k, exclude_own_id, scan)
+
     def _merged(
         self,
         queries: DataFrame,
+        n_visits: int,
         k: int,
         exclude_own_id: bool,
         candidates: Callable[[dict, np.ndarray, np.ndarray], np.ndarray],
     ) -> DataFrame:
-        output = Output(queries.sparkSession, "query_id bigint, lot bigint, vec_id bigint, score double")
+        """The best ``candidates`` in each query's ``n_visits`` nearest regions, also with ``lot`` and ``region``."""
+        output = Output(queries.sparkSession, "query_id bigint, lot bigint, region int, vec_id bigint, score double")
 
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             if not len(stored) or not len(block):
@@ -128,34 +186,70 @@ class VectorIndex:
                 order = np.lexsort((ids, -scores))
                 order = (order[ids[order] != own_id] if exclude_own_id else order)[:k]
                 best.append((ids[order], scores[order]))
-            askers = block.select(["vec_id", "lot"]).take(np.repeat(range(len(best)), [len(ids) for ids, _ in best]))
+            askers = block.select(["vec_id", "lot", "region"]).rename_columns({"vec_id": "query_id"})
+            askers = askers.take(np.repeat(range(len(best)), [len(ids) for ids, _ in best]))
             ids, scores = map(np.concatenate, zip(*best))
-            return output.table({"query_id": askers["vec_id"], "lot": askers["lot"], "vec_id": ids, "score": scores})
+            return output.table(dict(zip(askers.column_names, askers.columns), vec_id=ids, score=scores))
 
-        blocks, n_blocks = _deal(queries, BLOCK_QUERIES, "block")
-        last_shard = self.shards.agg(F.max("shard")).first()[0] or 0
-        shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-        blocks = blocks.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}))"))
+        visits = _in_nearest_regions(queries, self._regions, n_visits)
+        n_blocks = _of_region(-(-_rows_per_region(visits, len(self._directory)) // BLOCK_QUERIES))
+        first, last = (_of_region(region[end] for region in self._directory) for end in ("first", "last"))
+        blocks = visits.withColumn("block", F.pmod("lot", n_blocks))
+        blocks = blocks.withColumn("shard", F.explode(F.sequence(first, last)))
+        shards = self.shards.drop("centre").where(n_blocks > 0)
+        shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         pairs = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
         rank = F.row_number().over(Window.partitionBy("query_id", "lot").orderBy(F.desc("score"), "vec_id"))
         ranked = pairs.applyInArrow(search_shard, output.schema).withColumn("rank", rank).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        return ranked.select("query_id", "rank", "vec_id", "score", "lot", "region")
 
 
-def _deal(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """The distinct usable rows, dealt into groups of about ``size`` in the column ``name``; and how many groups."""
+def _usable(rows: DataFrame) -> DataFrame:
+    """The distinct usable rows, stored, each with a hash as its ``lot``."""
     usable = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
         """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     )
-    usable = materialize(usable.distinct().withColumn("lot", F.xxhash64("vec_id", "embedding")))
-    n_groups = max(1, math.ceil(usable.count() / size))
-    return usable.withColumn(name, F.pmod("lot", F.lit(n_groups))), n_groups
+    return materialize(usable.distinct().withColumn("lot", F.xxhash64("vec_id", "embedding")))
+
+
+def _sample(usable: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` rows, the same in every run. A large table is thinned before its tasks' choices are merged."""
+    stride = max(1, usable.count() // (2 * max(size, SAMPLE_VECTORS)))
+    return usable.where(F.xxhash64("lot") % stride == 0).orderBy("lot").limit(size)
+
+
+def _in_nearest_regions(usable: DataFrame, regions: Regions, count: int) -> DataFrame:
+    """Each row once for each of its ``count`` nearest regions, in the column ``region``."""
+    if count == len(regions.centres):
+        return usable.withColumn("region", F.explode(F.lit(list(range(count))).cast("array<int>")))
+    spark, vector_type = usable.sparkSession, column_type(usable, "embedding")
+    output = Output(spark, f"vec_id bigint, embedding {vector_type}, lot bigint, region array<int>")
+    shared = spark.sparkContext.broadcast(regions)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            nearest = shared.value.nearest(_matrix(batch["embedding"], shared.value.width), count)
+            lists = list_column(nearest.ravel(), count * np.arange(len(batch) + 1))
+            yield output.batch(dict(zip(batch.column_names, batch.columns), region=lists))
+
+    # Rounding may decide between two centres, so the choice is stored and a retried task cannot make another.
+    return materialize(usable.mapInArrow(place, output.schema)).withColumn("region", F.explode("region"))
+
+
+def _rows_per_region(placed: DataFrame, n_regions: int) -> np.ndarray:
+    counts = dict(placed.groupBy("region").count().collect())
+    return np.array([counts.get(region, 0) for region in range(n_regions)], np.int64)
+
+
+def _of_region(numbers: Iterable[int]) -> Column:
+    """Of a number per region, that of the row's ``region``."""
+    return F.get(F.lit(list(map(int, numbers))).cast("array<bigint>"), "region")
 
 
-def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """A list column as rows of doubles, padded with zeros, and cut to ``width`` if given."""
-    values, offsets = from_list_column(column.combine_chunks())
+    values, offsets = from_list_column(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
     lengths = np.diff(offsets)
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values

@@ -10,14 +10,17 @@ import pytest
 from skyweave.llm import vector_search
 from skyweave.llm.hnsw import Graph, GraphSettings
 from skyweave.llm.queries import nearest_vectors
+from skyweave.llm.regions import Regions
 from skyweave.llm.vector_search import VectorIndex
 from tests.llm.corpus import table_rows
+from tests.plans import measured
 
 
 def embeddings(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
     table = pa.table(list(map(list, zip(*rows))) or [[], []], schema=schema)
-    return spark.createDataFrame(table).selectExpr("*", "0 AS shard", "0 AS block", "0 AS lot", "0 AS score")
+    clashing = (f"0 AS {name}" for name in ("shard", "region", "block", "lot", "score"))
+    return spark.createDataFrame(table).selectExpr("*", *clashing)
 
 
 def recall_of(found, vectors, query_ids, k):
@@ -74,6 +77,56 @@ def test_a_beam_that_is_too_narrow_widens_until_recall_suffices(spark, dimension
     assert sorted(index.search(queries.repartition(5), 10, beam=20).collect()) == sorted(widened)
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_graph_searches_grow_with_the_rows_and_not_their_square_where_vectors_cluster(spark, dimensions):
+    def graph_searches(n_rows):
+        random = np.random.default_rng(4)
+        topics = random.normal(size=(n_rows // 50, dimensions))
+        vectors = random.choice(topics, n_rows) + 0.5 * random.normal(size=(n_rows, dimensions))
+        vectors = vectors.astype(np.float32).astype(float)
+        rows = embeddings(spark, list(enumerate(vectors.tolist())))
+        found = VectorIndex.build(rows, shard_vectors=200).search(rows.where("vec_id % 20 = 0"), 10)
+        assert recall_of(found.collect(), vectors, range(0, n_rows, 20), 10) >= 0.9
+        return max(measured(found, "Exchange", "shuffleRecordsWritten", "embedding"))
+
+    assert graph_searches(4000) <= 10 * graph_searches(800)
+
+
+def test_without_clusters_enough_regions_are_visited(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 64)).astype(np.float32).astype(float)
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = VectorIndex.build(rows, shard_vectors=150, sample_vectors=1000).search(rows.where("vec_id % 5 = 0"), 10)
+    assert recall_of(found.collect(), vectors, range(0, 3000, 5), 10) >= 0.9
+
+
+def test_a_heap_fills_several_shards_of_its_region_and_every_row_is_indexed(spark):
+    vectors = np.random.default_rng(6).normal(size=(1800, 8))
+    vectors[::3] = vectors[0]
+    index = VectorIndex.build(embeddings(spark, list(enumerate(vectors.tolist()))), shard_vectors=100)
+    shards = index.shards.select("region", "ids").collect()
+    assert sorted(number for shard in shards for number in shard.ids) == list(range(1800))
+    with_copies = [shard.region for shard in shards if any(number % 3 == 0 for number in shard.ids)]
+    assert len(with_copies) >= 6 and len(set(with_copies)) == 1
+    assert max(len(shard.ids) for shard in shards) < 200
+
+
+def test_regions_smaller_than_the_answer_still_give_all_of_it(spark):
+    vectors = [[math.cos(number), math.sin(number), 1][: 2 + number % 2] for number in range(40)]
+    rows = embeddings(spark, list(enumerate(vectors)))
+    index = VectorIndex.build(rows, shard_vectors=4)
+    assert index.search(rows, 12).count() == 40 * 12
+    assert index.search(rows.where("false"), 12).collect() == []
+
+
+def test_regions_go_by_direction_at_any_size():
+    regions = Regions(np.eye(3))
+    vectors = np.array([[1e300, 3e300, 2e300], [2e-300, 1e-300, 3e-300], [0, 0, 0]])
+    assert regions.nearest(vectors, 2).tolist() == [[1, 2], [2, 0], [0, 1]]
+    answers = np.array([[0, 9, 1], [1, 0, 9], [9, 1, 0]])
+    assert [regions.sufficient_visits(vectors, answers, share)[0] for share in (0.8, 0.95, 1)] == [1, 2, 2]
+    assert len(Regions.fit(np.ones((50, 3)), 8).centres) == 1
+
+
 def test_a_sufficient_beam_stays_also_when_all_scores_tie():
     vectors = np.column_stack([np.ones(600), np.random.default_rng(3).normal(size=(600, 3))])
     graph = Graph.build(vectors)
