@@ -234,33 +234,37 @@ def injection_recovery(
         lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id", "object_id", "ra", "decl"]),
         lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id"], same="object_id"),
     )
-    origins = neighbours.join(own.selectExpr("row_id", "n_pairs AS n_own"), "row_id").selectExpr("*", offset)
-    probes = origins.selectExpr(
+    origins = neighbours.join(own.selectExpr("row_id", "n_pairs AS n_own"), "row_id")
+    origins = materialize(origins.selectExpr("row_id", "ra", "decl", "object_id", "n_pairs > n_own AS crowded"))
+    probes = origins.selectExpr("*", offset).selectExpr(
         "struct(row_id, offset_mas) AS row_id",
         "ra",
         "decl + if(decl > 0, -offset_mas, offset_mas) / 3600000D AS decl",
         "object_id",
         "offset_mas",
-        "n_pairs > n_own AS crowded",
+        "crowded",
     )
-    probes = materialize(with_cell(probes, PARTITION_NSIDE, "healpix"))
-    pairs = materialize(nearest(probes, image, radius_arcsec, ("probe", "image")))
-    chosen = pairs.selectExpr(
-        "struct(image_row_id, probe_offset_mas) AS row_id",
+    pairs = nearest(probes, image, radius_arcsec, ("probe", "image"))
+    # A pair takes its verdicts along on the search back from its row, which finds at least the pair's own probe.
+    pairs = with_cell(pairs, PARTITION_NSIDE, "probe_healpix", "probe_ra", "probe_decl").selectExpr(
+        "probe_row_id AS row_id",
         "image_ra AS ra",
         "image_decl AS decl",
-        "probe_offset_mas AS offset_mas",
+        "probe_row_id.offset_mas",
+        "probe_crowded AS crowded",
+        "probe_object_id = image_object_id AS is_right",
+        "probe_healpix = image_healpix AS in_cell",
     )
-    returned = nearest(materialize(chosen.distinct()), probes, radius_arcsec, ("chosen", "probe"), same="offset_mas")
-    returned = returned.selectExpr("probe_row_id", "chosen_row_id.image_row_id", "true AS is_mutual")
+    moved = probes.selectExpr("row_id.row_id", "ra", "decl", "offset_mas")
+    returned = nearest(materialize(pairs), moved, radius_arcsec, ("pair", "probe"), same="offset_mas")
 
-    rules = {"nearest": "true", "same_cell": "probe_healpix = image_healpix", "mutual": "is_mutual"}
+    rules = {"nearest": "true", "same_cell": "pair_in_cell", "mutual": "pair_row_id.row_id = probe_row_id"}
     every_rule = F.explode(F.lit(list(rules)))
-    kept = pairs.join(returned, ["probe_row_id", "image_row_id"], "left").select(
+    kept = returned.select(
         F.explode(F.array_compact(F.array(*(F.when(F.expr(rules[name]), name) for name in rules)))).alias("matcher"),
-        F.expr("probe_offset_mas AS offset_mas"),
-        F.expr("probe_crowded AS crowded"),
-        F.expr("probe_object_id = image_object_id AS is_right"),
+        F.expr("pair_offset_mas AS offset_mas"),
+        F.expr("pair_crowded AS crowded"),
+        F.expr("pair_is_right AS is_right"),
     )
     lines = spark.range(2, numPartitions=1).selectExpr("id = 1 AS crowded", offset)
     sizes = union_all([lines, probes.groupBy("offset_mas", "crowded").count()]).withColumn("matcher", every_rule)
