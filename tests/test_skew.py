@@ -1,18 +1,20 @@
 """Hot keys are spread over tasks, and scans read no more than they need."""
 
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from skyweave.operators import clipping
+from skyweave.operators import boxes, clipping
 from skyweave.operators.clipping import clipped_means
-from skyweave.operators.joins import lookup_join
-from skyweave.operators.neighbours import RadiusSearch
+from skyweave.operators.joins import lookup_join, spread_join
+from skyweave.operators.neighbours import RadiusSearch, nearest_anywhere
 from skyweave.operators.ranking import exact_medians, with_object_groups, with_rank
 from skyweave.plans.searches import radius_pairs
 from skyweave.session import setting
-from tests.sky import clipped, frame, tuples
+from tests.plans import measured
+from tests.sky import catalog, clipped, frame, scatter, separations, tuples
 
 
 @pytest.fixture
@@ -66,6 +68,25 @@ def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_spread_join_keeps_tasks_small_even_for_a_hot_key(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    table = spark.range(5000).selectExpr("id div 2 AS key", "id AS value")
+    found = tuples(spread_join(rows, table, ["key"], 100).selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == tuples(rows.join(table, "key"))
+    assert max(Counter(row[-1] for row in found).values()) <= 400
+
+
+def test_distant_searches_get_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "SEARCHES_PER_TASK", 50)
+    monkeypatch.setattr(boxes, "CANDIDATES_PER_TASK", 20 * boxes.POINTS_PER_BOX)
+    rng = np.random.default_rng(7)
+    left, right = scatter(rng, (50.0, 10.0), 3000, 1000), scatter(rng, (90.0, 10.0), 3000, 100)
+    found = nearest_anywhere(catalog(spark, left), catalog(spark, right))
+    partners = sorted((row.left_row_id, row.right_row_id) for row in found.collect())
+    assert partners == list(enumerate(separations(left, right).argmin(axis=1)))
+    assert max(measured(found, "Exchange", "numPartitions", "box#")) >= 50
+
+
 def test_heaps_of_copies_are_searched_without_forming_their_ten_billion_pairs(spark):
     heap = spark.range(100_000).selectExpr("id AS row_id", "10D + id div 99999 AS ra", "ra AS decl")
     search = RadiusSearch(heap)
