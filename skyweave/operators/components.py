@@ -32,7 +32,8 @@ def components_by_place(links: DataFrame) -> DataFrame:
     component has to fit in a task.
     """
     id_type = dict(links.dtypes)["u"]
-    links = materialize(links.select("u", "v", "place"))
+    # Links compress to a few bytes each. In small files, only a bounded number of them falls to one reading task.
+    links = materialize(links.select("u", "v", "place"), maxRecordsPerFile=str(LINKS_PER_TASK))
     passes = []
     while True:
         slices = max(1, math.ceil(links.count() / LINKS_PER_TASK))

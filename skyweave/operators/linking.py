@@ -16,6 +16,10 @@ from skyweave.operators.neighbours import SIDES, RadiusSearch, pairs_within
 from skyweave.operators.vectors import SEP_ARCSEC, as_points, as_probes, reach_sql
 from skyweave.sources.scratch import materialize
 
+# Listing every link is the quickest way to the groups only while the links are few, in all or per row.
+FEW_LINKS = 2_000_000
+FEW_LINKS_PER_ROW = 8
+
 
 def pairs_of_different_objects(
     rows: DataFrame, radius_arcsec: float, names: Sequence[str] = SIDES
@@ -48,7 +52,7 @@ def with_groups(rows: DataFrame, link_arcsec: float, **totals: str) -> DataFrame
     rows = rows.where(usable())
     positions = rows.select("row_id", "ra", "decl")
     search = RadiusSearch(positions, link_arcsec)
-    if search.is_crowded:
+    if search.is_crowded or search.load.n_pairs > max(FEW_LINKS, FEW_LINKS_PER_ROW * search.load.n_points):
         return _labelled(rows, _links_in_crowds(positions, link_arcsec), **totals)
     return _labelled(rows, _links(search.pairs(positions)), **totals)
 

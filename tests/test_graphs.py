@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from skyweave.operators import assignment, components
+from skyweave.operators import assignment, components, linking
 from skyweave.operators.assignment import one_to_one
 from skyweave.operators.components import connected_components
 from skyweave.operators.linking import pairs_of_different_objects, with_groups
@@ -29,6 +29,21 @@ def test_friends_of_friends(spark, crowding):
     assert tuples(found, "row_id", "group_id", "size") == sorted((i, g, sizes[g]) for i, g in expected.items())
 
 
+def test_many_sightings_of_a_source_are_grouped_without_listing_their_pairs(spark, monkeypatch):
+    n_links = []
+
+    def counting(links):
+        n_links.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(linking, "connected_components", counting)
+    rng = np.random.default_rng(8)
+    sightings = [spot for source in range(20) for spot in scatter(rng, (10.0 + source, 20.001), 0.15, 1000)]
+    found = with_groups(catalog(spark, sightings), 1.0)
+    assert tuples(found, "row_id", "group_id") == [(i, i - i % 1000) for i in range(20_000)]
+    assert max(n_links) < 2 * len(sightings)
+
+
 def test_rows_without_any_link_are_their_own_groups(spark):
     found = with_groups(catalog(spark, [(1.0, 1.0), (2.0, 2.0)]), 1.0, size="1L")
     assert tuples(found, "row_id", "group_id", "size") == [(0, 0, 1), (1, 1, 1)]
