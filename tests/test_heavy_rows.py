@@ -1,16 +1,17 @@
 """Payloads cross at most one exchange, and unwanted ones none, also when nothing is small enough to broadcast."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from skyweave.operators import heavy, joins
-from skyweave.operators.crossmatch import with_checked_ids, with_payloads_by_cell
+from skyweave.operators import crossmatch, heavy, joins
+from skyweave.operators.crossmatch import with_checked_ids, with_payloads, with_payloads_by_cell
 from skyweave.operators.heavy import CellRoute
 from skyweave.operators.sieve import sieved
-from skyweave.plans import estimates, ingest, layout, loading, matching, payloads, products, repository, runs
+from skyweave.plans import estimates, exchange, ingest, layout, loading, matching, payloads, products, repository, runs
 from skyweave.session import setting
 from tests.comparison import assert_holds
 from tests.plans import measured, plan_of
@@ -131,6 +132,21 @@ def test_a_route_spreads_a_hot_record_and_drops_unwanted_ones(spark):
     assert len({row.task for row in joined if row.row_id == 7}) >= 4
 
 
+def test_tasks_are_sized_by_the_payloads_that_a_join_repeats(spark):
+    records = spark.range(40).selectExpr("id AS row_id", "array_repeat(id, 32768) AS payload")
+    # Each pair takes a quarter of a megabyte, and half of them want one record.
+    pairs = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 7, id % 40) AS deep_row_id")
+    joined = with_payloads(pairs, {"deep": records})
+    found = tuples(joined.selectExpr("id", "deep_payload[int(id)]", "spark_partition_id()"))
+    assert [row[:2] for row in found] == tuples(pairs)
+    assert max(Counter(task for *_, task in found).values()) <= 1500
+
+
+def test_a_fetch_in_many_tasks_gives_the_same_account(spark, tables, monkeypatch):
+    monkeypatch.setattr(crossmatch, "PAYLOAD_BYTES_PER_TASK", 1)
+    assert_holds(exchange.config_match_fetch(spark, tables).toArrow(), *RESULTS["config_match_fetch"])
+
+
 def test_the_sieve_is_exact_for_row_numbers_and_loses_no_other_key(spark):
     rows, keys = spark.range(-50_000, 50_000), spark.range(-900, 40_000, 7)
     assert tuples(sieved(rows, keys)) == tuples(keys)
