@@ -79,8 +79,8 @@ def match_selections(
     """Match the records of two surveys' ``selected`` files, and fetch both full records under their surveys' names.
 
     A selection has ``file_path``; the left one also ``config`` and ``split_name``, and a pair is repeated for each
-    split that its left file is in. Left records do not compete with each other, so one search serves all splits.
-    The search reads only the ids of the selected files, and payloads come only from files that hold a pair.
+    split that its left file is in. Left records do not compete with each other, so one search and one fetch serve all
+    splits. The search reads only the ids of the selected files, and payloads come only from files that hold a pair.
     """
     left, _ = names = tuple(stores)
     spark = selected[left].sparkSession
@@ -91,15 +91,18 @@ def match_selections(
 
     sides = for_each(spark, located, names)
     pairs = with_sides(CrossMatch(*sides.values(), names, radius_arcsec).pairs, sides)
-    splits = selected[left].selectExpr(*_SPLIT, f"file_path AS {left}_file_path")
-    pairs = materialize(lookup_join(pairs, splits, [f"{left}_file_path"]))
+    by_file = selected[left].groupBy(F.col("file_path").alias(f"{left}_file_path"))
+    splits = by_file.agg(F.collect_list(F.struct(*_SPLIT)).alias("splits"))
+    pairs = lookup_join(pairs, splits, [f"{left}_file_path"])
+    pairs = materialize(pairs.drop(*(f"{name}_object_id" for name in names)))
 
     def whole_records(name: str) -> DataFrame:
         records = stores[name].read(pairs.selectExpr(f"{name}_file_path AS file_path"))
         return records.select("row_id", F.struct("*").alias("record"))
 
-    return with_payloads(pairs, for_each(spark, whole_records, names)).selectExpr(
-        *_SPLIT,
+    (splits_per_pair,) = pairs.selectExpr("nvl(avg(size(splits)), 1)").first()
+    return with_payloads(pairs, for_each(spark, whole_records, names), copies=splits_per_pair).selectExpr(
+        "inline(splits)",
         *(f"{name}_record AS {name}" for name in names),
         *(f"{name}_{axis}" for name in names for axis in ("ra", "decl")),
         f"{left}_healpix AS healpix",
@@ -158,13 +161,12 @@ def config_match_fetch(
 def _fetched_files(matched: DataFrame) -> DataFrame:
     """Per split and file, its pairs, and its paired records with their flux, each taken once."""
     sums = {"spec": spectrum_flux_sum("spec.spectrum_flux"), "image": image_flux_sum("image.image_array")}
-    # An empty name is stored in the folder that Spark reads back as null.
-    members = union_all(
-        matched.fillna("", _SPLIT).select(
-            *_SPLIT, F.lit(name).alias("survey"), f"{name}.file_path", f"{name}.row_id", flux.alias("flux")
-        )
+    both = (
+        F.struct(F.lit(name).alias("survey"), f"{name}.file_path", f"{name}.row_id", flux.alias("flux"))
         for name, flux in sums.items()
     )
+    # An empty name is stored in the folder that Spark reads back as null.
+    members = matched.fillna("", _SPLIT).select(*_SPLIT, F.inline(F.array(*both)))
     file = [*_SPLIT, "survey", "file_path"]
     records = members.groupBy(*file, "row_id").agg(F.expr("count(*) AS n_pairs"), F.expr("max(flux) AS flux"))
     return records.groupBy(*file).agg(

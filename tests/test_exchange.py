@@ -15,6 +15,7 @@ from skyweave import (
     load,
     merge_published,
 )
+from skyweave.operators import crossmatch
 from skyweave.operators.deliveries import quarantined
 from skyweave.plans import exchange
 from skyweave.session import setting
@@ -113,6 +114,46 @@ def test_a_selection_opens_no_other_file_and_a_fetch_only_those_named(spark, tmp
     assert tuples(fetch_listed(store, lists), "key_no", "record.spectrum_flux") == [(2, [1, 4]), (3, [1, 4])]
 
 
+@pytest.mark.parametrize("task_bytes", [1, 128 << 20])
+def test_a_pair_is_fetched_once_for_all_its_splits(spark, tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(crossmatch, "PAYLOAD_BYTES_PER_TASK", task_bytes)
+    ids = {"deep": [1, 1, 2, None, 3], "wide": [1, 2, 3]}
+    schema = "row_id bigint, object_id bigint, file_path string, light array<int>"
+    stores = {
+        name: FiledRecords.write(
+            frame(spark, [(n, key, f"file{key}", [n] if n else None) for n, key in enumerate(own)], schema),
+            str(tmp_path / name),
+        )
+        for name, own in ids.items()
+    }
+    entries = [(key, float(key or 1), 0.0, 5) for key in (1, 2, 3, None)]
+    catalog = frame(spark, entries, "object_id bigint, ra double, decl double, healpix bigint")
+    splits = [("", "a", "file1"), ("x", "a", "file1"), ("x", "b", "file1"), ("x", "b", "file2"), ("x", "b", "fileNone")]
+    selected = {
+        "deep": frame(spark, splits, "config string, split_name string, file_path string"),
+        "wide": stores["wide"].files,
+    }
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        matched = exchange.match_selections(stores, dict.fromkeys(ids, catalog), selected)
+        found = sorted((row.config, row.split_name, row.deep.row_id, row.wide.light) for row in matched.collect())
+    assert found == [(*split[:2], row_id, None) for split in splits[:3] for row_id in (0, 1)] + [("x", "b", 2, [1])]
+    assert measured(matched, "SortMergeJoin", "numOutputRows", "deep_record") == [3, 3]
+
+
+def test_the_account_of_fetched_files_reads_the_pairs_once(spark, tmp_path):
+    rows = [
+        (None, "train", ("s", 1, [1.0, None, float("nan")]), ("i", 7, [[[2.0, 3.0], None]])),
+        (None, "train", ("s", 2, None), ("i", 7, [[[2.0, 3.0], None]])),
+    ]
+    schema = """config string, split_name string,
+        spec struct<file_path: string, row_id: bigint, spectrum_flux: array<float>>,
+        image struct<file_path: string, row_id: bigint, image_array: array<array<array<float>>>>"""
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "matched"))
+    account = exchange._fetched_files(spark.read.parquet(str(tmp_path / "matched")))
+    assert sorted(account.collect()) == [("", "train", "image", "i", 2, 1, 5), ("", "train", "spec", "s", 2, 2, 1)]
+    assert measured(account, "Scan", "numOutputRows", "config") == [2]
+
+
 def test_deliveries_survive_stops_and_never_touch_earlier_payloads(spark, tmp_path, monkeypatch):
     entries = [(name, 1.0, 0.0, 8 if name == "g" else 7) for name in "abcdefghh"]
     catalog = frame(spark, entries, "object_id string, ra double, decl double, healpix bigint")

@@ -76,6 +76,13 @@ def test_a_spread_join_keeps_tasks_small_even_for_a_hot_key(spark):
     assert max(Counter(row[-1] for row in found).values()) <= 400
 
 
+def test_a_spread_join_does_not_count_its_keys_again_for_each_side(spark):
+    rows = spark.range(300).selectExpr("id", "if(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    joined = spread_join(rows, spark.range(500).selectExpr("id AS key").where("key < 200"), ["key"], 100)
+    assert len(joined.collect()) == 150 + 99
+    assert sorted(measured(joined, "Range", "numOutputRows", "id")) == [300, 500]
+
+
 def test_distant_searches_get_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(boxes, "SEARCHES_PER_TASK", 50)
     monkeypatch.setattr(boxes, "CANDIDATES_PER_TASK", 20 * boxes.POINTS_PER_BOX)
