injection_recovery: stop searching and sampling the same rows twice

Symptom: injection_recovery read 24.4 million rows for a catalog of 1.17 million.
Evidence: Crowding took two searches of the whole catalog and a join of their counts, and each of the four searches scanned both of its sides for a 1% sample (11.6 million rows).
Fix: count_in_rings can count the pairs of one object in the same pass as all pairs, and rows that are their own probes are sampled once, which also plans the search back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1362 -> 1171 s, shuffle 5.77 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 6214 -> 5353 s, shuffle 35.44 -> 27.60 GB, spill 11.50 -> 9.24 GB, read 25.54 -> 16.30 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1376 -> 1208 MB; with hot keys, at 1 GB of input CPU 1380 -> 1153 s, shuffle 5.77 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.sky import HALF_TURN_ARCSEC, wrapped_ra_sql
 from skyweave.operators.boxes import BoxLevels
-from skyweave.operators.joins import lookup_join, quoted
+from skyweave.operators.joins import lookup_join, quoted, union_all
 from skyweave.operators.vectors import GAP, in_rings, reach_sql
 from skyweave.sources.scratch import materialize
 
@@ -91,13 +91,17 @@ class Load(NamedTuple):
     n_pairs: float
 
 
-def _census(points: DataFrame, probe_sample: DataFrame | None) -> tuple[Load, DataFrame | None]:
+def _sampled_nodes(points: DataFrame, probe_sample: DataFrame | None, home: str | None) -> DataFrame:
+    if home:
+        return probe_sample.selectExpr("node", f"node = {home} AS is_point", "true AS is_probe")
+    rows = sampled(points.selectExpr("node", "true AS is_point", "false AS is_probe"))
+    return rows if probe_sample is None else rows.union(probe_sample.selectExpr("node", "false", "true"))
+
+
+def _census(rows: DataFrame) -> tuple[Load, DataFrame | None]:
     """The load, and the nodes with about ``CROWDED_ROWS`` points or more, or with as many probes times points as that
     many points have pairs; None if there are none. A point that the sample may have missed is allowed for."""
-    rows = sampled(points.selectExpr("node", "true AS is_point"))
-    if probe_sample is not None:
-        rows = rows.union(probe_sample.selectExpr("node", "false"))
-    totals = rows.groupBy("node").agg(F.expr("count_if(is_point) points"), F.expr("count_if(NOT is_point) probes"))
+    totals = rows.groupBy("node").agg(F.expr("count_if(is_point) points"), F.expr("count_if(is_probe) probes"))
     limit = _sampled_share() * CROWDED_ROWS
     crowded = f"points >= {limit} OR (points + 1) * probes >= {limit**2 / 2}"
     sums = (f"double(nvl(sum({count}), 0)) / {_sampled_share()}" for count in ("points", "probes"))
@@ -111,12 +115,13 @@ class TileGrid:
 
     Ordinary tiles are joined directly. Crowded ones, where that would compare all with all in one task,
     are split into :class:`~skyweave.operators.boxes.BoxLevels` when a search first needs it. Given the
-    probes of some :func:`sampled` rows, tiles with many probes times points count as crowded too.
+    probes of some :func:`sampled` rows, tiles with many probes times points count as crowded too. If the
+    points themselves are the probes, give the SQL for the ``home`` node that a probe lies in; one sample then does.
     """
 
-    def __init__(self, points: DataFrame, probe_sample: DataFrame | None = None) -> None:
+    def __init__(self, points: DataFrame, probe_sample: DataFrame | None = None, home: str | None = None) -> None:
         self._points = self.ordinary_points = points
-        self.load, self._crowded = _census(points, probe_sample)
+        self.load, self._crowded = _census(_sampled_nodes(points, probe_sample, home))
         self._boxes: BoxLevels | None = None
         if self.is_crowded:
             self.ordinary_points = points.join(self._crowded, "node", "left_anti")
@@ -157,11 +162,15 @@ class TileGrid:
             pairs = pairs.unionByName(self.boxes().nearest(self._in_crowds(probes), k))
         return pairs
 
-    def ring_counts(self, probes: DataFrame, edges: Sequence[float]) -> DataFrame:
-        """Probes with a ``ring`` and a number ``n`` of points in it, to be summed by the caller."""
-        counts = in_rings(probes.join(self.ordinary_points, "node"), edges).select(*quoted(probes), "ring", "n")
+    def ring_counts(self, probes: DataFrame, edges: Sequence[float], *per_pair: str) -> DataFrame:
+        """Probes with a ``ring`` and a number ``n`` of points in it, to be summed by the caller.
+
+        Any SQL expressions ``per_pair`` are added. They are null in crowded tiles, where no pairs are formed.
+        """
+        pairs = in_rings(probes.join(self.ordinary_points, "node"), edges)
+        counts = pairs.selectExpr(*quoted(probes), "ring", "n", *per_pair)
         if self.is_crowded:
-            counts = counts.unionByName(self.boxes().ring_counts(self._in_crowds(probes), edges))
+            counts = union_all([counts, self.boxes().ring_counts(self._in_crowds(probes), edges)])
         return counts
 
     def _ordinary_pairs(self, probes: DataFrame) -> DataFrame:

@@ -57,9 +57,9 @@ class RadiusSearch:
         self.radius_arcsec = radius_arcsec
         self._side = double_sql(max(_RADII_PER_TILE * min(radius_arcsec, HALF_TURN_ARCSEC), _FINEST_TILE_ARCSEC))
         self._same = [same] if same else []
-        keys = (f"string(b_{name})" for name in self._same)
         probe_sample = None if expected is None else self._probes(sampled(expected))
-        self._grid = TileGrid(in_tiles(as_points(right), self._side, *keys), probe_sample)
+        home = node_sql("a_ra", "a_decl", self._side, *self._keys("a")) if expected is right else None
+        self._grid = TileGrid(in_tiles(as_points(right), self._side, *self._keys("b")), probe_sample, home)
         self._patches = Patches(self._grid, double_sql(radius_arcsec), self._side, self._same)
 
     @property
@@ -90,7 +90,11 @@ class RadiusSearch:
         return union_all(named_sides(part, names, "sep_arcsec", *(["neighbour_no"] if k > 1 else [])) for part in found)
 
     def count(
-        self, left: DataFrame, by: Sequence[str] = (), inner_edges_arcsec: Sequence[float] = ()
+        self,
+        left: DataFrame,
+        by: Sequence[str] = (),
+        inner_edges_arcsec: Sequence[float] = (),
+        alike: str | None = None,
     ) -> DataFrame:
         """See :func:`count_in_rings`; the radius is the outermost edge."""
         edges = [
@@ -98,22 +102,34 @@ class RadiusSearch:
             for edge in (*inner_edges_arcsec, self.radius_arcsec)
         ]
         groups, counts = [*(f"a_{name}" for name in by), "ring"], []
+        per_pair, more = ([f"bigint(a_{alike} <=> b_{alike}) AS n_alike"], ["n_alike"]) if alike else ([], [])
         if self._patches.pay_off:
             met, left = self._patches.meet(left)
-            counts.append(in_rings(met, edges))
+            counts.append(in_rings(met, edges).selectExpr("*", *per_pair))
+        if alike and self.is_crowded:
+            left = materialize(left)
+            counts.append(self._alike_in_crowds(left, edges, alike))
         if left is not None:
-            counts.append(self._grid.ring_counts(self._probes(left), edges))
-        totals = union_all(part.select(*groups, "n") for part in counts).groupBy(*groups).sum("n")
-        return totals.toDF(*by, "ring", "n_pairs")
+            counts.append(self._grid.ring_counts(self._probes(left), edges, *per_pair))
+        totals = union_all(part.select(*groups, "n", *more) for part in counts).groupBy(*groups).sum("n", *more)
+        return totals.toDF(*by, "ring", "n_pairs", *more).fillna(0, more)
+
+    def _alike_in_crowds(self, left: DataFrame, edges: Sequence[float], alike: str) -> DataFrame:
+        """A crowd is counted without forming pairs to compare, so its rows get tiles of their own for each value."""
+        crowds = materialize(self._grid.crowded_points.drop("node"))
+        grid = TileGrid(in_tiles(crowds, self._side, *self._keys("b", alike)), self._probes(sampled(left), alike))
+        return grid.ring_counts(self._probes(left, alike), edges).withColumns({"n_alike": F.col("n"), "n": F.lit(0)})
 
     def _closest(self, candidates: DataFrame, k: int, *gathered_by: str) -> DataFrame:
         probe = ", ".join([*gathered_by, "a_row_id"])
         place = f"row_number() OVER (PARTITION BY {probe} ORDER BY sep_arcsec, b_row_id) AS neighbour_no"
         return self._under_radius(candidates).selectExpr("*", place).where(f"neighbour_no <= {k}")
 
-    def _probes(self, left: DataFrame) -> DataFrame:
-        keys = (f"string(a_{name})" for name in self._same)
-        return over_tiles(as_probes(left), double_sql(self.radius_arcsec), self._side, *keys)
+    def _probes(self, left: DataFrame, *also_same: str) -> DataFrame:
+        return over_tiles(as_probes(left), double_sql(self.radius_arcsec), self._side, *self._keys("a", *also_same))
+
+    def _keys(self, side: str, *also_same: str) -> list[str]:
+        return [f"string({side}_{name})" for name in (*self._same, *also_same)]
 
     def _under_radius(self, pairs: DataFrame) -> DataFrame:
         measured = pairs.selectExpr("*", SEP_ARCSEC)
@@ -262,13 +278,15 @@ def count_in_rings(
     edges_arcsec: Sequence[float],
     by: Sequence[str] = (),
     same: str | None = None,
+    alike: str | None = None,
 ) -> DataFrame:
     """Count pairs by separation, without listing them, per value of the left columns ``by``.
 
     Ring 0 is under the first of the ascending edges and ring i under edge i but not under edge i - 1.
-    The result has ``ring`` and ``n_pairs`` for the rings that are not empty.
+    The result has ``ring`` and ``n_pairs`` for the rings that are not empty. With ``alike`` it also has
+    ``n_alike``: how many of those pairs are equal in that column, or null in both.
     """
-    return RadiusSearch(right, edges_arcsec[-1], same, expected=left).count(left, by, edges_arcsec[:-1])
+    return RadiusSearch(right, edges_arcsec[-1], same, expected=left).count(left, by, edges_arcsec[:-1], alike)
 
 
 def in_region_of(

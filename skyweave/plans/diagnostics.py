@@ -229,12 +229,9 @@ def injection_recovery(
     """
     image = read_positions(spark, data_dir, "image", "object_id", "healpix").where(usable())
     offset = f"explode(array({', '.join(map(str, offsets_mas))})) AS offset_mas"
-    neighbours, own = together(
-        spark,
-        lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id", "object_id", "ra", "decl"]),
-        lambda: count_in_rings(image, image, [crowding_arcsec], by=["row_id"], same="object_id"),
-    )
-    origins = neighbours.join(own.selectExpr("row_id", "n_pairs AS n_own"), "row_id")
+    origin = ["row_id", "object_id", "ra", "decl"]
+    neighbours = count_in_rings(image, image, [crowding_arcsec], by=origin, alike="object_id")
+    origins = neighbours.where("row_id IS NOT NULL").withColumnRenamed("n_alike", "n_own")
     origins = materialize(origins.selectExpr("row_id", "ra", "decl", "object_id", "n_pairs > n_own AS crowded"))
     probes = origins.selectExpr("*", offset).selectExpr(
         "struct(row_id, offset_mas) AS row_id",
@@ -244,7 +241,13 @@ def injection_recovery(
         "offset_mas",
         "crowded",
     )
-    pairs = nearest(probes, image, radius_arcsec, ("probe", "image"))
+    moved = probes.selectExpr("row_id.row_id", "ra", "decl", "offset_mas")
+    pairs, among_probes = together(
+        spark,
+        lambda: nearest(probes, image, radius_arcsec, ("probe", "image")),
+        # Each pair lies beside its own probe, so the probes show where the search back will be crowded.
+        lambda: RadiusSearch(moved, radius_arcsec, same="offset_mas", expected=moved),
+    )
     # A pair takes its verdicts along on the search back from its row, which finds at least the pair's own probe.
     pairs = with_cell(pairs, PARTITION_NSIDE, "probe_healpix", "probe_ra", "probe_decl").selectExpr(
         "probe_row_id AS row_id",
@@ -255,8 +258,7 @@ def injection_recovery(
         "probe_object_id = image_object_id AS is_right",
         "probe_healpix = image_healpix AS in_cell",
     )
-    moved = probes.selectExpr("row_id.row_id", "ra", "decl", "offset_mas")
-    returned = nearest(materialize(pairs), moved, radius_arcsec, ("pair", "probe"), same="offset_mas")
+    returned = among_probes.nearest(materialize(pairs), ("pair", "probe"))
 
     rules = {"nearest": "true", "same_cell": "pair_in_cell", "mutual": "pair_row_id.row_id = probe_row_id"}
     every_rule = F.explode(F.lit(list(rules)))

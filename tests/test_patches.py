@@ -7,11 +7,12 @@ import pytest
 
 from skyweave.operators import patches
 from skyweave.operators.neighbours import count_in_rings, nearest
+from skyweave.plans import diagnostics
 from skyweave.plans.diagnostics import injection_recovery
 from skyweave.plans.diagnostics_sql import INJECTION_RECOVERY
 from tests.comparison import assert_same_rows, run_sql
 from tests.plans import measured
-from tests.sky import catalog, close_pairs, tuples
+from tests.sky import ARCSEC, catalog, close_pairs, tuples
 from tests.tables import write_tables
 from tests.test_neighbours import IDS, LEFT, RIGHT, closest
 
@@ -52,3 +53,44 @@ def test_injected_probes_are_recovered_in_patches(spark, everything_is_large, tm
     spots = [spot for spot in LEFT if spot != (250.0, 90.0)]
     tables = write_tables(tmp_path, image_catalog=[(i, i // 2, *spot, 1472) for i, spot in enumerate(spots)])
     assert_same_rows(injection_recovery(spark, tables).toArrow(), run_sql(INJECTION_RECOVERY, tables))
+
+
+@pytest.mark.parametrize("large_side_rows", [0, patches.LARGE_SIDE_ROWS])
+def test_one_count_also_tells_the_pairs_of_one_kind(spark, monkeypatch, crowding, large_side_rows):
+    monkeypatch.setattr(patches, "LARGE_SIDE_ROWS", large_side_rows)
+    edges = [0.25, 1.0, 8.0]
+    left, right = (catalog(spark, side).selectExpr("*", "nullif(row_id % 3, 0) AS kind") for side in (LEFT, RIGHT))
+    pairs = [((i, int(np.searchsorted(edges, sep, "right"))), j) for sep, i, j in close_pairs(LEFT, RIGHT, 8.0)]
+    everything, alike = Counter(key for key, _ in pairs), Counter(key for key, j in pairs if key[0] % 3 == j % 3)
+    found = count_in_rings(left, right, edges, by=["row_id"], alike="kind")
+    assert tuples(found) == sorted((*key, n, alike[key]) for key, n in everything.items())
+
+
+def test_injection_searches_the_catalog_once_for_crowding(spark, monkeypatch):
+    scans = spark.sparkContext.accumulator(0)
+
+    def scan(_):
+        scans.add(1)
+        return [(n, float(n), 1.0, n, 5) for n in range(10)]
+
+    rows = spark.sparkContext.parallelize([0], 1).flatMap(scan)
+    image = spark.createDataFrame(rows, "row_id bigint, ra double, decl double, object_id bigint, healpix bigint")
+    monkeypatch.setattr(diagnostics, "read_positions", lambda *_: image)
+    assert sum(row.n_probes for row in injection_recovery(spark, "").collect()) == 90
+    # Crowding takes a sample and both sides of its join; the match takes a sample and one side.
+    assert scans.value == 5
+
+
+def test_injection_with_null_and_repeated_ids(spark, tmp_path):
+    neighbours = [
+        ((0, 1), (1, 2)),  # two objects: crowded
+        ((2, 3), (3, 3)),  # one object twice
+        ((4, None), (5, None)),  # no object: neither right nor wrong
+        ((6, None), (7, 4)),  # crowded
+        ((None, 5), (8, 6)),  # a row without a number crowds the other, but yields no probe
+    ]
+    rows = [(*ids, float(ra), 1 + 2 * n * ARCSEC, 5) for ra, two in enumerate(neighbours) for n, ids in enumerate(two)]
+    rows += [(9, 7, 20.0, 1.0, 5)] * 2 + [(10, 8, None, 1.0, 5)]
+    found = injection_recovery(spark, write_tables(tmp_path, image_catalog=rows), offsets_mas=[200])
+    mutual = found.where("matcher = 'mutual'").drop("matcher", "offset_mas")
+    assert tuples(mutual) == [(False, 5, 3, 0, 2), (True, 5, 4, 0, 1)]
